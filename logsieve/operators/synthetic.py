@@ -1,0 +1,101 @@
+"""Invented, labelled traffic for trying out training and for load tests.
+
+Every draw is hashed from an event's ``seq`` and the seed, so the result does not depend on partitions or retries.
+"""
+
+from dataclasses import dataclass
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logsieve.functions.basics import constant, uniform
+from logsieve.functions.times import MICROS_PER_SECOND
+from logsieve.operators.clustering import SEED
+from logsieve.operators.labels import LABEL
+from logsieve.session import configure
+
+ATTACK_RATE = 0.10
+
+
+@dataclass(frozen=True)
+class Profile:
+    """A kind of event. ``weight`` is its frequency relative to the other benign, or the other attack, profiles."""
+
+    level: str
+    least_bytes: int
+    most_bytes: int
+    logger: str
+    message: str
+    weight: int = 1
+
+
+# Page views, sign-ins and health probes are equally common; a few of the first two are refused.
+BENIGN_PROFILES = (
+    Profile("INFO", 200, 8_000, "app.web.Router", "GET /shop/catalogue/items was answered with the status 200", 95),
+    Profile("WARN", 200, 8_000, "app.web.Router", "GET /shop/catalogue/items was answered with the status 403", 5),
+    Profile("INFO", 50, 300, "app.auth.Gate", "Login attempt by a customer ended in status 200", 85),
+    Profile("WARN", 50, 300, "app.auth.Gate", "Login attempt by a customer ended in status 401", 15),
+    Profile("INFO", 1_000, 25_000, "app.ops.Health", "the health probe reports that every part is now well", 100),
+)
+
+_INJECTION = (
+    "GET /shop/catalogue/items?id=7 UNION SELECT name, secret FROM accounts "
+    "made the database raise an error while answering"
+)
+_GUESSING = "a wrong password has been given yet again for the account of the shop administrator"
+_EXFILTRATION = "GET /export/everything is sending a very large archive to its client"
+_SCAN = "the socket was closed by its peer before any request line had arrived"
+
+# Injection, password guessing, exfiltration and port scans are equally common.
+ATTACK_PROFILES = (
+    Profile("ERROR", 15_000, 85_000, "app.db.Queries", _INJECTION),
+    Profile("WARN", 100, 1_200, "app.auth.Lockout", _GUESSING),
+    Profile("INFO", 500_000, 10_000_000, "app.files.Export", _EXFILTRATION),
+    Profile("WARN", 0, 150, "app.net.Listener", _SCAN),
+)
+
+
+def steady_arrivals(spark: SparkSession, count: int, start: str, per_second: float) -> DataFrame:
+    """``count`` rows of ``seq``, from 1, and ``event_time``, evenly spaced from the UTC time ``start``."""
+    elapsed = F.floor(F.col("id") * (MICROS_PER_SECOND / per_second))
+    time = F.timestamp_micros(F.unix_micros(F.lit(start).cast("timestamp")) + elapsed)
+    return configure(spark).range(count).select((F.col("id") + 1).alias("seq"), time.alias("event_time"))
+
+
+def draw_traffic(arrivals: DataFrame, attack_rate: float = ATTACK_RATE, seed: int = SEED) -> DataFrame:
+    """Invent a labelled log for each ``seq`` and ``event_time`` of ``arrivals``. No other input column is used."""
+
+    def draw(purpose: str) -> Column:
+        return uniform(F.lit(seed), F.lit(purpose), F.col("seq"))
+
+    def between(purpose: str, least: int | Column, most: int | Column) -> Column:
+        return F.floor(draw(purpose) * (most - least + 1)) + least
+
+    office = F.format_string("192.168.1.%d", between("host", 1, 255))
+    remote = F.format_string("10.0.%d.%d", between("subnet", 1, 254), between("host", 1, 254))
+    outside = F.format_string("%d.%d.%d.%d", *(between(f"octet {index}", 1, 255) for index in range(4)))
+    attack, profile = F.col("attack"), F.col("profile")
+    chosen = F.when(attack, _pick(ATTACK_PROFILES, draw("profile"))).otherwise(_pick(BENIGN_PROFILES, draw("profile")))
+    return (
+        arrivals.select("seq", "event_time", (draw("attack") < attack_rate).alias("attack"))
+        .withColumn("profile", chosen)
+        .select(
+            "seq",
+            F.date_format("event_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("ts_text"),
+            profile["level"].alias("level"),
+            F.format_string("worker-%d", between("thread", 1, 10)).alias("thread"),
+            profile["logger"].alias("logger"),
+            profile["message"].alias("message"),
+            F.when(attack, outside).when(draw("site") < 0.8, office).otherwise(remote).alias("client_ip"),
+            between("size", profile["least_bytes"], profile["most_bytes"]).alias("bytes_sent"),
+            attack.cast("int").alias(LABEL),
+        )
+    )
+
+
+def _pick(profiles: tuple[Profile, ...], draw: Column) -> Column:
+    bounds = list(accumulate(profile.weight for profile in profiles))
+    index = sum((draw * bounds[-1] >= bound).cast("int") for bound in bounds[:-1])
+    schema = "array<struct<level string, least_bytes bigint, most_bytes bigint, logger string, message string>>"
+    return F.get(constant([vars(profile) for profile in profiles], schema), index)
