@@ -195,7 +195,7 @@ def detection_delays(events: DataFrame, model: Detector, gap: int = MINUTE) -> D
     """
     attack_time = F.when(is_attack(), F.col("event_time"))
     # Each event lies in the first slide of exactly one of its windows, where it is counted.
-    in_first_slide = F.col("event_time") < add_seconds("window.start", SLIDING.slide)
+    in_first_slide = F.col("event_time") < add_seconds("window_start", SLIDING.slide)
     windows = window_features(
         events.where(F.col("client_ip").isNotNull()),
         SLIDING,

@@ -25,7 +25,7 @@ def episodes(events: DataFrame, model: Detector) -> DataFrame:
 
     ``event_count`` counts each event once, though it may lie in two of the windows.
     """
-    windows = window_features(events, SLIDING, early=F.count_if(F.col("event_time") < _midpoint("window.start")))
+    windows = window_features(events, SLIDING, early=F.count_if(F.col("event_time") < _midpoint("window_start")))
     halves = F.stack(
         F.lit(2),
         *(F.col("window_start"), F.col("early"), F.lit(1)),

@@ -11,9 +11,10 @@ from math import gcd, lcm
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.functions.times import floor_time
+from logsieve.functions.times import add_seconds, floor_time
 from logsieve.operators.frames import named
 from logsieve.operators.labels import LABEL
+from logsieve.operators.records import accepted
 
 ACTOR = ("client_ip", "level")
 WINDOW_KEY = ("window_start", *ACTOR)
@@ -26,36 +27,45 @@ class Windowing:
     length: int
     slide: int
 
-    def of(self, time: str) -> Column:
-        return F.window(time, f"{self.length} seconds", f"{self.slide} seconds")
+    def __post_init__(self) -> None:
+        if self.slide < 1 or self.length < self.slide or self.length % self.slide:
+            raise ValueError("A window's length must be a whole number of slides, and a slide at least a second")
 
 
 TUMBLING = Windowing(length=10, slide=10)
 SLIDING = Windowing(length=10, slide=5)
 
 
-def window_features(
-    events: DataFrame, windowing: Windowing = TUMBLING, keys: Sequence[str] = ACTOR, **extra: Column
-) -> DataFrame:
-    """Summarise a table or stream of events per window and ``keys``. Null keys form groups; timeless events drop out.
+def assign_windows(events: DataFrame, windowing: Windowing) -> DataFrame:
+    """Each accepted event once for every window that holds it, with that ``window_start``."""
+    latest = floor_time("event_time", windowing.slide)
+    starts = [add_seconds(latest, -back) for back in range(0, windowing.length, windowing.slide)]
+    return accepted(events).withColumn("window_start", F.explode(F.array(*starts)) if len(starts) > 1 else latest)
+
+
+def measure_windows(members: DataFrame, keys: Sequence[str] = ACTOR, **extra: Column) -> DataFrame:
+    """Summarise the rows of ``assign_windows``, a table or a stream, per window and ``keys``. Null keys form groups.
 
     ``event_count`` counts events and ``log_count`` those with a message. ``avg_bytes`` and ``max_length`` are null
-    without values. ``extra`` names further aggregates, which may refer to the struct column ``window``.
+    without values. ``extra`` names further aggregates.
     """
-    sums = (
-        events.withColumn("window", windowing.of("event_time"))
-        .groupBy("window", *keys)
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count("message_length").alias("log_count"),
-            F.sum(F.col("bytes_sent").cast("double")).alias("bytes_total"),
-            F.count("bytes_sent").alias("bytes_count"),
-            F.max("message_length").alias("max_length"),
-            *named(extra),
-        )
+    sums = members.groupBy("window_start", *keys).agg(
+        F.count("*").alias("event_count"),
+        F.count("message_length").alias("log_count"),
+        F.sum(F.col("bytes_sent").cast("double")).alias("bytes_total"),
+        F.count("bytes_sent").alias("bytes_count"),
+        F.max("message_length").alias("max_length"),
+        *named(extra),
     )
-    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-    return _with_avg_bytes(sums.withColumns(bounds).drop("window"))
+    return _with_avg_bytes(sums)
+
+
+def window_features(
+    events: DataFrame, windowing: Windowing = TUMBLING, keys: Sequence[str] = ACTOR, **extra: Column
+) -> DataFrame:
+    """The measured windows of the accepted events, from ``window_start`` up to, not including, ``window_end``."""
+    windows = measure_windows(assign_windows(events, windowing), keys, **extra)
+    return windows.withColumn("window_end", add_seconds("window_start", windowing.length))
 
 
 def merge_windows(windows: DataFrame, keys: Sequence[str] = WINDOW_KEY, **extra: Column) -> DataFrame:

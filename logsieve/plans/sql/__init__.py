@@ -1,7 +1,8 @@
 """The same results stated in DuckDB's SQL, as plainly as possible, to check the Spark queries against.
 
-The archive's tables are expected as views under their own names. A file whose first line is ``-- uses: a, b`` gets
-``shared/a.sql`` and ``shared/b.sql``, and whatever those use, as common table expressions of those names.
+The connection must be in the UTC time zone and have the archive's tables as views under their own names. A file whose
+first line is ``-- uses: a, b`` gets ``shared/a.sql`` and ``shared/b.sql``, and whatever those use, as common table
+expressions of those names.
 """
 
 from importlib.resources import files

@@ -20,9 +20,10 @@ from logsieve.operators.windows import (
     SLIDING,
     WINDOW_KEY,
     Windowing,
+    assign_windows,
     latest_representative,
     lexical_representative,
-    window_features,
+    measure_windows,
 )
 from logsieve.scratch import cached
 from logsieve.sources.tables import AppendTable, Batch
@@ -43,6 +44,10 @@ class LiveWindows:
     lateness: Lateness = Lateness()
     windowing: Windowing = SLIDING
 
+    def __post_init__(self) -> None:
+        if self.lateness.allowance % self.windowing.slide:
+            raise ValueError("The lateness allowance must be a whole number of slides")
+
     def publish_alerts(
         self,
         model: Detector,
@@ -124,11 +129,14 @@ class LiveWindows:
     def _aggregate(self, events: DataFrame, extra: dict[str, Column]) -> DataFrame:
         """The watermarked windows.
 
-        Spark's watermark starts out at 1970, which would make older times late even in the very first batch. Such
-        events are windowed a whole number of slides later, just after 1970, and their windows are moved back.
+        The watermark follows the windows' ends rather than the event times, which closes the same windows. It starts
+        out at 1970, and this way older windows, from broken clocks, can be kept from being late in the first batch.
         """
-        timed = events.withWatermark("event_time", f"{self.lateness.allowance} seconds")
-        return window_features(timed, self.windowing, ACTOR, **extra)
+        length = self.windowing.length
+        closes_at = F.greatest(add_seconds("window_start", length), F.timestamp_seconds(F.lit(1)))
+        members = assign_windows(events, self.windowing).withColumn("closes_at", closes_at)
+        watermarked = members.withWatermark("closes_at", f"{self.lateness.allowance + length} seconds")
+        return measure_windows(watermarked, (*ACTOR, "closes_at"), **extra).drop("closes_at")
 
 
 def _latest_delivery() -> dict[str, Column]:
