@@ -1,0 +1,239 @@
+"""The command line. A TOPIC is kafka://host:port/name or a folder; source options may follow as ?option=value."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from logsieve.errors import LogSieveError
+from logsieve.jobs.chain import run_chain
+from logsieve.jobs.exports import replay_files, write_training_files
+from logsieve.jobs.retraining import by_day, retrain
+from logsieve.jobs.scoring import backfill
+from logsieve.jobs.training import train_from_files
+from logsieve.model import Detector
+from logsieve.operators.lateness import Lateness
+from logsieve.operators.scoring import Forward
+from logsieve.operators.synthetic import ATTACK_RATE, draw_traffic, steady_arrivals
+from logsieve.operators.training import TrainingOptions
+from logsieve.operators.triage import first_records
+from logsieve.operators.windows import labelled_windows
+from logsieve.plans.catalogue import QUERIES
+from logsieve.sources.archive import Archive
+from logsieve.sources.line_files import LogFiles
+from logsieve.sources.models import ModelStore
+from logsieve.sources.registry import ModelRegistry
+from logsieve.sources.tables import AlertStore, AppendTable
+from logsieve.sources.topics import open_topic
+from logsieve.streaming.consumers import AlertConsumer, IncidentTable
+from logsieve.streaming.ingest import LogStore, ingest_lines
+from logsieve.streaming.live import LiveWindows
+from logsieve.streaming.runtime import StreamOptions
+
+log = logging.getLogger("logsieve")
+
+# Each job on the alert topic, and the kind of table that it writes.
+_CONSUMERS = {
+    "explain": (AlertConsumer.explain, AppendTable),
+    "notify": (AlertConsumer.notify, AppendTable),
+    "index": (AlertConsumer.index, AlertStore),
+    "page": (AlertConsumer.page, AppendTable),
+    "incidents": (AlertConsumer.group_incidents, IncidentTable),
+}
+
+_LOCATIONS = {
+    "files": "a NAME.json log file or a folder of them, with NAME_labels.txt sidecars for training",
+    "models": "the folder of saved models",
+    "registry": "the folder of the model registry",
+    "archive": "the folder of archived tables",
+    "logs": "the log TOPIC",
+    "alerts": "the alert TOPIC",
+    "output": "the folder to write to",
+    "quarantine": "the folder for records that are set aside",
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        args.run(SparkSession.builder.appName(f"logsieve {args.command}").getOrCreate(), args)
+    except LogSieveError as error:
+        log.error("%s", error)
+        return 1
+    return 0
+
+
+def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write invented logs and their label sidecar, to try the other commands on."""
+    traffic = draw_traffic(steady_arrivals(spark, args.count, args.start, args.per_second), args.attack_rate, args.seed)
+    write_training_files(traffic, LogFiles(spark, args.output), args.name)
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a detector on log files, report its quality and save it."""
+    options = TrainingOptions(args.clusters, args.seed, percentile=args.percentile, benign_only=args.benign_only)
+    files, quarantine = LogFiles(spark, args.files), AppendTable(spark, args.quarantine)
+    train_from_files(files, ModelStore(spark, args.models), quarantine, args.model, options)
+
+
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a challenger on the days before DAY, and let DAY's traffic decide which model serves."""
+    windows = by_day(labelled_windows(Archive(spark, args.archive).labelled_events()))
+    retrain(windows, ModelRegistry(spark, args.registry), args.day)
+
+
+def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Register a saved model and make it the serving one."""
+    registry = ModelRegistry(spark, args.registry)
+    registry.promote(registry.register(ModelStore(spark, args.models).load(args.model)).name)
+
+
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Return to the model that served before."""
+    ModelRegistry(spark, args.registry).roll_back()
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Feed log files into the log topic."""
+    replay_files(LogFiles(spark, args.files), open_topic(spark, args.logs))
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Watch a folder of log files and load each line once into a table by day, or its quarantine."""
+    ingest_lines(LogFiles(spark, args.files).stream(), LogStore.at(spark, args.output), _stream_options(args)).wait()
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the log topic's windows and publish alerts."""
+    model, lateness = _model(spark, args), Lateness(args.allowance, None if args.keep_ahead else Lateness.max_lead)
+    records, quarantine = open_topic(spark, args.logs).stream(), AppendTable(spark, args.quarantine)
+    live = LiveWindows(records, quarantine, _stream_options(args), lateness)
+    job = live.publish_alerts(model, open_topic(spark, args.alerts), args.forward, args.latest_event, args.closed_only)
+    log.info("%s", job.wait())
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the alerts that the live job would have raised for archived logs to an alert store."""
+    backfill(Archive(spark, args.archive).events(), _model(spark, args), AlertStore(spark, args.output))
+
+
+def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow the alert topic: explain alerts, issue notices, store them by day, page, or group incidents."""
+    start, table = _CONSUMERS[args.job]
+    records, quarantine = open_topic(spark, args.alerts).stream(), AppendTable(spark, args.quarantine)
+    start(AlertConsumer(records, quarantine, _stream_options(args)), table(spark, args.output)).wait()
+
+
+def _first(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the first messages of the alert topic."""
+    first = first_records(open_topic(spark, args.alerts).read(), args.count)
+    first.select("place", "record_key", "payload").show(args.count, truncate=False)
+
+
+def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train on log files, replay and score them, and store the alerts by day."""
+    run_chain(LogFiles(spark, args.files), args.output, StreamOptions(f"{args.output}/checkpoint"), args.forward)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named query on an archive, and show its result or save it as Parquet."""
+    result: DataFrame = QUERIES[args.name](spark, args.archive)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
+def _model(spark: SparkSession, args: argparse.Namespace) -> Detector:
+    if args.registry:
+        model = ModelRegistry(spark, args.registry).serving()
+    else:
+        model = ModelStore(spark, args.models).load(args.model, args.allow_fallback)
+    return model.keeping_unseen_levels() if args.keep_unseen else model
+
+
+def _stream_options(args: argparse.Namespace) -> StreamOptions:
+    return StreamOptions(args.checkpoint, args.once, args.interval, args.state_partitions, args.rocksdb)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="logsieve", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(run: Callable[[SparkSession, argparse.Namespace], None], *locations: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for name in locations:
+            added.add_argument(f"--{name}", required=True, help=_LOCATIONS[name])
+        return added
+
+    _add_traffic_options(command(_generate, "output"))
+    _add_training_options(command(_train, "files", "models", "quarantine"))
+    command(_retrain, "archive", "registry").add_argument("day", type=date.fromisoformat, metavar="DAY")
+    command(_promote, "models", "registry").add_argument("--model", default="live", help="the saved model's name")
+    command(_rollback, "registry")
+    command(_replay, "files", "logs")
+    _add_stream_options(command(_ingest, "files", "output"))
+    score = command(_score, "logs", "alerts", "quarantine")
+    for add_options in (_add_model_options, _add_stream_options, _add_gate_option, _add_window_options):
+        add_options(score)
+    _add_model_options(command(_backfill, "archive", "output"))
+    consume = command(_consume, "alerts", "output", "quarantine")
+    consume.add_argument("job", choices=_CONSUMERS)
+    _add_stream_options(consume)
+    command(_first, "alerts").add_argument("--count", type=int, default=10)
+    _add_gate_option(command(_chain, "files", "output"))
+    query = command(_query, "archive")
+    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--output", help="a new folder for the result")
+    return parser
+
+
+def _add_traffic_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--name", default="sample", help="the name of the new log file")
+    parser.add_argument("--count", type=int, default=10_000)
+    parser.add_argument("--start", default=datetime.now(UTC).date().isoformat(), help="the first event's UTC time")
+    parser.add_argument("--per-second", type=float, default=100.0)
+    parser.add_argument("--attack-rate", type=float, default=ATTACK_RATE)
+    parser.add_argument("--seed", type=int, default=TrainingOptions.seed)
+
+
+def _add_training_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--model", default="live", help="the name to save the model under")
+    parser.add_argument("--clusters", type=int, default=TrainingOptions.clusters)
+    parser.add_argument("--seed", type=int, default=TrainingOptions.seed)
+    parser.add_argument("--percentile", type=float, default=TrainingOptions.percentile)
+    parser.add_argument("--benign-only", action="store_true", help="learn from windows labelled 0 alone")
+
+
+def _add_model_options(parser: argparse.ArgumentParser) -> None:
+    origin = parser.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--models", help=_LOCATIONS["models"])
+    origin.add_argument("--registry", help="use the serving model of this registry")
+    parser.add_argument("--model", default="live", help="the saved model's name")
+    parser.add_argument("--allow-fallback", action="store_true", help="go on if the threshold is unreadable")
+    parser.add_argument("--keep-unseen", action="store_true", help="score levels that the model never saw")
+
+
+def _add_stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="a shared folder for progress and state")
+    parser.add_argument("--once", action="store_true", help="drain what is available, then exit")
+    parser.add_argument("--interval", help="the time between batches, such as '10 seconds'")
+    parser.add_argument("--state-partitions", type=int)
+    parser.add_argument("--rocksdb", action="store_true", help="keep state off the heap")
+
+
+def _add_gate_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--forward", type=Forward, choices=list(Forward), default=Forward.ANOMALIES)
+
+
+def _add_window_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--allowance", type=int, default=Lateness.allowance, help="seconds to wait for late events")
+    parser.add_argument("--keep-ahead", action="store_true", help="keep events from clocks that run far ahead")
+    parser.add_argument("--latest-event", action="store_true", help="represent a window by its latest event")
+    parser.add_argument("--closed-only", action="store_true", help="publish each window once, when it is final")

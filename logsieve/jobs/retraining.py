@@ -55,13 +55,18 @@ class Decision:
     serving: str
 
 
+def by_day(windows: DataFrame) -> DataFrame:
+    """Store windows by their ``window_date``, so that each run reads only the days that it needs."""
+    return materialize(windows.withColumn("window_date", F.to_date("window_start")), partition_by=["window_date"])
+
+
 def retrain(
     windows: DataFrame, registry: ModelRegistry, day: date, policy: RetrainingPolicy = RetrainingPolicy()
 ) -> Decision:
     """Register a model trained on the days before ``day``, then decide on that day's windows which model serves.
 
     The action is ``promoted`` if the new model wins, ``rolled_back`` if the one that served before does, and else
-    ``kept``. ``windows`` are labelled and have a ``window_date``.
+    ``kept``. ``windows`` are labelled and come from ``by_day``.
     """
     window_date = F.col("window_date")
     history = windows.where((window_date < day) & (window_date >= F.date_sub(F.lit(day), policy.history_days)))
@@ -102,7 +107,7 @@ def retrain_on_schedule(
     windows: DataFrame, registry: ModelRegistry, policy: RetrainingPolicy = RetrainingPolicy()
 ) -> list[Decision]:
     """Make every run that falls due over a history of labelled windows, in order."""
-    dated = materialize(windows.withColumn("window_date", F.to_date("window_start")), partition_by=["window_date"])
+    dated = by_day(windows)
     attacks = dict(dated.groupBy("window_date").agg(F.count_if(is_attack())).collect())
     decisions: list[Decision] = []
     for day in sorted(day for day, count in attacks.items() if count >= policy.min_attacks):

@@ -1,6 +1,6 @@
 """The detector: a small immutable value that is applied to windows as literals."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # What is measured in a window, and the positions of the vector made from it.
 MEASURES = ("log_count", "avg_bytes", "max_length")
@@ -12,10 +12,14 @@ Centres = tuple[Vector, ...]
 
 @dataclass(frozen=True)
 class Scaling:
-    """Turns a window into a vector: a level is numbered by its position, and each feature has a divisor."""
+    """Turns a window into a vector: a level is numbered by its position, and each feature has a divisor.
+
+    Other levels, null among them, make a window unscorable. With ``keep_unseen`` they share the next free number.
+    """
 
     levels: tuple[str, ...]
     deviations: Vector
+    keep_unseen: bool = False
 
 
 @dataclass(frozen=True)
@@ -26,3 +30,7 @@ class Detector:
     scaling: Scaling
     centres: Centres
     threshold: float
+
+    def keeping_unseen_levels(self) -> "Detector":
+        """This detector, scoring levels that it never saw instead of skipping them. The choice is not saved."""
+        return replace(self, scaling=replace(self.scaling, keep_unseen=True))

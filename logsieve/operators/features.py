@@ -77,14 +77,10 @@ def scaled_vector(deviations: Sequence[float], means: Sequence[float] | None = N
     )
 
 
-def with_vectors(windows: DataFrame, scaling: Scaling, keep_unseen: bool = False) -> DataFrame:
-    """Add ``level_idx`` and ``vector``.
-
-    Levels that the scaling does not know, null among them, get no number. With ``keep_unseen`` they share the next
-    free one instead.
-    """
+def with_vectors(windows: DataFrame, scaling: Scaling) -> DataFrame:
+    """Add ``level_idx`` and ``vector``, which holds a null for each feature that the window lacks."""
     number = level_number(scaling.levels)
-    if keep_unseen:
+    if scaling.keep_unseen:
         number = F.coalesce(number, F.lit(len(scaling.levels)))
     return windows.withColumn("level_idx", number).withColumn("vector", scaled_vector(scaling.deviations))
 

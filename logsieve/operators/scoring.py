@@ -28,21 +28,19 @@ def assign_clusters(vectors: DataFrame, centres: Centres) -> DataFrame:
     return assigned.withColumn("centre", centre_of(F.col("cluster"), centres))
 
 
-def judge_windows(windows: DataFrame, model: Detector, keep_unseen: bool = False) -> DataFrame:
+def judge_windows(windows: DataFrame, model: Detector) -> DataFrame:
     """Add ``level_idx``, ``vector``, ``cluster``, ``centre``, ``score`` and ``flagged`` to every window.
 
     A window is flagged if its score is strictly above the threshold. The last four columns are null for an
-    unscorable window: one that lacks a measure or, unless ``keep_unseen``, has a level unknown to the model.
+    unscorable window: one that lacks a measure or has a level that the model skips.
     """
-    assigned = assign_clusters(with_vectors(windows, model.scaling, keep_unseen), model.centres)
+    assigned = assign_clusters(with_vectors(windows, model.scaling), model.centres)
     return assigned.withColumn("flagged", F.col("score") > model.threshold)
 
 
-def score_windows(
-    windows: DataFrame, model: Detector, forward: Forward = Forward.ALL, keep_unseen: bool = False
-) -> DataFrame:
+def score_windows(windows: DataFrame, model: Detector, forward: Forward = Forward.ALL) -> DataFrame:
     """``judge_windows`` behind the noise gate: all scorable windows, or the flagged ones only."""
-    return judge_windows(windows, model, keep_unseen).where(Forward(forward).passes())
+    return judge_windows(windows, model).where(Forward(forward).passes())
 
 
 def explain_scores(scored: DataFrame) -> DataFrame:

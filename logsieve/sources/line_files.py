@@ -55,7 +55,7 @@ class LogFiles:
         return self._numbered(SIDECAR_SUFFIX)
 
     def write(self, logs: DataFrame, labels: DataFrame | None = None, lines_per_part: int = 500_000) -> None:
-        """Add files to the folder from rows of ``LINE_SCHEMA``, as parts that many tasks write side by side.
+        """Add new files to the folder from rows of ``LINE_SCHEMA``, as parts that many tasks write side by side.
 
         The ``NAME`` of a file is ``file=`` and its ``file_id``; the readers leave that prefix out again.
         """
@@ -78,6 +78,10 @@ class LogFiles:
             .text(self.path, lineSep="\n")
         )
 
+    def has_written(self, file_id: str) -> bool:
+        """Whether ``write`` has added a log file with this ``file_id``."""
+        return self._files.exists(f"{self.path}/file={file_id}{LOG_SUFFIX}")
+
     def _text(self, suffix: str) -> DataFrame:
         return self.spark.read.text(self._stem + suffix, lineSep="\n", recursiveFileLookup=True)
 
