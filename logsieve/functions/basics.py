@@ -1,7 +1,7 @@
 """General building blocks for expressions."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_, or_
 from typing import Any
@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 
 def constant(value: Any, data_type: str) -> Column:
-    """A nested Python value as one literal of an array or struct type. Dates are given as ``datetime.date``."""
+    """A nested Python value as one literal of an array, map or struct type. Dates are ``datetime.date``."""
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type, {"mode": "FAILFAST"})
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating a costly ``value`` once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 

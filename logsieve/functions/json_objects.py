@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logsieve.functions.basics import constant, let
+from logsieve.functions.text import contains_any
+
 SCORE_FIELD = "anomaly_score"
 
 _WHITE_SPACE = " \t\r\n"
@@ -12,45 +15,40 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_COMMA = rf'(?:{_STRING}|[^",]++)++'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
+# The JSON kind behind each type that Spark gives a parsed value.
+_KINDS = {
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
-def read_sealed(text: Column, fields: str) -> Column:
-    """Parse ``text`` by the DDL ``fields``, in an envelope that ``unseal`` opens.
+def parse_object(text: Column, fields: str) -> Column:
+    """A struct of the DDL ``fields``, or null unless ``text`` is exactly one JSON object that fits their types.
 
     Spark's parser stops after the first value and would overlook whatever follows a closing brace. The text is
     therefore parsed as the first entry of an array whose second entry is the text's own hash: the parser arrives
-    at that seal only if exactly one value precedes it, and a hostile text cannot contain its own hash.
-
-    Declare only ``string`` and ``variant`` fields. They accept any value, so every error is one of syntax.
+    at that seal only if exactly one value precedes it.
     """
-    envelope = F.concat(F.lit('{"entries":['), text, F.lit(',{"seal":"'), _seal(text), F.lit('"}]}'))
-    return F.from_json(envelope, f"entries array<struct<{fields}, seal string>>, damage string", _STRICT)
-
+    seal = F.hex(F.xxhash64(text))
+    sealed = F.concat(F.lit('{"entries":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
 
-def unseal(envelope: Column, text: Column) -> Column:
-    """The struct that ``read_sealed`` parsed from ``text``, or null unless that is exactly one JSON object."""
-    entries = envelope["entries"]
-    intact = envelope["damage"].isNull() & (F.get(entries, 1)["seal"] == _seal(text))
-    return F.when(intact, F.get(entries, 0))
+    def unseal(envelope: Column) -> Column:
+        entries = envelope["entries"]
+        return F.when(F.isnull(envelope["damage"]) & (F.get(entries, 1)["seal"] == seal), F.get(entries, 0))
 
-
-def _seal(text: Column) -> Column:
-    return F.hex(F.xxhash64(text))
+    return let(F.from_json(sealed, f"entries array<struct<{fields}, seal string>>, damage string", _STRICT), unseal)
 
 
 def json_type(value: Column) -> Column:
     """The JSON kind of a variant: ``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
     sql_type = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    kinds = {
-        "STRING": "string",
-        "BIGINT": "number",
-        "DECIMAL": "number",
-        "DOUBLE": "number",
-        "BOOLEAN": "boolean",
-        "VOID": "null",
-        "ARRAY": "array",
-        "OBJECT": "object",
-    }
-    return F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))[sql_type]
+    return constant(_KINDS, "map<string, string>")[sql_type]
 
 
 def json_integer(value: Column) -> Column:
@@ -73,10 +71,15 @@ def field_names(json_object: Column) -> Column:
     return F.sort_array(F.array_distinct(F.json_object_keys(json_object)))
 
 
+def may_have_key(text: Column, names: Sequence[str]) -> Column:
+    """False if a JSON text certainly has none of these keys: it neither spells one out nor uses an escape."""
+    return contains_any(text, [*names, "\\"])
+
+
 def without_fields(json_object: Column, names: Sequence[str]) -> Column:
     """A valid JSON object without the top-level fields ``names``. All other text stays exactly as written."""
-    unwanted = F.lit(list(names)).cast("array<string>")
-    has_any = F.arrays_overlap(F.json_object_keys(json_object), unwanted)
+    unwanted = constant(names, "array<string>")
+    has_any = may_have_key(json_object, names) & F.arrays_overlap(F.json_object_keys(json_object), unwanted)
     return F.when(has_any, _cut_fields(json_object, unwanted)).otherwise(json_object)
 
 

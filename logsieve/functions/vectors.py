@@ -1,43 +1,39 @@
-"""Distances between feature vectors, written out position by position so that Spark compiles them."""
+"""Distances from the column ``vector`` to cluster centres."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logsieve.functions.basics import constant
-from logsieve.model import FEATURES, Centres, Vector
+from logsieve.model import FEATURES, Centres
 
 
-def positions(vector: Column) -> list[Column]:
+def positions(vector: Column | str) -> list[Column]:
     """The elements of a feature vector."""
-    return [vector[index] for index in range(len(FEATURES))]
+    return [F.get(vector, index) for index in range(len(FEATURES))]
 
 
-def squared_distances(vector: Column, centres: Sequence[Column | Vector]) -> list[Column]:
-    """The squared Euclidean distance from ``vector`` to each centre; null if either lacks an element."""
-    values = positions(vector)
-    offsets = ([value - centre[index] for index, value in enumerate(values)] for centre in centres)
-    return [reduce(add, (step * step for step in offset)) for offset in offsets]
+def squared_distances(centres: Sequence[Sequence[float | str]]) -> Column:
+    """An array of the squared Euclidean distance to each centre, null where either side lacks an element.
 
+    A coordinate is a number or an SQL expression. The sums are written out, since Spark compiles plain arithmetic
+    but interprets the lambdas of its array functions.
+    """
 
-def smallest(values: Sequence[Column]) -> Column:
-    """The least of one or more values, nulls aside."""
-    return values[0] if len(values) == 1 else F.least(*values)
+    def term(index: int, coordinate: float | str) -> str:
+        text = coordinate if isinstance(coordinate, str) else f"{float(coordinate)!r}D"
+        return f"pow(get(vector, {index}) - {text}, 2)"
 
+    sums = (" + ".join(term(*entry) for entry in enumerate(centre)) for centre in centres)
+    return F.expr(f"array({', '.join(sums)})")
 
-def index_of(target: Column, values: Sequence[Column]) -> Column:
-    """The lowest index, from 0, at which ``values`` holds ``target``."""
-    return F.coalesce(*(F.when(value == target, index) for index, value in enumerate(values)))
 
+def index_of(value: Column, array: Column | str) -> Column:
+    """The lowest index, from 0, at which ``array`` holds ``value``."""
+    return (F.array_position(array, value) - 1).cast("int")
 
-def distance_to_nearest(vector: Column, centres: Centres) -> Column:
-    """The anomaly score: the Euclidean distance from ``vector`` to the nearest centre."""
-    return F.sqrt(smallest(squared_distances(vector, centres)))
 
-
-def centre_of(cluster: Column, centres: Centres) -> Column:
+def centre_of(cluster: Column | str, centres: Centres) -> Column:
     """The centre that has the number ``cluster``."""
     return F.get(constant(centres, "array<array<double>>"), cluster)

@@ -10,14 +10,16 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.errors import MissingInputError
 from logsieve.functions.basics import constant, uniform
-from logsieve.functions.vectors import distance_to_nearest, index_of, positions, smallest, squared_distances
-from logsieve.model import FEATURES, Centres, Scaling, Vector
+from logsieve.functions.vectors import positions, squared_distances
+from logsieve.model import FEATURES, MEASURES, Centres, Scaling, Vector
 from logsieve.operators.features import is_scorable, with_vectors
+from logsieve.operators.ranks import select_quantiles
+from logsieve.operators.scoring import assign_clusters, pick_nearest
 from logsieve.scratch import cached, materialize
 
 # The detector's clustering: its size, its seed, and when to stop moving the centres.
@@ -65,10 +67,8 @@ class Clustering:
 
 def count_points(windows: DataFrame, scaling: Scaling, keys: Sequence[str] = ()) -> DataFrame:
     """The points of the scorable windows, per ``keys``. Most windows look like many others, so this is far smaller."""
-    vectors = with_vectors(windows, scaling).where(is_scorable())
-    flat = vectors.select(*keys, *(value.alias(name) for name, value in zip(FEATURES, positions(F.col("vector")))))
-    counted = flat.groupBy(*keys, *FEATURES).agg(F.count("*").alias("windows"))
-    return counted.select(*keys, F.array(*FEATURES).alias("vector"), "windows")
+    alike = windows.groupBy(*keys, "level", *MEASURES).agg(F.count("*").alias("windows"))
+    return with_vectors(alike, scaling).where(is_scorable()).select(*keys, "vector", "windows")
 
 
 @contextmanager
@@ -85,31 +85,47 @@ class Assigner:
     """
 
     def __init__(self, size: int) -> None:
-        vector, weight, nearest = F.col("vector"), F.col("windows"), F.col("squared_distance")
-        distances = squared_distances(vector, [F.get("centres", index) for index in range(size)])
-        self._distances = {f"_distance_{index}": distance for index, distance in enumerate(distances)}
-        by_name = [F.col(name) for name in self._distances]
-        self._nearest = {"squared_distance": smallest(by_name), "cluster": index_of(smallest(by_name), by_name)}
-        offsets = zip(positions(vector), positions(F.get("centres", F.col("cluster"))), strict=True)
+        width = len(FEATURES)
+
+        def coordinates(cluster: int | str) -> list[str]:
+            return [f"get(coordinates, {cluster} * {width} + {index})" for index in range(width)]
+
+        self._distances = squared_distances([coordinates(number) for number in range(size)])
+        pulls = (f"sum(windows * (get(vector, {index}) - {at}))" for index, at in enumerate(coordinates("cluster")))
         self._sums = [
-            F.sum(weight).alias("members"),
-            F.sum(weight * nearest).alias("squared_error"),
-            F.array(*(F.sum(weight * (value - centre)) for value, centre in offsets)).alias("pull"),
+            F.expr("sum(windows) AS members"),
+            F.expr("sum(windows * score * score) AS squared_error"),
+            F.expr(f"array({', '.join(pulls)}) AS pull"),
         ]
 
-    def assign(self, points: DataFrame, fits: Sequence[Centres]) -> DataFrame:
-        """Each point once per ``fit``, an index into ``fits``, with its ``cluster`` and ``squared_distance``."""
-        each_fit = F.posexplode(constant(fits, "array<array<array<double>>>")).alias("fit", "centres")
-        return points.select("*", each_fit).withColumns(self._distances).withColumns(self._nearest)
-
-    def measure(self, points: DataFrame, fits: Sequence[Centres]) -> list[list[Cluster]]:
-        """The clusters that each set of centres forms."""
+    def assign(self, points: DataFrame, fits: Sequence[Centres], limits: Sequence[float] | None = None) -> DataFrame:
+        """Each point once per ``fit``, an index into ``fits``, with its ``cluster`` and ``score``.
+
+        Given one of ``limits`` per fit, ``flagged`` says whether the score is above it.
+        """
+        flat = [[coordinate for centre in centres for coordinate in centre] for centres in fits]
+        each_fit = F.posexplode(constant(flat, "array<array<double>>")).alias("fit", "coordinates")
+        assigned = pick_nearest(points.select("*", each_fit), self._distances)
+        if limits is None:
+            return assigned
+        return assigned.withColumn("flagged", F.col("score") > F.get(constant(limits, "array<double>"), "fit"))
+
+    def measure(
+        self, points: DataFrame, fits: Sequence[Centres], limits: Sequence[float] | None = None
+    ) -> list[list[Cluster]]:
+        """The clusters that each set of centres forms, without the points that score above its limit."""
+        assigned = self.assign(points, fits, limits)
+        members = assigned if limits is None else assigned.where("NOT flagged")
         measured = [[Cluster(centre) for centre in centres] for centres in fits]
-        for row in self.assign(points, fits).groupBy("fit", "cluster").agg(*self._sums).collect():
+        for row in members.groupBy("fit", "cluster").agg(*self._sums).collect():
             centre = fits[row.fit][row.cluster]
             measured[row.fit][row.cluster] = Cluster(centre, row.members, row.squared_error, tuple(row.pull))
         return measured
 
+    def thresholds(self, points: DataFrame, fits: Sequence[Centres], percent: float) -> list[float]:
+        """The exact quantile of the windows' scores under each set of centres."""
+        return select_quantiles(self.assign(points, fits), "score", percent, weight="windows", series="fit")
+
 
 def draw_centres(points: DataFrame, size: int, seeds: Sequence[int]) -> list[Centres]:
     """A k-means++ start of ``size`` distinct points for each seed; fewer only if there are no more.
@@ -119,13 +135,13 @@ def draw_centres(points: DataFrame, size: int, seeds: Sequence[int]) -> list[Cen
     """
     assigner = Assigner(size)
     starts: list[Centres] = [() for _ in seeds]
-    seed = F.get(constant(list(seeds), "array<bigint>"), F.col("fit"))
-    rate = F.col("windows") * F.coalesce("squared_distance", F.lit(1.0))
+    seed = F.get(constant(list(seeds), "array<bigint>"), "fit")
+    rate = F.col("windows") * F.coalesce(F.pow("score", 2), F.lit(1.0))
     # Hashing at single precision keeps noise in the last bits of a fitted deviation from changing the draw.
-    identity = F.col("vector").cast("array<float>")
-    for step in range(size):
-        clock = F.try_divide(-F.log(uniform(seed, F.lit(step), identity)), rate)
-        winner = F.array(*(F.min_by(value, "clock") for value in positions(F.col("vector")))).alias("centre")
+    draw = uniform(seed, F.size("coordinates"), F.col("vector").cast("array<float>"))
+    clock = F.try_divide(-F.log(draw), rate)
+    winner = F.array(*(F.min_by(value, "clock") for value in positions("vector"))).alias("centre")
+    for _ in range(size):
         racing = assigner.assign(points, starts).withColumn("clock", clock)
         for row in racing.groupBy("fit").agg(winner, F.count("clock").alias("candidates")).collect():
             if row.candidates:
@@ -174,8 +190,7 @@ def _fill_one_empty(points: DataFrame, clusters: Sequence[Cluster]) -> Centres |
     if empty is None:
         return None
     centres = tuple(cluster.centre for cluster in clusters)
-    distant = points.select("vector", distance_to_nearest(F.col("vector"), centres).alias("distance"))
-    farthest = distant.where(F.col("distance") > 0).orderBy(F.desc("distance"), "vector").first()
+    farthest = assign_clusters(points, centres).where("score > 0").orderBy(F.desc("score"), "vector").first()
     return farthest and (*centres[:empty], tuple(farthest.vector), *centres[empty + 1 :])
 
 

@@ -20,7 +20,7 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Spark copies a projected expression into each filter that it pushes below the projection, which would parse a
     payload several times. It does not push filters on a generator's output, so a one-row generator prevents that.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def join_with_null_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logsieve.functions.basics import total
-from logsieve.functions.json_objects import SCORE_FIELD, json_members, json_type
+from logsieve.functions.json_objects import SCORE_FIELD, json_members, json_type, may_have_key
 from logsieve.functions.times import MICROS_PER_SECOND, MINUTE, floor_time, micros_between
 from logsieve.operators.frames import named, with_computed_once
 from logsieve.operators.labels import LABEL
@@ -46,9 +46,7 @@ def field_census(records: DataFrame) -> DataFrame:
 
 def planted_fields(lines: DataFrame, column: str = "line_text") -> DataFrame:
     """One parsed line for each key of it, named in ``field_path``, that would leak a label or forge a score."""
-    # A key is either spelled out or hidden behind a Unicode escape. The other lines need no parsing.
-    text = F.col(column)
-    suspects = lines.where(text.contains(LABEL) | text.contains(SCORE_FIELD) | text.contains("\\u00"))
+    suspects = lines.where(may_have_key(F.col(column), [LABEL, SCORE_FIELD]))
     in_context = F.col("holder") == "context"
     forbidden = F.when(in_context, F.col("field_name") == LABEL).otherwise(F.col("field_name").isin(LABEL, SCORE_FIELD))
     path = F.concat_ws(".", F.when(in_context, "context"), "field_name")

@@ -7,7 +7,8 @@ that is not exactly one JSON object is *malformed*. No line makes a job fail, an
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.functions.json_objects import SCORE_FIELD, json_integer, json_number, read_sealed, unseal
+from logsieve.functions.basics import let
+from logsieve.functions.json_objects import SCORE_FIELD, json_integer, json_number, parse_object
 from logsieve.functions.times import event_time
 from logsieve.operators.frames import with_computed_once
 from logsieve.session import configure
@@ -21,7 +22,10 @@ CONTEXT_KEYS = ("client_ip", "bytes_sent")
 
 MALFORMED = "malformed"
 
-_LINE_SCHEMA = ", ".join([*(f"`{key}` string" for key in TEXT_KEYS.values()), f"context variant, {SCORE_FIELD} variant"])
+_TEXT_FIELDS = ", ".join(f"`{key}` string" for key in TEXT_KEYS.values())
+_TYPED_FIELDS = f"{_TEXT_FIELDS}, context struct<client_ip string, bytes_sent bigint>, {SCORE_FIELD} double"
+# Strings and variants take any value, so only an error of syntax fails under these fields.
+_UNTYPED_FIELDS = f"{_TEXT_FIELDS}, context variant, {SCORE_FIELD} variant"
 
 
 def parse_logs(records: DataFrame, column: str = "payload") -> DataFrame:
@@ -35,23 +39,31 @@ def parse_logs(records: DataFrame, column: str = "payload") -> DataFrame:
 
 def parse_alerts(records: DataFrame, column: str = "payload") -> DataFrame:
     """Like ``parse_logs``, adding the line's ``anomaly_score`` as ``score``, null unless it is a number."""
-    return _decode(records, column).withColumn("score", json_number(F.col("_log")[SCORE_FIELD])).drop("_log")
+    return _decode(records, column).withColumn("score", F.col(f"_log.{SCORE_FIELD}")).drop("_log")
 
 
 def _decode(records: DataFrame, column: str) -> DataFrame:
+    """Nearly all lines fit the declared types. Only the others are read again, at twice the cost, as variants."""
     configure(records.sparkSession)
-    line, log = F.col(column).cast("string"), F.col("_log")
-    sealed = with_computed_once(records, "_envelope", read_sealed(line, _LINE_SCHEMA))
-    opened = with_computed_once(sealed, "_log", unseal(F.col("_envelope"), line)).drop("_envelope")
-    fields = {name: log[key] for name, key in TEXT_KEYS.items()}
-    fields["client_ip"] = F.try_variant_get(log["context"], "$.client_ip", "string")
-    fields["bytes_sent"] = json_integer(F.try_variant_get(log["context"], "$.bytes_sent", "variant"))
+    line = F.col(column).cast("string")
+    log = F.coalesce(parse_object(line, _TYPED_FIELDS), let(parse_object(line, _UNTYPED_FIELDS), _drop_mistyped))
+    fields = {name: F.expr(f"_log.`{key}`") for name, key in TEXT_KEYS.items()}
+    fields |= {key: F.expr(f"_log.context.{key}") for key in CONTEXT_KEYS}
     reason = (
-        F.when(log.isNull(), MALFORMED)
-        .when(F.col("ts_text").isNull(), "missing_timestamp")
-        .when(F.col("event_time").isNull(), "bad_timestamp")
+        F.when(F.isnull("_log"), MALFORMED)
+        .when(F.isnull("ts_text"), "missing_timestamp")
+        .when(F.isnull("event_time"), "bad_timestamp")
     )
-    return derive_measures(opened.withColumns(fields)).withColumn("reject_reason", reason)
+    decoded = with_computed_once(records, "_log", log).withColumns(fields)
+    return derive_measures(decoded).withColumn("reject_reason", reason)
+
+
+def _drop_mistyped(log: Column) -> Column:
+    """A struct of the untyped fields as one of the typed fields, with null for each value that does not fit."""
+    context = log["context"]
+    client = F.try_variant_get(context, "$.client_ip", "string").alias("client_ip")
+    size = json_integer(F.try_variant_get(context, "$.bytes_sent", "variant")).alias("bytes_sent")
+    return log.withField("context", F.struct(client, size)).withField(SCORE_FIELD, json_number(log[SCORE_FIELD]))
 
 
 def flatten_logs(logs: DataFrame) -> DataFrame:

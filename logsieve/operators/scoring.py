@@ -5,9 +5,11 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.functions.vectors import centre_of, index_of, positions, smallest, squared_distances
+from logsieve.functions.basics import constant
+from logsieve.functions.vectors import centre_of, index_of, positions, squared_distances
 from logsieve.model import FEATURES, Centres, Detector
-from logsieve.operators.features import is_scorable, with_vectors
+from logsieve.operators.features import with_vectors
+from logsieve.operators.frames import with_computed_once
 
 
 class Forward(StrEnum):
@@ -17,15 +19,19 @@ class Forward(StrEnum):
     ANOMALIES = "anomalies"
 
     def passes(self) -> Column:
-        return is_scorable() if self is Forward.ALL else F.col("flagged")
+        return F.isnotnull("score") if self is Forward.ALL else F.col("flagged")
+
+
+def pick_nearest(vectors: DataFrame, distances: Column) -> DataFrame:
+    """Add ``cluster``, the first place of the least of some ``squared_distances``, and its root as ``score``."""
+    least = F.array_min("_distances")
+    nearest = {"cluster": index_of(least, "_distances"), "score": F.sqrt(least)}
+    return with_computed_once(vectors, "_distances", distances).withColumns(nearest).drop("_distances")
 
 
 def assign_clusters(vectors: DataFrame, centres: Centres) -> DataFrame:
     """Add ``cluster`` and ``centre``, the nearest one with ties to the lowest number, and the distance as ``score``."""
-    distances = squared_distances(F.col("vector"), centres)
-    nearest = smallest(distances)
-    assigned = vectors.withColumns({"cluster": index_of(nearest, distances), "score": F.sqrt(nearest)})
-    return assigned.withColumn("centre", centre_of(F.col("cluster"), centres))
+    return pick_nearest(vectors, squared_distances(centres)).withColumn("centre", centre_of("cluster", centres))
 
 
 def judge_windows(windows: DataFrame, model: Detector) -> DataFrame:
@@ -39,7 +45,10 @@ def judge_windows(windows: DataFrame, model: Detector) -> DataFrame:
 
 
 def score_windows(windows: DataFrame, model: Detector, forward: Forward = Forward.ALL) -> DataFrame:
-    """``judge_windows`` behind the noise gate: all scorable windows, or the flagged ones only."""
+    """``judge_windows`` behind the noise gate: all scorable windows, or the flagged ones only.
+
+    The gate looks at the score alone, so Spark never moves it ahead of a stream's state, which outlives the model.
+    """
     return judge_windows(windows, model).where(Forward(forward).passes())
 
 
@@ -48,14 +57,12 @@ def explain_scores(scored: DataFrame) -> DataFrame:
 
     Adds ``shares``, the ``main_feature`` with the greatest share, and whether it lies ``above_centre``.
     """
-    pairs = zip(positions(F.col("vector")), positions(F.col("centre")), strict=True)
-    offsets = [value - centre for value, centre in pairs]
-    squares = [offset * offset for offset in offsets]
-    main = index_of(F.greatest(*squares), squares)
-    return scored.withColumns(
+    offsets = [value - centre for value, centre in zip(positions("vector"), positions("centre"), strict=True)]
+    shares = F.array(*(F.try_divide(F.pow(offset, 2), F.pow("score", 2)) for offset in offsets))
+    main = index_of(F.array_max("shares"), "shares")
+    return scored.withColumn("shares", shares).withColumns(
         {
-            "shares": F.array(*(F.try_divide(square, F.col("score") * F.col("score")) for square in squares)),
-            "main_feature": F.get(F.lit(list(FEATURES)), main),
-            "above_centre": F.get(F.array(*offsets), main) > 0,
+            "main_feature": F.get(constant(FEATURES, "array<string>"), main),
+            "above_centre": F.get("vector", main) > F.get("centre", main),
         }
     )

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.functions.basics import ratio, total
+from logsieve.functions.basics import constant, ratio, total
 from logsieve.operators.labels import is_attack, is_benign
 from logsieve.operators.ranks import holds_quantile, quantile, running_totals, select_quantiles
 from logsieve.scratch import materialize
@@ -21,7 +21,7 @@ def calibrate_threshold(scored: DataFrame, percent: float = PERCENTILE, rank_err
     The threshold is one of the scores, and exact if ``rank_error`` is 0. Raises ``MissingInputError`` without scores.
     """
     scores = materialize(scored.select("score"))
-    (threshold,) = select_quantiles(scores, [F.col("score")], F.lit(1), percent, rank_error)
+    (threshold,) = select_quantiles(scores, "score", percent, rank_error)
     return scores.agg(
         F.count("score").alias("windows"),
         F.lit(threshold).alias("threshold"),
@@ -38,7 +38,7 @@ def sweep_thresholds(scored: DataFrame, percentiles: Iterable[int] = range(50, 1
     flagged, tp, fp = (F.col(f"{name}_total") - F.col(f"{name}_so_far") for name in ("windows", "attacks", "benign"))
     # At most a hundred scores complete a whole percent; only they are tried against the list.
     completes_a_percent = F.col("windows_so_far") * 100 % F.col("windows_total") < F.col("windows") * 100
-    reached = F.filter(F.lit(list(percentiles)), lambda percent: holds_quantile("windows", percent))
+    reached = F.filter(constant(list(percentiles), "array<int>"), lambda percent: holds_quantile("windows", percent))
     return ranked.where(completes_a_percent).select(
         F.explode(reached).alias("percentile"),
         F.col("score").alias("threshold"),

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.functions.basics import total
-from logsieve.functions.vectors import distance_to_nearest
 from logsieve.model import Centres, Detector, Scaling
-from logsieve.operators.clustering import Assigner, Cluster, count_points, fit_clusters, refine, stored_points
+from logsieve.operators.clustering import CLUSTERS, Assigner, Cluster, count_points, fit_clusters, refine, stored_points
 from logsieve.operators.frames import summary_table
-from logsieve.operators.ranks import select_quantiles
 from logsieve.operators.thresholds import PERCENTILE
 from logsieve.scratch import materialize
 
@@ -42,9 +40,8 @@ def refit_trimmed(windows: DataFrame, model: Detector, iterations: int = 10, per
     with stored_points(windows, model.scaling) as points:
 
         def trim(centres: Centres) -> tuple[float, list[Cluster]]:
-            score = distance_to_nearest(F.col("vector"), centres)
-            (threshold,) = select_quantiles(points, [score], F.col("windows"), percent)
-            return threshold, assigner.measure(points.where(score <= threshold), [centres])[0]
+            limits = assigner.thresholds(points, [centres], percent)
+            return limits[0], assigner.measure(points, [centres], limits)[0]
 
         threshold, inliers = trim(model.centres)
         for _ in range(iterations):
@@ -103,14 +100,14 @@ def compare_seeds(windows: DataFrame, scaling: Scaling, seeds: Sequence[int] = r
     """
     with stored_points(windows, scaling) as points:
         fits = list(fit_clusters(points, seeds=seeds).values())
-        scores = [distance_to_nearest(F.col("vector"), fit.centres) for fit in fits]
-        thresholds = select_quantiles(points, scores, F.col("windows"), PERCENTILE)
-        flags = F.array(*(score > threshold for score, threshold in zip(scores, thresholds, strict=True)))
-        flagged, under_first = F.col("flagged"), F.col("flags")[0]
+        centres = [fit.centres for fit in fits]
+        assigner = Assigner(CLUSTERS)
+        thresholds = assigner.thresholds(points, centres, PERCENTILE)
+        judged = assigner.assign(points, centres[:1], thresholds[:1]).selectExpr(*points.columns, "flagged AS first")
+        flagged, under_first = F.col("flagged"), F.col("first")
         both, either = total("windows", where=flagged & under_first), total("windows", where=flagged | under_first)
         agreement = (
-            points.withColumn("flags", flags)
-            .select("windows", "flags", F.posexplode("flags").alias("fit", "flagged"))
+            assigner.assign(judged, centres, thresholds)
             .groupBy("fit")
             .agg(
                 total("windows", where=flagged).alias("flagged_windows"),

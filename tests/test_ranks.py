@@ -37,11 +37,13 @@ def test_selection_is_exact_for_crowded_repeated_and_extreme_values(spark):
         (1 + draw.randrange(500) * 2**-52, draw.choice([0.0, 1e-300, 1.0, 1e300]), draw.random(), draw.randint(1, 5))
         for _ in range(500)
     ]
-    frame = table(spark, "a double, b double, c double, weight int", rows)
+    entries = [(index, row[index], row[3]) for row in rows for index in range(3)]
+    frame = table(spark, "kind int, size double, copies int", entries)
     samples = [[row[index] for row in rows for _ in range(row[3])] for index in range(3)]
-    columns = [F.col(name) for name in "abc"]
-    assert select_quantiles(frame, columns, F.col("weight"), 40) == [by_sorting(sample, 40) for sample in samples]
-    for value, sample in zip(select_quantiles(frame, columns, F.col("weight"), 90, 0.02), samples, strict=True):
+    exact = select_quantiles(frame, "size", 40, weight="copies", series="kind")
+    assert exact == [by_sorting(sample, 40) for sample in samples]
+    approximate = select_quantiles(frame, "size", 90, rank_error=0.02, weight="copies", series="kind")
+    for value, sample in zip(approximate, samples, strict=True):
         assert_quantile(value, sample, 0.9, rank_error=0.02)
 
 
