@@ -25,10 +25,11 @@ from logsieve.sources.archive import Archive
 from logsieve.sources.line_files import LogFiles
 from logsieve.sources.models import ModelStore
 from logsieve.sources.registry import ModelRegistry
-from logsieve.sources.tables import AlertStore, AppendTable
+from logsieve.sources.stores import AlertStore, LogStore
+from logsieve.sources.tables import AppendTable
 from logsieve.sources.topics import open_topic
 from logsieve.streaming.consumers import AlertConsumer, IncidentTable
-from logsieve.streaming.ingest import LogStore, ingest_lines
+from logsieve.streaming.ingest import ingest_lines
 from logsieve.streaming.live import LiveWindows
 from logsieve.streaming.runtime import StreamOptions
 
@@ -105,7 +106,7 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Watch a folder of log files and load each line once into a table by day, or its quarantine."""
-    ingest_lines(LogFiles(spark, args.files).stream(), LogStore.at(spark, args.output), _stream_options(args)).wait()
+    ingest_lines(LogFiles(spark, args.files).stream(), LogStore(spark, args.output), _stream_options(args)).wait()
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:

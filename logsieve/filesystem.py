@@ -12,6 +12,11 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._store = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_local(self) -> bool:
+        """Whether this is a local or mounted disk."""
+        return self._store.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))
 

@@ -8,7 +8,8 @@ from logsieve.operators.lateness import Lateness
 from logsieve.operators.scoring import Forward
 from logsieve.sources.line_files import LogFiles
 from logsieve.sources.models import ModelStore
-from logsieve.sources.tables import AlertStore, AppendTable
+from logsieve.sources.stores import AlertStore
+from logsieve.sources.tables import AppendTable
 from logsieve.sources.topics import FolderTopic
 from logsieve.streaming.consumers import AlertConsumer
 from logsieve.streaming.live import LiveWindows

@@ -10,7 +10,8 @@ from logsieve.operators.records import parse_logs
 from logsieve.operators.scoring import judge_windows
 from logsieve.operators.windows import WINDOW_KEY, window_features
 from logsieve.sources.json_lines import read_logs, write_logs
-from logsieve.sources.tables import AlertStore, AppendTable, Batch
+from logsieve.sources.stores import AlertStore
+from logsieve.sources.tables import AppendTable, Batch
 
 _EVIDENCE_COLUMNS = {
     "shard_id": "bigint",

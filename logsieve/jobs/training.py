@@ -18,7 +18,7 @@ from logsieve.operators.training import TrainingOptions, fit_detector
 from logsieve.operators.windows import ACTOR, labelled_windows
 from logsieve.scratch import materialize
 from logsieve.sources.line_files import LogFiles
-from logsieve.sources.models import ModelStore
+from logsieve.sources.models import ForestStore, ModelStore
 from logsieve.sources.tables import AppendTable, Batch
 
 log = logging.getLogger(__name__)
@@ -68,20 +68,20 @@ def train_from_events(
     return Trained(model, scored, _report(evaluate(scored), "labelled windows"))
 
 
-def train_window_forest(events: DataFrame, path: str, test_fraction: float = 0.2) -> Trained:
+def train_window_forest(events: DataFrame, store: ForestStore, test_fraction: float = 0.2) -> Trained:
     """Train a random forest on most of the complete, labelled windows, and test it on the rest."""
     usable = F.col(LABEL).isNotNull() & F.col("level").isNotNull() & has_measures()
     windows = materialize(labelled_windows(events).where(usable).withColumn("split", holdout_split(test_fraction)))
-    fit_forest(windows.where(F.col("split") == "train"), WINDOW_INPUTS).write().overwrite().save(path)
-    forest = PipelineModel.load(path)
+    store.save(fit_forest(windows.where(F.col("split") == "train"), WINDOW_INPUTS))
+    forest = store.load()
     predicted = predict_attacks(windows, forest)
     quality = evaluate(predicted.where(F.col("split") == "test"), "predicted")
     return Trained(forest, predicted, _report(quality, "held-out windows"))
 
 
-def train_event_forest(events: DataFrame, path: str) -> None:
+def train_event_forest(events: DataFrame, store: ForestStore) -> None:
     """Train a random forest on single accepted, labelled events, and save it for ``route_critical_lines``."""
-    fit_forest(accepted(events), EVENT_INPUTS).write().overwrite().save(path)
+    store.save(fit_forest(accepted(events), EVENT_INPUTS))
 
 
 def _report(quality: DataFrame, population: str) -> Row:

@@ -22,7 +22,8 @@ from logsieve.scratch import cached, materialize
 _BINS = 64
 # Stands in for a null number. It lies below every 64-bit integer, so a tree can split it off.
 _MISSING = -1e19
-_ROWS_PER_TASK = 500_000
+_ROWS_PER_EXAMPLE = 8
+_EXAMPLES_PER_TASK = 250_000
 _MIN_TASKS = 8
 
 
@@ -47,8 +48,13 @@ def holdout_split(test_fraction: float = 0.2, seed: int = SEED) -> Column:
 def fit_forest(
     labelled: DataFrame, inputs: ForestInputs, trees: int = 20, max_depth: int = 10, seed: int = SEED
 ) -> PipelineModel:
-    """Learn to predict the label from ``inputs``. The same rows give the same forest, however they arrive."""
-    examples = materialize(labelled.where(F.col(LABEL).isNotNull()).select(*inputs.categories, *inputs.numbers, LABEL))
+    """Learn to predict the label from ``inputs``. The same rows give the same forest, however they arrive.
+
+    Equal examples are counted first and enter with that weight, so the many passes of training cost as much as there
+    are distinct examples.
+    """
+    columns = (*inputs.categories, *inputs.numbers, LABEL)
+    examples = materialize(labelled.where(F.isnotnull(LABEL)).groupBy(*columns).agg(F.count("*").alias("copies")))
     count = examples.count()
     if not count:
         raise MissingInputError("There are no labelled rows to learn from")
@@ -56,6 +62,7 @@ def fit_forest(
     classifier = RandomForestClassifier(
         featuresCol="_features",
         labelCol=LABEL,
+        weightCol="copies",
         probabilityCol="_probabilities",
         rawPredictionCol="_votes",
         predictionCol="_prediction",
@@ -67,28 +74,23 @@ def fit_forest(
     )
     # Declaring both classes gives a probability for each even if the examples hold only one.
     label = F.col(LABEL).cast("double").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    with cached(encoder.transform(_in_fixed_order(examples, count)).select("_features", label)) as encoded:
+    with cached(encoder.transform(_for_bagging(examples, count)).select("_features", label, "copies")) as encoded:
         return PipelineModel([*encoder.stages, classifier.fit(encoded)])
 
 
-def _in_fixed_order(examples: DataFrame, count: int) -> DataFrame:
+def _for_bagging(examples: DataFrame, count: int) -> DataFrame:
     """Lay the examples out in a way that depends on their values alone, as bagging draws by position.
 
-    Copies of one example are dealt out evenly over the tasks, so a very common example does not overload one.
+    Bagging leaves a row out of about every third tree. The copies of an example are dealt out over a few rows, so
+    that hardly any tree misses a common example altogether.
     """
-    columns = examples.columns
-    tasks = max(_MIN_TASKS, math.ceil(count / _ROWS_PER_TASK))
-    copies, hand = F.col("count"), F.col("hand")
-    hands = F.ceil(copies / 1000)
-    in_hand = F.floor((copies - hand) / hands) + 1
+    tasks = max(_MIN_TASKS, math.ceil(count / _EXAMPLES_PER_TASK))
+    rows = F.least("copies", F.lit(_ROWS_PER_EXAMPLE))
     return (
-        examples.groupBy(*columns)
-        .count()
-        .withColumn("hand", F.explode(F.sequence(F.lit(1), hands)))
-        .repartition(tasks, *columns, "hand")
-        .sortWithinPartitions(*columns, "hand")
-        .select(*columns, F.explode(F.sequence(F.lit(1), in_hand)))
-        .select(*columns)
+        examples.repartition(tasks, *examples.columns)
+        .sortWithinPartitions(*examples.columns)
+        .withColumn("row", F.explode(F.sequence(F.lit(1), rows)))
+        .withColumn("copies", F.floor((F.col("copies") - F.col("row")) / rows) + 1)
     )
 
 
@@ -107,8 +109,8 @@ def _fit_encoder(examples: DataFrame, inputs: ForestInputs) -> PipelineModel:
 
 
 def _common_values(examples: DataFrame, name: str) -> list[str]:
-    counts = examples.where(F.col(name).isNotNull()).groupBy(name).count()
-    common = [row[name] for row in counts.orderBy(F.desc("count"), name).limit(_BINS - 1).collect()]
+    counts = examples.where(F.col(name).isNotNull()).groupBy(name).agg(F.sum("copies").alias("copies"))
+    common = [row[name] for row in counts.orderBy(F.desc("copies"), name).limit(_BINS - 1).collect()]
     # A category needs two values to be valid; the shared one for all others is the second.
     return common or [""]
 

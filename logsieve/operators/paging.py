@@ -1,79 +1,104 @@
-"""Deciding which alerts page the on-call analyst."""
+"""Deciding which alerts page the on-call analyst.
 
-from collections.abc import Callable, Iterator
+Each page depends on the one before it, yet a busy client's alerts must not all be walked by one task. So time is
+wound around a clock face that takes one wait per lap, with one *lane* per second. The page after a given one is either
+in the same lane one lap later, or else the very first alert of some second. Each lane can therefore find out alone
+which of its alerts could ever page. At most one per second and earlier lap remains, however many there were, and only
+those are walked per client.
+"""
 
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.functions.times import MICROS_PER_SECOND
 
-PAGER_STATE = "client_ip string, paged_at bigint, page_no bigint, muted bigint"
-_DECISIONS = f"{PAGER_STATE}, shard_id bigint, offset_no bigint"
+# A *run* is an alert, at a broker ``time`` in microseconds, and the number of ``alerts`` from it up to the next run.
+_RUN = ("client_ip", "time", "shard_id", "offset_no", "alerts", "page_no")
+DECISION_SCHEMA = (
+    "client_ip string, time bigint, shard_id bigint, offset_no bigint, alerts bigint, page_no bigint, "
+    "muted_before bigint, is_new boolean, is_latest boolean"
+)
 
 
-def decide_pages(alerts: DataFrame, state: DataFrame, wait: int) -> DataFrame:
+def decide_pages(alerts: DataFrame, earlier: DataFrame, wait: int) -> DataFrame:
     """Page for a client's first alert, and again for its first one at least ``wait`` seconds after the last page.
 
-    ``state`` has the columns ``PAGER_STATE`` and covers all earlier alerts. Split the result with ``pages`` and
-    ``pager_state``.
-
-    Each decision depends on the one before it, so a client's alerts have to be walked in order. They are first
-    reduced to one narrow row per tick of the broker's clock, which bounds the walk by the time that the batch spans
-    rather than by its volume; the walk itself holds one client's counters at a time.
+    The result has the columns ``DECISION_SCHEMA``. Pass it to ``new_pages``, and as ``earlier`` with the next alerts.
     """
-    first = F.min(F.struct("shard_id", "offset_no"))
-    ticks = alerts.groupBy("client_ip", F.unix_micros("broker_time").alias("time")).agg(
-        F.count("*").alias("alerts"), first["shard_id"].alias("shard_id"), first["offset_no"].alias("offset_no")
+    if wait < 1:
+        raise ValueError("The wait between pages must be at least a second")
+    wait_us = wait * MICROS_PER_SECOND
+    second = F.col("time") - F.pmod("time", F.lit(MICROS_PER_SECOND))
+    instants = (
+        alerts.groupBy("client_ip", F.unix_micros("broker_time").alias("time"))
+        .agg(F.min(F.struct("shard_id", "offset_no")).alias("first"), F.count("*").alias("alerts"))
+        .selectExpr("client_ip", "time", "first.*", "alerts", "0L AS page_no")
+        .withColumn("lane", F.pmod(second, F.lit(wait_us)))
     )
-    return (
-        ticks.unionByName(state, allowMissingColumns=True)
-        .repartition("client_ip")
-        .sortWithinPartitions("client_ip", F.asc_nulls_first("time"))
-        .mapInArrow(_walker(wait * MICROS_PER_SECOND), _DECISIONS)
+    possible = _follow_pages(instants, ["client_ip", "lane"], second, wait_us)
+    resumed = possible.union(earlier.where("is_latest").select(*_RUN))
+    in_order = Window.partitionBy("client_ip").orderBy(*_earlier_page_first())
+    return _follow_pages(resumed, ["client_ip"], F.col("client_ip"), wait_us).withColumns(
+        {
+            "page_no": F.sum(F.greatest("page_no", F.lit(1))).over(in_order),
+            "muted_before": F.lag("alerts", default=1).over(in_order) - 1,
+            "is_new": F.col("page_no") == 0,
+            "is_latest": F.isnull(F.lead("time").over(in_order)),
+        }
     )
 
 
-def pages(decisions: DataFrame) -> DataFrame:
+def new_pages(decisions: DataFrame) -> DataFrame:
     """The alerts that page, with the client's ``page_no`` and the alerts ``muted_before`` since its previous page."""
-    return decisions.where(F.col("offset_no").isNotNull()).select(
-        "shard_id",
-        "offset_no",
-        "client_ip",
-        F.timestamp_micros("paged_at").alias("broker_time"),
-        "page_no",
-        F.col("muted").alias("muted_before"),
+    broker_time = F.timestamp_micros("time").alias("broker_time")
+    return decisions.where("is_new").select(
+        "shard_id", "offset_no", "client_ip", broker_time, "page_no", "muted_before"
     )
 
 
-def pager_state(decisions: DataFrame) -> DataFrame:
-    """Every client's counters after these decisions."""
-    return decisions.where(F.col("offset_no").isNull()).drop("shard_id", "offset_no")
+def _earlier_page_first() -> list[Column]:
+    """An alert that is received after a page is muted by it, even if its broker time is older."""
+    return [F.desc("page_no"), F.asc("time")]
+
+
+def _follow_pages(runs: DataFrame, group: Sequence[str], stretch: Column, wait_us: int) -> DataFrame:
+    """Keep the runs that page if the first of some ``stretch`` does, and add each other run to the kept one before."""
+    in_order = Window.partitionBy(*group).orderBy(*_earlier_page_first())
+    opens_group = F.row_number().over(in_order) == 1
+    opens_stretch = opens_group | ~F.lag(stretch).over(in_order).eqNullSafe(stretch)
+    marked = runs.withColumns({"opens_group": opens_group, "opens_stretch": opens_stretch})
+    ordered = marked.sortWithinPartitions(*group, *_earlier_page_first())
+    return ordered.mapInArrow(_walker(wait_us), marked.schema).select(*_RUN)
 
 
 def _walker(wait_us: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The walk over one partition, as a closure so that executors do not need this package installed."""
-    numbers = ("paged_at", "page_no", "muted", "shard_id", "offset_no")
-    schema = pa.schema([("client_ip", pa.string()), *((name, pa.int64()) for name in numbers)])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pager = None
+        waits: deque[int] = deque()
+
+        def pages(time: int, opens_group: bool, opens_stretch: bool) -> bool:
+            if not opens_stretch and time < waits[0]:
+                return False
+            while waits and (opens_group or waits[0] <= time):
+                waits.popleft()
+            waits.append(time + wait_us)
+            return True
+
+        unfinished: list[pa.RecordBatch] = []
         for batch in batches:
-            decisions = []
-            for row in batch.to_pylist():
-                if pager is None or pager["client_ip"] != row["client_ip"]:
-                    decisions += [pager] if pager else []
-                    pager = {"client_ip": row["client_ip"], "paged_at": None, "page_no": 0, "muted": 0}
-                if row["time"] is None:
-                    pager = {name: row[name] for name in pager}
-                elif pager["paged_at"] is None or row["time"] - pager["paged_at"] >= wait_us:
-                    pager.update(paged_at=row["time"], page_no=pager["page_no"] + 1)
-                    decisions.append({**pager, "shard_id": row["shard_id"], "offset_no": row["offset_no"]})
-                    pager["muted"] = row["alerts"] - 1
-                else:
-                    pager["muted"] += row["alerts"]
-            yield pa.RecordBatch.from_pylist(decisions, schema)
-        if pager:
-            yield pa.RecordBatch.from_pylist([pager], schema)
+            steps = (np.asarray(batch[name]).tolist() for name in ("time", "opens_group", "opens_stretch"))
+            starts = np.flatnonzero([*[True] * len(unfinished), *map(pages, *steps)])
+            runs = pa.concat_batches([*unfinished, batch])
+            totals = pa.array(np.add.reduceat(np.asarray(runs["alerts"]), starts))
+            kept = runs.take(starts).set_column(runs.schema.get_field_index("alerts"), runs.field("alerts"), totals)
+            yield kept[:-1]
+            unfinished = [kept[-1:]]
+        yield from unfinished
 
     return walk

@@ -82,13 +82,16 @@ def unbacked_alerts(alerts: DataFrame, events: DataFrame) -> DataFrame:
 
     The ``reason`` is ``altered`` if an event has the same time and client, else ``no_such_event``.
     """
-    moment = ("event_time", "client_ip")
-    content = (*moment, "level", "message")
-    claims = accepted(alerts).select(*RECORD_KEY, *content)
-    stored = accepted(events)
-    unbacked = join_with_null_keys(claims, stored.select(*content).distinct(), content, "left_anti")
-    moments = stored.select(*moment).distinct().withColumn("reason", F.lit("altered"))
-    return join_with_null_keys(unbacked, moments, moment, "left").fillna({"reason": "no_such_event"})
+    # As structs, the keys match null with null, and each join reuses the shuffle that removed the repeated logs.
+    fields = ("event_time", "client_ip", "level", "message")
+    keys = {"moment": F.struct(*fields[:2]), "content": F.struct(*fields)}
+    claims = accepted(alerts).select(*RECORD_KEY, *fields).withColumns(keys)
+    stored = accepted(events).withColumns(keys)
+    return (
+        claims.join(stored.select("content").distinct(), "content", "left_anti")
+        .join(stored.select("moment").distinct().withColumn("reason", F.lit("altered")), "moment", "left")
+        .select(*RECORD_KEY, *fields, F.coalesce("reason", F.lit("no_such_event")).alias("reason"))
+    )
 
 
 def alert_context(alerts: DataFrame, events: DataFrame, reach: int = 30) -> DataFrame:

@@ -11,7 +11,7 @@ from logsieve.operators.records import parse_alerts
 from logsieve.operators.triage import RECORD_KEY
 from logsieve.plans.rehearsal import Rehearsal
 from logsieve.sources.archive import Archive
-from logsieve.sources.tables import AlertStore
+from logsieve.sources.stores import AlertStore
 from logsieve.streaming.consumers import IncidentTable
 
 
@@ -45,19 +45,19 @@ def index_alerts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_throttle_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page at most once per client in five minutes, restarting after each day of the alert topic."""
+    """Page at most once per client in five minutes, with a restart halfway through the alert topic."""
     run = Rehearsal(spark, data_dir, "alert_topic")
     pages = run.table("pages")
-    for records in run.deliveries(DAY).arrivals():
+    for records in run.deliveries(DAY).arrivals(instalments=2):
         run.consumer(records).page(pages).wait()
     return pages.read()
 
 
 def stream_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group alerts into incidents per client, restarting after each day of the alert topic."""
+    """Group alerts into incidents per client, with a restart halfway through the alert topic."""
     run = Rehearsal(spark, data_dir, "alert_topic")
     incidents = IncidentTable(spark, run.path("incidents"))
-    for records in run.deliveries(DAY).arrivals():
+    for records in run.deliveries(DAY).arrivals(instalments=2):
         run.consumer(records).group_incidents(incidents).wait()
     return incidents.read()
 

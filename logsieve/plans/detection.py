@@ -15,7 +15,7 @@ from logsieve.operators.windows import WINDOW_KEY, window_features
 from logsieve.plans.rehearsal import Rehearsal
 from logsieve.scratch import materialize
 from logsieve.sources.archive import Archive
-from logsieve.sources.tables import AlertStore
+from logsieve.sources.stores import AlertStore
 
 
 def _scored(spark: SparkSession, data_dir: str, forward: Forward = Forward.ALL) -> DataFrame:

@@ -12,14 +12,15 @@ from logsieve.operators.triage import RECORD_KEY
 from logsieve.plans.rehearsal import Rehearsal
 from logsieve.sources.archive import Archive
 from logsieve.sources.line_files import LogFiles
+from logsieve.sources.stores import LogStore
 from logsieve.sources.tables import Batch
-from logsieve.streaming.ingest import LogStore, drop_resent, ingest_lines, keep_lost_events
+from logsieve.streaming.ingest import drop_resent, ingest_lines, keep_lost_events
 
 
 def parse_log_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the log topic into an event table and a quarantine, and return every record with its fields or reason."""
     run = Rehearsal(spark, data_dir, "log_topic")
-    store = LogStore.at(spark, run.path("logs"))
+    store = LogStore(spark, run.path("logs"))
     store.append(parse_logs(run.records()), Batch("topic"))
     return store.read().select(*RECORD_KEY, *EVENT_COLUMNS, "reject_reason")
 
@@ -27,7 +28,7 @@ def parse_log_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_log_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a watched folder whose files arrive in two waves, with a restart in between, and count what was stored."""
     run = Rehearsal(spark, data_dir, "log_file_lines")
-    files, store = LogFiles(spark, run.path("files")), LogStore.at(spark, run.path("logs"))
+    files, store = LogFiles(spark, run.path("files")), LogStore(spark, run.path("logs"))
     lines, arrives_early = run.records(), F.xxhash64("file_id") < 0
     for wave in (lines.where(arrives_early), lines.where(~arrives_early)):
         files.write(wave)

@@ -2,7 +2,6 @@
 
 from dataclasses import asdict
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from logsieve.operators.windows import WINDOW_KEY, labelled_windows, window_feat
 from logsieve.plans.rehearsal import Rehearsal
 from logsieve.scratch import materialize
 from logsieve.sources.archive import Archive
-from logsieve.sources.models import ModelStore, check_models
+from logsieve.sources.models import ForestStore, ModelStore, check_models
 from logsieve.sources.registry import ModelRegistry
 from logsieve.streaming.classification import route_critical_lines
 
@@ -112,15 +111,15 @@ def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a random forest on labelled windows; return its prediction for them and for held-out ones."""
     run = Rehearsal(spark, data_dir, "app_logs")
-    trained = train_window_forest(run.archive.labelled_events(), run.path("forest"))
+    trained = train_window_forest(run.archive.labelled_events(), ForestStore(spark, run.path("models")))
     return trained.windows.select(*WINDOW_KEY, *MEASURES, LABEL, "split", "attack_probability", "predicted")
 
 
 def classify_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a forest on the stored events, route the log files' lines by it, and return its verdict on each."""
     run = Rehearsal(spark, data_dir, "log_file_lines")
-    train_event_forest(run.archive.labelled_events("inner"), run.path("forest"))
-    forest, verdicts = PipelineModel.load(run.path("forest")), run.table("verdicts")
+    store, verdicts = ForestStore(spark, run.path("models")), run.table("verdicts")
+    train_event_forest(run.archive.labelled_events("inner"), store)
     alerts, quarantine = run.topic("alerts"), run.table("quarantine")
-    route_critical_lines(run.stream(), forest, alerts, verdicts, quarantine, run.options()).wait()
+    route_critical_lines(run.stream(), store.load(), alerts, verdicts, quarantine, run.options()).wait()
     return verdicts.read()

@@ -17,8 +17,10 @@ from logsieve.streaming.consumers import AlertConsumer
 from logsieve.streaming.live import LiveWindows
 from logsieve.streaming.runtime import StreamOptions
 
-# Compressed input per state partition. Streaming state cannot be re-partitioned, so it is sized up front.
-_BYTES_PER_PARTITION = 16 * 2**20
+# Compressed input per state partition. Streaming state cannot be re-partitioned, so it is sized up front: one
+# partition per core, unless that would take them outside these bounds.
+_LEAST_BYTES = 2**19
+_MOST_BYTES = 2**24
 
 
 class Rehearsal:
@@ -52,10 +54,9 @@ class Rehearsal:
     def options(self, once: bool = True) -> StreamOptions:
         """Options that resume the same job at every start, with its state sized for the source."""
         size = FileSystem(self.spark, self.archive.path).size(self.archive.location(self._source))
-        partitions, cores = math.ceil(size / _BYTES_PER_PARTITION), self.spark.sparkContext.defaultParallelism
-        return StreamOptions(
-            self.path("checkpoint"), once, state_partitions=max(partitions, cores), rocksdb=partitions > cores
-        )
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = max(math.ceil(size / _MOST_BYTES), min(cores, size // _LEAST_BYTES), 1)
+        return StreamOptions(self.path("checkpoint"), once, state_partitions=partitions, rocksdb=partitions > cores)
 
     def live(self, records: DataFrame, lateness: Lateness = Lateness(), once: bool = True) -> LiveWindows:
         return LiveWindows(records, self.table("quarantine"), self.options(once), lateness)

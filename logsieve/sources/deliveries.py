@@ -1,5 +1,6 @@
 """Playing a stored topic back the way it arrived, so that a job can be rehearsed on it, restarts included."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -36,8 +37,11 @@ class Deliveries:
         """The stream of the records that have arrived."""
         return self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true").parquet(self._arrived)
 
-    def arrivals(self) -> Iterator[DataFrame]:
-        """Let one delivery after the other arrive, yielding ``stream()`` after each."""
-        for folder in self._files.names(self._waiting):
-            self._files.move(f"{self._waiting}/{folder}", f"{self._arrived}/{folder}")
+    def arrivals(self, instalments: int | None = None) -> Iterator[DataFrame]:
+        """Let the deliveries arrive one by one, or in so many ``instalments``, yielding ``stream()`` each time."""
+        waiting = self._files.names(self._waiting)
+        together = math.ceil(len(waiting) / instalments) if instalments else 1
+        for first in range(0, len(waiting), together):
+            for folder in waiting[first : first + together]:
+                self._files.move(f"{self._waiting}/{folder}", f"{self._arrived}/{folder}")
             yield self.stream()

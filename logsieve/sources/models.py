@@ -1,8 +1,9 @@
-"""Saved detectors: a Parquet table with one row per model, in which a model and its threshold cannot part."""
+"""Saved models. Detectors are a Parquet table with one row each, so a model and its threshold cannot part."""
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.errors import UnusableModelError
@@ -24,35 +25,35 @@ FALLBACK_THRESHOLD = 3.5
 _DECIMAL = r"\A\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
 _NOT_FINITE = r"(?i)\A\s*[+-]?(?:nan|inf|infinity)\s*\z"
 
+# NaN compares as greater than infinity, so "below infinity" rules out both.
+_STATUS = f"""
+    CASE
+        WHEN (
+            size(levels) > 0
+            AND size(array_distinct(array_compact(levels))) = size(levels)
+            AND size(centres) > 0
+            AND array_min(deviations) >= 0
+            AND forall(
+                concat(centres, array(deviations)),
+                numbers -> size(numbers) = {len(FEATURES)} AND forall(numbers, x -> abs(x) < double('infinity'))
+            )
+        ) IS NOT TRUE THEN 'bad_shape'
+        WHEN threshold >= 0 AND threshold < double('infinity') THEN 'ok'
+        ELSE 'bad_threshold'
+    END
+"""
+
 
 def check_models(models: DataFrame) -> DataFrame:
     """Add ``threshold``, ``used_fallback`` and a ``status`` of ``ok``, ``bad_shape`` or ``bad_threshold``.
 
     A threshold that is not a number or infinite would flag nothing, and a negative one everything.
     """
-
-    def is_finite(number: Column) -> Column:
-        return F.abs(number) < float("inf")
-
-    def is_vector(numbers: Column) -> Column:
-        return (F.size(numbers) == len(FEATURES)) & F.forall(numbers, is_finite)
-
     text = F.coalesce("threshold_text", F.lit(""))
-    used_fallback = ~text.rlike(_DECIMAL) & ~text.rlike(_NOT_FINITE)
-    threshold = F.when(used_fallback, FALLBACK_THRESHOLD).otherwise(
-        F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
-    )
-    sound_shape = (
-        (F.size("levels") > 0)
-        & (F.size(F.array_distinct(F.array_compact("levels"))) == F.size("levels"))
-        & is_vector(F.col("deviations"))
-        & (F.array_min("deviations") >= 0)
-        & (F.size("centres") > 0)
-        & F.forall("centres", is_vector)
-    )
-    sound_threshold = is_finite(threshold) & (threshold >= 0)
-    status = F.when(sound_shape, F.when(sound_threshold, "ok").otherwise("bad_threshold")).otherwise("bad_shape")
-    return models.withColumns({"status": status, "used_fallback": used_fallback, "threshold": threshold})
+    unreadable = ~text.rlike(f"{_DECIMAL}|{_NOT_FINITE}")
+    threshold = F.when(unreadable, FALLBACK_THRESHOLD).otherwise(F.regexp_extract(text, _DECIMAL, 1).try_cast("double"))
+    read = models.withColumns({"used_fallback": unreadable, "threshold": threshold})
+    return read.withColumn("status", F.expr(_STATUS))
 
 
 class ModelStore:
@@ -108,3 +109,20 @@ class ModelStore:
             .parquet(self.path, partitionBy="slot")
         )
         return saved
+
+
+class ForestStore:
+    """A random forest, saved with its input encoding in the folder ``forest`` below ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = f"{path}/forest"
+        self._files = FileSystem(spark, path)
+
+    def save(self, forest: PipelineModel) -> None:
+        """Save a forest in place of the earlier one."""
+        forest.write().overwrite().save(self._folder)
+
+    def load(self) -> PipelineModel:
+        if not self._files.exists(self._folder):
+            raise UnusableModelError(f"There is no forest at {self._folder}; train one first")
+        return PipelineModel.load(self._folder)

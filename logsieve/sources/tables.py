@@ -95,17 +95,6 @@ class AppendTable:
         return StructType(list({field.name: field for schema in widest_first for field in schema}.values()))
 
 
-class AlertStore(AppendTable):
-    """Alerts with one bucket per ``alert_date``."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, partition_by=["alert_date"])
-
-    def read_day(self, day: str) -> DataFrame:
-        """The alerts of one day, given as ``YYYY-MM-DD``. The files of other days are not opened."""
-        return self.read().where(F.col("alert_date") == F.lit(day).cast("date"))
-
-
 class MergeTable:
     """A table whose rows are updated in place, by writing the affected partitions anew.
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from logsieve.functions.times import add_seconds, floor_time
 from logsieve.operators.alerts import THREAT_RULES, UNKNOWN, ThreatRule, explain_alerts, for_store, issue_notices
-from logsieve.operators.paging import PAGER_STATE, decide_pages, pager_state, pages
+from logsieve.operators.paging import DECISION_SCHEMA, decide_pages, new_pages
 from logsieve.operators.records import accepted, is_malformed, parse_alerts, well_formed
 from logsieve.operators.spans import chain_spans
 from logsieve.operators.triage import RECORD_KEY
 from logsieve.scratch import cached
-from logsieve.sources.tables import AlertStore, AppendTable, Batch, MergeTable
+from logsieve.sources.stores import AlertStore
+from logsieve.sources.tables import AppendTable, Batch, MergeTable
 from logsieve.streaming.runtime import BatchHandler, CarriedTable, RunningJob, StreamOptions, start_query
 
 QUIET_SECONDS = 300
@@ -93,13 +94,11 @@ class AlertConsumer:
 
     def page(self, table: AppendTable, wait: int = QUIET_SECONDS) -> RunningJob:
         """Append the alerts that page: at most one per client in ``wait`` seconds of broker time."""
-        counters = CarriedTable(self.records.sparkSession, self.options, "pagers", PAGER_STATE)
+        carried = CarriedTable(self.records.sparkSession, self.options, "pagers", DECISION_SCHEMA)
 
         def append(alerts: DataFrame, batch: Batch) -> None:
-            state = counters.load(alerts.sparkSession, batch)
-            with cached(decide_pages(alerts.fillna({"client_ip": UNKNOWN}), state, wait)) as decisions:
-                table.append(pages(decisions), batch)
-                counters.save(pager_state(decisions), batch)
+            decisions = decide_pages(alerts.fillna({"client_ip": UNKNOWN}), carried.before(batch), wait)
+            table.append(new_pages(carried.save(decisions, batch)), batch)
 
         return self._start("page", append, ["client_ip"])
 

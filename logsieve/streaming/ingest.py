@@ -1,10 +1,11 @@
 """Jobs that take logs in: loading files, removing resent logs, and keeping what the live windows would lose."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsieve.filesystem import FileSystem
 from logsieve.functions.times import add_seconds
 from logsieve.operators.frames import top_per_group
 from logsieve.operators.lateness import Lateness
@@ -12,46 +13,43 @@ from logsieve.operators.records import accepted, parse_logs, rejected
 from logsieve.operators.triage import PUBLICATION_ORDER
 from logsieve.operators.windows import SLIDING, Windowing
 from logsieve.scratch import cached
-from logsieve.sources.tables import AppendTable, Batch, MergeTable
+from logsieve.sources.stores import LogStore
+from logsieve.sources.tables import AppendTable, Batch, empty_table
 from logsieve.streaming.runtime import CarriedTable, RunningJob, StreamOptions, start_query
 
 
-@dataclass(frozen=True)
-class LogStore:
-    """Where parsed logs end up: accepted ``events`` by day, and all other lines in ``quarantine`` with a reason."""
-
-    events: AppendTable
-    quarantine: AppendTable
+def ingest_lines(lines: DataFrame, store: LogStore, options: StreamOptions, column: str = "line_text") -> RunningJob:
+    """Parse a stream of log lines into the store, each exactly once."""
+    parsed = parse_logs(lines, column)
+    store.declare(parsed)
+    return RunningJob(start_query(parsed, "ingest", store.append, options))
 
-    @classmethod
-    def at(cls, spark: SparkSession, path: str) -> "LogStore":
-        return cls(AppendTable(spark, f"{path}/events", ["event_date"]), AppendTable(spark, f"{path}/quarantine"))
 
-    def declare(self, parsed: DataFrame) -> None:
-        """Make both tables readable before the first record arrives."""
-        self.events.declare(self._dated(parsed).schema)
-        self.quarantine.declare(parsed.schema)
+def merge_loads(records: DataFrame, add: Callable[[DataFrame, str], None], options: StreamOptions) -> RunningJob:
+    """Pass each batch of topic records to a table's ``add`` as one load, under a name that a retry repeats."""
+    return RunningJob(start_query(records, "merge", lambda rows, batch: add(rows, str(batch)), options))
 
-    def append(self, parsed: DataFrame, batch: Batch) -> None:
-        """Store each parsed record, with its raw text, in exactly one of the two tables."""
-        with cached(parsed):
-            self.events.append(self._dated(parsed), batch)
-            self.quarantine.append(parsed.where(F.col("reject_reason").isNotNull()), batch)
 
-    def read(self) -> DataFrame:
-        """Everything that was stored, accepted or not."""
-        return self.events.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
+class _SeenPayloads:
+    """The ``digest`` of every payload that has passed, by event ``hour``. It only grows, and repeats do no harm."""
 
-    @staticmethod
-    def _dated(parsed: DataFrame) -> DataFrame:
-        return accepted(parsed).withColumn("event_date", F.to_date("event_time")).drop("reject_reason")
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = path
+        self._files = FileSystem(spark, path)
 
+    def before(self, batch: Batch, events: DataFrame) -> DataFrame:
+        """The digests that earlier batches added for the hours of ``events``."""
+        wanted = (f"{self._path}/hour={row.hour}" for row in events.select("hour").distinct().collect())
+        folders = [folder for folder in wanted if self._files.exists(folder)]
+        if not folders:
+            return empty_table(self._spark, "digest binary")
+        stored = self._spark.read.schema("digest binary, batch bigint").parquet(*folders)
+        return stored.where(F.col("batch") < batch.number).select("digest")
 
-def ingest_lines(lines: DataFrame, store: LogStore, options: StreamOptions, column: str = "line_text") -> RunningJob:
-    """Parse a stream of log lines into the store, each exactly once."""
-    parsed = parse_logs(lines, column)
-    store.declare(parsed)
-    return RunningJob(start_query(parsed, "ingest", store.append, options))
+    def add(self, digests: DataFrame, batch: Batch) -> None:
+        numbered = digests.withColumn("batch", F.lit(batch.number).cast("bigint"))
+        numbered.write.mode("append").partitionBy("hour").parquet(self._path)
 
 
 def drop_resent(
@@ -63,23 +61,19 @@ def drop_resent(
     store for ever unless it may forget some. Here the digests of passed payloads are a table by event hour instead.
     Copies share their event time, so a batch reads only the hours that it has events for.
     """
-    hour = F.date_format("event_time", "yyyy-MM-dd'T'HH")
-    seen = MergeTable(records.sparkSession, f"{options.checkpoint}/seen", hour)
+    seen = _SeenPayloads(records.sparkSession, f"{options.checkpoint}/seen")
+    identity = {"digest": F.unhex(F.sha2("payload", 256)), "hour": F.date_format("event_time", "yyyy-MM-dd'T'HH")}
 
     def pass_first_copies(parsed: DataFrame, batch: Batch) -> None:
-        if seen.has_loaded(str(batch)):
-            return
         with cached(parsed):
-            quarantine.append(rejected(parsed), batch)
-            events = accepted(parsed).drop("reject_reason").withColumn("digest", F.unhex(F.sha2("payload", 256)))
-            digests = events.select("event_time", "digest")
-            hours = seen.partitions_of(events)
-            known = seen.read_partitions(hours, digests.schema)
-            first_copies = top_per_group(events, ["digest"], PUBLICATION_ORDER, 1)
-            cleaned.append(first_copies.join(known, "digest", "left_anti").drop("digest", "place"), batch)
-            seen.commit(known.union(digests).distinct(), str(batch), hours)
-
-    parsed_records = parse_logs(records).select(*records.columns, "event_time", "reject_reason")
+            quarantine.append(rejected(parsed).drop(*identity), batch)
+            events = accepted(parsed)
+            known = seen.before(batch, events)
+            passing = top_per_group(events, ["digest"], PUBLICATION_ORDER, 1).join(known, "digest", "left_anti")
+            cleaned.append(passing.select(*records.columns, "event_time"), batch)
+            seen.add(events.select(*identity).distinct().join(known, "digest", "left_anti"), batch)
+
+    parsed_records = parse_logs(records).select(*records.columns, "event_time", "reject_reason").withColumns(identity)
     return RunningJob(start_query(parsed_records, "resent", pass_first_copies, options))
 
 
@@ -97,7 +91,7 @@ def keep_lost_events(
     cutoffs = CarriedTable(records.sparkSession, options, "cutoff", "cutoff timestamp")
 
     def keep(events: DataFrame, batch: Batch) -> None:
-        in_force = cutoffs.load(events.sparkSession, batch)
+        in_force = cutoffs.before(batch)
         with cached(events):
             judged = events.withColumn("cutoff", in_force.scalar())
             judged = judged.withColumn("reason", lateness.loss(F.col("cutoff"), windowing))

@@ -1,10 +1,11 @@
 """The live jobs: behaviour windows over the log topic, scored as they change.
 
-They share one stateful step, a watermarked aggregate. The model is applied after it, batch by batch, and is no part
-of the state, so a job can restart under a retrained model and keep its open windows.
+They share one stateful step, a watermarked aggregate. The model is applied after it and is no part of the state, so a
+job can restart under a retrained model and keep its open windows.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ from logsieve.sources.tables import AppendTable, Batch
 from logsieve.sources.topics import Topic
 from logsieve.streaming.runtime import BatchHandler, CarriedTable, RunningJob, StreamOptions, start_query
 
+_FLAG_SCHEMA = (
+    "window_start timestamp, client_ip string, level string, delivery_start timestamp, score double, "
+    "flagged boolean, was_flagged boolean"
+)
+
 
 @dataclass(frozen=True)
 class LiveWindows:
@@ -62,50 +68,38 @@ class LiveWindows:
         is judged once, when it can no longer change, at the price of waiting for the cutoff.
         """
         representative = latest_representative() if latest_event else lexical_representative()
-
-        def publish(windows: DataFrame, batch: Batch) -> None:
-            alerts.publish(to_alerts(windows, model, forward), batch)
-
-        return self._start(representative, publish, closed_only)
+        return self._start(to_alerts(self._windows(**representative), model, forward), alerts.publish, closed_only)
 
     def append_closed(self, model: Detector, table: AppendTable) -> RunningJob:
         """Append each scorable window with its score, exactly once, when the cutoff has passed its end."""
-
-        def append(windows: DataFrame, batch: Batch) -> None:
-            table.append(score_windows(windows, model).select(*WINDOW_KEY, *MEASURES, "score", "flagged"), batch)
-
-        return self._start({}, append, closed_only=True)
+        scored = score_windows(self._windows(), model).select(*WINDOW_KEY, *MEASURES, "score", "flagged")
+        return self._start(scored, table.append, closed_only=True)
 
     def log_updates(self, table: AppendTable) -> RunningJob:
         """Append a new version of a window whenever it gains an event."""
-
-        def append(windows: DataFrame, batch: Batch) -> None:
-            table.append(windows.select(*WINDOW_KEY, "delivery_start", "event_count", *MEASURES), batch)
-
-        return self._start(_latest_delivery(), append)
+        versions = self._windows(delivery_start=_latest_delivery())
+        return self._start(versions.select(*WINDOW_KEY, "delivery_start", "event_count", *MEASURES), table.append)
 
     def log_flag_changes(self, model: Detector, table: AppendTable) -> RunningJob:
         """Append a ``raised`` row when a window crosses the threshold, and a ``cleared`` row if it falls back."""
-        schema = "window_start timestamp, client_ip string, level string"
-        raised_windows = CarriedTable(self.records.sparkSession, self.options, "raised", schema)
+        carried = CarriedTable(self.records.sparkSession, self.options, "flags", _FLAG_SCHEMA)
+        change = F.when(F.col("flagged"), "raised").otherwise("cleared").alias("change")
+        changed = F.col("flagged") != F.col("was_flagged")
 
-        def compare(windows: DataFrame, batch: Batch) -> None:
-            raised = raised_windows.load(windows.sparkSession, batch)
-            touched = judge_windows(windows, model).select(*WINDOW_KEY, "delivery_start", "score", "flagged")
+        def compare(touched: DataFrame, batch: Batch) -> None:
+            raised = carried.before(batch).where("flagged").selectExpr(*WINDOW_KEY, "flagged AS was_flagged")
             flags = (
-                touched.unionByName(raised.withColumn("was_flagged", F.lit(True)), allowMissingColumns=True)
+                touched.unionByName(raised, allowMissingColumns=True)
                 .groupBy(*WINDOW_KEY)
                 .agg(*(F.max(name).alias(name) for name in ("delivery_start", "score", "flagged", "was_flagged")))
+                .withColumn("flagged", F.coalesce("flagged", "was_flagged"))
                 .fillna({"was_flagged": False})
             )
-            with cached(flags):
-                change = F.when(F.col("flagged"), "raised").otherwise("cleared").alias("change")
-                changed = flags.where(F.col("flagged") != F.col("was_flagged"))
-                table.append(changed.select(*WINDOW_KEY, "delivery_start", change, "score"), batch)
-                still_raised = flags.where(F.coalesce("flagged", "was_flagged") & ~self._is_closed_before(raised))
-                raised_windows.save(still_raised.select(*WINDOW_KEY), batch)
+            saved = carried.save(flags.where(changed | (F.col("flagged") & ~self._is_closed_before(raised))), batch)
+            table.append(saved.where(changed).select(*WINDOW_KEY, "delivery_start", change, "score"), batch)
 
-        return self._start(_latest_delivery(), compare)
+        judged = judge_windows(self._windows(delivery_start=_latest_delivery()), model).fillna({"flagged": False})
+        return self._start(judged.select(*WINDOW_KEY, "delivery_start", "score", "flagged"), compare)
 
     def _is_closed_before(self, seen: DataFrame) -> Column:
         """Whether a window is certainly closed, given windows that earlier batches have ``seen``."""
@@ -113,12 +107,11 @@ class LiveWindows:
         closes_at = add_seconds("window_start", self.windowing.length + self.lateness.allowance)
         return F.coalesce(closes_at <= newest, F.lit(False))
 
-    def _start(self, extra: dict[str, Column], handle: BatchHandler, closed_only: bool = False) -> RunningJob:
-        parsed = parse_logs(self.records)
-        ahead = self.lateness.is_ahead()
-        set_aside = rejected(parsed.withColumn("reject_reason", F.coalesce("reject_reason", F.when(ahead, AHEAD))))
-        windows = self._aggregate(accepted(parsed).where(~ahead), extra)
-        job = RunningJob(start_query(windows, "windows", handle, self.options, "append" if closed_only else "update"))
+    def _start(self, rows: DataFrame, handle: BatchHandler, closed_only: bool = False) -> RunningJob:
+        """Start the query for ``rows``, which derive from ``_windows``, and beside it the one for the quarantine."""
+        reason = F.coalesce("reject_reason", F.when(self.lateness.is_ahead(), AHEAD))
+        set_aside = rejected(self._parsed.withColumn("reject_reason", reason))
+        job = RunningJob(start_query(rows, "windows", handle, self.options, "append" if closed_only else "update"))
         try:
             job.queries.append(start_query(set_aside, "quarantine", self.quarantine.append, self.options))
         except Exception:
@@ -126,19 +119,24 @@ class LiveWindows:
             raise
         return job
 
-    def _aggregate(self, events: DataFrame, extra: dict[str, Column]) -> DataFrame:
-        """The watermarked windows.
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        return parse_logs(self.records)
+
+    def _windows(self, **extra: Column) -> DataFrame:
+        """The watermarked windows, with ``extra`` aggregates.
 
         The watermark follows the windows' ends rather than the event times, which closes the same windows. It starts
         out at 1970, and this way older windows, from broken clocks, can be kept from being late in the first batch.
         """
         length = self.windowing.length
+        events = accepted(self._parsed).where(~self.lateness.is_ahead())
         closes_at = F.greatest(add_seconds("window_start", length), F.timestamp_seconds(F.lit(1)))
         members = assign_windows(events, self.windowing).withColumn("closes_at", closes_at)
         watermarked = members.withWatermark("closes_at", f"{self.lateness.allowance + length} seconds")
         return measure_windows(watermarked, (*ACTOR, "closes_at"), **extra).drop("closes_at")
 
 
-def _latest_delivery() -> dict[str, Column]:
+def _latest_delivery() -> Column:
     """The aggregate for the quarter hour in which a window's latest record reached the broker."""
-    return {"delivery_start": floor_time(F.max("broker_time"), QUARTER_HOUR)}
+    return floor_time(F.max("broker_time"), QUARTER_HOUR)

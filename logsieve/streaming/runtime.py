@@ -7,7 +7,6 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from logsieve.filesystem import FileSystem
 from logsieve.session import configure, overridden
@@ -24,6 +23,15 @@ _ROCKSDB = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A local or mounted disk renames atomically, and Hadoop keeps checksums for it. Spark's defaults would add a second
+# checksum to every state file and, without Hadoop's native library, start several processes for each rename.
+_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -57,12 +65,24 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     elif options.interval:
         writer = writer.trigger(processingTime=options.interval)
-    # A batch without data is what closes windows once the last records have moved the cutoff.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"} | (_ROCKSDB if options.rocksdb else {})
+    with overridden(spark, _settings(spark, options, output_mode)):
+        return writer.foreachBatch(handle_named).start()
+
+
+def _settings(spark: SparkSession, options: StreamOptions, output_mode: str) -> dict[str, str]:
+    settings = {
+        # With one stateful step, events can be judged by the current cutoff rather than that of the batch before.
+        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+        # Only windows that wait to be closed need a batch without data. Others are forgotten with the next records.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "true" if output_mode == "append" else "false",
+    }
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-    with overridden(spark, settings):
-        return writer.foreachBatch(handle_named).start()
+    if options.rocksdb:
+        settings |= _ROCKSDB
+    if FileSystem(spark, options.checkpoint).is_local:
+        settings |= _LOCAL_DISK
+    return settings
 
 
 @dataclass
@@ -122,21 +142,28 @@ class CarriedTable:
     Batch *n* reads what batch *n - 1* saved, so a retry sees the same state as the first attempt did.
     """
 
-    def __init__(self, spark: SparkSession, options: StreamOptions, name: str, schema: StructType | str) -> None:
+    def __init__(self, spark: SparkSession, options: StreamOptions, name: str, schema: str) -> None:
+        self._spark = spark
         self._path = f"{options.checkpoint}/{name}"
         self._schema = schema
         self._files = FileSystem(spark, self._path)
-        self._written: list[str] = []
+        self._own_folders: list[str] = []
 
-    def load(self, spark: SparkSession, batch: Batch) -> DataFrame:
+    def before(self, batch: Batch) -> DataFrame:
+        """What the batch before this one saved."""
         if batch.number == 0:
-            return empty_table(spark, self._schema)
-        return spark.read.schema(self._schema).parquet(f"{self._path}/{Batch(batch.writer, batch.number - 1)}")
+            return empty_table(self._spark, self._schema)
+        return self._read(Batch(batch.writer, batch.number - 1))
 
-    def save(self, state: DataFrame, batch: Batch) -> None:
-        """Save the state after ``batch``, and discard the copies of this run that no retry can need any more."""
+    def save(self, state: DataFrame, batch: Batch) -> DataFrame:
+        """Save and return the state after ``batch``. Copies made in this run go once no retry can need them."""
         folder = f"{self._path}/{batch}"
+        if not self._files.exists(folder):
+            self._own_folders.append(folder)
         state.write.mode("overwrite").parquet(folder)
-        self._written.append(folder)
-        if len(self._written) > 2:
-            self._files.remove_own_folder(self._written.pop(0))
+        if len(self._own_folders) > 2:
+            self._files.remove_own_folder(self._own_folders.pop(0))
+        return self._read(batch)
+
+    def _read(self, batch: Batch) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(f"{self._path}/{batch}")

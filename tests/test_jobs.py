@@ -19,7 +19,8 @@ from logsieve.operators.training import TrainingOptions
 from logsieve.operators.windows import window_features
 from logsieve.sources.line_files import LogFiles
 from logsieve.sources.models import ModelStore
-from logsieve.sources.tables import AlertStore, AppendTable, Batch
+from logsieve.sources.stores import AlertStore
+from logsieve.sources.tables import AppendTable, Batch
 from tests.support import COUNTING_MODEL, at, events, payload, records, rows_of, table, values_of
 
 

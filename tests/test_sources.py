@@ -9,7 +9,8 @@ from logsieve.errors import MissingInputError
 from logsieve.operators.labels import pair_by_position
 from logsieve.session import overridden
 from logsieve.sources.line_files import LINE_SCHEMA, LogFiles
-from logsieve.sources.tables import AlertStore, AppendTable, Batch, MergeTable
+from logsieve.sources.stores import AlertStore
+from logsieve.sources.tables import AppendTable, Batch, MergeTable
 from logsieve.sources.topics import RECORD_SCHEMA, FolderTopic, KafkaTopic, open_topic
 from tests.support import at, table, values_of
 

@@ -12,10 +12,11 @@ from logsieve.functions.times import DAY
 from logsieve.model import Detector, Scaling
 from logsieve.operators.scoring import Forward
 from logsieve.sources.line_files import LogFiles
-from logsieve.sources.tables import AlertStore, AppendTable
+from logsieve.sources.stores import AlertStore, LogStore
+from logsieve.sources.tables import AppendTable
 from logsieve.sources.topics import RECORD_SCHEMA, FolderTopic
 from logsieve.streaming.consumers import AlertConsumer, IncidentTable
-from logsieve.streaming.ingest import LogStore, drop_resent, ingest_lines, keep_lost_events
+from logsieve.streaming.ingest import drop_resent, ingest_lines, keep_lost_events
 from logsieve.streaming.live import LiveWindows
 from logsieve.streaming.runtime import StreamOptions
 from tests.support import COUNTING_MODEL, at, payload, records, seconds_of, values_of
@@ -173,15 +174,15 @@ def test_a_replay_of_the_whole_topic_adds_nothing(feed):
 def test_each_line_of_a_watched_folder_is_stored_once(feed):
     folder = feed.folder / "incoming"
     folder.mkdir()
-    files, store = LogFiles(feed.spark, str(folder)), LogStore.at(feed.spark, str(feed.folder / "logs"))
+    files, store = LogFiles(feed.spark, str(folder)), LogStore(feed.spark, str(feed.folder / "logs"))
     ingest_lines(files.stream(), store, feed.options).wait()
     assert store.read().count() == 0
     for name, lines in {"one": [payload(-1), "", payload(0)], "two": [payload(0), "{}"]}.items():
         (folder / f"{name}.json").write_text("\n".join(lines))
         (folder / f"{name}_labels.txt").write_text("0\n")
         feed.run_with_crash(lambda: ingest_lines(files.stream(), store, feed.options))
-    assert values_of(store.events.read(), "event_date", "line_text") == [(at(n).date(), payload(n)) for n in (-1, 0, 0)]
-    assert values_of(store.quarantine.read(), "reject_reason") == ["malformed", "missing_timestamp"]
+    assert values_of(store.events(), "event_date", "line_text") == [(at(n).date(), payload(n)) for n in (-1, 0, 0)]
+    assert values_of(store.quarantine(), "reject_reason") == ["malformed", "missing_timestamp"]
 
 
 def test_the_store_neither_loses_nor_doubles_alerts(feed):
