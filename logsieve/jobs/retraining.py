@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from logsieve.operators.evaluation import evaluate
 from logsieve.operators.labels import LABEL, is_attack
 from logsieve.operators.scoring import judge_windows
 from logsieve.operators.training import TrainingOptions, fit_detector
+from logsieve.operators.windows import labelled_windows
 from logsieve.scratch import materialize
 from logsieve.sources.registry import ModelRegistry
 
@@ -74,8 +76,9 @@ def retrain(
     incumbent, predecessor = registry.serving(), registry.predecessor()
 
     trial = windows.where((window_date == day) & F.col(LABEL).isNotNull())
-    incumbent_f1, challenger_f1 = _attack_f1(trial, incumbent), _attack_f1(trial, challenger)
-    predecessor_f1 = _attack_f1(trial, predecessor) if predecessor else None
+    quality = _attack_f1(trial, [model for model in (incumbent, challenger, predecessor) if model])
+    incumbent_f1, challenger_f1 = quality[incumbent.name], quality[challenger.name]
+    predecessor_f1 = quality[predecessor.name] if predecessor else None
     if predecessor and predecessor_f1 > max(incumbent_f1 + policy.margin, challenger_f1):
         registry.roll_back()
         action, serving = "rolled_back", predecessor
@@ -98,9 +101,21 @@ def retrain(
     )
 
 
-def _attack_f1(windows: DataFrame, model: Detector) -> float:
+def retrain_on_events(
+    events: DataFrame, registry: ModelRegistry, day: date, policy: RetrainingPolicy = RetrainingPolicy()
+) -> Decision:
+    """One scheduled run: ``retrain`` on the windows of those labelled events that fall on the days it needs."""
+    needed = F.to_date("event_time").between(day - timedelta(policy.history_days), day)
+    return retrain(by_day(labelled_windows(events.where(needed))), registry, day, policy)
+
+
+def _attack_f1(windows: DataFrame, models: list[Detector]) -> dict[str, float]:
     """A window that a model cannot score counts as not flagged, so that all models face the same attacks."""
-    return evaluate(judge_windows(windows, model).fillna({"flagged": False})).first().attack_f1
+    results = (
+        evaluate(judge_windows(windows, model).fillna({"flagged": False})).select(F.lit(model.name), "attack_f1")
+        for model in models
+    )
+    return dict(reduce(DataFrame.union, results).collect())
 
 
 def retrain_on_schedule(

@@ -1,4 +1,4 @@
-"""The Spark settings that the library's results depend on."""
+"""The Spark settings that the library relies on."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -12,6 +12,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# These only save time, and only take effect if they are given when the session is created.
+RECOMMENDED_SETTINGS = {
+    # Recording the Python line behind every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch or a training run compiles more classes than the default of 100 can keep for the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``REQUIRED_SETTINGS``. Sources and parsers call this, so any session can be passed to the library."""
