@@ -2,24 +2,24 @@
 
 MLlib's k-means gives different centres for the same rows and seed when they are partitioned differently, cannot start
 from given centres, and fits one model per scan. Here every step is an aggregate whose result does not depend on the
-partitioning, and any number of fits share each scan. Only one row per cluster ever leaves the executors.
+partitioning, and any number of fits share each scan. An iteration returns one row per cluster.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from logsieve.errors import MissingInputError
-from logsieve.functions.basics import constant, uniform
-from logsieve.functions.vectors import positions, squared_distances
+from logsieve.functions.basics import constant
+from logsieve.functions.vectors import squared_distances
 from logsieve.model import FEATURES, MEASURES, Centres, Scaling, Vector
 from logsieve.operators.features import is_scorable, with_vectors
-from logsieve.operators.ranks import select_quantiles
 from logsieve.operators.scoring import assign_clusters, pick_nearest
+from logsieve.operators.seeding import Grid
+from logsieve.operators.selection import QuantileSearch, Values
 from logsieve.scratch import cached, materialize
 
 # The detector's clustering: its size, its seed, and when to stop moving the centres.
@@ -94,61 +94,45 @@ class Assigner:
         pulls = (f"sum(windows * (get(vector, {index}) - {at}))" for index, at in enumerate(coordinates("cluster")))
         self._sums = [
             F.expr("sum(windows) AS members"),
-            F.expr("sum(windows * score * score) AS squared_error"),
+            F.expr("sum(windows * score * score) AS error"),
             F.expr(f"array({', '.join(pulls)}) AS pull"),
         ]
 
-    def assign(self, points: DataFrame, fits: Sequence[Centres], limits: Sequence[float] | None = None) -> DataFrame:
-        """Each point once per ``fit``, an index into ``fits``, with its ``cluster`` and ``score``.
-
-        Given one of ``limits`` per fit, ``flagged`` says whether the score is above it.
-        """
+    def assign(self, points: DataFrame, fits: Sequence[Centres]) -> DataFrame:
+        """Each point once per ``fit``, an index into ``fits``, with its ``cluster`` and ``score``."""
         flat = [[coordinate for centre in centres for coordinate in centre] for centres in fits]
         each_fit = F.posexplode(constant(flat, "array<array<double>>")).alias("fit", "coordinates")
-        assigned = pick_nearest(points.select("*", each_fit), self._distances)
-        if limits is None:
-            return assigned
-        return assigned.withColumn("flagged", F.col("score") > F.get(constant(limits, "array<double>"), "fit"))
-
-    def measure(
-        self, points: DataFrame, fits: Sequence[Centres], limits: Sequence[float] | None = None
-    ) -> list[list[Cluster]]:
-        """The clusters that each set of centres forms, without the points that score above its limit."""
-        assigned = self.assign(points, fits, limits)
-        members = assigned if limits is None else assigned.where("NOT flagged")
-        measured = [[Cluster(centre) for centre in centres] for centres in fits]
-        for row in members.groupBy("fit", "cluster").agg(*self._sums).collect():
-            centre = fits[row.fit][row.cluster]
-            measured[row.fit][row.cluster] = Cluster(centre, row.members, row.squared_error, tuple(row.pull))
-        return measured
-
-    def thresholds(self, points: DataFrame, fits: Sequence[Centres], percent: float) -> list[float]:
-        """The exact quantile of the windows' scores under each set of centres."""
-        return select_quantiles(self.assign(points, fits), "score", percent, weight="windows", series="fit")
-
-
-def draw_centres(points: DataFrame, size: int, seeds: Sequence[int]) -> list[Centres]:
-    """A k-means++ start of ``size`` distinct points for each seed; fewer only if there are no more.
-
-    Each centre is drawn with a chance proportional to a point's weight times its squared distance from the centres
-    so far. The draw is a race of exponential clocks, hashed from the point and the seed, which the earliest wins.
-    """
-    assigner = Assigner(size)
-    starts: list[Centres] = [() for _ in seeds]
-    seed = F.get(constant(list(seeds), "array<bigint>"), "fit")
-    rate = F.col("windows") * F.coalesce(F.pow("score", 2), F.lit(1.0))
-    # Hashing at single precision keeps noise in the last bits of a fitted deviation from changing the draw.
-    draw = uniform(seed, F.size("coordinates"), F.col("vector").cast("array<float>"))
-    clock = F.try_divide(-F.log(draw), rate)
-    winner = F.array(*(F.min_by(value, "clock") for value in positions("vector"))).alias("centre")
-    for _ in range(size):
-        racing = assigner.assign(points, starts).withColumn("clock", clock)
-        for row in racing.groupBy("fit").agg(winner, F.count("clock").alias("candidates")).collect():
-            if row.candidates:
-                starts[row.fit] += (tuple(row.centre),)
-    if not all(starts):
-        raise MissingInputError("There are no scorable windows to cluster")
-    return starts
+        return pick_nearest(points.select("*", each_fit), self._distances)
+
+    def scores(self, points: DataFrame, fits: Sequence[Centres]) -> Values:
+        """The windows' scores, with a series for each set of centres."""
+        return Values(self.assign(points, fits), "score", weight="windows", series="fit")
+
+    def measure(self, points: DataFrame, fits: Sequence[Centres]) -> list[list[Cluster]]:
+        """The clusters that each set of centres forms."""
+        sums = self.assign(points, fits).groupBy("fit", "cluster").agg(*self._sums).collect()
+        return [_add_up(centres, (row for row in sums if row.fit == fit)) for fit, centres in enumerate(fits)]
+
+    def trim(self, points: DataFrame, centres: Centres, search: QuantileSearch) -> tuple[list[Cluster], list[Cluster]]:
+        """Complete a search among the scores, and return the clusters of the points up to its result and beyond it.
+
+        The sums are taken per bin while searching, so they cost no scan of their own.
+        """
+        scores, bins = self.scores(points, [centres]), []
+        while search.found is None:
+            bins = scores.histogram([search], ["cluster"], self._sums)
+            search.narrow(bins)
+        within = _add_up(centres, (row for row in bins if row.high <= search.found))
+        return within, _add_up(centres, (row for row in bins if row.high > search.found))
+
+
+def _add_up(centres: Centres, sums: Iterable[Row]) -> list[Cluster]:
+    clusters = [Cluster(centre) for centre in centres]
+    for row in sums:
+        old = clusters[row.cluster]
+        pull = tuple(before + more for before, more in zip(old.pull, row.pull, strict=True))
+        clusters[row.cluster] = Cluster(old.centre, old.windows + row.members, old.squared_error + row.error, pull)
+    return clusters
 
 
 def refine(
@@ -200,11 +184,16 @@ def fit_clusters(
     seeds: Sequence[int] = (SEED,),
     max_iterations: int = MAX_ITERATIONS,
 ) -> dict[tuple[int, int], Clustering]:
-    """Learn a clustering for each ``(size, seed)``. Every cluster has members; they ascend by centre."""
-    drawn = dict(zip(seeds, draw_centres(points, max(sizes), seeds), strict=True))
-    starts = {(size, seed): drawn[seed][:size] for size in sizes for seed in seeds}
+    """Learn a clustering for each ``(size, seed)``, smaller only if there are fewer distinct points.
+
+    Every cluster has members, and they ascend by centre.
+    """
+    grid = Grid(points)
+    starts = {(size, seed): grid.start(size, seed) for size in sizes for seed in seeds}
     fits = refine(points, list(starts.values()), max_iterations, fill_empty=True)
-    return {
-        choice: Clustering(tuple(sorted(fit.clusters, key=lambda cluster: cluster.centre)), fit.iterations)
-        for choice, fit in zip(starts, fits, strict=True)
-    }
+    return {choice: _tidy(fit) for choice, fit in zip(starts, fits, strict=True)}
+
+
+def _tidy(fit: Clustering) -> Clustering:
+    in_use = (cluster for cluster in fit.clusters if cluster.windows)
+    return Clustering(tuple(sorted(in_use, key=lambda cluster: cluster.centre)), fit.iterations)

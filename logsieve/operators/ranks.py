@@ -1,4 +1,4 @@
-"""Exact ranks and quantiles that never sort a whole group in one task.
+"""Exact ranks and quantiles per group that never sort a whole group in one task.
 
 Spark's exact percentiles gather a group's values in memory, and a plain running sum sends the group to one task.
 Neither survives a day, cluster or client that holds a third of all rows.
@@ -6,21 +6,14 @@ Neither survives a day, cluster or client that holds a third of all rows.
 Everywhere, the quantile at a percentage is the smallest value with at least that share of the values at or below it.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsieve.errors import MissingInputError
 from logsieve.functions.basics import constant, total
 from logsieve.scratch import materialize
 
-# Histogram resolution: bins per unit of log(1 + value) in the first pass, and bins across the range in later ones.
-_LOG_BINS = 64
-_LINEAR_BINS = 4096
-
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Add ``<count>_so_far``, which includes the row itself, and ``<count>_total`` within each group of ``keys``.
@@ -68,70 +61,3 @@ def holds_quantile(count: str, percent: int | Column) -> Column:
 def quantile(value: str, count: str, percent: int) -> Column:
     """After ``running_totals``: the aggregate for a group's quantile of ``value``, null if nothing was counted."""
     return F.min(F.when(holds_quantile(count, percent), F.col(value)))
-
-
-@dataclass(frozen=True)
-class _Bracket:
-    """The values from ``low`` to ``high`` hold a quantile; ``inside`` counts them and ``below`` the smaller ones."""
-
-    low: float
-    high: float
-    below: int
-    inside: int
-    population: int
-
-    def is_within(self, rank_error: float) -> bool:
-        return self.low == self.high or self.inside <= rank_error * self.population
-
-
-def select_quantiles(
-    rows: DataFrame,
-    value: str,
-    percent: float,
-    rank_error: float = 0.0,
-    weight: str | None = None,
-    series: str | None = None,
-) -> list[float]:
-    """The quantile of a non-negative ``value``, each row counting ``weight`` times.
-
-    The result has one entry, or one for each of the few small numbers in the column ``series``, in their order.
-
-    A pass takes a histogram of fixed resolution and narrows the search to the bin that holds the wanted rank, until
-    that bin has one value or at most ``rank_error`` of all rows. Only histograms are shuffled. The result is always
-    one of the values, and unlike that of a sketch it does not depend on how the rows are partitioned. ``rows`` is
-    read a few times, so it should be cached or stored.
-    """
-    values = rows.selectExpr(f"{series or 0} AS series", f"{value} AS value", f"{weight or 1} AS weight")
-    brackets = _narrow(values, F.log1p("value") * _LOG_BINS, {}, percent)
-    if not brackets:
-        raise MissingInputError("There are no scored windows to take a quantile of")
-    while wide := {number: each for number, each in brackets.items() if not each.is_within(rank_error)}:
-        bounds = [(wide[number].low, wide[number].high) if number in wide else None for number in range(max(wide) + 1)]
-        low, high = (F.get(F.get(constant(bounds, "array<array<double>>"), "series"), end) for end in (0, 1))
-        share = F.when(F.col("value").between(low, high), (F.col("value") - low) / (high - low))
-        brackets |= _narrow(values, share * _LINEAR_BINS, wide, percent)
-    return [brackets[number].high for number in sorted(brackets)]
-
-
-def _narrow(values: DataFrame, position: Column, known: Mapping[int, _Bracket], percent: float) -> dict[int, _Bracket]:
-    """Bin the values by the whole part of their ``position``, and return each series' bin that holds the quantile."""
-    histograms = (
-        values.withColumn("bin", F.floor(position))
-        .where("bin IS NOT NULL")
-        .groupBy("series", "bin")
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight").alias("weight"))
-    )
-    bins = defaultdict(list, {number: [] for number in known})
-    for row in sorted(histograms.collect()):
-        bins[row.series].append(row)
-    return {number: _bin_at(percent, in_order, known.get(number)) for number, in_order in bins.items()}
-
-
-def _bin_at(percent: float, bins: Sequence[Row], outer: _Bracket | None) -> _Bracket:
-    below = outer.below if outer else 0
-    population = outer.population if outer else sum(row.weight for row in bins)
-    for row in bins:
-        if (below + row.weight) * 100 >= population * percent:
-            return _Bracket(row.low, row.high, below, row.weight, population)
-        below += row.weight
-    raise ValueError("The percentage is above 100, or the rows changed between two passes")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from logsieve.functions.basics import constant, ratio, total
 from logsieve.operators.labels import is_attack, is_benign
-from logsieve.operators.ranks import holds_quantile, quantile, running_totals, select_quantiles
+from logsieve.operators.ranks import holds_quantile, quantile, running_totals
+from logsieve.operators.selection import Values
 from logsieve.scratch import materialize
 
 # The detector takes this percentage of its training windows as normal, give or take this share of them.
@@ -21,7 +22,7 @@ def calibrate_threshold(scored: DataFrame, percent: float = PERCENTILE, rank_err
     The threshold is one of the scores, and exact if ``rank_error`` is 0. Raises ``MissingInputError`` without scores.
     """
     scores = materialize(scored.select("score"))
-    (threshold,) = select_quantiles(scores, "score", percent, rank_error)
+    (threshold,) = Values(scores, "score").quantiles(percent, rank_error)
     return scores.agg(
         F.count("score").alias("windows"),
         F.lit(threshold).alias("threshold"),

@@ -8,8 +8,8 @@ from logsieve.model import Detector
 from logsieve.operators.clustering import CLUSTERS, MAX_ITERATIONS, SEED, fit_clusters, stored_points
 from logsieve.operators.features import fit_scaling
 from logsieve.operators.labels import is_benign
-from logsieve.operators.ranks import select_quantiles
 from logsieve.operators.scoring import assign_clusters
+from logsieve.operators.selection import Values
 from logsieve.operators.thresholds import PERCENTILE, RANK_ERROR
 
 
@@ -44,6 +44,6 @@ def fit_detector(windows: DataFrame, name: str, options: TrainingOptions = Train
     scaling = fit_scaling(baseline)
     with stored_points(baseline, scaling) as points:
         (clustering,) = fit_clusters(points, [options.clusters], [options.seed], options.max_iterations).values()
-        scored = assign_clusters(points, clustering.centres)
-        (threshold,) = select_quantiles(scored, "score", options.percentile, options.rank_error, weight="windows")
+        scores = Values(assign_clusters(points, clustering.centres), "score", weight="windows")
+        (threshold,) = scores.quantiles(options.percentile, options.rank_error)
     return Detector(name, scaling, clustering.centres, threshold)

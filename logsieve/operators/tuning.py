@@ -1,14 +1,16 @@
 """Keeping the clusters in step with the traffic, and checking the choices behind them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.functions.basics import total
-from logsieve.model import Centres, Detector, Scaling
+from logsieve.functions.basics import constant, total
+from logsieve.model import Detector, Scaling
 from logsieve.operators.clustering import CLUSTERS, Assigner, Cluster, count_points, fit_clusters, refine, stored_points
 from logsieve.operators.frames import summary_table
+from logsieve.operators.selection import QuantileSearch
 from logsieve.operators.thresholds import PERCENTILE
 from logsieve.scratch import materialize
 
@@ -36,26 +38,18 @@ def refit_trimmed(windows: DataFrame, model: Detector, iterations: int = 10, per
     This learns a baseline of normal traffic without labels. One row per centre, with its final ``inliers``, at or
     below the final ``threshold``, and ``outliers``.
     """
-    assigner = Assigner(len(model.centres))
+    assigner, centres, search = Assigner(len(model.centres)), model.centres, QuantileSearch(percent)
     with stored_points(windows, model.scaling) as points:
-
-        def trim(centres: Centres) -> tuple[float, list[Cluster]]:
-            limits = assigner.thresholds(points, [centres], percent)
-            return limits[0], assigner.measure(points, [centres], limits)[0]
-
-        threshold, inliers = trim(model.centres)
+        inliers, outliers = assigner.trim(points, centres, search)
         for _ in range(iterations):
-            threshold, inliers = trim(tuple(cluster.moved() for cluster in inliers))
-        (members,) = assigner.measure(points, [tuple(cluster.centre for cluster in inliers)])
+            moved = tuple(cluster.moved() for cluster in inliers)
+            # No score changes by more than the centres move, and so neither does the threshold.
+            shift = max(map(math.dist, centres, moved))
+            centres, search = moved, QuantileSearch(percent, bounds=(search.found - shift, search.found + shift))
+            inliers, outliers = assigner.trim(points, centres, search)
     rows = [
-        {
-            "cluster": number,
-            "centre": kept.centre,
-            "threshold": threshold,
-            "inliers": kept.windows,
-            "outliers": whole.windows - kept.windows,
-        }
-        for number, (kept, whole) in enumerate(zip(inliers, members, strict=True))
+        dict(cluster=number, centre=near.centre, threshold=search.found, inliers=near.windows, outliers=far.windows)
+        for number, (near, far) in enumerate(zip(inliers, outliers, strict=True))
     ]
     schema = "cluster int, centre array<double>, threshold double, inliers bigint, outliers bigint"
     return summary_table(windows.sparkSession, rows, schema)
@@ -102,12 +96,13 @@ def compare_seeds(windows: DataFrame, scaling: Scaling, seeds: Sequence[int] = r
         fits = list(fit_clusters(points, seeds=seeds).values())
         centres = [fit.centres for fit in fits]
         assigner = Assigner(CLUSTERS)
-        thresholds = assigner.thresholds(points, centres, PERCENTILE)
-        judged = assigner.assign(points, centres[:1], thresholds[:1]).selectExpr(*points.columns, "flagged AS first")
-        flagged, under_first = F.col("flagged"), F.col("first")
-        both, either = total("windows", where=flagged & under_first), total("windows", where=flagged | under_first)
+        thresholds = assigner.scores(points, centres).quantiles(PERCENTILE, count=len(fits))
+        flagged = F.col("score") > F.get(constant(thresholds, "array<double>"), "fit")
+        judged = assigner.assign(points, centres[:1]).select(*points.columns, flagged.alias("under_first"))
+        both = total("windows", where=flagged & F.col("under_first"))
+        either = total("windows", where=flagged | F.col("under_first"))
         agreement = (
-            assigner.assign(judged, centres, thresholds)
+            assigner.assign(judged, centres)
             .groupBy("fit")
             .agg(
                 total("windows", where=flagged).alias("flagged_windows"),

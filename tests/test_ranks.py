@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from logsieve.errors import MissingInputError
-from logsieve.operators.ranks import quantile, running_totals, select_quantiles
+from logsieve.operators.ranks import quantile, running_totals
+from logsieve.operators.selection import QuantileSearch, Values
 from logsieve.operators.thresholds import calibrate_threshold
 from logsieve.session import overridden
 from tests.support import assert_quantile, table, values_of
@@ -38,15 +39,22 @@ def test_selection_is_exact_for_crowded_repeated_and_extreme_values(spark):
         for _ in range(500)
     ]
     entries = [(index, row[index], row[3]) for row in rows for index in range(3)]
-    frame = table(spark, "kind int, size double, copies int", entries)
+    values = Values(table(spark, "kind int, size double, copies int", entries), "size", "copies", "kind")
     samples = [[row[index] for row in rows for _ in range(row[3])] for index in range(3)]
-    exact = select_quantiles(frame, "size", 40, weight="copies", series="kind")
-    assert exact == [by_sorting(sample, 40) for sample in samples]
-    approximate = select_quantiles(frame, "size", 90, rank_error=0.02, weight="copies", series="kind")
-    for value, sample in zip(approximate, samples, strict=True):
+    assert values.quantiles(40, count=3) == [by_sorting(sample, 40) for sample in samples]
+    for value, sample in zip(values.quantiles(90, rank_error=0.02, count=3), samples, strict=True):
         assert_quantile(value, sample, 0.9, rank_error=0.02)
 
 
+@pytest.mark.parametrize("guess", [(0.0, 1.0), (89.5, 90.0), (90.0, 90.0), (95.0, 1e9), (-3.0, -3.0)])
+def test_a_guess_never_changes_the_quantile(spark, guess):
+    values = Values(table(spark, "score double", [(None,), *((score,) for score in range(1, 101))]), "score")
+    search = QuantileSearch(90, bounds=guess)
+    while search.found is None:
+        search.narrow(values.histogram([search]))
+    assert search.found == 90.0
+
+
 @pytest.mark.parametrize(("count", "threshold"), [(1, 1.0), (10, 9.0), (11, 10.0)])
 def test_the_exact_threshold_is_never_interpolated(spark, count, threshold):
     scores = spark.range(1, count + 1).select(F.col("id").cast("double").alias("score"))
