@@ -1,5 +1,6 @@
 """Folder listings and small metadata files, on any file system that Spark can reach."""
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -76,3 +77,29 @@ class FileSystem:
     def remove_own_folder(self, path: str) -> None:
         """Remove a folder that the caller itself wrote earlier in this run."""
         self._store.delete(self._path(path), True)
+
+
+class Journal:
+    """A folder of small JSON entries, numbered from 1, to which entries are only ever added."""
+
+    def __init__(self, files: FileSystem, folder: str) -> None:
+        self._files = files
+        self._folder = folder
+        self._known = len(files.names(folder))
+
+    def __len__(self) -> int:
+        while self._files.exists(self._file(self._known + 1)):
+            self._known += 1
+        return self._known
+
+    def entry(self, number: int | None = None) -> dict | None:
+        """An entry, by default the last. There is none for the number 0."""
+        number = len(self) if number is None else number
+        return json.loads(self._files.read_text(self._file(number))) if number else None
+
+    def append(self, entry: dict, after: int) -> None:
+        """Add the entry that follows number ``after``. Raises ``FileExistsError`` if another writer came first."""
+        self._files.create_text(self._file(after + 1), json.dumps(entry))
+
+    def _file(self, number: int) -> str:
+        return f"{self._folder}/{number:012d}.json"

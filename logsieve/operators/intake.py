@@ -20,26 +20,35 @@ ALLOWANCES = (0, 5, 10, 30, 60, 120, 300, 900, 1800)
 _OFFSETS_PER_BLOCK = 2**18
 
 
-def _fields(parsed: DataFrame, column: str) -> DataFrame:
+def _fields(objects: DataFrame, column: str) -> DataFrame:
     """One row per top-level key and per key of ``context``, with its ``holder``, ``field_name`` and ``value``."""
-    objects = with_computed_once(well_formed(parsed), "_top", json_members(F.try_parse_json(F.col(column))))
     top = F.col("_top")
     holders = F.create_map(F.lit("top"), top, F.lit("context"), json_members(top["context"]))
-    return objects.select(*parsed.columns, F.explode(holders).alias("holder", "_members")).select(
-        *parsed.columns, "holder", F.explode("_members").alias("field_name", "value")
+    return (
+        with_computed_once(objects, "_top", json_members(F.try_parse_json(column)))
+        .select(*objects.columns, F.explode(holders).alias("holder", "_members"))
+        .select(*objects.columns, "holder", F.explode("_members").alias("field_name", "value"))
     )
 
 
 def field_census(records: DataFrame) -> DataFrame:
-    """Which fields producers send and with which JSON types, since when, and whether the log schema declares them."""
+    """Which fields producers send and with which JSON types, since when, and whether the log schema declares them.
+
+    Records are first counted by their shape, and only one of each shape is taken apart.
+    """
+    shapes = (
+        well_formed(parse_logs(records))
+        .groupBy(F.schema_of_variant(F.try_parse_json("payload")).alias("shape"))
+        .agg(F.count("*").alias("records"), F.min("broker_time").alias("since"), F.first("payload").alias("example"))
+    )
     name = F.col("field_name")
     declared = F.when(F.col("holder") == "top", name.isin(*TEXT_KEYS.values(), "context")).otherwise(
         name.isin(*CONTEXT_KEYS)
     )
     return (
-        _fields(parse_logs(records), "payload")
+        _fields(shapes, "example")
         .groupBy("holder", "field_name", json_type(F.col("value")).alias("json_type"))
-        .agg(F.count("*").alias("records"), F.min("broker_time").alias("first_seen"))
+        .agg(F.sum("records").alias("records"), F.min("since").alias("first_seen"))
         .withColumn("declared", declared)
     )
 
@@ -50,7 +59,7 @@ def planted_fields(lines: DataFrame, column: str = "line_text") -> DataFrame:
     in_context = F.col("holder") == "context"
     forbidden = F.when(in_context, F.col("field_name") == LABEL).otherwise(F.col("field_name").isin(LABEL, SCORE_FIELD))
     path = F.concat_ws(".", F.when(in_context, "context"), "field_name")
-    found = _fields(parse_logs(suspects, column), column).where(forbidden)
+    found = _fields(well_formed(parse_logs(suspects, column)), column).where(forbidden)
     return found.withColumn("field_path", path).drop("holder", "field_name", "value")
 
 

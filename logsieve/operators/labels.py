@@ -1,4 +1,8 @@
-"""Labels, which are kept apart from the logs they describe: 1 for an attack, 0 for benign traffic, else null."""
+"""Labels, which are kept apart from the logs they describe: 1 for an attack, 0 for benign traffic, else null.
+
+There are as many labels as logs, but they compress to a byte or so each. Spark would broadcast millions of them on the
+strength of their file size, so the joins here ask for a sort-merge join.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +25,7 @@ def attach_labels(events: DataFrame, labels: DataFrame, how: str = "left") -> Da
     With ``how="inner"`` unlabelled events are left out.
     """
     resolved = labels.where(F.col(LABEL).isin(0, 1)).groupBy("seq").agg(F.max(LABEL).alias(LABEL))
-    return events.join(resolved, "seq", how)
+    return events.join(resolved.hint("merge"), "seq", how)
 
 
 def sidecar_label(line: Column) -> Column:
@@ -36,7 +40,7 @@ def _sidecar_labels(label_lines: DataFrame) -> DataFrame:
 
 def pair_by_position(log_lines: DataFrame, label_lines: DataFrame) -> DataFrame:
     """Label line *i* of each log file with line *i* of its sidecar. Lines without a counterpart are left out."""
-    return log_lines.join(_sidecar_labels(label_lines), list(LINE_KEY))
+    return log_lines.join(_sidecar_labels(label_lines).hint("merge"), list(LINE_KEY))
 
 
 def audit_sidecars(log_lines: DataFrame, label_lines: DataFrame) -> DataFrame:

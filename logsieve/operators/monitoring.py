@@ -72,7 +72,7 @@ def daily_drift(scored: DataFrame) -> DataFrame:
     days = scored.groupBy(F.to_date("window_start").alias("window_date")).agg(
         F.count("*").alias("windows"),
         F.avg(F.col("flagged").cast("double")).alias("flagged_share"),
-        F.array(*(F.avg(value) for value in positions(F.col("vector")))).alias("mean_vector"),
+        F.array(*(F.avg(value) for value in positions("vector"))).alias("mean_vector"),
     )
     distance = F.abs(F.try_divide("today_so_far", "today_total") - F.try_divide("yesterday_so_far", "yesterday_total"))
     shifts = rank_against_previous_day(scored).groupBy("window_date").agg(F.max(distance).alias("score_shift"))

@@ -87,9 +87,10 @@ def unbacked_alerts(alerts: DataFrame, events: DataFrame) -> DataFrame:
     keys = {"moment": F.struct(*fields[:2]), "content": F.struct(*fields)}
     claims = accepted(alerts).select(*RECORD_KEY, *fields).withColumns(keys)
     stored = accepted(events).withColumns(keys)
+    contents, moments = (stored.select(key).distinct().hint("merge") for key in ("content", "moment"))
     return (
-        claims.join(stored.select("content").distinct(), "content", "left_anti")
-        .join(stored.select("moment").distinct().withColumn("reason", F.lit("altered")), "moment", "left")
+        claims.join(contents, "content", "left_anti")
+        .join(moments.withColumn("reason", F.lit("altered")), "moment", "left")
         .select(*RECORD_KEY, *fields, F.coalesce("reason", F.lit("no_such_event")).alias("reason"))
     )
 

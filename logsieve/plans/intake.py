@@ -29,9 +29,9 @@ def ingest_log_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a watched folder whose files arrive in two waves, with a restart in between, and count what was stored."""
     run = Rehearsal(spark, data_dir, "log_file_lines")
     files, store = LogFiles(spark, run.path("files")), LogStore(spark, run.path("logs"))
-    lines, arrives_early = run.records(), F.xxhash64("file_id") < 0
+    lines, arrives_early, lines_per_part = run.records(), F.xxhash64("file_id") < 0, run.lines_per_part()
     for wave in (lines.where(arrives_early), lines.where(~arrives_early)):
-        files.write(wave)
+        files.write(wave, lines_per_part=lines_per_part)
         ingest_lines(files.stream(), store, run.options()).wait()
     return (
         store.read()

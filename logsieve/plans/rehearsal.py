@@ -10,7 +10,7 @@ from logsieve.operators.lateness import Lateness
 from logsieve.scratch import scratch_folder
 from logsieve.sources.archive import Archive
 from logsieve.sources.deliveries import Deliveries
-from logsieve.sources.line_files import LogFiles
+from logsieve.sources.line_files import LINES_PER_PART, LogFiles
 from logsieve.sources.tables import AppendTable
 from logsieve.sources.topics import FolderTopic
 from logsieve.streaming.consumers import AlertConsumer
@@ -66,7 +66,12 @@ class Rehearsal:
 
     def log_files(self, with_sidecars: bool = True) -> LogFiles:
         """The archived log files, restored as plain text that carries no line numbers."""
-        files = LogFiles(self.spark, self.path("files"))
+        files, lines = LogFiles(self.spark, self.path("files")), self.archive.table("log_file_lines")
         sidecars = self.archive.table("label_file_lines") if with_sidecars else None
-        files.write(self.archive.table("log_file_lines"), sidecars)
+        files.write(lines, sidecars, self.lines_per_part())
         return files
+
+    def lines_per_part(self) -> int:
+        """A size for the parts of restored files that keeps every core busy, even if one file has most lines."""
+        even_share = self.archive.table("log_file_lines").count() // (2 * self.spark.sparkContext.defaultParallelism)
+        return min(max(even_share, LINES_PER_PART // 20), LINES_PER_PART)

@@ -1,17 +1,33 @@
 """A log archive: one folder of Parquet tables with stored logs, labels, topic dumps and saved models."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logsieve.model import Detector
 from logsieve.operators.labels import attach_labels
 from logsieve.operators.records import flatten_logs
 from logsieve.session import configure
-from logsieve.sources.models import ModelStore
+from logsieve.sources.models import MODEL_SCHEMA, ModelStore
+from logsieve.sources.topics import RECORD_SCHEMA
+
+_FILE_LINES = "file_id bigint, line_no bigint, line_text string"
+
+# Timestamps that were stored without a zone are read as UTC.
+TABLES = {
+    "app_logs": (
+        "seq bigint, ts_text string, level string, thread string, logger string, message string, "
+        "context struct<client_ip string, bytes_sent bigint>"
+    ),
+    "app_log_labels": "seq bigint, is_anomaly int",
+    "log_file_lines": _FILE_LINES,
+    "label_file_lines": _FILE_LINES,
+    "log_topic": "shard_id bigint, offset_no bigint, broker_time timestamp, payload string",
+    "alert_topic": RECORD_SCHEMA,
+    "detector_models": MODEL_SCHEMA,
+}
 
 
 class Archive:
-    """The tables in ``path``, each a file or folder called ``<table>.parquet``. The README lists their columns."""
+    """The ``TABLES`` in ``path``, each a file or folder called ``<table>.parquet``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = configure(spark)
@@ -21,13 +37,12 @@ class Archive:
         return f"{self.path}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return _with_instants(self.spark.read.parquet(self.location(name)))
+        return self.spark.read.schema(TABLES[name]).parquet(self.location(name))
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream in which all rows are available at once. Nothing is copied."""
-        schema = self.spark.read.parquet(self.location(name)).schema
         # A file stream accepts a single file only as a pattern, hence the braces.
-        return _with_instants(self.spark.readStream.schema(schema).parquet(self.location("{" + name + "}")))
+        return self.spark.readStream.schema(TABLES[name]).parquet(self.location("{" + name + "}"))
 
     def events(self) -> DataFrame:
         """The stored logs as events, timeless ones included."""
@@ -39,9 +54,3 @@ class Archive:
 
     def model(self, name: str = "live") -> Detector:
         return ModelStore(self.spark, self.location("detector_models")).load(name)
-
-
-def _with_instants(rows: DataFrame) -> DataFrame:
-    """Take timestamps that were stored without a zone as UTC instants."""
-    zoneless = [name for name, data_type in rows.dtypes if data_type == "timestamp_ntz"]
-    return rows.withColumns({name: F.col(name).cast("timestamp") for name in zoneless})

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logsieve.operators.frames import with_computed_once
+
 _OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _LOG_KEY = ',"log":'
 
@@ -20,10 +22,11 @@ def write_logs(rows: DataFrame, column: str, path: str) -> None:
 
 def read_logs(spark: SparkSession, path: str, schema: StructType | str, column: str) -> DataFrame:
     """Read what ``write_logs`` wrote: the columns of ``schema``, and each log's exact text as ``column``."""
-    line = F.col("value")
     # Quotes inside strings are escaped, so the first occurrence of the key is the real one.
-    split = F.instr(line, _LOG_KEY)
-    others = F.from_json(F.concat(F.left(line, split - 1), F.lit("}")), schema, _OPTIONS)
-    log = line.substr(split + len(_LOG_KEY), F.length(line) - split - len(_LOG_KEY))
+    head = F.substring_index("value", _LOG_KEY, 1)
+    others = F.from_json(F.concat(head, F.lit("}")), schema, _OPTIONS)
+    # Cutting bytes needs no pass over the characters.
+    start = F.octet_length(head) + len(_LOG_KEY) + 1
+    log = F.substring(F.col("value").cast("binary"), start, F.octet_length("value") - start).cast("string")
     lines = spark.read.text(path, lineSep="\n")
-    return lines.select(others.alias("others"), log.alias(column)).select("others.*", column)
+    return with_computed_once(lines, "others", others).select("others.*", log.alias(column))

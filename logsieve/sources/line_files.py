@@ -15,6 +15,7 @@ from logsieve.sources.tables import empty_table
 LOG_SUFFIX = ".json"
 SIDECAR_SUFFIX = "_labels.txt"
 LINE_SCHEMA = "file_id string, line_no bigint, line_text string"
+LINES_PER_PART = 500_000
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _SPLIT_SETTING = "spark.sql.files.minPartitionNum"
@@ -54,7 +55,7 @@ class LogFiles:
         """The sidecars' lines, like ``numbered_logs``."""
         return self._numbered(SIDECAR_SUFFIX)
 
-    def write(self, logs: DataFrame, labels: DataFrame | None = None, lines_per_part: int = 500_000) -> None:
+    def write(self, logs: DataFrame, labels: DataFrame | None = None, lines_per_part: int = LINES_PER_PART) -> None:
         """Add new files to the folder from rows of ``LINE_SCHEMA``, as parts that many tasks write side by side.
 
         The ``NAME`` of a file is ``file=`` and its ``file_id``; the readers leave that prefix out again.

@@ -1,12 +1,11 @@
 """A registry of detector versions that knows which one is serving, and which served before it."""
 
-import json
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from logsieve.errors import UnusableModelError
-from logsieve.filesystem import FileSystem
+from logsieve.filesystem import FileSystem, Journal
 from logsieve.model import Detector
 from logsieve.sources.models import ModelStore
 
@@ -16,29 +15,28 @@ class ModelRegistry:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.versions = ModelStore(spark, f"{path}/versions")
-        self._journal = f"{path}/journal"
-        self._files = FileSystem(spark, path)
+        self._journal = Journal(FileSystem(spark, path), f"{path}/journal")
 
     def register(self, model: Detector) -> Detector:
         """Keep a model as the next version, without serving it, and return it under its version's name."""
         state = self._state()
         version = replace(model, name=f"v{state['versions'] + 1}")
         self.versions.save(version)
-        self._record(f"registered {model.name} as {version.name}", state["versions"] + 1, state["served"])
+        self._record(f"registered {model.name} as {version.name}", state, versions=state["versions"] + 1)
         return version
 
     def promote(self, version: str) -> None:
         """Make a registered version the serving one. Live jobs pick it up at their next start."""
         self.versions.load(version)
         state = self._state()
-        self._record(f"promoted {version}", state["versions"], [*state["served"], version])
+        self._record(f"promoted {version}", state, served=[*state["served"], version])
 
     def roll_back(self) -> None:
         """Return to the version that served before the serving one."""
         state = self._state()
         if len(state["served"]) < 2:
             raise UnusableModelError("There is no earlier serving model to roll back to")
-        self._record(f"rolled back {state['served'][-1]}", state["versions"], state["served"][:-1])
+        self._record(f"rolled back {state['served'][-1]}", state, served=state["served"][:-1])
 
     def serving(self) -> Detector:
         served = self._state()["served"]
@@ -53,16 +51,10 @@ class ModelRegistry:
 
     def history(self) -> list[str]:
         """What was done, oldest first."""
-        return [self._entry(name)["step"] for name in self._files.names(self._journal)]
-
-    def _entry(self, name: str) -> dict:
-        return json.loads(self._files.read_text(f"{self._journal}/{name}"))
+        return [self._journal.entry(number + 1)["step"] for number in range(len(self._journal))]
 
     def _state(self) -> dict:
-        names = self._files.names(self._journal)
-        return self._entry(names[-1]) if names else {"versions": 0, "served": []}
+        return self._journal.entry() or {"number": 0, "versions": 0, "served": []}
 
-    def _record(self, step: str, versions: int, served: list[str]) -> None:
-        entry = {"step": step, "versions": versions, "served": served}
-        number = len(self._files.names(self._journal))
-        self._files.create_text(f"{self._journal}/{number:08d}.json", json.dumps(entry))
+    def _record(self, step: str, state: dict, **changes: object) -> None:
+        self._journal.append(state | changes | {"number": state["number"] + 1, "step": step}, after=state["number"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logsieve.errors import MissingInputError
-from logsieve.filesystem import FileSystem
+from logsieve.filesystem import FileSystem, Journal
 from logsieve.scratch import cached
 from logsieve.session import configure
 
@@ -108,14 +108,15 @@ class MergeTable:
         self.path = path.rstrip("/")
         self._partition = partition.alias("part")
         self._files = FileSystem(spark, path)
+        self._commits = Journal(self._files, f"{self.path}/commits")
 
     @property
     def version(self) -> int:
         """The number of commits so far."""
-        return len(self._commits())
+        return len(self._commits)
 
     def has_loaded(self, load: str) -> bool:
-        return any(name.partition("-")[2] == f"{load}.json" for name in self._commits())
+        return self._commit()["load"] == load or self._files.exists(f"{self.path}/loads/{load}")
 
     def partitions(self) -> list[str]:
         return list(self._commit()["folders"])
@@ -149,30 +150,27 @@ class MergeTable:
 
     def commit(self, rows: DataFrame, load: str, replacing: Collection[str]) -> None:
         """Put ``rows`` in place of the partitions ``replacing``, which must include any that they fall into."""
-        version = self.version + 1
-        attempt = f"{version:012d}-{uuid.uuid4().hex}"
+        version = self.version
+        previous, attempt = self._commit(version), f"{version + 1:012d}-{uuid.uuid4().hex}"
         rows.select("*", self._partition).write.partitionBy("part").parquet(f"{self.path}/{attempt}")
-        folders = {name: folder for name, folder in self._commit()["folders"].items() if name not in replacing}
+        folders = {name: folder for name, folder in previous["folders"].items() if name not in replacing}
         for folder in self._files.names(f"{self.path}/{attempt}"):
             name = folder.removeprefix("part=")
             if name in folders:
                 raise ValueError(f"Rows fall into partition {name}, which is not being replaced")
             folders[name] = f"{attempt}/{folder}"
-        commit = {"schema": rows.schema.toNullable().jsonValue(), "folders": folders}
-        self._files.create_text(f"{self.path}/commits/{version:012d}-{load}.json", json.dumps(commit))
+        # A commit names its own load only, so the one before it leaves a marker first.
+        if previous["load"]:
+            self._files.make_folder(f"{self.path}/loads/{previous['load']}")
+        schema = rows.schema.toNullable().jsonValue()
+        self._commits.append({"load": load, "schema": schema, "folders": folders}, after=version)
 
     def current_folders(self) -> list[str]:
         """The data folders in use. A retention policy may remove the others once no reader needs old versions."""
         return [f"{self.path}/{folder}" for folder in self._commit()["folders"].values()]
 
-    def _commits(self) -> list[str]:
-        return self._files.names(f"{self.path}/commits")
-
     def _commit(self, version: int | None = None) -> dict:
-        names = self._commits()[:version]
-        if not names:
-            return {"schema": None, "folders": {}}
-        return json.loads(self._files.read_text(f"{self.path}/commits/{names[-1]}"))
+        return self._commits.entry(version) or {"load": None, "schema": None, "folders": {}}
 
     def _read(self, folders: Collection[str], schema: StructType) -> DataFrame:
         if not folders:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from logsieve.session import configure
+from logsieve.session import RECOMMENDED_SETTINGS, configure
 from tests.awkward_archive import write_awkward_archive
 from tests.support import ArchiveUnderTest
 
@@ -34,14 +34,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     # Collected timestamps are shown in the zone of the Python process.
     os.environ["TZ"] = "UTC"
     time.tzset()
-    settings = {
+    settings = RECOMMENDED_SETTINGS | {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "4000",
+        # The inputs are too small for the JVM's optimising compiler to earn back its time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
