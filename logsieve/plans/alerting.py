@@ -20,7 +20,10 @@ def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the alert topic and explain each alert with a threat category and a summary line."""
+    """Make alerts readable for an analyst, by naming the likely threat behind each.
+
+    One row per alert, with placeholders for missing fields, its ``threat`` category and a ``summary`` line.
+    """
     run = Rehearsal(spark, data_dir, "alert_topic")
     explained = run.table("explained")
     run.consumer(run.stream()).explain(explained).wait()
@@ -28,7 +31,10 @@ def explain_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notify_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the alert topic and issue a severity notice for each alert."""
+    """Word each alert as a one-line notice, fit for a chat channel or a ticket.
+
+    One row per alert, with placeholders for missing fields. The ``notice`` holds no control characters.
+    """
     run = Rehearsal(spark, data_dir, "alert_topic")
     notices = run.table("notices")
     run.consumer(run.stream()).notify(notices).wait()
@@ -36,7 +42,10 @@ def notify_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_alerts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the alert topic into a store with one bucket per event day, and return the store's content."""
+    """File alerts for searching, under the day of their event and without leftover model internals.
+
+    One row per alert as read back from the store, with its ``bucket_name`` and cleaned ``alert_json``.
+    """
     run = Rehearsal(spark, data_dir, "alert_topic")
     store = AlertStore(spark, run.path("store"))
     run.consumer(run.stream()).index(store).wait()
@@ -45,7 +54,11 @@ def index_alerts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_throttle_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page at most once per client in five minutes, with a restart halfway through the alert topic."""
+    """Keep one noisy client from flooding the pager: after a page, its alerts are muted for five minutes.
+
+    The job restarts halfway through the topic. One row per alert that pages, with the client's ``page_no`` and the
+    alerts ``muted_before`` it.
+    """
     run = Rehearsal(spark, data_dir, "alert_topic")
     pages = run.table("pages")
     for records in run.deliveries(DAY).arrivals(instalments=2):
@@ -54,7 +67,11 @@ def stream_throttle_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group alerts into incidents per client, with a restart halfway through the alert topic."""
+    """Bundle each client's alerts into incidents, which end after five quiet minutes of event time.
+
+    The job restarts halfway through the topic. One row per incident in the final table; a late alert may have merged
+    two.
+    """
     run = Rehearsal(spark, data_dir, "alert_topic")
     incidents = IncidentTable(spark, run.path("incidents"))
     for records in run.deliveries(DAY).arrivals(instalments=2):
@@ -63,7 +80,11 @@ def stream_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the alert topic, day by day, into a table that holds the latest version of each alert."""
+    """Maintain a table in which an alert appears once, however often it was sent.
+
+    The alert topic is merged a day at a time. One row per event time, client and level, from the latest of its
+    ``versions``.
+    """
     run = Rehearsal(spark, data_dir, "alert_topic")
     table = LatestAlertTable(spark, run.path("latest"), run.table("quarantine"))
     for name, records in run.deliveries(DAY).tables():
@@ -72,32 +93,51 @@ def upsert_latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten messages of the alert topic, to verify that alerts are being routed."""
+    """A quick look at the start of the alert topic, to see that anything arrives there.
+
+    Its first ten records, unparsed, with their ``place``.
+    """
     first = triage.first_records(Archive(spark, data_dir).table("alert_topic"))
     return first.select("place", *RECORD_KEY, "broker_time", "record_key", "payload")
 
 
 def top_alerting_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten clients with the most alerts."""
+    """Whom to look at first: the ten clients with the most alerts on each day.
+
+    One row per event day and ``place``, with the client's alerts, distinct event times and peak score.
+    """
     ranked = triage.top_clients(_alerts(spark, data_dir))
     return ranked.select("alert_date", "place", "client_ip", "alerts", "distinct_times", "peak_score")
 
 
 def alert_dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts, clients and scores per hour and threat category, with subtotals."""
+    """The figures behind an alert dashboard.
+
+    One row per event hour and threat with its alerts, clients and scores, and subtotals in which either or both are
+    null.
+    """
     return triage.dashboard_rollup(_alerts(spark, data_dir))
 
 
 def alert_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time from event to published alert per day, against a target of 500 milliseconds."""
+    """Whether alerts are published within half a second of their event.
+
+    One row per day of publication, with the alerts ``within_target`` and exact latency quantiles in microseconds.
+    """
     return triage.latency_report(_alerts(spark, data_dir))
 
 
 def alert_context_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each alert's client did in the minute around it, according to the stored logs."""
+    """What else an alert's client was doing, according to the stored logs.
+
+    One row per alert with a time and a client, summing up that client's events from 30 seconds before to 30 after.
+    """
     return triage.alert_context(_alerts(spark, data_dir), Archive(spark, data_dir).events())
 
 
 def find_unbacked_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that match no stored log, a sign of forged alerts or of lost logs."""
+    """Expose alerts for which there is no stored log, so that either the alert is forged or the log was lost.
+
+    One row per such alert. The ``reason`` is ``altered`` if a log has its time and client, else ``no_such_event``.
+    """
     return triage.unbacked_alerts(_alerts(spark, data_dir), Archive(spark, data_dir).events())

@@ -23,28 +23,45 @@ from logsieve.sources.archive import Archive
 
 
 def tumbling_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled 10-second windows that a detector trains on."""
+    """The labelled 10-second windows that a detector trains on.
+
+    One row per window, client and level with its three measures. A window is an attack if any of its events is.
+    """
     windows = labelled_windows(Archive(spark, data_dir).labelled_events())
     return windows.select(*WINDOW_KEY, "window_end", *MEASURES, LABEL)
 
 
 def sliding_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live job's overlapping windows, computed over the stored logs."""
+    """The overlapping windows that the live job would see, taken from the stored logs.
+
+    One row per client, level and 10-second window. One starts every 5 seconds, so each event counts in two.
+    """
     return window_features(Archive(spark, data_dir).events(), SLIDING).select(*WINDOW_KEY, "window_end", *MEASURES)
 
 
 def multi_length_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows from ten seconds to an hour long, so that slow attacks show as well as bursts."""
+    """Windows of ten seconds, a minute, ten minutes and an hour, as a patient attacker hides in short ones.
+
+    One row per ``length_seconds``, window, client and level.
+    """
     return windows_of_lengths(Archive(spark, data_dir).events()).select("length_seconds", *WINDOW_KEY, *MEASURES)
 
 
 def window_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw log that stands for each sliding window of the log topic, by greatest text and by latest time."""
+    """Compare the two rules for choosing the raw log that an alert carries.
+
+    One row per sliding window of the log topic, with the pick by greatest text, the pick by latest event time, and
+    whether they are the same.
+    """
     return compare_representatives(parse_logs(Archive(spark, data_dir).table("log_topic")))
 
 
 def merge_window_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the log topic into a stored table of windows, one quarter hour at a time, and return the table."""
+    """Maintain a table of tumbling windows load by load, without ever dropping an event as late.
+
+    The log topic is merged a quarter hour at a time. One row per window of the final table, with the first and the last
+    delivery that added to it.
+    """
     run = Rehearsal(spark, data_dir, "log_topic")
     table = WindowTable(spark, run.path("windows"))
     for name, records in run.deliveries().tables():
@@ -59,26 +76,42 @@ def merge_window_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def level_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dictionary that numbers log levels by how many windows have them."""
+    """The numbering of log levels that a detector fitted to the stored logs would use.
+
+    One row per level, from 0 for the one with the most windows.
+    """
     return index_levels(window_features(Archive(spark, data_dir).events()))
 
 
 def scale_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each complete window's features: raw, scaled as the detector uses them, and as z-scores."""
+    """Put the window features on one scale, so that byte counts do not drown the others.
+
+    One row per complete window: its ``raw_vector``, the uncentred ``vector`` that the detector works on, and its
+    ``z_scores``.
+    """
     windows = window_features(Archive(spark, data_dir).events()).select(*WINDOW_KEY, *MEASURES)
     return standardize(windows).select(*WINDOW_KEY, "raw_vector", "vector", "z_scores")
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual range of each window measure per day and level."""
+    """What is a usual value of each window measure, per day and level.
+
+    One row per day, level and measure, with exact extremes and sketched ``p50``, ``p90`` and ``p99``.
+    """
     return feature_ranges(window_features(Archive(spark, data_dir).events()))
 
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active clients per hour, per day and overall, to notice address floods and to size the live job."""
+    """How many clients are active, which shows floods of addresses and sizes the live job's state.
+
+    One row per hour, one per day and one for all the time, with exact events and sketched ``clients``.
+    """
     return distinct_clients(Archive(spark, data_dir).events())
 
 
 def approx_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clients that produce at least half a percent of the stored logs."""
+    """The clients that produce at least half a percent of the stored logs.
+
+    One row per such client. A sketch names the suspects and a second scan counts them, so the counts are exact.
+    """
     return heavy_clients(Archive(spark, data_dir).table("app_logs").select("context.client_ip"))

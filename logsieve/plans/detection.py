@@ -25,7 +25,11 @@ def _scored(spark: SparkSession, data_dir: str, forward: Forward = Forward.ALL)
 
 
 def score_log_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which clients behaved abnormally, when, and by how much: score the stored logs into a table and return it."""
+    """Look back over the stored logs for clients that stood out, and keep the scores in a table.
+
+    One row per tumbling window of a level that the live model knows: its measures, nearest ``cluster``, distance to it
+    as ``score``, and whether it is ``flagged``. The last three are null if a measure is missing.
+    """
     run = Rehearsal(spark, data_dir, "app_logs")
     table = run.table("scores")
     score_history(run.archive.events(), run.archive.model(), table)
@@ -33,7 +37,11 @@ def score_log_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the stored logs without skipping levels that the model never saw, such as ``FATAL``."""
+    """Score every level, so that an attacker cannot hide behind one that training never met, such as ``FATAL``.
+
+    One row per tumbling window with all its measures. Levels that are not a ``known_level`` share the next free
+    ``level_idx``.
+    """
     archive = Archive(spark, data_dir)
     model = archive.model()
     known = (F.col("level_idx") < len(model.scaling.levels)).alias("known_level")
@@ -42,13 +50,20 @@ def score_unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each flagged window by the share of its distance that each feature causes."""
+    """Tell an analyst what made each flagged window unusual.
+
+    One row per flagged tumbling window, with each feature's part of the squared score as ``shares``, the
+    ``main_feature``, and whether that lies ``above_centre``.
+    """
     explained = explain_scores(_scored(spark, data_dir, Forward.ANOMALIES))
     return explained.select(*WINDOW_KEY, "cluster", "score", "shares", "main_feature", "above_centre")
 
 
 def backfill_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the alerts that the live job would have raised for the stored logs to a daily store, and return them."""
+    """Fill the daily alert store for a period in which the live job did not run.
+
+    One row per flagged sliding window as read back from the store, with the details of its latest event.
+    """
     run = Rehearsal(spark, data_dir, "app_logs")
     store = AlertStore(spark, run.path("store"))
     backfill(run.archive.events(), run.archive.model(), store)
@@ -57,7 +72,11 @@ def backfill_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forward_anomalous_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forward every record of the log topic that lies in a flagged window, once and with its score."""
+    """Export all the logs behind the alerts as evidence, where an alert carries only one of them.
+
+    One row per record of the log topic that lies in a flagged sliding window, with the higher score of those windows
+    added to it as ``alert_json``.
+    """
     run = Rehearsal(spark, data_dir, "log_topic")
     forward_evidence(run.records(), run.archive.model(), run.folder)
     forwarded = read_evidence(spark, run.folder)
@@ -66,7 +85,11 @@ def forward_anomalous_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the live model's flagged windows, merge the candidate's verdicts into them, and return what changed."""
+    """Bring a stored table of flagged windows in line with a retrained model.
+
+    The table is filled under the live model and then merged with the candidate's verdicts. One row per window that it
+    held before or after, with its ``change`` and both scores.
+    """
     run = Rehearsal(spark, data_dir, "app_logs")
     windows = materialize(window_features(run.archive.events()).select(*WINDOW_KEY, *MEASURES))
     table = FlaggedWindowTable(spark, run.path("flagged"))
@@ -77,38 +100,61 @@ def rescore_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The threshold at exactly the 90th percentile of all window scores."""
+    """The threshold that leaves exactly nine tenths of the stored windows unflagged, ties aside.
+
+    One row: the scored ``windows``, the ``threshold``, which is one of their scores, and the ``flagged_windows``.
+    """
     return calibrate_threshold(_scored(spark, data_dir), rank_error=0)
 
 
 def threshold_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The threshold as training calibrates it: the 90th percentile of window scores, to within 1% of rank."""
+    """The threshold as training calibrates it: the 90th percentile of the scores, to within 1% of rank.
+
+    One row: the scored ``windows``, the ``threshold``, which is one of their scores, and the ``flagged_windows``.
+    """
     return calibrate_threshold(_scored(spark, data_dir))
 
 
 def rolling_daily_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's alert load under a threshold recalibrated on the day before, and under the saved one."""
+    """Try out a threshold that follows the traffic, set each day from the scores of the day before.
+
+    One row per day, with the windows that this threshold flags and those that the saved one does.
+    """
     archive = Archive(spark, data_dir)
     model = archive.model()
     return roll_threshold(score_windows(window_features(archive.events()), model), model.threshold)
 
 
 def daily_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the distribution of scores moves from day to day, to tell when the model needs retraining."""
+    """Show when the traffic has moved away from what the live model learned.
+
+    One row per day. ``score_shift``, from 0 to 1, is how far its scores are distributed from the previous day's.
+    """
     return daily_drift(_scored(spark, data_dir))
 
 
 def near_miss_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty highest-scoring windows of each day and cluster that the gate still dropped."""
+    """Give analysts a look at what the noise gate only just let go.
+
+    The twenty highest-scoring unflagged tumbling windows of each day and cluster, with their ``place``.
+    """
     return near_misses(_scored(spark, data_dir)).select("window_date", "cluster", "place", *WINDOW_KEY, "score")
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each client's overlapping flagged windows merged into episodes, so that one burst is one finding."""
+    """Turn the many flagged windows of one burst into a single finding.
+
+    One row per stretch of time in which a client's flagged sliding windows overlap or touch, with their number, peak
+    score and events.
+    """
     archive = Archive(spark, data_dir)
     return episodes(archive.events(), archive.model())
 
 
 def client_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often, how persistently and how badly each client behaved abnormally."""
+    """A record of each client's behaviour, to tell habitual offenders from one-offs.
+
+    One row per client: its scored and flagged windows, the days and the span on which it was flagged, and its peak and
+    median score.
+    """
     return risk_profiles(_scored(spark, data_dir))

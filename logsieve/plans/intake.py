@@ -18,7 +18,11 @@ from logsieve.streaming.ingest import drop_resent, ingest_lines, keep_lost_event
 
 
 def parse_log_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the log topic into an event table and a quarantine, and return every record with its fields or reason."""
+    """Decode the log topic into a table of events and a quarantine, so that no record is lost.
+
+    One row per record, read back from both. ``reject_reason`` is null for an accepted event, and otherwise
+    ``malformed``, ``missing_timestamp`` or ``bad_timestamp``.
+    """
     run = Rehearsal(spark, data_dir, "log_topic")
     store = LogStore(spark, run.path("logs"))
     store.append(parse_logs(run.records()), Batch("topic"))
@@ -26,7 +30,10 @@ def parse_log_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_log_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a watched folder whose files arrive in two waves, with a restart in between, and count what was stored."""
+    """Load log files from a watched folder exactly once, although the job is restarted while they arrive.
+
+    One row per ``outcome`` and ``event_date`` with the lines, bytes and distinct clients that ended up in the store.
+    """
     run = Rehearsal(spark, data_dir, "log_file_lines")
     files, store = LogFiles(spark, run.path("files")), LogStore(spark, run.path("logs"))
     lines, arrives_early, lines_per_part = run.records(), F.xxhash64("file_id") < 0, run.lines_per_part()
@@ -45,7 +52,10 @@ def ingest_log_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the log files into a topic, one unkeyed message per line, and return the topic's messages."""
+    """Publish stored log files to a topic, as one does to backfill the live job.
+
+    One row per message in the topic: a null ``record_key`` and the line, unchanged, as ``payload``.
+    """
     run = Rehearsal(spark, data_dir, "log_file_lines")
     topic = run.topic("logs")
     replay_files(run.log_files(with_sidecars=False), topic)
@@ -53,14 +63,20 @@ def replay_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_labels_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read log files and sidecars as plain text, and give each log line the label at the same position."""
+    """Label the lines of plain log files from their sidecars, which share nothing with them but line order.
+
+    One row per position that both a file and its sidecar have. ``is_anomaly`` is null if the label is unreadable.
+    """
     files = Rehearsal(spark, data_dir, "log_file_lines").log_files()
     paired = pair_by_position(files.numbered_logs(), files.numbered_labels())
     return paired.select(F.col("file_id").cast("bigint"), "line_no", "line_text", LABEL)
 
 
 def export_labelled_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the labelled logs and their labels apart, and return both as decoded from the export."""
+    """Hand labelled logs to other tools as JSON lines, with the answers in a separate folder.
+
+    One row per exported ``seq``: the written line, the fields decoded from it again, and its label.
+    """
     run = Rehearsal(spark, data_dir, "app_logs")
     export_labelled(run.archive.labelled_events("inner"), run.path("export"))
     decoded = parse_logs(read_export(spark, run.path("export")), "line_text")
@@ -68,47 +84,72 @@ def export_labelled_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synthesize_labelled_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invent a labelled log line for each stored event's time: the real load curve with none of the real content."""
+    """Invent a labelled log for each stored event's time: the real load curve with none of the real content.
+
+    One row per accepted event, with a JSON ``line_text`` drawn from the traffic profiles and its ``is_anomaly``.
+    """
     invented = draw_traffic(accepted(Archive(spark, data_dir).events()))
     return invented.select("seq", log_line().alias("line_text"), LABEL)
 
 
 def audit_label_sidecars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check before training that each log file has a readable sidecar of its own length."""
+    """Tell which training files have a missing, misaligned or unreadable sidecar.
+
+    One row per file with its line counts, and as ``status`` the first thing that is wrong, or ``ok``.
+    """
     archive = Archive(spark, data_dir)
     return audit_sidecars(archive.table("log_file_lines"), archive.table("label_file_lines"))
 
 
 def find_planted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the raw log lines that already carry a label or a score."""
+    """Catch training lines that bring their own label or score, which would give away answers or fake a verdict.
+
+    One row per line and offending key, which ``field_path`` names.
+    """
     planted = intake.planted_fields(Archive(spark, data_dir).table("log_file_lines"))
     return planted.select("file_id", "line_no", "field_path", "client_ip")
 
 
 def census_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields and JSON types that producers really send to the log topic."""
+    """Take stock of the keys in the log topic, to notice producers that change or flood the schema.
+
+    One row per ``holder`` (``top`` or ``context``), key and JSON type, with its number of records, when it first
+    arrived, and whether the log schema has it ``declared``.
+    """
     return intake.field_census(Archive(spark, data_dir).table("log_topic"))
 
 
 def find_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of records that either topic has lost, which a live job skips without a word."""
+    """Show where the broker lost records of either topic, since the live jobs carry on past such holes.
+
+    One row per run of missing offsets in a shard, with the broker times on both sides of it.
+    """
     archive = Archive(spark, data_dir)
     logs, alerts = (archive.table(name).withColumn("topic", F.lit(name)) for name in ("log_topic", "alert_topic"))
     return intake.offset_gaps(logs.unionByName(alerts, allowMissingColumns=True), shard=("topic", "shard_id"))
 
 
 def ingest_health_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the log topic's throughput, rejected records and shipping delay for each minute."""
+    """Watch the log topic's volume, rejects and shipping delay over time.
+
+    One row per minute of broker time. The lags, from event to broker, are exact quantiles in microseconds.
+    """
     return intake.health_by_minute(Archive(spark, data_dir).table("log_topic"))
 
 
 def lateness_allowance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many of the log topic's events each lateness allowance would cut off."""
+    """Help to choose how long the live job waits for stragglers.
+
+    One row per allowance from none to half an hour, with the events and clients that it would have cut off.
+    """
     return intake.sweep_allowances(parse_logs(Archive(spark, data_dir).table("log_topic")))
 
 
 def stream_drop_resent_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass on the first copy of each log only, restarting after every delivery, and return the cleaned output."""
+    """Clean the log stream of payloads that were sent before, which would otherwise count twice in a window.
+
+    The job restarts after every delivery. One row per accepted record that is the first with its exact text.
+    """
     run = Rehearsal(spark, data_dir, "log_topic")
     cleaned = run.table("cleaned")
     for records in run.deliveries().arrivals():
@@ -117,7 +158,11 @@ def stream_drop_resent_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect the events that the live windows miss as late or far ahead, restarting after every delivery."""
+    """Put aside the events that the live windows do not count, so that they can still be examined.
+
+    The job restarts after every delivery. One row per such record, with the ``cutoff`` that was in force and a
+    ``reason``: ``ahead`` of the broker's clock, ``late`` for both its windows, or ``half_late`` for one.
+    """
     run = Rehearsal(spark, data_dir, "log_topic")
     lost = run.table("lost")
     for records in run.deliveries().arrivals():

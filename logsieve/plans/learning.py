@@ -28,7 +28,11 @@ _VERDICT = ("vector", "cluster", "centre", "score", "threshold", "flagged")
 
 
 def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a detector from the log files and their sidecars; return the windows as it judges them."""
+    """Fit and save a detector from plain log files, reporting its quality by their label sidecars.
+
+    One row per scorable training window as the reloaded model judges it, with its ``vector``, nearest ``centre``,
+    ``score`` and the ``threshold``.
+    """
     run = Rehearsal(spark, data_dir, "log_file_lines")
     trained = train_from_files(run.log_files(), ModelStore(spark, run.path("models")), run.table("quarantine"))
     judged = trained.windows.withColumn("threshold", F.lit(trained.model.threshold))
@@ -36,7 +40,10 @@ def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_benign_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a detector on known benign windows only; return all windows as it judges them."""
+    """Fit and save a detector on windows labelled benign alone, so that a common attack cannot pass as normal.
+
+    One row per scorable window, whatever its label, as the reloaded model judges it.
+    """
     run = Rehearsal(spark, data_dir, "app_logs")
     store = ModelStore(spark, run.path("models"))
     trained = train_from_events(run.archive.labelled_events(), store, options=TrainingOptions(benign_only=True))
@@ -44,7 +51,11 @@ def train_benign_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_detector(spark: SparkSession, data_dir: str, test_from: str = "2025-01-01") -> DataFrame:
-    """Train on the windows before the UTC time ``test_from``, and judge the detector on those and on the rest."""
+    """Check that a detector still works on days after those it was fitted to.
+
+    It learns from the windows before the UTC time ``test_from``. One row for these, ``train``, and one for the rest,
+    ``test``, with the model and its hits and false alarms.
+    """
     split = F.when(F.col("window_start") < F.lit(test_from).cast("timestamp"), "train").otherwise("test")
     windows = materialize(labelled_windows(Archive(spark, data_dir).labelled_events()).withColumn("split", split))
     model = fit_detector(windows.where(F.col("split") == "train"), "holdout")
@@ -53,14 +64,21 @@ def holdout_detector(spark: SparkSession, data_dir: str, test_from: str = "2025-
 
 
 def train_replay_score_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole chain on the log files, forwarding every window, and return each window's last stored alert."""
+    """Go all the way from log files to the daily alert store, by training, replaying, scoring and indexing.
+
+    Every window is forwarded. One row per scorable sliding window, from the last alert stored for it.
+    """
     run = Rehearsal(spark, data_dir, "log_file_lines")
     stored = run_chain(run.log_files(), run.folder, run.options(), Forward.ALL).read()
     return last_versions(stored).select(*WINDOW_KEY, "vector", "centre", "score", "source_payload", "bucket_name")
 
 
 def save_and_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the usable models to a new store; return each model's verdict and what the store gives back."""
+    """Copy the archived models to a new store, turning away those that are unfit to serve.
+
+    One row per model with its ``status``, whether it ``used_fallback`` for its threshold, and for a sound one the
+    values that the store gives back.
+    """
     run = Rehearsal(spark, data_dir, "detector_models")
     store = ModelStore(spark, run.path("models"))
     store.save_usable(run.records())
@@ -70,7 +88,11 @@ def save_and_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Starting from the live model, retrain every other day; return what each run promoted, kept or rolled back."""
+    """Replay a retraining schedule over the stored logs, starting from the live model.
+
+    One row per run, due every other day: the attack F1 of the serving model, its new challenger and its predecessor on
+    a day that none of them has seen, and whether the run ``promoted``, ``kept`` or ``rolled_back``.
+    """
     run = Rehearsal(spark, data_dir, "app_logs")
     registry = ModelRegistry(spark, run.path("registry"))
     registry.promote(registry.register(run.archive.model()).name)
@@ -79,44 +101,69 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refine_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain the clusters reproducibly, by k-means from the live model's centres."""
+    """Refresh the live model's clusters by k-means from its own centres, which involves no chance.
+
+    One row per cluster, under its old number, with its new centre, members and squared error.
+    """
     archive = Archive(spark, data_dir)
     return tuning.refine_model_centres(window_features(archive.events()), archive.model())
 
 
 def refit_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a baseline without labels, by refitting the live centres on all but the most distant tenth."""
+    """Find the centres of normal traffic when there are no labels, by ignoring the most distant tenth.
+
+    One row per cluster after ten such steps from the live centres, with its members on either side of the final
+    ``threshold``.
+    """
     archive = Archive(spark, data_dir)
     return tuning.refit_trimmed(window_features(archive.events()), archive.model())
 
 
 def update_centres_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the live centres follow the traffic, updated once a day with older days fading."""
+    """Move the live centres a little each day, with the past counting half as much as it did the day before.
+
+    One row per day and cluster, with that day's members and the ``centre`` and ``weight`` afterwards.
+    """
     archive = Archive(spark, data_dir)
     return tuning.follow_traffic(window_features(archive.events()), archive.model())
 
 
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit two to eight clusters under the live model's scaling, to check the choice of four."""
+    """See how much tighter the clusters get with each further one, from two to eight.
+
+    One row per ``k`` and cluster, under the live model's scaling.
+    """
     archive = Archive(spark, data_dir)
     return tuning.compare_cluster_counts(window_features(archive.events()), archive.model().scaling)
 
 
 def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the set of flagged windows changes when the clustering is merely seeded differently."""
+    """See how much of what a detector flags is down to the luck of its seed.
+
+    One row per seed from 42 to 46, with the fitted centres and threshold, and the ``overlap`` of its flagged windows
+    with those of the first.
+    """
     archive = Archive(spark, data_dir)
     return tuning.compare_seeds(window_features(archive.events()), archive.model().scaling)
 
 
 def train_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a random forest on labelled windows; return its prediction for them and for held-out ones."""
+    """Fit and save a random forest that tells attack windows from benign ones by their labels.
+
+    One row per complete, labelled window with the reloaded forest's estimate. A fifth of them are held out of training,
+    as the ``split`` called ``test``.
+    """
     run = Rehearsal(spark, data_dir, "app_logs")
     trained = train_window_forest(run.archive.labelled_events(), ForestStore(spark, run.path("models")))
     return trained.windows.select(*WINDOW_KEY, *MEASURES, LABEL, "split", "attack_probability", "predicted")
 
 
 def classify_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a forest on the stored events, route the log files' lines by it, and return its verdict on each."""
+    """Route single log lines by a random forest, without waiting for a window to fill.
+
+    The forest learns from the stored events and is applied to a stream of the log files. One row per accepted line; the
+    ``critical`` ones were published as alerts.
+    """
     run = Rehearsal(spark, data_dir, "log_file_lines")
     store, verdicts = ForestStore(spark, run.path("models")), run.table("verdicts")
     train_event_forest(run.archive.labelled_events("inner"), store)

@@ -22,18 +22,28 @@ def _drain_backlog(spark: SparkSession, data_dir: str, forward: Forward) -> Data
 
 
 def score_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the log topic's sliding windows and publish one raw log for each; return every window's last alert."""
+    """The live job with the gate open: every scored window of the log topic is published.
+
+    One row per scorable sliding window, from its last alert. ``alert_json`` is the message: the window's
+    ``source_payload`` with its score added, sent under ``record_key``.
+    """
     alerts = _drain_backlog(spark, data_dir, Forward.ALL)
     return alerts.select(*WINDOW_KEY, *MEASURES, "cluster", "score", "flagged", *_MESSAGE)
 
 
 def gate_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop benign noise from the log topic and publish flagged windows only; return what passed the gate."""
+    """The live job as a noise filter: only flagged windows reach the alert topic.
+
+    One row per sliding window that passed, with its score and the message that was sent for it.
+    """
     return _drain_backlog(spark, data_dir, Forward.ANOMALIES).select(*WINDOW_KEY, "score", *_MESSAGE)
 
 
 def resume_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the scoring job once per delivery from its checkpoint; return each window's last of so many versions."""
+    """The live job on a schedule: it drains each delivery, exits, and takes up its open windows next time.
+
+    One row per window that was published, from the last of its ``versions``.
+    """
     run = Rehearsal(spark, data_dir, "log_topic")
     alerts = run.topic("alerts")
     for records in run.deliveries().arrivals():
@@ -42,7 +52,11 @@ def resume_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_swap(spark: SparkSession, data_dir: str, swap_after: int = 2) -> DataFrame:
-    """Restart the scoring job under the candidate model after two deliveries; return each window's last alert."""
+    """Put a retrained model into service without losing a record or an open window.
+
+    The job restarts under the candidate after ``swap_after`` deliveries. One row per published window, from its last
+    alert, with the ``model_name`` that scored it.
+    """
     run = Rehearsal(spark, data_dir, "log_topic")
     alerts = run.topic("alerts")
     for done, records in enumerate(run.deliveries().arrivals()):
@@ -52,7 +66,11 @@ def stream_model_swap(spark: SparkSession, data_dir: str, swap_after: int = 2) -
 
 
 def serve_broker_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the scoring job running while deliveries arrive; return every version of a window that it published."""
+    """The live job as a service: it keeps running while deliveries arrive, and republishes what they change.
+
+    One row per published ``version`` of a window. Folders stand in for the two topics here; the ``score`` command runs
+    the same job on Kafka.
+    """
     run = Rehearsal(spark, data_dir, "log_topic")
     deliveries, alerts = run.deliveries(), run.topic("alerts")
     with run.live(deliveries.stream(), once=False).publish_alerts(run.archive.model(), alerts, Forward.ALL) as job:
@@ -65,7 +83,11 @@ def serve_broker_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log every version of every sliding window, restarting after each delivery."""
+    """A change log of the live windows, for consumers that do their own scoring.
+
+    The job restarts after every delivery. One row per sliding window and delivery that added to it, with the measures
+    of all its events so far.
+    """
     run = Rehearsal(spark, data_dir, "log_topic")
     versions = run.table("versions")
     for records in run.deliveries().arrivals():
@@ -74,7 +96,10 @@ def stream_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each scored window once it can no longer change, restarting after each delivery."""
+    """Final scores only, for consumers that cannot take back what they were told.
+
+    The job restarts after every delivery. One row per scorable sliding window whose end the cutoff has passed.
+    """
     run = Rehearsal(spark, data_dir, "log_topic")
     model, closed = run.archive.model(), run.table("closed")
     for records in run.deliveries().arrivals():
@@ -83,7 +108,11 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log when a window crosses the threshold and when it falls back, restarting after each delivery."""
+    """Tell consumers only when a live window's verdict changes.
+
+    The job restarts after every delivery. One row per window and delivery after which its flag was ``raised`` or
+    ``cleared``.
+    """
     run = Rehearsal(spark, data_dir, "log_topic")
     model, changes = run.archive.model(), run.table("changes")
     for records in run.deliveries().arrivals():

@@ -15,60 +15,95 @@ def _windows(archive: Archive) -> DataFrame:
 
 
 def evaluate_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live model's accuracy and weighted F1, with the attack class's own precision and recall."""
+    """How well the live model's flags agree with the labels.
+
+    One row over the labelled tumbling windows: confusion counts, accuracy, weighted F1, and the precision, recall and
+    F1 for attacks.
+    """
     archive = Archive(spark, data_dir)
     return evaluation.evaluate(score_windows(_windows(archive), archive.model()))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How alert volume, precision and recall trade off from the 50th to the 99th percentile."""
+    """What a stricter or laxer threshold would cost in alerts and in missed attacks.
+
+    One row per percentile from 50 to 99, with its exact threshold, flagged windows, precision and recall.
+    """
     archive = Archive(spark, data_dir)
     return sweep_thresholds(score_windows(_windows(archive), archive.model()))
 
 
 def score_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the live and the candidate model rank attacks above benign windows, whatever the threshold."""
+    """Judge the live and the candidate model by their scores alone, apart from any threshold.
+
+    One row per model, with its exact ROC AUC and average precision over the labelled windows that it can score.
+    """
     archive = Archive(spark, data_dir)
     return evaluation.ranking_quality(_windows(archive), [archive.model("live"), archive.model("candidate")])
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the candidate model agrees and disagrees with the live one, before switching."""
+    """What would change if the candidate model took over from the live one.
+
+    One row per pair of their verdicts on a tumbling window, each ``flagged``, ``quiet`` or ``unscorable``.
+    """
     archive = Archive(spark, data_dir)
     return evaluation.compare_verdicts(_windows(archive), archive.model("live"), archive.model("candidate"))
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live model's clusters in raw units, revealing centres that sit on attack traffic and so hide it."""
+    """What kind of traffic each of the live model's clusters stands for.
+
+    One row per centre with its members' mean measures and scores. Many ``hidden_attacks`` mean that the model has
+    learned an attack as normal.
+    """
     archive = Archive(spark, data_dir)
     return profile_clusters(_windows(archive), archive.model())
 
 
 def audit_unscorable_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows, events and attacks that the live model cannot score and would lose silently."""
+    """Measure the live model's blind spot: the traffic to which it gives no score at all.
+
+    One row per level and ``outcome``, which is ``scorable`` or what prevents a score, with its windows, events and
+    attacks.
+    """
     archive = Archive(spark, data_dir)
     return audit_unscorable(_windows(archive), archive.model())
 
 
 def attack_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the live model noticed each labelled attack, and how long that took."""
+    """How long each labelled attack ran before the live model would have flagged it.
+
+    One row per attack, a client's attack events at most a minute apart. ``detected_at`` and ``delay_us`` are null for
+    one that was missed.
+    """
     archive = Archive(spark, data_dir)
     return evaluation.detection_delays(archive.labelled_events(), archive.model())
 
 
 def volume_reduction_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records and bytes of the log topic against those forwarded, with and without the noise gate."""
+    """How much less the security event store receives than the log topic does.
+
+    One row for forwarding ``all`` scored windows and one for ``anomalies`` only, with records and bytes in and out.
+    """
     archive = Archive(spark, data_dir)
     return evaluation.volume_reduction(archive.table("log_topic"), archive.model())
 
 
 def suppression_by_logger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which log sources the gate silences, and how many attack events it drops with them."""
+    """Whose logs the noise gate holds back, and whether attacks are among them.
+
+    One row per logger and ``fate`` of its events: ``forwarded``, ``suppressed``, ``unscorable`` or ``timeless``.
+    """
     archive = Archive(spark, data_dir)
     return evaluation.fates_by_logger(archive.labelled_events(), archive.model())
 
 
 def threat_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each keyword rule catches, and how much benign traffic it accuses."""
+    """How far the keyword rules that explain alerts can be trusted.
+
+    One row per threat category, with the stored events that it claims by label, its precision and its share of all
+    attacks.
+    """
     archive = Archive(spark, data_dir)
     return evaluation.rule_quality(archive.events(), archive.table("app_log_labels"))
