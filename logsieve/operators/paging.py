@@ -38,12 +38,12 @@ def decide_pages(alerts: DataFrame, earlier: DataFrame, wait: int) -> DataFrame:
         alerts.groupBy("client_ip", F.unix_micros("broker_time").alias("time"))
         .agg(F.min(F.struct("shard_id", "offset_no")).alias("first"), F.count("*").alias("alerts"))
         .selectExpr("client_ip", "time", "first.*", "alerts", "0L AS page_no")
+        .union(earlier.where("is_latest").select(*_RUN))
         .withColumn("lane", F.pmod(second, F.lit(wait_us)))
     )
     possible = _follow_pages(instants, ["client_ip", "lane"], second, wait_us)
-    resumed = possible.union(earlier.where("is_latest").select(*_RUN))
     in_order = Window.partitionBy("client_ip").orderBy(*_earlier_page_first())
-    return _follow_pages(resumed, ["client_ip"], F.col("client_ip"), wait_us).withColumns(
+    return _follow_pages(possible, ["client_ip"], F.col("client_ip"), wait_us).withColumns(
         {
             "page_no": F.sum(F.greatest("page_no", F.lit(1))).over(in_order),
             "muted_before": F.lag("alerts", default=1).over(in_order) - 1,
