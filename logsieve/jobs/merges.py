@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.model import Detector
-from logsieve.operators.frames import join_with_null_keys
+from logsieve.operators.frames import join_with_null_keys, select_once
 from logsieve.operators.records import accepted, parse_alerts, parse_logs, rejected
 from logsieve.operators.scoring import Forward, score_windows
 from logsieve.operators.triage import PUBLICATION_ORDER
@@ -44,8 +44,8 @@ class LatestAlertTable(MergeTable):
         """Merge alert topic records into the table. Malformed and timeless ones go to the quarantine."""
         if self.has_loaded(load):
             return
-        columns = dict.fromkeys([*records.columns, *self._KEY, *self._VERSION, "reject_reason"])
-        with cached(parse_alerts(records).select(*columns)) as parsed:
+        columns = (*records.columns, *self._KEY, *self._VERSION, "reject_reason")
+        with cached(select_once(parse_alerts(records), *columns)) as parsed:
             self._quarantine.append(rejected(parsed), Batch(load))
             versions = accepted(parsed).select(
                 *self._KEY,

@@ -13,6 +13,8 @@ from logsieve.scratch import materialize
 
 # A model travels inside every task, so it cannot hold an unlimited dictionary.
 MAX_MODEL_LEVELS = 100_000
+# Beyond the most common so many levels, none has enough of the windows to make a join on it lopsided.
+_COMMON_LEVELS = 1_000
 
 
 def has_measures() -> Column:
@@ -36,12 +38,15 @@ def index_levels(windows: DataFrame) -> DataFrame:
     return ranked.select("level", (F.col("levels_so_far") - 1).cast("int").alias("level_idx"), "windows")
 
 
+def _most_common_levels(windows: DataFrame, count: int) -> tuple[str, ...]:
+    return tuple(row.level for row in _count_levels(windows).orderBy(F.desc("windows"), "level").limit(count).collect())
+
+
 def fit_scaling(windows: DataFrame) -> Scaling:
     """Learn the order of the levels, and each feature's sample standard deviation over the scorable windows."""
-    ranked = _count_levels(windows).orderBy(F.desc("windows"), "level").limit(MAX_MODEL_LEVELS + 1).collect()
-    if len(ranked) > MAX_MODEL_LEVELS:
+    levels = _most_common_levels(windows, MAX_MODEL_LEVELS + 1)
+    if len(levels) > MAX_MODEL_LEVELS:
         raise LogSieveError(f"The logs have over {MAX_MODEL_LEVELS} levels; is free text being logged as the level?")
-    levels = tuple(row.level for row in ranked)
     statistics = _feature_statistics(windows.withColumn("level_idx", level_number(levels)).where(is_scorable()))
     return Scaling(levels, tuple(statistics.sample_deviations))
 
@@ -85,10 +90,19 @@ def with_vectors(windows: DataFrame, scaling: Scaling) -> DataFrame:
     return windows.withColumn("level_idx", number).withColumn("vector", scaled_vector(scaling.deviations))
 
 
+def _with_own_level_numbers(windows: DataFrame) -> DataFrame:
+    """Add the ``level_idx`` of ``index_levels``: looked up for the common levels, and joined on for any others."""
+    common = _most_common_levels(windows, _COMMON_LEVELS)
+    numbered = windows.withColumn("level_idx", level_number(common))
+    if len(common) < _COMMON_LEVELS:
+        return numbered
+    rare = numbered.where(F.isnull("level_idx")).drop("level_idx").join(index_levels(windows).drop("windows"), "level")
+    return numbered.where(F.isnotnull("level_idx")).unionByName(rare)
+
+
 def standardize(windows: DataFrame) -> DataFrame:
     """The complete windows with ``raw_vector``, the detector's uncentred ``vector`` and population ``z_scores``."""
-    windows = materialize(windows)
-    complete = windows.where(has_measures()).join(materialize(index_levels(windows)), "level")
+    complete = _with_own_level_numbers(materialize(windows)).where(is_scorable())
     statistics = _feature_statistics(complete)
     return complete.withColumns(
         {

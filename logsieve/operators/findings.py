@@ -8,6 +8,7 @@ from logsieve.functions.json_objects import with_score
 from logsieve.functions.times import add_seconds, floor_time
 from logsieve.model import Detector
 from logsieve.operators.frames import join_with_null_keys, top_per_group
+from logsieve.operators.hot_keys import once_per_salt, salts_in_use, with_salt
 from logsieve.operators.ranks import quantile, running_totals
 from logsieve.operators.records import accepted
 from logsieve.operators.scoring import Forward, score_windows
@@ -44,19 +45,20 @@ def episodes(events: DataFrame, model: Detector) -> DataFrame:
 
 
 def anomalous_events(events: DataFrame, model: Detector) -> DataFrame:
-    """The parsed records that lie in a flagged sliding window, each once.
+    """The parsed topic records that lie in a flagged sliding window, each once.
 
     Adds the number of their ``flagged_windows``, the greatest ``score`` of those, and the payload with that score as
     ``alert_json``. Windows are reduced to panes first, so the join finds at most one partner for a record.
     """
+    salted = with_salt(accepted(events))
     flagged_panes = (
-        score_windows(window_features(events, SLIDING), model, Forward.ANOMALIES)
+        once_per_salt(score_windows(window_features(salted, SLIDING, salts=salts_in_use()), model, Forward.ANOMALIES))
         .withColumn("pane", F.explode(F.array("window_start", _midpoint("window_start"))))
-        .groupBy("pane", *ACTOR)
+        .groupBy("pane", *ACTOR, "salt")
         .agg(F.count("*").cast("int").alias("flagged_windows"), F.max("score").alias("score"))
     )
-    in_panes = accepted(events).withColumn("pane", floor_time("event_time", SLIDING.slide))
-    evidence = join_with_null_keys(in_panes, flagged_panes, ("pane", *ACTOR)).drop("pane")
+    in_panes = salted.withColumn("pane", floor_time("event_time", SLIDING.slide))
+    evidence = join_with_null_keys(in_panes, flagged_panes, ("pane", *ACTOR, "salt")).drop("pane", "salt")
     return evidence.withColumn("alert_json", with_score(F.col("payload"), F.col("score")))
 
 

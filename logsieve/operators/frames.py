@@ -14,6 +14,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def select_once(rows: DataFrame, *names: str) -> DataFrame:
+    """The named columns, each only once however often it is named."""
+    return rows.select(*dict.fromkeys(names))
+
+
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 

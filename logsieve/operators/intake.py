@@ -9,6 +9,7 @@ from logsieve.functions.basics import total
 from logsieve.functions.json_objects import SCORE_FIELD, json_members, json_type, may_have_key
 from logsieve.functions.times import MICROS_PER_SECOND, MINUTE, floor_time, micros_between
 from logsieve.operators.frames import named, with_computed_once
+from logsieve.operators.hot_keys import offset_block, once_per_salt, salts_in_use, with_salt
 from logsieve.operators.labels import LABEL
 from logsieve.operators.lateness import Lateness
 from logsieve.operators.ranks import quantile, running_totals
@@ -17,8 +18,6 @@ from logsieve.scratch import materialize
 
 ALLOWANCES = (0, 5, 10, 30, 60, 120, 300, 900, 1800)
 
-_OFFSETS_PER_BLOCK = 2**18
-
 
 def _fields(objects: DataFrame, column: str) -> DataFrame:
     """One row per top-level key and per key of ``context``, with its ``holder``, ``field_name`` and ``value``."""
@@ -73,9 +72,8 @@ def offset_gaps(records: DataFrame, shard: Sequence[str] = ("shard_id",)) -> Dat
     def with_next(rows: DataFrame, order: WindowSpec) -> DataFrame:
         return rows.withColumn("next", F.lead(F.struct("offset_no", "broker_time", "block")).over(order))
 
-    block = F.col("offset_no") - F.pmod("offset_no", F.lit(_OFFSETS_PER_BLOCK))
     in_block = Window.partitionBy(*shard, "block").orderBy("offset_no")
-    inner = with_next(records.select(*shard, "offset_no", "broker_time", block.alias("block")), in_block)
+    inner = with_next(records.select(*shard, "offset_no", "broker_time", offset_block().alias("block")), in_block)
     inner = inner.withColumn("at_edge", F.col("next").isNull() | (F.row_number().over(in_block) == 1))
     edges = with_next(inner.where("at_edge"), Window.partitionBy(*shard).orderBy("offset_no"))
     return (
@@ -130,11 +128,11 @@ def sweep_allowances(events: DataFrame, allowances: Sequence[int] = ALLOWANCES)
     from clocks far ahead are left out, as the live job sets them aside.
     """
     timely = accepted(events).where(~Lateness().is_ahead())
-    arrivals = materialize(timely.select("broker_time", "event_time", "client_ip"))
+    arrivals = materialize(with_salt(timely).select("broker_time", "salt", "event_time", "client_ip"))
     lateness = micros_between("event_time", "newest")
     late = {f"late_{seconds}": lateness > seconds * MICROS_PER_SECOND for seconds in allowances}
     clients = (
-        arrivals.join(_newest_before(arrivals), "broker_time")
+        arrivals.join(once_per_salt(_newest_before(arrivals)), ["broker_time", "salt"])
         .groupBy("client_ip")
         .agg(F.count("*").alias("events"), *(F.count_if(test).alias(name) for name, test in late.items()))
     )
@@ -152,24 +150,24 @@ def sweep_allowances(events: DataFrame, allowances: Sequence[int] = ALLOWANCES)
 
 
 def _newest_before(arrivals: DataFrame) -> DataFrame:
-    """Per ``broker_time``, the ``newest`` event time among strictly earlier arrivals.
+    """Per ``broker_time``, its ``salts`` and the ``newest`` event time among strictly earlier arrivals.
 
-    The running maximum is taken within each minute and then topped up from a list with one row per minute.
+    The running maximum is taken within each second and then topped up from a list with one row per second.
     """
     instants = (
         arrivals.groupBy("broker_time")
-        .agg(F.max("event_time").alias("peak"))
-        .withColumn("minute", floor_time("broker_time", MINUTE))
+        .agg(F.max("event_time").alias("peak"), salts_in_use().alias("salts"))
+        .withColumn("second", floor_time("broker_time", 1))
     )
-    earlier_instants = Window.partitionBy("minute").orderBy("broker_time").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_minutes = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = (
-        instants.groupBy("minute")
-        .agg(F.max("peak").alias("peak"))
-        .select("minute", F.max("peak").over(earlier_minutes).alias("before_minute"))
+    earlier_instants = Window.partitionBy("second").orderBy("broker_time").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_seconds = Window.orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = (
+        arrivals.groupBy(floor_time("broker_time", 1).alias("second"))
+        .agg(F.max("event_time").alias("peak"))
+        .select("second", F.max("peak").over(earlier_seconds).alias("before_second"))
     )
     return (
-        instants.withColumn("in_minute", F.max("peak").over(earlier_instants))
-        .join(minutes, "minute")
-        .select("broker_time", F.greatest("in_minute", "before_minute").alias("newest"))
+        instants.withColumn("in_second", F.max("peak").over(earlier_instants))
+        .join(seconds, "second")
+        .select("broker_time", "salts", F.greatest("in_second", "before_second").alias("newest"))
     )

@@ -24,7 +24,7 @@ def attach_labels(events: DataFrame, labels: DataFrame, how: str = "left") -> Da
 
     With ``how="inner"`` unlabelled events are left out.
     """
-    resolved = labels.where(F.col(LABEL).isin(0, 1)).groupBy("seq").agg(F.max(LABEL).alias(LABEL))
+    resolved = labels.where(F.col(LABEL).isin(0, 1)).groupBy("seq").agg(F.max(LABEL).cast("int").alias(LABEL))
     return events.join(resolved.hint("merge"), "seq", how)
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from logsieve.functions.basics import total
 from logsieve.functions.times import HOUR, add_seconds, floor_time, micros_between
 from logsieve.operators.alerts import classify_threats
-from logsieve.operators.frames import join_with_null_keys, named, top_per_group
+from logsieve.operators.frames import named, top_per_group
+from logsieve.operators.hot_keys import bundle, unbundle
 from logsieve.operators.ranks import quantile, running_totals
 from logsieve.operators.records import accepted
-from logsieve.scratch import materialize
 
 RECORD_KEY = ("shard_id", "offset_no")
 PUBLICATION_ORDER = ("broker_time", *RECORD_KEY)
@@ -85,14 +85,12 @@ def unbacked_alerts(alerts: DataFrame, events: DataFrame) -> DataFrame:
     # As structs, the keys match null with null, and each join reuses the shuffle that removed the repeated logs.
     fields = ("event_time", "client_ip", "level", "message")
     keys = {"moment": F.struct(*fields[:2]), "content": F.struct(*fields)}
-    claims = accepted(alerts).select(*RECORD_KEY, *fields).withColumns(keys)
+    claims = bundle(accepted(alerts), fields).withColumns(keys)
     stored = accepted(events).withColumns(keys)
     contents, moments = (stored.select(key).distinct().hint("merge") for key in ("content", "moment"))
-    return (
-        claims.join(contents, "content", "left_anti")
-        .join(moments.withColumn("reason", F.lit("altered")), "moment", "left")
-        .select(*RECORD_KEY, *fields, F.coalesce("reason", F.lit("no_such_event")).alias("reason"))
-    )
+    unbacked = claims.join(contents, "content", "left_anti")
+    explained = unbacked.join(moments.withColumn("reason", F.lit("altered")), "moment", "left")
+    return unbundle(explained.drop(*keys).fillna({"reason": "no_such_event"}))
 
 
 def alert_context(alerts: DataFrame, events: DataFrame, reach: int = 30) -> DataFrame:
@@ -103,11 +101,11 @@ def alert_context(alerts: DataFrame, events: DataFrame, reach: int = 30) -> Data
     aggregates over each client's slot, backwards and forwards, give the probes those two parts.
     """
     has_client = F.col("client_ip").isNotNull()
-    claims = materialize(accepted(alerts).where(has_client).select(*RECORD_KEY, "client_ip", "event_time"))
     ends = F.stack(
         F.lit(2), *(F.lit(-1), add_seconds("event_time", -reach)), *(F.lit(1), add_seconds("event_time", reach))
     )
-    probes = claims.select("client_ip", "event_time").distinct().select("*", ends.alias("side", "time"))
+    claims = bundle(accepted(alerts).where(has_client), ["client_ip", "event_time"])
+    probes = claims.select("*", ends.alias("side", "time"))
     instants = (
         accepted(events)
         .where(has_client)
@@ -135,10 +133,10 @@ def alert_context(alerts: DataFrame, events: DataFrame, reach: int = 30) -> Data
         .withColumns({"slot": floor_time("time", 2 * reach), "first_time": seen_at, "last_time": seen_at})
         .withColumns(parts)
         .where(F.col("side") != 0)
-        .groupBy("client_ip", "event_time")
-        .agg(*named({name: combine(name) for name, combine in combiners.items()}))
+        .groupBy(*claims.drop("offsets").columns)
+        .agg(F.first("offsets").alias("offsets"), *named({name: combine(name) for name, combine in combiners.items()}))
     )
-    return join_with_null_keys(claims, contexts, ("client_ip", "event_time")).withColumns(
+    return unbundle(contexts).withColumns(
         {
             "context_events": F.coalesce("context_events", F.lit(0)),
             "error_events": F.coalesce("error_events", F.lit(0)),

@@ -11,13 +11,13 @@ from logsieve.sources.topics import RECORD_SCHEMA
 
 _FILE_LINES = "file_id bigint, line_no bigint, line_text string"
 
-# Timestamps that were stored without a zone are read as UTC.
+# Narrower integers are read as well, and timestamps that were stored without a zone are taken as UTC.
 TABLES = {
     "app_logs": (
         "seq bigint, ts_text string, level string, thread string, logger string, message string, "
         "context struct<client_ip string, bytes_sent bigint>"
     ),
-    "app_log_labels": "seq bigint, is_anomaly int",
+    "app_log_labels": "seq bigint, is_anomaly bigint",
     "log_file_lines": _FILE_LINES,
     "label_file_lines": _FILE_LINES,
     "log_topic": "shard_id bigint, offset_no bigint, broker_time timestamp, payload string",

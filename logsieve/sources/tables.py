@@ -7,6 +7,7 @@ which works on HDFS and object stores alike. Each writer of a table must run onl
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,7 +55,8 @@ class AppendTable:
         text = schema.toNullable().json()
         path = f"{self.path}/_schemas/{uuid.uuid5(uuid.NAMESPACE_OID, text).hex}.json"
         if not self._files.exists(path):
-            self._files.create_text(path, text)
+            with suppress(FileExistsError):
+                self._files.create_text(path, text)
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add a batch, unless an earlier attempt has completed it."""

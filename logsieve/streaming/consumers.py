@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logsieve.functions.times import add_seconds, floor_time
 from logsieve.operators.alerts import THREAT_RULES, UNKNOWN, ThreatRule, explain_alerts, for_store, issue_notices
+from logsieve.operators.frames import select_once
 from logsieve.operators.paging import DECISION_SCHEMA, decide_pages, new_pages
 from logsieve.operators.records import accepted, is_malformed, parse_alerts, well_formed
 from logsieve.operators.spans import chain_spans
@@ -119,5 +120,5 @@ class AlertConsumer:
                 self.quarantine.append(parsed.where(is_malformed()).select(*received, "reject_reason"), batch)
                 handle(well_formed(parsed).drop("reject_reason"), batch)
 
-        parsed_records = parse_alerts(self.records).select(*dict.fromkeys([*received, *fields, "reject_reason"]))
+        parsed_records = select_once(parse_alerts(self.records), *received, *fields, "reject_reason")
         return RunningJob(start_query(parsed_records, name, route, self.options))

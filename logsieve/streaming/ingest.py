@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logsieve.filesystem import FileSystem
 from logsieve.functions.times import add_seconds
-from logsieve.operators.frames import top_per_group
+from logsieve.operators.frames import select_once, top_per_group
 from logsieve.operators.lateness import Lateness
 from logsieve.operators.records import accepted, parse_logs, rejected
 from logsieve.operators.triage import PUBLICATION_ORDER
@@ -70,11 +70,11 @@ def drop_resent(
             events = accepted(parsed)
             known = seen.before(batch, events)
             passing = top_per_group(events, ["digest"], PUBLICATION_ORDER, 1).join(known, "digest", "left_anti")
-            cleaned.append(passing.select(*records.columns, "event_time"), batch)
+            cleaned.append(select_once(passing, *records.columns, "event_time"), batch)
             seen.add(events.select(*identity).distinct().join(known, "digest", "left_anti"), batch)
 
-    parsed_records = parse_logs(records).select(*records.columns, "event_time", "reject_reason").withColumns(identity)
-    return RunningJob(start_query(parsed_records, "resent", pass_first_copies, options))
+    parsed_records = select_once(parse_logs(records), *records.columns, "event_time", "reject_reason")
+    return RunningJob(start_query(parsed_records.withColumns(identity), "resent", pass_first_copies, options))
 
 
 def keep_lost_events(
@@ -99,5 +99,5 @@ def keep_lost_events(
             proposed = events.where(~lateness.is_ahead()).select(add_seconds("event_time", -lateness.allowance))
             cutoffs.save(in_force.union(proposed).agg(F.max("cutoff").alias("cutoff")), batch)
 
-    timed = accepted(parse_logs(records)).select(*records.columns, "event_time")
+    timed = select_once(accepted(parse_logs(records)), *records.columns, "event_time")
     return RunningJob(start_query(timed, "lost", keep, options))

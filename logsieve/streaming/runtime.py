@@ -1,6 +1,7 @@
 """Starting streaming queries, waiting for them, and carrying a table of state from batch to batch."""
 
 import logging
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
@@ -32,6 +33,9 @@ _LOCAL_DISK = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+# A query copies the session's settings when it starts, so two must not be starting at once.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -65,7 +69,7 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     elif options.interval:
         writer = writer.trigger(processingTime=options.interval)
-    with overridden(spark, _settings(spark, options, output_mode)):
+    with _STARTING, overridden(spark, _settings(spark, options, output_mode)):
         return writer.foreachBatch(handle_named).start()
 
 

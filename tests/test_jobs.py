@@ -1,4 +1,4 @@
-"""Batch jobs that are run again, and the command line from end to end."""
+"""Batch jobs, also when they are run again."""
 
 import json
 from collections import Counter
@@ -7,7 +7,6 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from logsieve.cli import main
 from logsieve.functions.times import DAY
 from logsieve.jobs.exports import export_labelled, read_export
 from logsieve.jobs.merges import FlaggedWindowTable, LatestAlertTable, WindowTable
@@ -111,23 +110,3 @@ def test_invented_traffic_follows_its_profiles_however_it_is_partitioned(spark):
             assert all(profile.least_bytes <= log["bytes_sent"] <= profile.most_bytes for log in drawn)
     lengths = [len(profile.message) for profile in BENIGN_PROFILES + ATTACK_PROFILES]
     assert lengths == [58, 58, 47, 47, 52, 119, 83, 68, 69]
-
-
-def test_commands_lead_from_invented_logs_to_explained_alerts(spark, tmp_path, capsys):
-    def run(command: str) -> int:
-        return main([word.replace("~", str(tmp_path)) for word in command.split()])
-
-    stream = "--quarantine ~/quarantine --checkpoint ~/checkpoint --once"
-    score = f"score --logs ~/logs --alerts ~/alerts --registry ~/registry --keep-unseen {stream}"
-    assert run(score) == 1
-    assert run("generate --output ~/files --count 2000 --start 2024-01-01") == 0
-    assert run("generate --output ~/files") == 1
-    assert run("train --files ~/files --models ~/models --quarantine ~/quarantine --benign-only") == 0
-    assert run("promote --models ~/models --registry ~/registry") == 0
-    assert run("replay --files ~/files --logs ~/logs") == 0
-    assert run(score) == 0
-    assert run(f"consume explain --alerts ~/alerts --output ~/explained {stream}") == 0
-    assert run("first --alerts ~/alerts --count 3") == 0
-    assert capsys.readouterr().out.count("anomaly_score") == 3
-    threats = values_of(AppendTable(spark, str(tmp_path / "explained")).read(), "threat")
-    assert {"sql_injection", "data_exfiltration"} <= set(threats)

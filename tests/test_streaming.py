@@ -90,6 +90,22 @@ def test_windows_are_sent_again_when_they_grow_and_late_events_are_counted(spark
         assert (report.records, report.late_updates) == (len(times), late)
 
 
+def test_windows_behind_the_cutoff_are_forgotten_with_the_next_records(feed):
+    for times in ([1, 7, 200], [201]):
+        feed.send_events(*times)
+        job = feed.live().log_updates(feed.output)
+        job.wait()
+    assert job.queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
+
+
+def test_a_model_that_knows_more_levels_inherits_their_open_windows(feed):
+    alerts = FolderTopic(feed.spark, str(feed.folder / "alerts"))
+    for model in (COUNTING_MODEL, COUNTING_MODEL.keeping_unseen_levels()):
+        feed.send_events(1, level="FATAL")
+        feed.live().publish_alerts(model, alerts, Forward.ALL).wait()
+    assert counts(alerts.read()) == [(-5, 2), (0, 2)]
+
+
 def test_closed_windows_are_appended_once_and_then_forgotten(feed):
     def start():
         return feed.live().append_closed(COUNTING_MODEL, feed.output)
