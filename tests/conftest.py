@@ -3,11 +3,13 @@
 import os
 import time
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from logsieve.plans.catalogue import QUERIES
 from logsieve.session import RECOMMENDED_SETTINGS, configure
 from tests.awkward_archive import write_awkward_archive
 from tests.support import ArchiveUnderTest
@@ -58,7 +60,12 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def archive(
     request: pytest.FixtureRequest, spark: SparkSession, data_root: Path, tmp_path_factory: pytest.TempPathFactory
-) -> ArchiveUnderTest:
-    if request.param == AWKWARD:
-        return ArchiveUnderTest(spark, write_awkward_archive(tmp_path_factory.mktemp(AWKWARD)))
-    return ArchiveUnderTest(spark, data_root / request.param)
+) -> Iterator[ArchiveUnderTest]:
+    """On small data a query mostly keeps one core busy planning, so a full run works on several at once."""
+    is_built = request.param == AWKWARD
+    path = write_awkward_archive(tmp_path_factory.mktemp(AWKWARD)) if is_built else data_root / request.param
+    under_test, pool = ArchiveUnderTest(spark, path), ThreadPoolExecutor(max_workers=4)
+    if sum(f"[{request.param}" in item.name for item in request.session.items) >= len(QUERIES):
+        under_test.start(QUERIES.values(), pool)
+    yield under_test
+    pool.shutdown(cancel_futures=True)

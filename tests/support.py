@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
+from concurrent.futures import Executor, Future
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -14,6 +15,7 @@ from logsieve.model import Detector, Scaling
 from logsieve.operators.frames import summary_table
 from logsieve.operators.records import derive_measures
 from logsieve.plans import sql
+from logsieve.plans.catalogue import Query
 from logsieve.sources.topics import RECORD_SCHEMA
 
 Rows = list[dict[str, Any]]
@@ -30,13 +32,21 @@ class ArchiveUnderTest:
     def __init__(self, spark: SparkSession, path: Path) -> None:
         self.spark = spark
         self.path = path
+        self._started: dict[Query, Future[Rows]] = {}
         self._duckdb = duckdb.connect()
         self._duckdb.execute("SET TimeZone = 'UTC'")
         for table in path.glob("*.parquet"):
             self._duckdb.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
 
-    def run(self, query: Callable[[SparkSession, str], DataFrame]) -> Rows:
-        return rows_of(query(self.spark, str(self.path)))
+    def start(self, queries: Iterable[Query], pool: Executor) -> None:
+        """Have results computed in the background, for ``run`` to pick up."""
+        self._started = {query: pool.submit(self._compute, query) for query in queries}
+
+    def run(self, query: Query) -> Rows:
+        return self._started[query].result() if query in self._started else self._compute(query)
+
+    def _compute(self, query: Query) -> Rows:
+        return rows_of(query(self.spark.newSession(), str(self.path)))
 
     def expected(self, name: str) -> Rows:
         return self._fetch(sql.statement(name))
