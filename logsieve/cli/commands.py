@@ -11,6 +11,7 @@ from logsieve.cli import options
 from logsieve.cli.options import Option, argument, locations, read_lateness, read_model, read_stream, read_training
 from logsieve.jobs import exports, retraining, scoring, training
 from logsieve.jobs.chain import run_chain
+from logsieve.jobs.compaction import compact_store
 from logsieve.jobs.merges import FlaggedWindowTable, LatestAlertTable, WindowTable
 from logsieve.operators.synthetic import draw_traffic, steady_arrivals
 from logsieve.operators.triage import first_records
@@ -237,6 +238,12 @@ def merge_alerts(spark: SparkSession, args: Namespace) -> None:
     merge_loads(open_topic(spark, args.alerts).stream(), latest.add, read_stream(args)).wait()
 
 
+@_command(locations("store", "output"))
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Copy an alert store into a few large, sorted files per day."""
+    compact_store(AlertStore(spark, args.store), AlertStore(spark, args.output))
+
+
 @_command(locations("alerts"), argument("--count", type=int, default=10))
 def first(spark: SparkSession, args: Namespace) -> None:
     """Show the first messages of the alert topic."""

@@ -26,6 +26,7 @@ _LOCATIONS = {
     "archive": "the folder of archived tables",
     "logs": "the log TOPIC",
     "alerts": "the alert TOPIC",
+    "store": "the folder of a daily alert store",
     "output": "the folder to write to",
     "quarantine": "the folder for records that are set aside",
 }

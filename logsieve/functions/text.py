@@ -1,4 +1,4 @@
-"""Text expressions for explaining alerts."""
+"""Text expressions for explaining alerts and for grouping messages."""
 
 from collections.abc import Iterable
 
@@ -20,6 +20,11 @@ def short_logger(logger: Column) -> Column:
     return F.substring_index(logger, ".", -1)
 
 
+def message_template(message: Column) -> Column:
+    """A message with ``<*>`` for each word that has a digit, ``/`` or ``=``, leaving what its log statement says."""
+    return F.regexp_replace(message, r"(?<!\S)[^\s0-9/=]*+[0-9/=]\S*+", "<*>")
+
+
 def pad_right(text: Column, width: int) -> Column:
     """Fill ``text`` up to ``width`` with trailing spaces. Unlike ``rpad``, this never cuts it."""
     return F.concat(text, F.repeat(F.lit(" "), width - F.length(text)))

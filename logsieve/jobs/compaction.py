@@ -1,0 +1,21 @@
+"""Rewriting an alert store, to which a stream adds a few small files with every batch."""
+
+from pyspark.sql import functions as F
+
+from logsieve.errors import LogSieveError
+from logsieve.sources.stores import AlertStore
+from logsieve.sources.tables import Batch
+
+
+def compact_store(source: AlertStore, target: AlertStore) -> None:
+    """Copy all alerts into a few large files per day, in place of an earlier copy. ``source`` is left as it is.
+
+    The alerts are ordered by client and time, so that a search for one client skips most of each day.
+    """
+    if source.path == target.path:
+        raise LogSieveError("A store cannot be compacted into itself")
+    alerts = source.read()
+    order = ("alert_date", "client_ip", "event_time")
+    # The hash lets even the alerts of one client and instant be cut into several ranges.
+    ranges = alerts.repartitionByRange(*order, F.xxhash64(*alerts.columns))
+    target.replace(ranges.sortWithinPartitions(*order), Batch("compacted"))

@@ -1,4 +1,4 @@
-"""How well detectors, the noise gate and the threat rules do, measured against labels and against volume."""
+"""How well detectors and the threat rules do, measured against labels and against each other."""
 
 from collections.abc import Sequence
 
@@ -12,11 +12,9 @@ from logsieve.operators.alerts import classify_threats
 from logsieve.operators.frames import join_with_null_keys, summary_table
 from logsieve.operators.labels import LABEL, attach_labels, is_attack, is_benign
 from logsieve.operators.ranks import running_totals
-from logsieve.operators.records import parse_logs
-from logsieve.operators.scoring import Forward, judge_windows, score_windows
+from logsieve.operators.scoring import judge_windows, score_windows
 from logsieve.operators.spans import chain_spans_by_day
-from logsieve.operators.windows import ACTOR, SLIDING, WINDOW_KEY, merge_windows, window_features
-from logsieve.scratch import materialize
+from logsieve.operators.windows import SLIDING, TUMBLING, WINDOW_KEY, assign_windows, window_features
 
 
 def evaluate(judged: DataFrame, verdict: str = "flagged") -> DataFrame:
@@ -103,10 +101,13 @@ def ranking_quality(windows: DataFrame, models: Sequence[Detector]) -> DataFrame
     return names.join(measured, "model_name", "left").fillna(0, ["attacks", "benign"])
 
 
+def _verdict() -> Column:
+    return F.when(F.col("flagged"), "flagged").when(~F.col("flagged"), "quiet").otherwise("unscorable")
+
+
 def compare_verdicts(windows: DataFrame, live: Detector, candidate: Detector) -> DataFrame:
     """Count labelled windows by what each of two models says of them: ``flagged``, ``quiet`` or ``unscorable``."""
-    verdict = F.when(F.col("flagged"), "flagged").when(~F.col("flagged"), "quiet").otherwise("unscorable")
-    judged = _beside(_beside(windows, live, "live_verdict", verdict), candidate, "candidate_verdict", verdict)
+    judged = _beside(_beside(windows, live, "live_verdict", _verdict()), candidate, "candidate_verdict", _verdict())
     return judged.groupBy("live_verdict", "candidate_verdict").agg(
         F.count("*").alias("windows"),
         F.count_if(is_attack()).alias("attack_windows"),
@@ -115,54 +116,13 @@ def compare_verdicts(windows: DataFrame, live: Detector, candidate: Detector) ->
     )
 
 
-def volume_reduction(records: DataFrame, model: Detector) -> DataFrame:
-    """Records and bytes received from a log topic against those forwarded, for each mode of the noise gate."""
-    received = records.agg(F.count("*").alias("records_in"), total(F.octet_length("payload")).alias("bytes_in"))
-    windows = window_features(parse_logs(records), SLIDING, payload_bytes=F.octet_length(F.max("payload")))
-    modes = [
-        F.struct(
-            F.lit(mode.value).alias("forward_mode"),
-            F.count_if(mode.passes()).alias("alerts_out"),
-            total("payload_bytes", where=mode.passes()).alias("bytes_out"),
-        )
-        for mode in Forward
-    ]
-    forwarded = judge_windows(windows, model).agg(F.array(*modes).alias("modes")).select(F.inline("modes"))
-    both = forwarded.withColumn("received", received.select(F.struct("*")).scalar()).select("*", "received.*")
-    return both.select(
-        "forward_mode",
-        "records_in",
-        "bytes_in",
-        "alerts_out",
-        "bytes_out",
-        (1 - F.try_divide("alerts_out", "records_in")).alias("record_reduction"),
-        (1 - F.try_divide("bytes_out", "bytes_in")).alias("byte_reduction"),
-    )
-
-
-def fates_by_logger(events: DataFrame, model: Detector) -> DataFrame:
-    """Per logger, how many labelled events are ``forwarded``, ``suppressed``, ``unscorable`` or ``timeless``.
-
-    Events are counted per window and logger first, and the windows are merged from those counts, so no raw event is
-    ever joined to its window.
-    """
-    # Timeless events are parked in a window of their own so that one pass counts them too.
-    parked = events.withColumns(
-        {"timeless": F.col("event_time").isNull(), "event_time": F.coalesce("event_time", F.timestamp_seconds(F.lit(0)))}
-    )
-    counts = {"attack_events": F.count_if(is_attack()), "benign_events": F.count_if(is_benign())}
-    shares = materialize(window_features(parked, keys=(*ACTOR, "logger", "timeless"), **counts))
-    verdicts = score_windows(merge_windows(shares.where(~F.col("timeless"))), model).select(*WINDOW_KEY, "flagged")
-    fate = (
-        F.when(F.col("timeless"), "timeless")
-        .when(F.col("flagged"), "forwarded")
-        .when(~F.col("flagged"), "suppressed")
-        .otherwise("unscorable")
-    )
+def alert_coverage(windows: DataFrame, alerts: DataFrame, model: Detector) -> DataFrame:
+    """Count tumbling windows per day and ``verdict`` of the model, with the published alerts that fall into them."""
+    alerted = assign_windows(alerts, TUMBLING).groupBy(*WINDOW_KEY).agg(F.count("*").alias("alerts"))
     return (
-        join_with_null_keys(shares, verdicts, WINDOW_KEY, "left")
-        .groupBy("logger", fate.alias("fate"))
-        .agg(*(F.sum(name).alias(name) for name in ("event_count", *counts)))
+        join_with_null_keys(_beside(windows, model, "verdict", _verdict()), alerted, WINDOW_KEY, "left")
+        .groupBy(F.to_date("window_start").alias("window_date"), "verdict")
+        .agg(F.count("*").alias("windows"), F.count("alerts").alias("alerted_windows"), total("alerts").alias("alerts"))
     )
 
 

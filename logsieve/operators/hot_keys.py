@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SALTS = 64
+# As many as fit into the bits of a positive bigint.
+_SALTS = 63
 _OFFSETS_PER_BLOCK = 2**15
 
 
-def with_salt(records: DataFrame) -> DataFrame:
-    """Add a ``salt`` that spreads records evenly and is the same whenever they are read."""
-    return records.withColumn("salt", F.expr(f"int(pmod(xxhash64(shard_id, offset_no), {_SALTS}))"))
+def with_salt(rows: DataFrame, identity: Sequence[str] = ("shard_id", "offset_no")) -> DataFrame:
+    """Add a ``salt`` that spreads rows by their ``identity``, so that it is the same whenever they are read."""
+    return rows.withColumn("salt", F.pmod(F.hash(*identity), F.lit(_SALTS)))
 
 
 def salts_in_use() -> Column:
@@ -24,7 +25,9 @@ def salts_in_use() -> Column:
 
 def once_per_salt(groups: DataFrame) -> DataFrame:
     """Each group once for every ``salt`` in its ``salts``, ready to be joined back to its records."""
-    in_use = F.expr(f"filter(sequence(0, {_SALTS - 1}), bit -> bit_get(salts, bit) = 1)")
+    tested = f"filter(sequence(0, {_SALTS - 1}), bit -> bit_get(salts, bit) = 1)"
+    # Most groups have a single salt, which can be found without testing every bit.
+    in_use = F.expr(f"if(bit_count(salts) = 1, array(bit_count(salts - 1)), {tested})")
     return groups.withColumn("salt", F.explode(in_use)).drop("salts")
 
 

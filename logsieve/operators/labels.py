@@ -28,41 +28,12 @@ def attach_labels(events: DataFrame, labels: DataFrame, how: str = "left") -> Da
     return events.join(resolved.hint("merge"), "seq", how)
 
 
-def sidecar_label(line: Column) -> Column:
-    """The label on a line of a sidecar file."""
-    text = F.trim(line)
-    return F.when(text.isin("0", "0.0"), 0).when(text.isin("1", "1.0"), 1)
-
-
-def _sidecar_labels(label_lines: DataFrame) -> DataFrame:
-    return label_lines.select(*LINE_KEY, sidecar_label(F.col("line_text")).alias(LABEL))
+def sidecar_labels(label_lines: DataFrame) -> DataFrame:
+    """The position and the label of each line of the sidecar files."""
+    text = F.trim("line_text")
+    return label_lines.select(*LINE_KEY, F.when(text.isin("0", "0.0"), 0).when(text.isin("1", "1.0"), 1).alias(LABEL))
 
 
 def pair_by_position(log_lines: DataFrame, label_lines: DataFrame) -> DataFrame:
     """Label line *i* of each log file with line *i* of its sidecar. Lines without a counterpart are left out."""
-    return log_lines.join(_sidecar_labels(label_lines).hint("merge"), list(LINE_KEY))
-
-
-def audit_sidecars(log_lines: DataFrame, label_lines: DataFrame) -> DataFrame:
-    """Per file, how well its sidecar fits it, and as ``status`` the first thing that is wrong."""
-    logs = log_lines.select(*LINE_KEY, F.lit(True).alias("in_logs"))
-    labels = _sidecar_labels(label_lines).withColumn("in_sidecar", F.lit(True))
-    files = (
-        logs.join(labels, list(LINE_KEY), "full")
-        .groupBy("file_id")
-        .agg(
-            F.count("in_logs").alias("log_lines"),
-            F.count("in_sidecar").alias("label_lines"),
-            F.count_if(F.col("in_logs") & F.col("in_sidecar")).alias("paired"),
-            F.count_if(is_attack()).alias("attack_labels"),
-            F.count_if(F.col("in_sidecar") & F.col(LABEL).isNull()).alias("bad_labels"),
-        )
-    )
-    status = (
-        F.when(F.col("label_lines") == 0, "no_sidecar")
-        .when(F.col("log_lines") == 0, "no_logs")
-        .when(F.col("paired") < F.greatest("log_lines", "label_lines"), "length_mismatch")
-        .when(F.col("bad_labels") > 0, "bad_labels")
-        .otherwise("ok")
-    )
-    return files.withColumn("status", status)
+    return log_lines.join(sidecar_labels(label_lines).hint("merge"), list(LINE_KEY))

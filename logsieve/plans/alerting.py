@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logsieve.functions.json_objects import field_names
 from logsieve.functions.times import DAY
+from logsieve.jobs.compaction import compact_store
 from logsieve.jobs.merges import LatestAlertTable
 from logsieve.operators import triage
 from logsieve.operators.records import parse_alerts
@@ -53,6 +54,19 @@ def index_alerts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select(*RECORD_KEY, "alert_date", "bucket_name", names, "score", "alert_json")
 
 
+def compact_alert_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite a store that several runs have added to, so that it is quick to search by day and client.
+
+    One row per alert as read back from the compacted copy.
+    """
+    run = Rehearsal(spark, data_dir, "alert_topic")
+    grown, compacted = AlertStore(spark, run.path("grown")), AlertStore(spark, run.path("compacted"))
+    for records in run.deliveries(DAY).arrivals(instalments=2):
+        run.consumer(records).index(grown).wait()
+    compact_store(grown, compacted)
+    return compacted.read().select(*RECORD_KEY, "alert_date", "client_ip", "event_time", "score")
+
+
 def stream_throttle_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one noisy client from flooding the pager: after a page, its alerts are muted for five minutes.
 

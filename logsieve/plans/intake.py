@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from logsieve.jobs.exports import export_labelled, read_export, replay_files
 from logsieve.operators import intake
-from logsieve.operators.labels import LABEL, audit_sidecars, pair_by_position
+from logsieve.operators.label_audits import audit_labels, audit_sidecars, sidecar_shifts
+from logsieve.operators.labels import LABEL, pair_by_position
 from logsieve.operators.records import EVENT_COLUMNS, LOG_FIELDS, accepted, log_line, outcome, parse_logs
 from logsieve.operators.synthetic import draw_traffic
 from logsieve.operators.triage import RECORD_KEY
@@ -93,7 +94,7 @@ def synthesize_labelled_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_label_sidecars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which training files have a missing, misaligned or unreadable sidecar.
+    """Tell which training files have a sidecar that is missing, of another length or unreadable.
 
     One row per file with its line counts, and as ``status`` the first thing that is wrong, or ``ok``.
     """
@@ -101,6 +102,26 @@ def audit_label_sidecars(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_sidecars(archive.table("log_file_lines"), archive.table("label_file_lines"))
 
 
+def find_sidecar_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch sidecars that are off by a few lines, which no count of lines reveals.
+
+    One row per file and ``shift`` from -3 to 3, with how many of its evident attacks meet an attack label there. The
+    ``best`` shift of a sound file is 0.
+    """
+    archive = Archive(spark, data_dir)
+    return sidecar_shifts(archive.table("log_file_lines"), archive.table("label_file_lines"))
+
+
+def audit_event_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much of the stored logs is labelled, and how much of that beyond doubt.
+
+    One row per ``status`` of a line: ``ok``, ``repeated``, ``conflicting``, ``unreadable``, ``unlabelled``, or
+    ``orphaned`` for labels without a log.
+    """
+    archive = Archive(spark, data_dir)
+    return audit_labels(archive.table("app_logs"), archive.table("app_log_labels"))
+
+
 def find_planted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch training lines that bring their own label or score, which would give away answers or fake a verdict.
 

@@ -39,6 +39,18 @@ def gate_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain_backlog(spark, data_dir, Forward.ANOMALIES).select(*WINDOW_KEY, "score", *_MESSAGE)
 
 
+def gate_closed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The noise filter for a store that bills every message: one alert per flagged window, when it is final.
+
+    The job restarts after every delivery. One row per alert, which carries its window's latest log.
+    """
+    run = Rehearsal(spark, data_dir, "log_topic")
+    model, alerts = run.archive.model(), run.topic("alerts")
+    for records in run.deliveries().arrivals():
+        run.live(records).publish_alerts(model, alerts, latest_event=True, closed_only=True).wait()
+    return alerts.read().select(*WINDOW_KEY, "log_count", "score", "record_key", "source_payload")
+
+
 def resume_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job on a schedule: it drains each delivery, exits, and takes up its open windows next time.
 

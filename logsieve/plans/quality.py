@@ -1,12 +1,16 @@
 """Measuring the archive's saved models, the noise gate and the threat rules."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logsieve.operators import evaluation
+from logsieve.functions.text import message_template
+from logsieve.operators import evaluation, savings
+from logsieve.operators.labels import attach_labels
 from logsieve.operators.monitoring import audit_unscorable, profile_clusters
+from logsieve.operators.records import parse_alerts
 from logsieve.operators.scoring import score_windows
 from logsieve.operators.thresholds import sweep_thresholds
-from logsieve.operators.windows import labelled_windows
+from logsieve.operators.windows import labelled_windows, window_features
 from logsieve.sources.archive import Archive
 
 
@@ -51,6 +55,17 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_verdicts(_windows(archive), archive.model("live"), archive.model("candidate"))
 
 
+def alert_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the alerts that were really published are the ones that the live model calls for.
+
+    One row per day and ``verdict`` on the stored logs' tumbling windows. Flagged windows that are not among the
+    ``alerted_windows`` point to an outage or to another model having served.
+    """
+    archive = Archive(spark, data_dir)
+    alerts = parse_alerts(archive.table("alert_topic"))
+    return evaluation.alert_coverage(window_features(archive.events()), alerts, archive.model())
+
+
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What kind of traffic each of the live model's clusters stands for.
 
@@ -87,7 +102,7 @@ def volume_reduction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     One row for forwarding ``all`` scored windows and one for ``anomalies`` only, with records and bytes in and out.
     """
     archive = Archive(spark, data_dir)
-    return evaluation.volume_reduction(archive.table("log_topic"), archive.model())
+    return savings.volume_reduction(archive.table("log_topic"), archive.model())
 
 
 def suppression_by_logger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +111,19 @@ def suppression_by_logger(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per logger and ``fate`` of its events: ``forwarded``, ``suppressed``, ``unscorable`` or ``timeless``.
     """
     archive = Archive(spark, data_dir)
-    return evaluation.fates_by_logger(archive.labelled_events(), archive.model())
+    return savings.fates_by(archive.labelled_events(), archive.model(), ["logger"])
+
+
+def suppression_by_template(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which log statements make the noise, and so could be turned down at their source.
+
+    One row per logger, message ``template`` and ``fate``. A template is a message with its numbers, paths and
+    parameters masked.
+    """
+    archive = Archive(spark, data_dir)
+    events = archive.events().withColumn("template", message_template(F.col("message")))
+    labelled = attach_labels(events, archive.table("app_log_labels"))
+    return savings.fates_by(labelled, archive.model(), ["logger", "template"])
 
 
 def threat_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:

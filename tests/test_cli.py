@@ -81,7 +81,8 @@ def test_each_consumer_accounts_for_every_alert(site):
         sum(values_of(site.drain(f"consume incidents {source}", "incidents", IncidentTable), "alerts")),
         sum(values_of(site.drain(f"merge-alerts {source}", "latest", _latest_alerts), "versions")),
     }
-    assert counts == {alerts.count()}
+    site.run(*["compact --store ~/store --output ~/compacted"] * 2)
+    assert counts == {alerts.count()} == {site.read("compacted", AlertStore).count()}
     paged = values_of(site.drain(f"consume page {source}", "pages"), "client_ip")
     assert paged == sorted(set(values_of(alerts, "client_ip")))
 

@@ -1,4 +1,4 @@
-"""Behaviour windows and the sessions made from them."""
+"""Behaviour windows, their labels, and the sessions made from them."""
 
 import json
 import random
@@ -6,10 +6,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from logsieve.operators.label_audits import sidecar_shifts
 from logsieve.operators.labels import attach_labels
 from logsieve.operators.records import parse_logs
 from logsieve.operators.spans import chain_spans_by_day
 from logsieve.operators.windows import SLIDING, Windowing, compare_representatives, labelled_windows, window_features
+from logsieve.sources.line_files import LINE_SCHEMA
 from tests.support import at, events, payload, records, table, values_of
 
 
@@ -77,3 +79,17 @@ def test_chains_run_across_any_number_of_midnights(spark):
     rows = table(spark, schema, [(client, at(first), at(last), 1) for client, first, last in spans])
     chained = chain_spans_by_day(rows, gap, {"spans": F.sum}, longest)
     assert values_of(chained, *rows.columns) == [(client, at(first), at(last), n) for client, first, last, n in expected]
+
+
+def test_a_sidecar_with_a_header_line_is_found_to_be_shifted(spark):
+    attacks = [number % 11 == 4 for number in range(100)]
+    lines = [payload(0, message="a UNION b" if attack else "fine") for attack in attacks]
+    sidecars = {"sound": [], "shifted": ["label"]}
+    logs = [(name, number, line) for name in sidecars for number, line in enumerate(lines, 1)]
+    labels = [
+        (name, number, str(text))
+        for name, header in sidecars.items()
+        for number, text in enumerate([*header, *map(int, attacks)], 1)
+    ]
+    shifts = sidecar_shifts(table(spark, LINE_SCHEMA, logs), table(spark, LINE_SCHEMA, labels))
+    assert values_of(shifts.where("best"), "file_id", "shift", "agreeing") == [("shifted", 1, 9), ("sound", 0, 9)]
