@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.errors import MissingInputError
-from logsieve.functions.basics import uniform
+from logsieve.functions.basics import total, uniform
 from logsieve.model import MEASURES
 from logsieve.operators.clustering import SEED
 from logsieve.operators.labels import LABEL
@@ -55,10 +55,11 @@ def fit_forest(
     """
     columns = (*inputs.categories, *inputs.numbers, LABEL)
     examples = materialize(labelled.where(F.isnotnull(LABEL)).groupBy(*columns).agg(F.count("*").alias("copies")))
-    count = examples.count()
-    if not count:
-        raise MissingInputError("There are no labelled rows to learn from")
-    encoder = _fit_encoder(examples, inputs)
+    count, copies = examples.agg(F.count("*"), total("copies")).first()
+    if copies < 2:
+        raise MissingInputError("A forest needs at least two labelled rows to learn from")
+    # MLlib allows a category no more values than there are rows.
+    encoder = _fit_encoder(examples, inputs, values=min(_BINS, count))
     classifier = RandomForestClassifier(
         featuresCol="_features",
         labelCol=LABEL,
@@ -94,10 +95,10 @@ def _for_bagging(examples: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _fit_encoder(examples: DataFrame, inputs: ForestInputs) -> PipelineModel:
+def _fit_encoder(examples: DataFrame, inputs: ForestInputs, values: int) -> PipelineModel:
     codes = [f"_{name}" for name in inputs.categories]
     indexer = StringIndexerModel.from_arrays_of_labels(
-        [_common_values(examples, name) for name in inputs.categories],
+        [_common_values(examples, name, values - 1) for name in inputs.categories],
         inputCols=list(inputs.categories),
         outputCols=codes,
         handleInvalid="keep",
@@ -108,9 +109,9 @@ def _fit_encoder(examples: DataFrame, inputs: ForestInputs) -> PipelineModel:
     return PipelineModel([indexer, filler, assembler])
 
 
-def _common_values(examples: DataFrame, name: str) -> list[str]:
+def _common_values(examples: DataFrame, name: str, count: int) -> list[str]:
     counts = examples.where(F.col(name).isNotNull()).groupBy(name).agg(F.sum("copies").alias("copies"))
-    common = [row[name] for row in counts.orderBy(F.desc("copies"), name).limit(_BINS - 1).collect()]
+    common = [row[name] for row in counts.orderBy(F.desc("copies"), name).limit(count).collect()]
     # A category needs two values to be valid; the shared one for all others is the second.
     return common or [""]
 

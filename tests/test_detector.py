@@ -131,3 +131,10 @@ def test_a_forest_ignores_row_order_and_classifies_nulls_and_unseen_levels(spark
 def test_a_forest_can_be_fitted_to_benign_examples_alone(spark):
     windows = table(spark, WINDOW_SCHEMA, [(None, 1, 1.0, 1, 0)] * 3)
     assert values_of(predict_attacks(windows, fit_forest(windows, WINDOW_INPUTS)), "attack_probability") == [0.0] * 3
+
+
+def test_a_forest_needs_two_examples_but_no_more_than_it_has_levels(spark):
+    windows = table(spark, WINDOW_SCHEMA, [("INFO", 1, 1.0, 1, 0), ("WARN", 9, 1.0, 1, 1)])
+    assert predict_attacks(windows, fit_forest(windows, WINDOW_INPUTS)).dropna().count() == 2
+    with pytest.raises(MissingInputError, match="two labelled rows"):
+        fit_forest(windows.limit(1), WINDOW_INPUTS)
