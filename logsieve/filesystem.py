@@ -12,6 +12,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._store = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: list[str] = []
 
     @property
     def is_local(self) -> bool:
@@ -74,9 +75,16 @@ class FileSystem:
         self._store.deleteOnExit(self._path(path))
         return path
 
-    def remove_own_folder(self, path: str) -> None:
-        """Remove a folder that the caller itself wrote earlier in this run."""
-        self._store.delete(self._path(path), True)
+    def make_rotating_folder(self, path: str, keep: int) -> None:
+        """Create a folder, and remove all but the last ``keep`` that this object has created in this way.
+
+        A folder that already exists is not this object's own, and is never removed.
+        """
+        if not self.exists(path):
+            self.make_folder(path)
+            self._own_folders.append(path)
+        while len(self._own_folders) > keep:
+            self._store.delete(self._path(self._own_folders.pop(0)), True)
 
 
 class Journal:

@@ -38,7 +38,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the live and the candidate model by their scores alone, apart from any threshold.
+    """Compare the live and the candidate model by their scores alone, apart from any threshold.
 
     One row per model, with its exact ROC AUC and average precision over the labelled windows that it can score.
     """

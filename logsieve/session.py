@@ -1,5 +1,6 @@
 """The Spark settings that the library relies on."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_OVERRIDING = threading.RLock()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``REQUIRED_SETTINGS``. Sources and parsers call this, so any session can be passed to the library."""
@@ -30,15 +33,19 @@ def configure(spark: SparkSession) -> SparkSession:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` for the length of a ``with`` block, then put back what was there."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply ``settings`` for the length of a ``with`` block, then put back what was there.
+
+    Threads share a session's settings, so they take turns.
+    """
+    with _OVERRIDING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

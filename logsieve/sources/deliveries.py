@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from logsieve.filesystem import FileSystem
 from logsieve.functions.times import QUARTER_HOUR, floor_time
 
+# A task reads whole row groups, so small ones let all cores share the parsing of even a modest delivery.
+_ROW_GROUP_BYTES = 2**21
+
 
 class Deliveries:
     """The records of a topic, split in one pass into a *delivery* per ``period`` seconds of ``broker_time``.
@@ -22,7 +25,8 @@ class Deliveries:
         self._files = FileSystem(self._spark, folder)
         self._waiting, self._arrived = f"{folder}/waiting", f"{folder}/arrived"
         start = F.date_format(floor_time("broker_time", period), "yyyyMMdd'T'HHmmss")
-        records.withColumn("delivery", start).write.partitionBy("delivery").parquet(self._waiting)
+        writer = records.withColumn("delivery", start).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("delivery").parquet(self._waiting)
         if not self._files.names(self._waiting):
             records.write.parquet(f"{self._waiting}/delivery=empty")
         self._files.make_folder(self._arrived)

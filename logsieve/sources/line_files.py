@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logsieve.errors import MissingInputError
 from logsieve.filesystem import FileSystem
 from logsieve.scratch import materialize
+from logsieve.session import overridden
 from logsieve.sources.tables import empty_table
 
 LOG_SUFFIX = ".json"
@@ -84,7 +85,9 @@ class LogFiles:
         return self._files.exists(f"{self.path}/file={file_id}{LOG_SUFFIX}")
 
     def _text(self, suffix: str) -> DataFrame:
-        return self.spark.read.text(self._stem + suffix, lineSep="\n", recursiveFileLookup=True)
+        # Spark would look for a file sink's log under the pattern's literal name, and warn with a stack trace.
+        with overridden(self.spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}):
+            return self.spark.read.text(self._stem + suffix, lineSep="\n", recursiveFileLookup=True)
 
     def _numbered(self, suffix: str) -> DataFrame:
         """Number lines without sorting them: count the lines of each split, then add a split's predecessors.

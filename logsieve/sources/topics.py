@@ -39,6 +39,8 @@ class KafkaTopic:
         self.spark = configure(spark)
         connection = {"kafka.bootstrap.servers": servers}
         defaults = {"subscribe": name, "startingOffsets": "earliest", "failOnDataLoss": "false"}
+        # Otherwise one task reads each partition, however few there are or however large one of them is.
+        defaults["minPartitions"] = str(spark.sparkContext.defaultParallelism)
         self.read_options = connection | defaults | options
         client = {key: value for key, value in options.items() if key.startswith("kafka.")}
         self.write_options = connection | {"topic": name} | client

@@ -71,7 +71,7 @@ def drop_resent(
             known = seen.before(batch, events)
             passing = top_per_group(events, ["digest"], PUBLICATION_ORDER, 1).join(known, "digest", "left_anti")
             cleaned.append(select_once(passing, *records.columns, "event_time"), batch)
-            seen.add(events.select(*identity).distinct().join(known, "digest", "left_anti"), batch)
+            seen.add(events.select(*identity).distinct(), batch)
 
     parsed_records = select_once(parse_logs(records), *records.columns, "event_time", "reject_reason")
     return RunningJob(start_query(parsed_records.withColumns(identity), "resent", pass_first_copies, options))

@@ -26,7 +26,6 @@ from logsieve.operators.windows import (
     lexical_representative,
     measure_windows,
 )
-from logsieve.scratch import cached
 from logsieve.sources.tables import AppendTable, Batch
 from logsieve.sources.topics import Topic
 from logsieve.streaming.runtime import BatchHandler, CarriedTable, RunningJob, StreamOptions, start_query

@@ -1,7 +1,6 @@
 """Starting streaming queries, waiting for them, and carrying a table of state from batch to batch."""
 
 import logging
-import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
@@ -33,9 +32,6 @@ _LOCAL_DISK = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
-# A query copies the session's settings when it starts, so two must not be starting at once.
-_STARTING = threading.Lock()
-
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -69,7 +65,7 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     elif options.interval:
         writer = writer.trigger(processingTime=options.interval)
-    with _STARTING, overridden(spark, _settings(spark, options, output_mode)):
+    with overridden(spark, _settings(spark, options, output_mode)):
         return writer.foreachBatch(handle_named).start()
 
 
@@ -151,7 +147,6 @@ class CarriedTable:
         self._path = f"{options.checkpoint}/{name}"
         self._schema = schema
         self._files = FileSystem(spark, self._path)
-        self._own_folders: list[str] = []
 
     def before(self, batch: Batch) -> DataFrame:
         """What the batch before this one saved."""
@@ -162,11 +157,8 @@ class CarriedTable:
     def save(self, state: DataFrame, batch: Batch) -> DataFrame:
         """Save and return the state after ``batch``. Copies made in this run go once no retry can need them."""
         folder = f"{self._path}/{batch}"
-        if not self._files.exists(folder):
-            self._own_folders.append(folder)
+        self._files.make_rotating_folder(folder, keep=2)
         state.write.mode("overwrite").parquet(folder)
-        if len(self._own_folders) > 2:
-            self._files.remove_own_folder(self._own_folders.pop(0))
         return self._read(batch)
 
     def _read(self, batch: Batch) -> DataFrame:

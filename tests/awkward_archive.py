@@ -88,11 +88,12 @@ def write_awkward_archive(folder: Path, seed: int = 1) -> Path:
     ]
     lines = [_line(draw, _log(draw, _near_midnight(draw))).replace("\n", " ") for _ in range(500)]
     sidecar = ["0", "0", "0", "1", " 1.0 ", "0.0", "2", "", "\t1"]
+    sidecar_lengths = {-1: 250, 2: 90, 30: 120, 5: 2}
     tables = {
         "app_logs": stored,
         "app_log_labels": labels,
         "log_file_lines": _files({-1: lines[:250], 2: ["﻿{}", *lines[250:400]], 30: lines[400:], 4: [""]}),
-        "label_file_lines": _files({key: draw.choices(sidecar, k=n) for key, n in {-1: 250, 2: 90, 30: 120, 5: 2}.items()}),
+        "label_file_lines": _files({key: draw.choices(sidecar, k=length) for key, length in sidecar_lengths.items()}),
         "log_topic": _log_topic(draw),
         "alert_topic": _alert_topic(draw, logs),
         "detector_models": [

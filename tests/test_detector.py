@@ -9,7 +9,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import functions as F
 
 from logsieve.errors import MissingInputError
 from logsieve.model import MEASURES
@@ -27,7 +26,9 @@ WINDOW_SCHEMA = "level string, log_count bigint, avg_bytes double, max_length in
 def random_windows(count, seed=0):
     draw = random.Random(seed)
     levels = ["INFO"] * 6 + ["WARN", "WARN", "ERROR"]
-    measured = [(draw.choice(levels), draw.randint(1, 9), draw.expovariate(1e-3), draw.randint(20, 60)) for _ in range(count)]
+    measured = [
+        (draw.choice(levels), draw.randint(1, 9), draw.expovariate(1e-3), draw.randint(20, 60)) for _ in range(count)
+    ]
     return [(*window, int(window[1] > 7)) for window in measured]
 
 
@@ -116,7 +117,8 @@ def test_training_without_scorable_windows_stops_with_a_clear_error(spark):
 
 
 def test_a_forest_ignores_row_order_and_classifies_nulls_and_unseen_levels(spark):
-    rows = random_windows(300) + [(f"rare {number}", 1, 1.0, 30, 0) for number in range(100)] + [("INFO", 1, 5.0, 30, 0)] * 2_500
+    rows = random_windows(300) + [(f"rare {number}", 1, 1.0, 30, 0) for number in range(100)]
+    rows += [("INFO", 1, 5.0, 30, 0)] * 2_500
     forests = [
         fit_forest(table(spark, WINDOW_SCHEMA, rows), WINDOW_INPUTS, max_depth=4),
         fit_forest(table(spark, WINDOW_SCHEMA, rows[::-1]).repartition(5), WINDOW_INPUTS, max_depth=4),

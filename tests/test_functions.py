@@ -45,7 +45,8 @@ def test_edits_leave_other_values_exactly_as_written(spark):
 
 def test_edits_handle_long_texts_and_many_fields(spark):
     source = {"message": '"\\😀,' * 50_000, "features": 1} | {f"x{number}": [number, {}] for number in range(2_000)}
-    (stripped,) = apply(spark, lambda text: without_fields(text, ["features"]), [json.dumps(source, ensure_ascii=False)])
+    line = json.dumps(source, ensure_ascii=False)
+    (stripped,) = apply(spark, lambda text: without_fields(text, ["features"]), [line])
     assert json.loads(stripped) | {"features": 1} == source
 
 
@@ -71,7 +72,8 @@ def test_single_line_removes_line_breaks_and_terminal_codes(spark):
 
 
 def test_times_are_floored_towards_the_past_before_1970_too(spark):
-    floored = apply(spark, lambda time: floor_time(time, 10).cast("string"), ["1969-12-31 23:59:59", at(10)], "timestamp")
+    times = ["1969-12-31 23:59:59", at(10)]
+    floored = apply(spark, lambda time: floor_time(time, 10).cast("string"), times, "timestamp")
     assert floored == ["1969-12-31 23:59:50", "2024-01-01 00:00:10"]
 
 

@@ -13,7 +13,8 @@ from tests.support import ArchiveUnderTest, Rows, assert_quantile, assert_same_r
 
 
 def stored_windows(archive: ArchiveUnderTest) -> Rows:
-    return archive.select("SELECT * EXCLUDE (tumbling, event_count) FROM stored_windows WHERE tumbling", "stored_windows")
+    tumbling = "SELECT * EXCLUDE (tumbling, event_count) FROM stored_windows WHERE tumbling"
+    return archive.select(tumbling, "stored_windows")
 
 
 def live_vectors(archive: ArchiveUnderTest) -> np.ndarray:
@@ -58,7 +59,8 @@ def test_detector_is_trained_on_the_paired_lines(archive):
 def test_benign_baseline_ignores_all_other_windows(archive):
     judged, windows = archive.run(learning.train_benign_baseline), stored_windows(archive)
     scaling = FittedScaling([row for row in windows if row["is_anomaly"] == 0])
-    assert_same_rows(only(judged, *WINDOW_KEY, "is_anomaly", "vector"), without(scaling.with_vectors(windows), *MEASURES))
+    expected = without(scaling.with_vectors(windows), *MEASURES)
+    assert_same_rows(only(judged, *WINDOW_KEY, "is_anomaly", "vector"), expected)
     assert_trained_on([row for row in judged if row["is_anomaly"] == 0], judged)
 
 

@@ -11,7 +11,7 @@ from logsieve.operators.ranks import quantile, running_totals
 from logsieve.operators.selection import QuantileSearch, Values
 from logsieve.operators.thresholds import calibrate_threshold
 from logsieve.session import overridden
-from tests.support import assert_quantile, table, values_of
+from tests.support import assert_quantile, table
 
 
 def by_sorting(values, percent):

@@ -61,7 +61,8 @@ def test_size_must_be_written_as_a_64_bit_integer(spark):
 
 def test_other_types_in_text_fields_read_as_json_text(spark):
     (row,) = parse(spark, ['{"level": 30, "thread": 1.0, "logger": true, "message": {"b": [1], "a": null}}'])
-    assert [row[name] for name in ("level", "thread", "logger", "message")] == ["30", "1.0", "true", '{"b":[1],"a":null}']
+    texts = [row[name] for name in ("level", "thread", "logger", "message")]
+    assert texts == ["30", "1.0", "true", '{"b":[1],"a":null}']
 
 
 def test_a_context_that_is_no_object_is_null(spark):

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from logsieve.errors import MissingInputError
+from logsieve.filesystem import FileSystem, Journal
 from logsieve.operators.labels import pair_by_position
+from logsieve.scratch import materialize
 from logsieve.session import overridden
 from logsieve.sources.line_files import LINE_SCHEMA, LogFiles
 from logsieve.sources.stores import AlertStore
 from logsieve.sources.tables import AppendTable, Batch, MergeTable
 from logsieve.sources.topics import RECORD_SCHEMA, FolderTopic, KafkaTopic, open_topic
+from logsieve.streaming.runtime import CarriedTable, StreamOptions
 from tests.support import at, table, values_of
 
 
@@ -20,9 +23,10 @@ def test_labels_stay_aligned_when_logs_and_sidecars_split_differently(spark, tmp
     folder.mkdir(parents=True)
     sizes = {"big": 5_000, "a+b c%": 7, "short": 20}
     for name, count in sizes.items():
-        lines = ["" if number % 9 == 0 else json.dumps({"n": number, "pad": "x" * 90}) for number in range(1, count + 1)]
+        numbers = range(1, count + 1)
+        lines = ["" if number % 9 == 0 else json.dumps({"n": number, "pad": "x" * 90}) for number in numbers]
         (folder / f"{name}.json").write_text("\n".join(lines) + "\n")
-        (folder / f"{name}_labels.txt").write_text("\n".join(f"{number % 2}" for number in range(1, min(count, 4_990) + 1)))
+        (folder / f"{name}_labels.txt").write_text("\n".join(f"{number % 2}" for number in numbers[:4_990]))
     (folder / "unlabelled.json").write_text("{}\n")
     files = LogFiles(spark, str(folder))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "30000", "spark.sql.files.openCostInBytes": "1"}):
@@ -35,7 +39,8 @@ def test_labels_stay_aligned_when_logs_and_sidecars_split_differently(spark, tmp
 
 
 def test_a_single_log_file_finds_its_sidecar(spark, tmp_path):
-    for name, text in {"x.json": "one\ntwo\n", "x_labels.txt": "1\n0\n", "y.json": "other\n", "y_labels.txt": "0"}.items():
+    texts = {"x.json": "one\ntwo\n", "x_labels.txt": "1\n0\n", "y.json": "other\n", "y_labels.txt": "0"}
+    for name, text in texts.items():
         (tmp_path / name).write_text(text)
     files = LogFiles(spark, (tmp_path / "x.json").as_uri())
     paired = pair_by_position(files.numbered_logs(), files.numbered_labels())
@@ -99,6 +104,29 @@ def test_a_merge_rewrites_only_what_it_touches_and_survives_a_failed_attempt(spa
     assert [folder.rpartition("=")[2] for folder in before & set(totals.current_folders())] == ["mon"]
 
 
+def test_of_two_writers_only_one_gets_the_next_journal_entry(spark, tmp_path):
+    first, second = (Journal(FileSystem(spark, str(tmp_path)), str(tmp_path)) for _ in range(2))
+    first.append({"by": "first"}, after=0)
+    with pytest.raises(FileExistsError):
+        second.append({"by": "second"}, after=0)
+    assert (len(second), second.entry()) == (1, {"by": "first"})
+
+
+def test_intermediate_results_go_to_the_shared_folder(spark):
+    stored = materialize(spark.range(3))
+    assert values_of(stored, "id") == [0, 1, 2]
+    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
+
+
+def test_carried_state_is_pruned_but_never_that_of_an_earlier_run(spark, tmp_path):
+    for numbers in ([0], [1, 2, 3, 4]):
+        carried = CarriedTable(spark, StreamOptions(str(tmp_path)), "total", "id bigint")
+        for batch in (Batch("job", number) for number in numbers):
+            state = carried.save(carried.before(batch).union(spark.range(1)), batch)
+    assert state.count() == 5
+    assert sorted(path.name for path in (tmp_path / "total").iterdir()) == [str(Batch("job", n)) for n in (0, 3, 4)]
+
+
 def test_a_folder_topic_gives_every_message_its_own_position(spark, tmp_path):
     topic = open_topic(spark, f"{tmp_path}?maxFilesPerTrigger=5")
     assert isinstance(topic, FolderTopic)

@@ -53,8 +53,8 @@ def test_huge_sizes_do_not_overflow(spark):
 def test_repeated_and_meaningless_labels_change_no_count(spark):
     logs = events(spark, {}, {}, {"at": 10}, {"at": 20}).drop("is_anomaly")
     labels = table(spark, "seq bigint, is_anomaly int", [(0, 0), (0, 1), (0, 1), (2, 0), (2, 7), (3, None), (9, 1)])
-    windows = labelled_windows(attach_labels(logs, labels))
-    assert values_of(windows, "window_start", "log_count", "is_anomaly") == [(at(0), 2, 1), (at(10), 1, 0), (at(20), 1, None)]
+    windows = values_of(labelled_windows(attach_labels(logs, labels)), "window_start", "log_count", "is_anomaly")
+    assert windows == [(at(0), 2, 1), (at(10), 1, 0), (at(20), 1, None)]
 
 
 def test_the_greatest_text_may_mix_events_but_the_latest_event_never_does(spark):
@@ -77,8 +77,8 @@ def test_chains_run_across_any_number_of_midnights(spark):
             expected.append([client, first, last, 1])
     schema = "client_ip string, first_time timestamp, last_time timestamp, spans bigint"
     rows = table(spark, schema, [(client, at(first), at(last), 1) for client, first, last in spans])
-    chained = chain_spans_by_day(rows, gap, {"spans": F.sum}, longest)
-    assert values_of(chained, *rows.columns) == [(client, at(first), at(last), n) for client, first, last, n in expected]
+    chained = values_of(chain_spans_by_day(rows, gap, {"spans": F.sum}, longest), *rows.columns)
+    assert chained == [(client, at(first), at(last), n) for client, first, last, n in expected]
 
 
 def test_a_sidecar_with_a_header_line_is_found_to_be_shifted(spark):
