@@ -46,7 +46,8 @@ _CONSUMERS = {
     "incidents": (AlertConsumer.group_incidents, IncidentTable),
 }
 
-_LIVE = (locations("logs", "quarantine"), options.stream, options.lateness)
+_LIVE = (locations("logs"), options.stream, options.lateness)
+_FOLLOWER = (*_LIVE, locations("output"), locations("quarantine", required=False))
 
 
 def _command(*accepted: Option) -> Callable[[Command], Command]:
@@ -58,8 +59,8 @@ def _command(*accepted: Option) -> Callable[[Command], Command]:
 
 
 def _live(spark: SparkSession, args: Namespace) -> LiveWindows:
-    records, quarantine = open_topic(spark, args.logs).stream(), AppendTable(spark, args.quarantine)
-    return LiveWindows(records, quarantine, read_stream(args), read_lateness(args))
+    quarantine = AppendTable(spark, args.quarantine) if args.quarantine else None
+    return LiveWindows(open_topic(spark, args.logs).stream(), quarantine, read_stream(args), read_lateness(args))
 
 
 @_command(locations("output"), options.traffic)
@@ -144,7 +145,7 @@ def rollback(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     *_LIVE,
-    locations("alerts"),
+    locations("alerts", "quarantine"),
     options.model,
     options.gate,
     argument("--latest-event", action="store_true", help="represent a window by its latest event"),
@@ -157,19 +158,19 @@ def score(spark: SparkSession, args: Namespace) -> None:
     log.info("%s", job.wait())
 
 
-@_command(*_LIVE, locations("output"))
+@_command(*_FOLLOWER)
 def window_updates(spark: SparkSession, args: Namespace) -> None:
     """Log every version of the log topic's windows."""
     _live(spark, args).log_updates(AppendTable(spark, args.output)).wait()
 
 
-@_command(*_LIVE, locations("output"), options.model)
+@_command(*_FOLLOWER, options.model)
 def closed_windows(spark: SparkSession, args: Namespace) -> None:
     """Append each of the log topic's windows, with its score, once it is final."""
     _live(spark, args).append_closed(read_model(spark, args), AppendTable(spark, args.output)).wait()
 
 
-@_command(*_LIVE, locations("output"), options.model)
+@_command(*_FOLLOWER, options.model)
 def flag_changes(spark: SparkSession, args: Namespace) -> None:
     """Log when a window of the log topic crosses the threshold, and when it falls back."""
     _live(spark, args).log_flag_changes(read_model(spark, args), AppendTable(spark, args.output)).wait()

@@ -36,9 +36,14 @@ def argument(name: str, **details: Any) -> Option:
     return lambda parser: parser.add_argument(name, **details)
 
 
-def locations(*names: str) -> Option:
-    """Required options that say where things are."""
-    return lambda parser: [parser.add_argument(f"--{name}", required=True, help=_LOCATIONS[name]) for name in names]
+def locations(*names: str, required: bool = True) -> Option:
+    """Options that say where things are."""
+
+    def add(parser: ArgumentParser) -> None:
+        for name in names:
+            parser.add_argument(f"--{name}", required=required, help=_LOCATIONS[name])
+
+    return add
 
 
 model_name = argument("--model", default="live", help="the model's name in its folder")

@@ -103,7 +103,7 @@ def stream_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Rehearsal(spark, data_dir, "log_topic")
     versions = run.table("versions")
     for records in run.deliveries().arrivals():
-        run.live(records).log_updates(versions).wait()
+        run.follower(records).log_updates(versions).wait()
     return versions.read()
 
 
@@ -115,7 +115,7 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Rehearsal(spark, data_dir, "log_topic")
     model, closed = run.archive.model(), run.table("closed")
     for records in run.deliveries().arrivals():
-        run.live(records).append_closed(model, closed).wait()
+        run.follower(records).append_closed(model, closed).wait()
     return closed.read()
 
 
@@ -128,5 +128,5 @@ def stream_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Rehearsal(spark, data_dir, "log_topic")
     model, changes = run.archive.model(), run.table("changes")
     for records in run.deliveries().arrivals():
-        run.live(records).log_flag_changes(model, changes).wait()
+        run.follower(records).log_flag_changes(model, changes).wait()
     return changes.read()

@@ -61,6 +61,10 @@ class Rehearsal:
     def live(self, records: DataFrame, lateness: Lateness = Lateness(), once: bool = True) -> LiveWindows:
         return LiveWindows(records, self.table("quarantine"), self.options(once), lateness)
 
+    def follower(self, records: DataFrame) -> LiveWindows:
+        """Windows for a job that runs beside the scoring job, and leaves the quarantine to it."""
+        return LiveWindows(records, None, self.options())
+
     def consumer(self, records: DataFrame) -> AlertConsumer:
         return AlertConsumer(records, self.table("quarantine"), self.options())
 

@@ -40,11 +40,12 @@ _FLAG_SCHEMA = (
 class LiveWindows:
     """Behaviour windows over a stream of topic ``records``, and the jobs that can be started on them.
 
-    Records that are malformed, timeless or too far ahead go to ``quarantine`` with a ``reject_reason``.
+    Records that are malformed, timeless or too far ahead go to ``quarantine`` with a ``reject_reason``. That takes a
+    second query over the topic, so where several jobs follow one topic, give all but one of them None.
     """
 
     records: DataFrame
-    quarantine: AppendTable
+    quarantine: AppendTable | None
     options: StreamOptions
     lateness: Lateness = Lateness()
     windowing: Windowing = SLIDING
@@ -108,9 +109,11 @@ class LiveWindows:
 
     def _start(self, rows: DataFrame, handle: BatchHandler, closed_only: bool = False) -> RunningJob:
         """Start the query for ``rows``, which derive from ``_windows``, and beside it the one for the quarantine."""
+        job = RunningJob(start_query(rows, "windows", handle, self.options, "append" if closed_only else "update"))
+        if self.quarantine is None:
+            return job
         reason = F.coalesce("reject_reason", F.when(self.lateness.is_ahead(), AHEAD))
         set_aside = rejected(self._parsed.withColumn("reject_reason", reason))
-        job = RunningJob(start_query(rows, "windows", handle, self.options, "append" if closed_only else "update"))
         try:
             job.queries.append(start_query(set_aside, "quarantine", self.quarantine.append, self.options))
         except Exception:

@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
+_POLL_SECONDS = 5
+
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -110,7 +112,7 @@ class RunningJob:
     def wait(self) -> RunReport:
         """Block until the job has drained or is stopped. If one query fails, stop the others and raise its error."""
         with self:
-            while not all([query.awaitTermination(1) for query in self.queries]):
+            while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
                 self._tally()
         return self._tally()
 

@@ -101,7 +101,7 @@ def test_a_topic_that_was_fed_twice_can_be_cleaned_and_followed(site):
 
 
 def test_the_live_jobs_agree_with_each_other(site):
-    source, model = "--logs ~/logs --quarantine ~/bad", "--models ~/models --keep-unseen"
+    source, model = "--logs ~/logs", "--models ~/models --keep-unseen"
     assert sum(values_of(site.drain(f"window-updates {source}", "updates"), "event_count")) == 2 * LINES
     scores = values_of(site.read("alerts"), "score")
     assert values_of(site.drain(f"flag-changes {source} {model}", "flags"), "score") == scores
