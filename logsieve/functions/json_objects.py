@@ -32,15 +32,17 @@ def parse_object(text: Column, fields: str) -> Column:
     """A struct of the DDL ``fields``, or null unless ``text`` is exactly one JSON object that fits their types.
 
     Spark's parser stops after the first value and would overlook whatever follows a closing brace. The text is
-    therefore parsed as the first entry of an array whose second entry is the text's own hash: the parser arrives
-    at that seal only if exactly one value precedes it.
+    therefore parsed as an array's entry between two seals, which are one entry apart only if it is exactly one value.
+    A seal is the text's own hash, which a hostile text cannot simply include.
     """
     seal = F.hex(F.xxhash64(text))
-    sealed = F.concat(F.lit('{"entries":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    opening, closing = F.lit('{"entries":[{"seal":"'), F.lit('"}]}')
+    sealed = let(seal, lambda mark: F.concat(opening, mark, F.lit('"},'), text, F.lit(',{"seal":"'), mark, closing))
 
     def unseal(envelope: Column) -> Column:
-        entries = envelope["entries"]
-        return F.when(F.isnull(envelope["damage"]) & (F.get(entries, 1)["seal"] == seal), F.get(entries, 0))
+        before, entry, after = (F.get(envelope["entries"], index) for index in range(3))
+        intact = F.isnull(envelope["damage"]) & (before["seal"] == seal) & (after["seal"] == before["seal"])
+        return F.when(intact, entry)
 
     return let(F.from_json(sealed, f"entries array<struct<{fields}, seal string>>, damage string", _STRICT), unseal)
 

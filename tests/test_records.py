@@ -1,6 +1,7 @@
 """Parsing log lines. The damaged and hostile lines here are made up for the tests."""
 
 import json
+import random
 from datetime import datetime
 
 from hypothesis import given, settings
@@ -21,11 +22,46 @@ def test_anything_but_exactly_one_object_is_malformed(spark):
     lines += ["{}] junk", '{},{"seal":"0"}]} junk', '{"a": 1,}', "{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}']
     lines += ['{"a": "tab\there"}', '{"message": "bad \\q, "level": "INFO"}', '{"x": "\\u12"}', "{} // note", "\f{}"]
     lines += [payload(0) + ' , "anomaly_score": 2}', payload(0)[:-1], '{"context": {"a": [1,]}}']
+    lines += ['{}],"entries":[{}', '{}],"entries":[{"seal":"0"},{},{"seal":"0"}]}']
     for row in parse(spark, lines):
         assert row["reject_reason"] == "malformed", row["payload"]
         assert all(row[name] is None for name in LOG_FIELDS)
 
 
+def decode(line):
+    """The object on a line according to Python, or None."""
+
+    def refuse(name):
+        raise ValueError(name)
+
+    try:
+        value = json.loads(line, parse_constant=refuse)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def test_lines_with_random_damage_are_read_as_python_reads_them(spark):
+    draw, lines = random.Random(0), []
+    pieces = [*'{}[]",:\\ \t\n.-+e01/\'é\x00', "", "", "null", "true", "{}", '"x":1,', "\\u00", '"bytes_sent":']
+    for _ in range(6_000):
+        line = payload(0, size=12, anomaly_score=2.5, tags=[1, {"a": None}])
+        for _ in range(draw.randint(1, 3)):
+            cut = draw.randrange(len(line) + 1)
+            line = line[:cut] + draw.choice(pieces) + line[cut + draw.choice([0, 0, 1, 2]) :]
+        lines.append(line)
+    for row in parse(spark, lines, parse_alerts):
+        log = decode(row["payload"])
+        assert (row["reject_reason"] == "malformed") == (log is None), row["payload"]
+        if log is not None:
+            context = log["context"] if isinstance(log.get("context"), dict) else {}
+            size, score = context.get("bytes_sent"), log.get("anomaly_score")
+            assert row["bytes_sent"] == (size if type(size) is int else None), row["payload"]
+            assert row["score"] == (score if type(score) in (int, float) else None), row["payload"]
+            for name, value in {"message": log.get("message"), "client_ip": context.get("client_ip")}.items():
+                assert row[name] == value or json.loads(row[name]) == value, row["payload"]
+
+
 def test_objects_without_a_readable_time_keep_their_other_fields(spark):
     lines = ["{}", ' \t{"@timestamp": null, "level": "A"}\r\n', '{"@timestamp": "", "level": "B"}', '{"@timestamp": 5}']
     assert [(row["reject_reason"], row["ts_text"], row["level"]) for row in parse(spark, lines)] == [
