@@ -5,6 +5,10 @@ class LogSieveError(Exception):
     """Base of the errors whose message is meant for the person running the job."""
 
 
+class InvalidOptionError(LogSieveError, ValueError):
+    """A job was given an option with which it cannot work."""
+
+
 class MissingInputError(LogSieveError):
     """There are no logs, labels or windows to work on."""
 

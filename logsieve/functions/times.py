@@ -34,6 +34,11 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def day_number(time: Column | str) -> Column:
+    """Days since 1970. Unlike a date, this can go to Python and back for any year that a broken clock may give."""
+    return F.unix_date(F.to_date(time))
+
+
 def daily_bucket(day: Column | str, prefix: str = "alerts-") -> Column:
     """The name of a day's bucket in the alert store, such as ``alerts-2024.12.31``."""
     return F.concat(F.lit(prefix), F.date_format(day, "yyyy.MM.dd"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from logsieve.errors import LogSieveError
+from logsieve.errors import InvalidOptionError
 from logsieve.sources.stores import AlertStore
 from logsieve.sources.tables import Batch
 
@@ -13,7 +13,7 @@ def compact_store(source: AlertStore, target: AlertStore) -> None:
     The alerts are ordered by client and time, so that a search for one client skips most of each day.
     """
     if source.path == target.path:
-        raise LogSieveError("A store cannot be compacted into itself")
+        raise InvalidOptionError("A store cannot be compacted into itself")
     alerts = source.read()
     order = ("alert_date", "client_ip", "event_time")
     # The hash lets even the alerts of one client and instant be cut into several ranges.

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.errors import MissingInputError
+from logsieve.functions.times import day_number
 from logsieve.model import Detector
 from logsieve.operators.evaluation import evaluate
 from logsieve.operators.labels import LABEL, is_attack
@@ -20,6 +21,8 @@ from logsieve.sources.registry import ModelRegistry
 
 log = logging.getLogger(__name__)
 
+_EPOCH = date(1970, 1, 1)
+
 DECISION_SCHEMA = (
     "run_date date, incumbent string, incumbent_f1 double, challenger string, challenger_f1 double, "
     "predecessor string, predecessor_f1 double, action string, serving string"
@@ -57,6 +60,10 @@ class Decision:
     serving: str
 
 
+def _days_before(day: date, time: str) -> Column:
+    return (day - _EPOCH).days - day_number(time)
+
+
 def by_day(windows: DataFrame) -> DataFrame:
     """Store windows by their ``window_date``, so that each run reads only the days that it needs."""
     return materialize(windows.withColumn("window_date", F.to_date("window_start")), partition_by=["window_date"])
@@ -70,12 +77,12 @@ def retrain(
     The action is ``promoted`` if the new model wins, ``rolled_back`` if the one that served before does, and else
     ``kept``. ``windows`` are labelled and come from ``by_day``.
     """
-    window_date = F.col("window_date")
-    history = windows.where((window_date < day) & (window_date >= F.date_sub(F.lit(day), policy.history_days)))
+    age = _days_before(day, "window_date")
+    history = windows.where(age.between(1, policy.history_days))
     challenger = registry.register(fit_detector(history, f"trained for {day}", policy.training))
     incumbent, predecessor = registry.serving(), registry.predecessor()
 
-    trial = windows.where((window_date == day) & F.col(LABEL).isNotNull())
+    trial = windows.where((age == 0) & F.col(LABEL).isNotNull())
     quality = _attack_f1(trial, [model for model in (incumbent, challenger, predecessor) if model])
     incumbent_f1, challenger_f1 = quality[incumbent.name], quality[challenger.name]
     predecessor_f1 = quality[predecessor.name] if predecessor else None
@@ -105,7 +112,7 @@ def retrain_on_events(
     events: DataFrame, registry: ModelRegistry, day: date, policy: RetrainingPolicy = RetrainingPolicy()
 ) -> Decision:
     """One scheduled run: ``retrain`` on the windows of those labelled events that fall on the days it needs."""
-    needed = F.to_date("event_time").between(day - timedelta(policy.history_days), day)
+    needed = _days_before(day, "event_time").between(0, policy.history_days)
     return retrain(by_day(labelled_windows(events.where(needed))), registry, day, policy)
 
 
@@ -123,12 +130,13 @@ def retrain_on_schedule(
 ) -> list[Decision]:
     """Make every run that falls due over a history of labelled windows, in order."""
     dated = by_day(windows)
-    attacks = dict(dated.groupBy("window_date").agg(F.count_if(is_attack())).collect())
+    attacks = dict(dated.groupBy(day_number("window_date")).agg(F.count_if(is_attack())).collect())
     decisions: list[Decision] = []
-    for day in sorted(day for day, count in attacks.items() if count >= policy.min_attacks):
-        has_history = any(0 < (day - earlier).days <= policy.history_days for earlier in attacks)
-        is_due = not decisions or day - decisions[-1].run_date >= timedelta(policy.every_days)
-        if has_history and is_due:
+    for number in sorted(number for number, count in attacks.items() if count >= policy.min_attacks):
+        if not any(number - back in attacks for back in range(1, policy.history_days + 1)):
+            continue
+        day = _EPOCH + timedelta(number)
+        if not decisions or day - decisions[-1].run_date >= timedelta(policy.every_days):
             try:
                 decisions.append(retrain(dated, registry, day, policy))
             except MissingInputError as error:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logsieve.functions.basics import total
 from logsieve.functions.json_objects import with_score
-from logsieve.functions.times import add_seconds, floor_time
+from logsieve.functions.times import add_seconds, day_number, floor_time
 from logsieve.model import Detector
 from logsieve.operators.frames import join_with_null_keys, top_per_group
 from logsieve.operators.hot_keys import once_per_salt, salts_in_use, with_salt
@@ -72,7 +72,7 @@ def near_misses(scored: DataFrame, count: int = 20) -> DataFrame:
 
 def risk_profiles(scored: DataFrame) -> DataFrame:
     """Per client: how often, on how many days and how badly it was flagged, with its exact median score."""
-    age = -F.unix_date(F.to_date("window_start"))
+    age = -day_number("window_start")
     scores = scored.groupBy("client_ip", "score", "flagged", age.alias("age")).agg(
         F.count("*").alias("windows"), F.min("window_start").alias("first"), F.max("window_start").alias("last")
     )

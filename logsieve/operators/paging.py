@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsieve.errors import InvalidOptionError
 from logsieve.functions.times import MICROS_PER_SECOND
 
 # A *run* is an alert, at a broker ``time`` in microseconds, and the number of ``alerts`` from it up to the next run.
@@ -31,7 +32,7 @@ def decide_pages(alerts: DataFrame, earlier: DataFrame, wait: int) -> DataFrame:
     The result has the columns ``DECISION_SCHEMA``. Pass it to ``new_pages``, and as ``earlier`` with the next alerts.
     """
     if wait < 1:
-        raise ValueError("The wait between pages must be at least a second")
+        raise InvalidOptionError("The wait between pages must be at least a second")
     wait_us = wait * MICROS_PER_SECOND
     second = F.col("time") - F.pmod("time", F.lit(MICROS_PER_SECOND))
     instants = (

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from logsieve.errors import InvalidOptionError
 from logsieve.model import Detector
 from logsieve.operators.clustering import CLUSTERS, MAX_ITERATIONS, SEED, fit_clusters, stored_points
 from logsieve.operators.features import fit_scaling
@@ -30,9 +31,9 @@ class TrainingOptions:
 
     def __post_init__(self) -> None:
         if self.clusters < 1 or self.max_iterations < 0:
-            raise ValueError("Training needs at least one cluster, and a limit on iterations that is not negative")
+            raise InvalidOptionError("Training needs at least one cluster and no fewer than zero iterations")
         if not 0 < self.percentile <= 100:
-            raise ValueError("The percentile must be above 0 and at most 100")
+            raise InvalidOptionError("The percentile must be above 0 and at most 100")
 
 
 def fit_detector(windows: DataFrame, name: str, options: TrainingOptions = TrainingOptions()) -> Detector:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.functions.basics import constant, total
+from logsieve.functions.times import day_number
 from logsieve.model import Detector, Scaling
 from logsieve.operators.clustering import CLUSTERS, Assigner, Cluster, count_points, fit_clusters, refine, stored_points
 from logsieve.operators.frames import summary_table
@@ -61,20 +62,21 @@ def follow_traffic(windows: DataFrame, model: Detector, decay: float = 0.5) -> D
     One row per day and cluster, with the centre and weight after that day. The points are stored by day, so that
     all updates together read them once.
     """
-    dated = windows.withColumn("window_date", F.to_date("window_start"))
-    points = materialize(count_points(dated, model.scaling, ["window_date"]), partition_by=["window_date"])
-    days = sorted(row.window_date for row in points.select("window_date").distinct().collect())
+    dated = windows.withColumn("day", day_number("window_start"))
+    points = materialize(count_points(dated, model.scaling, ["day"]), partition_by=["day"])
+    days = sorted(row.day for row in points.select("day").distinct().collect())
     assigner = Assigner(len(model.centres))
     centres, weights, rows = list(model.centres), [1.0] * len(model.centres), []
     for day in days:
-        (clusters,) = assigner.measure(points.where(F.col("window_date") == day), [tuple(centres)])
+        (clusters,) = assigner.measure(points.where(F.col("day") == day), [tuple(centres)])
         for number, cluster in enumerate(clusters):
             inertia = weights[number] * decay
             centre, weight = cluster.moved(inertia), inertia + cluster.windows
             centres[number], weights[number] = centre, weight
             rows.append(dict(window_date=day, cluster=number, windows=cluster.windows, centre=centre, weight=weight))
-    schema = "window_date date, cluster int, windows bigint, centre array<double>, weight double"
-    return summary_table(windows.sparkSession, rows, schema)
+    schema = "window_date int, cluster int, windows bigint, centre array<double>, weight double"
+    updates = summary_table(windows.sparkSession, rows, schema)
+    return updates.withColumn("window_date", F.date_from_unix_date("window_date"))
 
 
 def compare_cluster_counts(windows: DataFrame, scaling: Scaling, sizes: Sequence[int] = range(2, 9)) -> DataFrame:

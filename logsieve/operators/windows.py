@@ -11,6 +11,7 @@ from math import gcd, lcm
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsieve.errors import InvalidOptionError
 from logsieve.functions.times import add_seconds, floor_time
 from logsieve.operators.frames import named
 from logsieve.operators.labels import LABEL
@@ -29,7 +30,7 @@ class Windowing:
 
     def __post_init__(self) -> None:
         if self.slide < 1 or self.length < self.slide or self.length % self.slide:
-            raise ValueError("A window's length must be a whole number of slides, and a slide at least a second")
+            raise InvalidOptionError("A window must last a whole number of slides, and a slide at least a second")
 
 
 TUMBLING = Windowing(length=10, slide=10)

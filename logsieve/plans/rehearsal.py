@@ -17,8 +17,8 @@ from logsieve.streaming.consumers import AlertConsumer
 from logsieve.streaming.live import LiveWindows
 from logsieve.streaming.runtime import StreamOptions
 
-# Compressed input per state partition. Streaming state cannot be re-partitioned, so it is sized up front: one
-# partition per core, unless that would take them outside these bounds.
+# Compressed input per state partition. Streaming state cannot be re-partitioned, so it is sized up front: the same
+# number of partitions for each core, as few as these bounds allow.
 _LEAST_BYTES = 2**19
 _MOST_BYTES = 2**24
 
@@ -55,8 +55,9 @@ class Rehearsal:
         """Options that resume the same job at every start, with its state sized for the source."""
         size = FileSystem(self.spark, self.archive.path).size(self.archive.location(self._source))
         cores = self.spark.sparkContext.defaultParallelism
-        partitions = max(math.ceil(size / _MOST_BYTES), min(cores, size // _LEAST_BYTES), 1)
-        return StreamOptions(self.path("checkpoint"), once, state_partitions=partitions, rocksdb=partitions > cores)
+        per_core = math.ceil(size / (cores * _MOST_BYTES))
+        partitions = max(min(cores * per_core, size // _LEAST_BYTES), 1)
+        return StreamOptions(self.path("checkpoint"), once, state_partitions=partitions, rocksdb=per_core > 1)
 
     def live(self, records: DataFrame, lateness: Lateness = Lateness(), once: bool = True) -> LiveWindows:
         return LiveWindows(records, self.table("quarantine"), self.options(once), lateness)

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.functions.times import add_seconds, floor_time
+from logsieve.functions.times import add_seconds, day_number, floor_time
 from logsieve.operators.alerts import THREAT_RULES, UNKNOWN, ThreatRule, explain_alerts, for_store, issue_notices
 from logsieve.operators.frames import select_once
 from logsieve.operators.paging import DECISION_SCHEMA, decide_pages, new_pages
@@ -29,7 +29,7 @@ class IncidentTable(MergeTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: int = QUIET_SECONDS) -> None:
-        super().__init__(spark, path, F.concat_ws("_", _day_number("first_time"), _day_number("last_time")))
+        super().__init__(spark, path, F.concat_ws("_", day_number("first_time"), day_number("last_time")))
         self._gap = gap
 
     def add(self, alerts: DataFrame, load: str) -> None:
@@ -49,16 +49,12 @@ class IncidentTable(MergeTable):
             self.commit(chain_spans(together, self._gap, {"alerts": F.sum, "peak_score": F.max}), load, touched)
 
     def _within_reach(self, spans: DataFrame) -> list[str]:
-        reach = _day_number(add_seconds("first_time", -self._gap)), _day_number(add_seconds("last_time", self._gap))
+        reach = day_number(add_seconds("first_time", -self._gap)), day_number(add_seconds("last_time", self._gap))
         days = [row[0] for row in spans.select(F.explode(F.sequence(*reach))).distinct().collect()]
         bounds = {name: tuple(map(int, name.split("_"))) for name in self.partitions()}
         return [name for name, (first, last) in bounds.items() if any(first <= day <= last for day in days)]
 
 
-def _day_number(time: Column | str) -> Column:
-    return F.unix_date(F.to_date(time))
-
-
 @dataclass(frozen=True)
 class AlertConsumer:
     """The jobs that can be started on a stream of alert topic ``records``."""

@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsieve.errors import InvalidOptionError
 from logsieve.functions.times import QUARTER_HOUR, add_seconds, floor_time
 from logsieve.model import MEASURES, Detector
 from logsieve.operators.alerts import to_alerts
@@ -52,7 +53,7 @@ class LiveWindows:
 
     def __post_init__(self) -> None:
         if self.lateness.allowance % self.windowing.slide:
-            raise ValueError("The lateness allowance must be a whole number of slides")
+            raise InvalidOptionError("The lateness allowance must be a whole number of slides")
 
     def publish_alerts(
         self,

@@ -41,6 +41,9 @@ STRAY_TIMES = [
     "1970-01-01T00:00:00Z",
     "1900-01-01 00:00:00",
     "2099-06-01T00:00:00",
+    "0001-01-03T00:00:00Z",
+    "1582-10-10T12:00:00",
+    "9999-12-30T23:59:59",
 ]
 EXTRA_MEMBERS = [
     '"anomaly_score": 9.5',

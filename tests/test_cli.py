@@ -59,11 +59,13 @@ def site(spark, tmp_path_factory) -> Site:
     return site
 
 
-def test_a_missing_model_or_a_taken_name_ends_a_command_with_a_message(site, caplog):
+def test_a_missing_model_a_taken_name_or_a_bad_option_ends_a_command_with_a_message(site, caplog):
     score = "score --logs ~/logs --alerts ~/alerts --registry ~/none --quarantine ~/bad --checkpoint ~/unused --once"
     assert site.status(score) == 1
     assert site.status("generate --output ~/files") == 1
-    assert "No model has been promoted" in caplog.text and "already is a log file" in caplog.text
+    assert site.status("train --files ~/files --models ~/models --quarantine ~/bad --percentile 101") == 1
+    for message in ("No model has been promoted", "already is a log file", "at most 100"):
+        assert message in caplog.text
 
 
 def test_invented_attacks_end_up_as_explained_alerts(site, capsys):
