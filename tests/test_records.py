@@ -22,6 +22,7 @@ def test_anything_but_exactly_one_object_is_malformed(spark):
     lines += ["{}] junk", '{},{"seal":"0"}]} junk', '{"a": 1,}', "{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}']
     lines += ['{"a": "tab\there"}', '{"message": "bad \\q, "level": "INFO"}', '{"x": "\\u12"}', "{} // note", "\f{}"]
     lines += [payload(0) + ' , "anomaly_score": 2}', payload(0)[:-1], '{"context": {"a": [1,]}}']
+    lines += ['{"context": 1}}', '{"context": {}} {', '[{"context": {}}', "\N{BYTE ORDER MARK}" + payload(0)]
     lines += ['{}],"entries":[{}', '{}],"entries":[{"seal":"0"},{},{"seal":"0"}]}']
     for row in parse(spark, lines):
         assert row["reject_reason"] == "malformed", row["payload"]
