@@ -33,6 +33,7 @@ class Windowing:
             raise InvalidOptionError("A window must last a whole number of slides, and a slide at least a second")
 
 
+# The detector's windows, for training and for live scoring.
 TUMBLING = Windowing(length=10, slide=10)
 SLIDING = Windowing(length=10, slide=5)
 

@@ -53,4 +53,5 @@ class Archive:
         return attach_labels(self.events(), self.table("app_log_labels"), how)
 
     def model(self, name: str = "live") -> Detector:
-        return ModelStore(self.spark, self.location("detector_models")).load(name)
+        """An archived model. One without a readable threshold gets the fallback, with a warning."""
+        return ModelStore(self.spark, self.location("detector_models")).load(name, allow_fallback=True)

@@ -1,4 +1,7 @@
-"""Column expressions against their Python counterparts."""
+"""Column expressions against their Python counterparts.
+
+The odd and hostile texts here are made up for the tests.
+"""
 
 import json
 import random

@@ -1,4 +1,7 @@
-"""Batch jobs, also when they are run again."""
+"""Batch jobs, also when they are run again.
+
+The attack messages and damaged lines here are made up for the tests.
+"""
 
 import json
 from collections import Counter

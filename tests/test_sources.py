@@ -1,4 +1,7 @@
-"""Log files, topics and restartable tables."""
+"""Log files, topics and restartable tables.
+
+The damaged files and bytes here are made up for the tests.
+"""
 
 import json
 

@@ -1,4 +1,7 @@
-"""The streaming jobs across restarts, and across crashes between writing a batch and committing it."""
+"""The streaming jobs across restarts, and across crashes between writing a batch and committing it.
+
+The damaged records here are made up for the tests.
+"""
 
 import json
 import random

@@ -1,4 +1,7 @@
-"""Behaviour windows, their labels, and the sessions made from them."""
+"""Behaviour windows, their labels, and the sessions made from them.
+
+The attack messages here are made up for the tests.
+"""
 
 import json
 import random
