@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,11 +61,14 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a new file that readers see whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
         stream = self._store.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
@@ -75,6 +80,16 @@ class FileSystem:
         self._store.deleteOnExit(self._path(path))
         return path
 
+    @contextmanager
+    def working_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """A temporary folder that is removed as soon as the ``with`` block ends."""
+        path = self.make_temporary_folder(parent, prefix)
+        try:
+            yield path
+        finally:
+            self._store.delete(self._path(path), True)
+            self._store.cancelDeleteOnExit(self._path(path))
+
     def make_rotating_folder(self, path: str, keep: int) -> None:
         """Create a folder, and remove all but the last ``keep`` that this object has created in this way.
 

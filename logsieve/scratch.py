@@ -1,5 +1,6 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
+import itertools
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsieve.errors import LogSieveError
 from logsieve.filesystem import FileSystem
+from logsieve.session import overridden
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,6 +45,40 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Workspace:
+    """The intermediate tables of one run of an operator.
+
+    A step's shuffle files are released once its table is written, so the run needs as much disk as its largest step
+    rather than as all steps together.
+    """
+
+    def __init__(self, folder: str) -> None:
+        self._folder = folder
+        self._numbers = itertools.count()
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for a table that is needed only while the workspace is open."""
+        return self._write(rows, f"{self._folder}/{next(self._numbers)}")
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``: the table outlives the workspace."""
+        return self._write(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
+
+    @staticmethod
+    def _write(rows: DataFrame, path: str) -> DataFrame:
+        with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A ``Workspace`` in the shared folder, whose saved tables are removed when the ``with`` block ends."""
+    parent = shared_folder(spark)
+    with FileSystem(spark, parent).working_folder(parent, "logsieve-steps") as folder:
+        yield Workspace(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a ``with`` block. Lost blocks are recomputed from their lineage."""

@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -21,7 +22,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_OVERRIDING = threading.RLock()
+_OVERRIDING: WeakKeyDictionary = WeakKeyDictionary()
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -37,7 +38,7 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
     Threads share a session's settings, so they take turns.
     """
-    with _OVERRIDING:
+    with _OVERRIDING.setdefault(spark, threading.RLock()):
         before = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():
