@@ -1,0 +1,50 @@
+"""Telling rows about their group when one group may hold a large share of the table.
+
+A group is split into as many salted parts as a shuffle has partitions. The parts are aggregated on their own, only
+their results meet in one task, and the outcome is joined back part by part. Keys must not be null. The rows are read
+twice, so they should come from a table.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+# An aggregate that can merge its own results, such as ``F.min`` or ``F.sum``, and what it aggregates.
+Total = tuple[Callable[[Column | str], Column], Column | str]
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salted(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Add a ``salt`` that depends on ``identity`` alone, so that a retried task deals its rows alike."""
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*identity), F.lit(shuffle_width(rows.sparkSession))))
+
+
+def totals_per_salt(rows: DataFrame, keys: Sequence[str], **totals: Total) -> DataFrame:
+    """For each ``salt`` that occurs in a group of ``salted`` rows, one row with the totals of the whole group."""
+    parts = rows.groupBy(*keys, "salt").agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
+    group = Window.partitionBy(*keys)
+    return parts.select(*keys, "salt", *(merge(name).over(group).alias(name) for name, (merge, _) in totals.items()))
+
+
+def with_totals(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], **totals: Total) -> DataFrame:
+    """Add the totals of each row's group. ``identity`` names columns that tell the rows of a group apart."""
+    rows = salted(rows, identity)
+    return rows.join(totals_per_salt(rows, keys, **totals), [*keys, "salt"]).drop("salt")
+
+
+def with_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """A left join to a table with one row per key. That row is copied once for each salt that asks for it."""
+    rows = salted(rows, identity)
+    asked_for = rows.select(*keys, "salt").distinct().join(lookup, list(keys))
+    return rows.join(asked_for, [*keys, "salt"], "left").drop("salt")
+
+
+def with_piece(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], weight: Column, limit: int) -> DataFrame:
+    """Add a ``piece`` number that cuts each group at random into pieces of an expected weight of at most ``limit``."""
+    weighed = with_totals(rows, keys, identity, group_weight=(F.sum, weight))
+    pieces = F.greatest(F.ceil(F.col("group_weight") / limit), F.lit(1))
+    return weighed.withColumn("piece", F.pmod(F.xxhash64(*identity, *keys), pieces)).drop("group_weight")
