@@ -39,6 +39,10 @@ class FileSystem:
         """The bytes in a file, or in all files below a folder."""
         return self._store.getContentSummary(self._path(path)).getLength()
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme, which means the same on every machine."""
+        return self._store.makeQualified(self._path(path)).toString()
+
     def depth(self, path: str) -> int:
         """The number of components in the absolute form of a path."""
         return self._store.makeQualified(self._path(path)).depth()
