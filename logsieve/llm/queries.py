@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from logsieve.llm.bpe import BytePairCodec, Vocabulary, packed_ids
 from logsieve.llm.corpus import read_table
+from logsieve.llm.decontamination import flag_contaminated
 from logsieve.llm.exact_dedup import find_exact_duplicates
 from logsieve.llm.jaccard_join import Similarity, near_duplicate_components
+from logsieve.llm.language import document_evidence, fit_text_model, identify_languages, is_accepted, page_evidence
+from logsieve.llm.line_dedup import remove_repeated_lines
+from logsieve.llm.quality import classify_and_resample
 from logsieve.llm.substring_dedup import remove_repeated_spans
+from logsieve.llm.warc import normalise_archives, read_index, read_records, write_archives
+from logsieve.scratch import scratch_folder
 
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,3 +52,47 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's record, after it was written to a whole-file gzip archive, normalised, and fetched by the index."""
+    scratch = scratch_folder(spark, "warc")
+    normalise_archives(write_archives(read_table(spark, folder, "pages"), f"{scratch}/whole"), f"{scratch}/members")
+    is_response = F.col("record_type") == "response"
+    size = F.when(is_response, F.octet_length("payload")).otherwise(F.col("declared_bytes"))
+    digest = F.when(is_response, F.sha2("payload", 256)).otherwise(F.substring_index("declared_digest", ":", -1))
+    return read_records(read_index(spark, f"{scratch}/members")).select(
+        "page_id",
+        size.alias("payload_bytes"),
+        digest.alias("payload_digest"),
+        "record_type",
+        F.col("refers_to_page").alias("refers_to"),
+    )
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier one, exactly or with up to two edits."""
+    return remove_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def quality_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's weight against those labelled good, its verdict, and its place in a sample of half the corpus."""
+    return classify_and_resample(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document and of each web page, by a text model that is learnt from the documents.
+
+    Pages have a ``page_id``, and the negative ``doc_id`` of ``-1 - page_id``, so that one column names every text.
+    """
+    documents, pages = (read_table(spark, folder, name) for name in ("documents", "pages"))
+    model = fit_text_model(documents)
+    of_pages = identify_languages(page_evidence(pages), model)
+    of_pages = of_pages.withColumns({"page_id": F.col("doc_id"), "doc_id": F.bitwise_not("doc_id")})
+    found = identify_languages(document_evidence(documents), model).unionByName(of_pages, allowMissingColumns=True)
+    return found.withColumn("kept", is_accepted())
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items each document contains, as they are or with other numbers, names and units."""
+    return flag_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
