@@ -12,13 +12,7 @@ from logsieve.operators.hot_keys import bundle, unbundle
 from logsieve.operators.records import accepted, parse_logs
 from logsieve.plans import alerting, behaviour, detection, intake, quality
 from logsieve.session import overridden
-from tests.support import COUNTING_MODEL, payload, records, table, values_of
-
-LIKE_A_LARGE_INPUT = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.enabled": "false",
-    "spark.sql.shuffle.partitions": "8",
-}
+from tests.support import COUNTING_MODEL, LIKE_A_LARGE_INPUT, payload, records, table, values_of
 
 
 @pytest.fixture
