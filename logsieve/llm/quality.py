@@ -99,11 +99,14 @@ def fit_threshold(labelled: DataFrame) -> float:
     return float(bins[cut - 1] + 1 + bins[cut]) / 2 * _THRESHOLD_STEP if cut else -math.inf
 
 
-def classify_and_resample(documents: DataFrame, labels: DataFrame, share: float = 0.5, seed: int = 0) -> DataFrame:
+def classify_and_resample(
+    documents: DataFrame, labels: DataFrame, share: float = 0.5, seed: int = 0, max_target: int = 1_000_000
+) -> DataFrame:
     """``weigh_documents`` and ``gumbel_top_k`` for a ``share`` of the documents, and the classifier's verdict ``kept``.
 
-    The target is the documents whose ``quality`` in ``labels`` is 1. A quarter of the labelled ones is held out of it
-    to set the threshold. Labels other than 0 and 1 say nothing, and of conflicting ones the lower counts.
+    The target is the documents whose ``quality`` in ``labels`` is 1, or a random ``max_target`` of them: their ids are
+    broadcast, so that no text is shuffled. The raw model covers all documents. A quarter of the labelled ones is held
+    out to set the threshold. Labels other than 0 and 1 say nothing, and of conflicting ones the lower counts.
 
     A null, empty or blank text has no score and is not kept. Long texts are weighed whole. Rows without an id are left
     out, rows that repeat one count once, other columns are ignored, and an empty table gives no rows.
@@ -113,14 +116,19 @@ def classify_and_resample(documents: DataFrame, labels: DataFrame, share: float
     with workspace(documents.sparkSession) as work:
         told = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
         told = work.save(told.withColumn("held_out", uniform(F.lit(seed), F.col("doc_id")) < _HELD_OUT_SHARE))
-        texts = texts_of(documents)
-        model = fit_importance_model(texts, texts.join(told.where("quality = 1 AND NOT held_out"), "doc_id", "semi"))
+        texts, target = texts_of(documents), _at_most(told.where("quality = 1 AND NOT held_out"), max_target)
+        model = fit_importance_model(texts, texts.join(F.broadcast(work.save(target)), "doc_id", "semi"))
         weighed = work.save(weigh_documents(texts, model))
         threshold = fit_threshold(weighed.join(told.where("held_out"), "doc_id"))
         judged = weighed.withColumn("kept", F.coalesce(F.col("score") >= threshold, F.lit(False)))
         return work.result(judged.join(gumbel_top_k(weighed, round(share * weighed.count()), seed), "doc_id"))
 
 
+def _at_most(rows: DataFrame, count: int) -> DataFrame:
+    drawn = rows.select("doc_id").where(uniform(F.lit("target"), F.col("doc_id")) * rows.count() < count)
+    return drawn.orderBy(F.xxhash64("doc_id")).limit(count)
+
+
 def _features(texts: pa.Array, bits: int) -> list[Ragged]:
     """The buckets of each text's tokens and of its pairs of tokens.
 
