@@ -66,7 +66,7 @@ def near_duplicate_components(documents: DataFrame, similarity: Similarity = Sim
     id are left out, rows that repeat one count once, other columns are ignored, and an empty table gives no rows.
     """
     with workspace(documents.sparkSession) as work:
-        matrix = _TokenGroupMatrix(texts_of(documents), similarity, work)
+        matrix = TokenGroupMatrix(texts_of(documents), similarity, work)
         early = connected_components(matrix.spanning_links(matrix.likely_groups()), work)
         further = matrix.spanning_links(matrix.possible_groups(apart_from=early))
         components = connected_components(further.union(early), work).withColumnRenamed("doc_id", "class_id")
@@ -82,7 +82,7 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     ``near_duplicate_components``.
     """
     with workspace(documents.sparkSession) as work:
-        matrix = _TokenGroupMatrix(texts_of(documents), similarity, work)
+        matrix = TokenGroupMatrix(texts_of(documents), similarity, work)
         nothing_yet = matrix.classes.select("doc_id", F.col("doc_id").alias("component_id")).limit(0)
         links = matrix.all_links(matrix.own_groups().union(matrix.possible_groups(apart_from=nothing_yet)))
         return work.result(links.distinct()), work.result(matrix.classes.select("doc_id", "class_id"))
@@ -94,7 +94,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return without_documents(documents, components.where("doc_id != component_id"))
 
 
-class _TokenGroupMatrix:
+class TokenGroupMatrix:
     """The stored groups of one corpus. *Candidates* are rows of a query's ``doc_id`` and a ``group_id`` to try."""
 
     def __init__(self, texts: DataFrame, similarity: Similarity, work: Workspace) -> None:

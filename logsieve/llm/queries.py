@@ -27,7 +27,8 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component, where links share 90% of their three-word shingles."""
-    return near_duplicate_components(read_table(spark, folder, "documents"), Similarity(words=3, percent=90))
+    found = near_duplicate_components(read_table(spark, folder, "documents"), Similarity(words=3, percent=90))
+    return found.select("doc_id", "n_shingles", "component_id")
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ def find_repeated_spans(documents: DataFrame, min_bytes: int = 100, shard_bytes:
         raise InvalidOptionError(f"Repeats can be sought from 32 to 65,536 bytes on, not from {min_bytes}")
     with workspace(documents.sparkSession) as work:
         stretches = work.save(_suspect_stretches(texts_of(documents), min_bytes, work))
-        shards = _deal_to_shards(stretches, min_bytes, shard_bytes, work)
+        shards = deal_to_shards(stretches, min_bytes, shard_bytes, work)
         sort = partial(_first_windows, width=min_bytes)
         firsts = map_groups(shards, ["shard"], sort, "doc_id bigint, start bigint, windows bigint")
         suspects = stretches.select("doc_id", "start", (F.octet_length("content") - min_bytes + 1).alias("windows"))
@@ -107,7 +107,7 @@ def _stretches(
     return pa.record_batch({"doc_id": doc_ids, "start": places, "content": cut.to_binary()})
 
 
-def _deal_to_shards(stretches: DataFrame, width: int, shard_bytes: int, work: Workspace) -> DataFrame:
+def deal_to_shards(stretches: DataFrame, width: int, shard_bytes: int, work: Workspace) -> DataFrame:
     """Pieces with their ``shard``, among them the first occurrence of every window of the stretches."""
     dealt, total_bytes = [], 0
     for gram in _anchor_lengths(width):
