@@ -15,7 +15,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_COMMA = rf'(?:{_STRING}|[^",]++)++'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
-# The JSON kind behind each type that Spark gives a parsed value.
+# The JSON kind behind each type that Spark gives a parsed scalar, and behind each opening bracket.
 _KINDS = {
     "STRING": "string",
     "BIGINT": "number",
@@ -23,10 +23,12 @@ _KINDS = {
     "DOUBLE": "number",
     "BOOLEAN": "boolean",
     "VOID": "null",
-    "ARRAY": "array",
-    "OBJECT": "object",
+    "[": "array",
+    "{": "object",
 }
 
+_PIECES_PER_BLOCK = 256
+
 
 def parse_object(text: Column, fields: str) -> Column:
     """A struct of the DDL ``fields``, or null unless ``text`` is exactly one JSON object that fits their types.
@@ -47,15 +49,26 @@ def parse_object(text: Column, fields: str) -> Column:
     return let(F.from_json(sealed, f"entries array<struct<{fields}, seal string>>, damage string", _STRICT), unseal)
 
 
+def _sql_type(value: Column) -> Column:
+    """The type of a scalar variant, and the opening bracket of any other.
+
+    Spark fails to describe an object if one of the keys within it has half a surrogate pair.
+    """
+
+    def described(first: Column) -> Column:
+        return F.when(first.isin("[", "{"), first).otherwise(F.substring_index(F.schema_of_variant(value), "(", 1))
+
+    return let(F.left(F.to_json(value), F.lit(1)), described)
+
+
 def json_type(value: Column) -> Column:
     """The JSON kind of a variant: ``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
-    sql_type = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    return constant(_KINDS, "map<string, string>")[sql_type]
+    return constant(_KINDS, "map<string, string>")[_sql_type(value)]
 
 
 def json_integer(value: Column) -> Column:
     """A variant as a bigint, or null unless it was written as an integer that fits 64 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.when(_sql_type(value) == "BIGINT", value.try_cast("bigint"))
 
 
 def json_number(value: Column) -> Column:
@@ -104,17 +117,33 @@ def _cut_fields(json_object: Column, unwanted: Column) -> Column:
     """Cut members out of the text, since decoding and encoding again would alter numbers and escapes.
 
     The text is split at every comma outside a string. A piece outside all brackets starts a top-level member, and
-    the pieces up to the next such piece share its fate.
+    the pieces up to the next such piece share its fate. A fold copies the list that it has gathered at every step, so
+    it runs over short blocks of pieces, whose texts are joined once at the end.
     """
 
-    def take(state: Column, piece: Column) -> Column:
-        key = F.json_object_keys(F.concat(F.lit("{"), F.regexp_extract(piece, _STRING, 0), F.lit(":0}")))
-        keep = F.when(state["depth"] == 0, ~F.arrays_overlap(key, unwanted)).otherwise(state["keep"])
-        bare = F.regexp_replace(piece, _STRING, "")
-        depth = state["depth"] + F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
-        kept = F.concat_ws(",", F.nullif(state["kept"], F.lit("")), F.when(keep, piece))
+    def state(depth: Column, keep: Column, kept: Column) -> Column:
         return F.struct(depth.alias("depth"), keep.alias("keep"), kept.alias("kept"))
 
-    pieces = F.regexp_extract_all(_members_text(json_object), F.lit(_UP_TO_COMMA), 0)
-    start = F.struct(F.lit(0).alias("depth"), F.lit(True).alias("keep"), F.lit("").alias("kept"))
-    return F.concat(F.lit("{"), F.aggregate(pieces, start, take)["kept"], F.lit("}"))
+    def take(before: Column, piece: Column) -> Column:
+        key = F.json_object_keys(F.concat(F.lit("{"), F.regexp_extract(piece, _STRING, 0), F.lit(":0}")))
+        bare = F.regexp_replace(piece, _STRING, "")
+        nesting = F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
+        depth = before["depth"] + F.when(contains_any(piece, "[]{}"), nesting).otherwise(0)
+        wanted = F.when(before["depth"] == 0, ~F.arrays_overlap(key, unwanted)).otherwise(before["keep"])
+        return let(wanted, lambda keep: state(depth, keep, F.concat(before["kept"], F.array(F.when(keep, piece)))))
+
+    def kept_text(pieces: Column) -> Column:
+        def take_block(before: Column, first: Column) -> Column:
+            def joined(after: Column) -> Column:
+                text = F.nullif(F.array_join(after["kept"], ","), F.lit(""))
+                return state(after["depth"], after["keep"], F.concat(before["kept"], F.array(text)))
+
+            block = F.slice(pieces, first + 1, _PIECES_PER_BLOCK)
+            return F.aggregate(block, state(before["depth"], before["keep"], nothing), take, joined)
+
+        firsts = F.sequence(F.lit(0), F.size(pieces), F.lit(_PIECES_PER_BLOCK))
+        return F.array_join(F.aggregate(firsts, state(F.lit(0), F.lit(True), nothing), take_block)["kept"], ",")
+
+    nothing = F.array().cast("array<string>")
+    split = F.regexp_extract_all(_members_text(json_object), F.lit(_UP_TO_COMMA), 0)
+    return F.concat(F.lit("{"), let(split, kept_text), F.lit("}"))

@@ -31,23 +31,16 @@ def _fields(objects: DataFrame, column: str) -> DataFrame:
 
 
 def field_census(records: DataFrame) -> DataFrame:
-    """Which fields producers send and with which JSON types, since when, and whether the log schema declares them.
-
-    Records are first counted by their shape, and only one of each shape is taken apart.
-    """
-    shapes = (
-        well_formed(parse_logs(records))
-        .groupBy(F.schema_of_variant(F.try_parse_json("payload")).alias("shape"))
-        .agg(F.count("*").alias("records"), F.min("broker_time").alias("since"), F.first("payload").alias("example"))
-    )
+    """Which fields producers send and with which JSON types, since when, and whether the log schema declares them."""
+    objects = well_formed(parse_logs(records)).select("payload", "broker_time")
     name = F.col("field_name")
     declared = F.when(F.col("holder") == "top", name.isin(*TEXT_KEYS.values(), "context")).otherwise(
         name.isin(*CONTEXT_KEYS)
     )
     return (
-        _fields(shapes, "example")
+        _fields(objects, "payload")
         .groupBy("holder", "field_name", json_type(F.col("value")).alias("json_type"))
-        .agg(F.sum("records").alias("records"), F.min("since").alias("first_seen"))
+        .agg(F.count("*").alias("records"), F.min("broker_time").alias("first_seen"))
         .withColumn("declared", declared)
     )
 

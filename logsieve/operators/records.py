@@ -4,11 +4,13 @@ An *event* has the columns ``EVENT_COLUMNS``. It is *accepted* if it has an even
 that is not exactly one JSON object is *malformed*. No line makes a job fail, and none is dropped here.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.functions.basics import let
-from logsieve.functions.json_objects import SCORE_FIELD, json_integer, json_number, parse_object
+from logsieve.functions.json_objects import SCORE_FIELD, json_integer, json_number, json_type, parse_object
 from logsieve.functions.times import event_time
 from logsieve.operators.frames import with_computed_once
 from logsieve.session import configure
@@ -23,9 +25,6 @@ CONTEXT_KEYS = ("client_ip", "bytes_sent")
 MALFORMED = "malformed"
 
 _TEXT_FIELDS = ", ".join(f"`{key}` string" for key in TEXT_KEYS.values())
-_TYPED_FIELDS = f"{_TEXT_FIELDS}, context struct<client_ip string, bytes_sent bigint>, {SCORE_FIELD} double"
-# Strings and variants take any value, so only an error of syntax fails under these fields.
-_UNTYPED_FIELDS = f"{_TEXT_FIELDS}, context variant, {SCORE_FIELD} variant"
 
 
 def parse_logs(records: DataFrame, column: str = "payload") -> DataFrame:
@@ -34,19 +33,21 @@ def parse_logs(records: DataFrame, column: str = "payload") -> DataFrame:
     The reason is ``malformed``, ``missing_timestamp``, ``bad_timestamp``, or null for an accepted event. A field of
     the wrong type harms no other field, and of a repeated key the last counts.
     """
-    return _decode(records, column).drop("_log")
+    return _decode(records, column, numbers=[]).drop("_log")
 
 
 def parse_alerts(records: DataFrame, column: str = "payload") -> DataFrame:
     """Like ``parse_logs``, adding the line's ``anomaly_score`` as ``score``, null unless it is a number."""
-    return _decode(records, column).withColumn("score", F.col(f"_log.{SCORE_FIELD}")).drop("_log")
+    decoded = _decode(records, column, numbers=[SCORE_FIELD])
+    return decoded.withColumn("score", F.col(f"_log.{SCORE_FIELD}")).drop("_log")
 
 
-def _decode(records: DataFrame, column: str) -> DataFrame:
-    """Nearly all lines fit the declared types. Only the others are read again, at twice the cost, as variants."""
+def _decode(records: DataFrame, column: str, numbers: Sequence[str]) -> DataFrame:
+    """Add ``_log``, which also has the top-level ``numbers``. Only lines that do not fit its types are read again."""
     configure(records.sparkSession)
     line = F.col(column).cast("string")
-    log = F.coalesce(parse_object(line, _TYPED_FIELDS), let(parse_object(line, _UNTYPED_FIELDS), _drop_mistyped))
+    typed = [_TEXT_FIELDS, "context struct<client_ip string, bytes_sent bigint>", *(f"{key} double" for key in numbers)]
+    log = F.coalesce(parse_object(line, ", ".join(typed)), _without_mistyped(line, numbers))
     fields = {name: F.expr(f"_log.`{key}`") for name, key in TEXT_KEYS.items()}
     fields |= {key: F.expr(f"_log.context.{key}") for key in CONTEXT_KEYS}
     reason = (
@@ -58,12 +59,24 @@ def _decode(records: DataFrame, column: str) -> DataFrame:
     return derive_measures(decoded).withColumn("reject_reason", reason)
 
 
-def _drop_mistyped(log: Column) -> Column:
-    """A struct of the untyped fields as one of the typed fields, with null for each value that does not fit."""
-    context = log["context"]
-    client = F.try_variant_get(context, "$.client_ip", "string").alias("client_ip")
-    size = json_integer(F.try_variant_get(context, "$.bytes_sent", "variant")).alias("bytes_sent")
-    return log.withField("context", F.struct(client, size)).withField(SCORE_FIELD, json_number(log[SCORE_FIELD]))
+def _without_mistyped(line: Column, numbers: Sequence[str]) -> Column:
+    """The struct of a line with null for each value that does not fit. Strings and variants take any value.
+
+    The context is read as text, since a variant would respell a client that is a number or an object.
+    """
+
+    def typed_context(found: Column) -> Column:
+        return found.withField("bytes_sent", json_integer(found["bytes_sent"]))
+
+    def typed(log: Column) -> Column:
+        found = F.from_json(F.from_json(line, "context string")["context"], "client_ip string, bytes_sent variant")
+        fitted = log.withField("context", F.when(json_type(log["context"]) == "object", let(found, typed_context)))
+        for key in numbers:
+            fitted = fitted.withField(key, json_number(log[key]))
+        return fitted
+
+    untyped = [_TEXT_FIELDS, *(f"{key} variant" for key in ("context", *numbers))]
+    return let(parse_object(line, ", ".join(untyped)), typed)
 
 
 def flatten_logs(logs: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 -- The keys at the top level of each object and in its context. The last of a repeated key counts.
 WITH top AS (
     SELECT origin, shard_id, offset_no, 'top' AS holder, field.key, field.value, field.type
-    FROM raw_lines, json_each(CASE WHEN is_object THEN payload END) AS field
+    FROM raw_lines, json_each(CASE WHEN is_object THEN readable END) AS field
     QUALIFY row_number() OVER (PARTITION BY origin, shard_id, offset_no, field.key ORDER BY field.id DESC) = 1
 )
 SELECT * FROM top

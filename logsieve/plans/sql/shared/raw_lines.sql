@@ -1,5 +1,13 @@
 -- Every JSON line of the archive. A file and a line number take the place of a shard and an offset.
-SELECT *, CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS is_object
+-- DuckDB refuses an escape of half a surrogate pair, so `readable` has the question mark that Spark reads it as.
+SELECT *,
+    regexp_replace(
+        regexp_replace(
+            payload, '(\\\\|\\ud[89ab]\w\w\\ud[c-f]\w\w)|\\ud[89a-f][\da-f]{2}', chr(1114110) || '\1' || chr(1114111), 'gi'
+        ).replace(chr(1114110) || chr(1114111), '?'),
+        '[\x{10FFFE}\x{10FFFF}]', '', 'g'
+    ) AS readable,
+    CASE WHEN json_valid(readable) THEN json_type(readable) = 'OBJECT' ELSE false END AS is_object
 FROM (
     SELECT 'log_topic' AS origin, shard_id, offset_no, broker_time, payload FROM log_topic
     UNION ALL

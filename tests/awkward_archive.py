@@ -56,6 +56,10 @@ EXTRA_MEMBERS = [
     '"context": {"client_ip": "10.0.0.1", "bytes_sent": 5, "bytes_sent": "6", "is_anomaly": 0}',
     '"context": {"client_ip": 7, "bytes_sent": 30.0}',
     '"": [], "seal": {"a": 1}, "damage": true',
+    '"anomaly_score": {"a": 1, "\\ud800": 2}',
+    '"tag\\ud83d": 1, "tags": [{"a": 1, "\\udfff": 2}]',
+    '"context": {"client_ip": 10.0, "bytes_sent": {"a": 1, "\\ud800": 2}, "\\ud800": 3}',
+    '"context": {"client_ip": {"b": 1.5, "a": 2}, "bytes_sent": "x"}',
 ]
 MALFORMED = ["", " ", "null", "[{}]", "417", '""', "plain text", '{"level": "INF', "{} {}", "{'a': 1}", "﻿{}"]
 
@@ -140,7 +144,7 @@ def _line(draw: random.Random, log: dict, **more: object) -> str:
     if draw.random() < 0.2:
         draw.shuffle(members)
     text = json.dumps(dict(members), ensure_ascii=draw.random() < 0.5)
-    if draw.random() < 0.2:
+    if draw.random() < 0.25:
         text = f"{text[:-1]},\n{draw.choice(EXTRA_MEMBERS)} }}"
     return draw.choice(["", "", "", " \t"]) + text + draw.choice([*[""] * 12, " \r", " ", " , 1}"])
 

@@ -5,7 +5,9 @@ The odd and hostile texts here are made up for the tests.
 
 import json
 import random
+import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -53,6 +55,17 @@ def test_edits_handle_long_texts_and_many_fields(spark):
     assert json.loads(stripped) | {"features": 1} == source
 
 
+@pytest.mark.parametrize(
+    "members", [f'"a": {list(range(10**4, 160_000))}', ", ".join(['"anomaly_score": 0, "b": 1'] * 75_000)], ids=len
+)
+def test_a_payload_with_150_000_commas_is_edited_in_moments(spark, members):
+    line, started = f'{{"anomaly_score": 1, {members}, "z": [{{}}]}}', time.perf_counter()
+    (scored,) = apply(spark, lambda text: with_score(text, F.lit(2.0)), [line])
+    assert time.perf_counter() - started < 10
+    assert json.loads(scored) == json.loads(line) | {"anomaly_score": 2.0}
+    assert scored.count("anomaly_score") == 1
+
+
 def test_two_decimals_round_like_c(spark):
     draw = random.Random(0)
     numbers = [0.0, 0.125, 0.375, 2.675, -0.001, 1e-9, 1234567.891, 1e15]

@@ -45,8 +45,10 @@ def decode(line):
 def test_lines_with_random_damage_are_read_as_python_reads_them(spark):
     draw, lines = random.Random(0), []
     pieces = [*'{}[]",:\\ \t\n.-+e01/\'é\x00', "", "", "null", "true", "{}", '"x":1,', "\\u00", '"bytes_sent":']
-    for _ in range(6_000):
-        line = payload(0, size=12, anomaly_score=2.5, tags=[1, {"a": None}])
+    pieces += ["\\ud800", "\\udc00", '"\\ud83d":0,'] * 2
+    for _ in range(8_000):
+        size, score = (draw.choice([number, number, {"a": 1, "b\ud800": [2], "bc": 3}]) for number in (12, 2.5))
+        line = payload(0, size=size, anomaly_score=score, tags=[1, {"a": None}])
         for _ in range(draw.randint(1, 3)):
             cut = draw.randrange(len(line) + 1)
             line = line[:cut] + draw.choice(pieces) + line[cut + draw.choice([0, 0, 1, 2]) :]
@@ -60,6 +62,7 @@ def test_lines_with_random_damage_are_read_as_python_reads_them(spark):
             assert row["bytes_sent"] == (size if type(size) is int else None), row["payload"]
             assert row["score"] == (score if type(score) in (int, float) else None), row["payload"]
             for name, value in {"message": log.get("message"), "client_ip": context.get("client_ip")}.items():
+                value = value.encode(errors="replace").decode() if isinstance(value, str) else value
                 assert row[name] == value or json.loads(row[name]) == value, row["payload"]
 
 
@@ -102,6 +105,22 @@ def test_other_types_in_text_fields_read_as_json_text(spark):
     assert texts == ["30", "1.0", "true", '{"b":[1],"a":null}']
 
 
+def test_half_a_surrogate_pair_in_a_key_harms_nothing(spark):
+    odd = '{"a": 1, "\\ud800": 2}'
+    line = f'{{{TIME}, "anomaly_score": {odd}, "context": {{"client_ip": "c", "bytes_sent": [{odd}]}}}}'
+    for parser in (parse_logs, parse_alerts):
+        (row,) = parse(spark, [line], parser)
+        assert (row["reject_reason"], row["client_ip"], row["bytes_sent"], row.get("score")) == (None, "c", None, None)
+
+
+def test_a_mistyped_size_does_not_change_how_the_client_reads(spark):
+    clients = ["10.0", "1e2", "1.50", str(10**30), '{"b": 1, "a": [2.0], "b": 3}', "true", '"\\u0041"']
+    lines = [f'{{"context": {{"client_ip": {ip}, "bytes_sent": {size}}}}}' for size in (1, '"x"') for ip in clients]
+    read = [row["client_ip"] for row in parse(spark, lines)]
+    assert read[: len(clients)] == read[len(clients) :]
+    assert read[0] == "10.0"
+
+
 def test_a_context_that_is_no_object_is_null(spark):
     contexts = ['"none"', "7", '[{"client_ip": "x"}]', json.dumps('{"client_ip": "x", "bytes_sent": 1}')]
     rows = parse(spark, [f'{{"context": {context}, {TIME}}}' for context in contexts])
