@@ -29,6 +29,11 @@ def squared_distances(centres: Sequence[Sequence[float | str]]) -> Column:
     return F.expr(f"array({', '.join(sums)})")
 
 
+def listed_centre(cluster: int | str) -> list[str]:
+    """SQL for one centre's coordinates in the column ``coordinates``, which lists those of all centres in turn."""
+    return [f"get(coordinates, {cluster} * {len(FEATURES)} + {index})" for index in range(len(FEATURES))]
+
+
 def index_of(value: Column, array: Column | str) -> Column:
     """The lowest index, from 0, at which ``array`` holds ``value``."""
     return (F.array_position(array, value) - 1).cast("int")

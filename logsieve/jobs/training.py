@@ -3,14 +3,13 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from logsieve.model import Detector
 from logsieve.operators.evaluation import evaluate
 from logsieve.operators.features import has_measures
-from logsieve.operators.forest import EVENT_INPUTS, WINDOW_INPUTS, fit_forest, holdout_split, predict_attacks
+from logsieve.operators.forest import EVENT_INPUTS, WINDOW_INPUTS, Forest, fit_forest, holdout_split, predict_attacks
 from logsieve.operators.labels import LABEL, LINE_KEY, pair_by_position
 from logsieve.operators.records import accepted, parse_logs, rejected
 from logsieve.operators.scoring import score_windows
@@ -28,7 +27,7 @@ log = logging.getLogger(__name__)
 class Trained:
     """A model as it was loaded after saving, the ``windows`` judged by it, and its ``quality`` from ``evaluate``."""
 
-    model: Detector | PipelineModel
+    model: Detector | Forest
     windows: DataFrame
     quality: Row
 

@@ -1,15 +1,28 @@
 """The detector: a small immutable value that is applied to windows as literals."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql import DataFrame
 
 # What is measured in a window, and the positions of the vector made from it.
 MEASURES = ("log_count", "avg_bytes", "max_length")
 FEATURES = ("level_idx", *MEASURES)
 
+# So many of a model's levels travel with it. Each further one has under a thousandth of the training windows.
+COMMON_LEVELS = 1_000
+
 Vector = tuple[float, ...]
 Centres = tuple[Vector, ...]
 
 
+@dataclass(frozen=True)
+class RareLevels:
+    """The ``count`` levels that follow a model's common ones, as a stored ``table`` of ``level`` and ``level_idx``."""
+
+    count: int
+    table: DataFrame = field(compare=False)
+
+
 @dataclass(frozen=True)
 class Scaling:
     """Turns a window into a vector: a level is numbered by its position, and each feature has a divisor.
@@ -20,6 +33,11 @@ class Scaling:
     levels: tuple[str, ...]
     deviations: Vector
     keep_unseen: bool = False
+    rare_levels: RareLevels | None = None
+
+    @property
+    def level_count(self) -> int:
+        return len(self.levels) + (self.rare_levels.count if self.rare_levels else 0)
 
 
 @dataclass(frozen=True)

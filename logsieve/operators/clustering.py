@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from logsieve.functions.basics import constant
-from logsieve.functions.vectors import squared_distances
-from logsieve.model import FEATURES, MEASURES, Centres, Scaling, Vector
-from logsieve.operators.features import is_scorable, with_vectors
+from logsieve.functions.vectors import listed_centre, squared_distances
+from logsieve.model import FEATURES, Centres, Scaling, Vector
+from logsieve.operators.features import count_alike, is_scorable, with_vectors
 from logsieve.operators.scoring import assign_clusters, pick_nearest
-from logsieve.operators.seeding import Grid
+from logsieve.operators.seeding import draw_starts
 from logsieve.operators.selection import QuantileSearch, Values
 from logsieve.scratch import cached, materialize
 
@@ -65,12 +65,16 @@ class Clustering:
         return math.fsum(cluster.squared_error for cluster in self.clusters)
 
 
-def count_points(windows: DataFrame, scaling: Scaling, keys: Sequence[str] = ()) -> DataFrame:
-    """The points of the scorable windows, per ``keys``. Most windows look like many others, so this is far smaller."""
-    alike = windows.groupBy(*keys, "level", *MEASURES).agg(F.count("*").alias("windows"))
+def as_points(alike: DataFrame, scaling: Scaling, keys: Sequence[str] = ()) -> DataFrame:
+    """The points of the scorable rows of ``count_alike``."""
     return with_vectors(alike, scaling).where(is_scorable()).select(*keys, "vector", "windows")
 
 
+def count_points(windows: DataFrame, scaling: Scaling, keys: Sequence[str] = ()) -> DataFrame:
+    """The points of the scorable windows, per ``keys``."""
+    return as_points(count_alike(windows, keys), scaling, keys)
+
+
 @contextmanager
 def stored_points(windows: DataFrame, scaling: Scaling) -> Iterator[DataFrame]:
     """``count_points``, ready for many scans: written once, and cached during the ``with`` block."""
@@ -85,13 +89,8 @@ class Assigner:
     """
 
     def __init__(self, size: int) -> None:
-        width = len(FEATURES)
-
-        def coordinates(cluster: int | str) -> list[str]:
-            return [f"get(coordinates, {cluster} * {width} + {index})" for index in range(width)]
-
-        self._distances = squared_distances([coordinates(number) for number in range(size)])
-        pulls = (f"sum(windows * (get(vector, {index}) - {at}))" for index, at in enumerate(coordinates("cluster")))
+        self._distances = squared_distances([listed_centre(number) for number in range(size)])
+        pulls = (f"sum(windows * (get(vector, {index}) - {at}))" for index, at in enumerate(listed_centre("cluster")))
         self._sums = [
             F.expr("sum(windows) AS members"),
             F.expr("sum(windows * score * score) AS error"),
@@ -188,8 +187,8 @@ def fit_clusters(
 
     Every cluster has members, and they ascend by centre.
     """
-    grid = Grid(points)
-    starts = {(size, seed): grid.start(size, seed) for size in sizes for seed in seeds}
+    drawn = draw_starts(points, max(sizes), seeds)
+    starts = {(size, seed): drawn[seed][:size] for size in sizes for seed in seeds}
     fits = refine(points, list(starts.values()), max_iterations, fill_empty=True)
     return {choice: _tidy(fit) for choice, fit in zip(starts, fits, strict=True)}
 

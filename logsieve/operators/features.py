@@ -1,20 +1,31 @@
 """From behaviour windows to feature vectors: numbering levels and scaling measures."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.errors import LogSieveError
-from logsieve.functions.basics import all_of, constant
-from logsieve.model import FEATURES, MEASURES, Scaling
+from logsieve.functions.basics import all_of, constant, total
+from logsieve.model import COMMON_LEVELS, FEATURES, MEASURES, RareLevels, Scaling, Vector
 from logsieve.operators.ranks import running_totals
 from logsieve.scratch import materialize
 
-# A model travels inside every task, so it cannot hold an unlimited dictionary.
-MAX_MODEL_LEVELS = 100_000
-# Beyond the most common so many levels, none has enough of the windows to make a join on it lopsided.
-_COMMON_LEVELS = 1_000
+# The table of rare levels is copied so often, so that a flood of a level that is not common joins in as many tasks.
+_LEVEL_SALTS = 16
+
+
+@dataclass(frozen=True)
+class Moments:
+    """The number of some ``windows``, each feature's mean over them, and its summed squared offsets from that."""
+
+    windows: int
+    means: Vector
+    squares: Vector
+
+    def deviations(self, sample: bool) -> Vector:
+        return tuple(math.sqrt(square / (self.windows - sample)) if square else 0.0 for square in self.squares)
 
 
 def has_measures() -> Column:
@@ -27,40 +38,50 @@ def is_scorable() -> Column:
     return F.col("level_idx").isNotNull() & has_measures()
 
 
-def _count_levels(windows: DataFrame) -> DataFrame:
-    return windows.where(F.col("level").isNotNull()).groupBy("level").agg(F.count("*").alias("windows"))
+def count_alike(windows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The number of ``windows`` per ``keys``, level and measures. Most look like many others, so this is far smaller."""
+    return windows.groupBy(*keys, "level", *MEASURES).agg(F.count("*").alias("windows"))
+
+
+def _count_levels(alike: DataFrame) -> DataFrame:
+    return alike.where(F.col("level").isNotNull()).groupBy("level").agg(F.sum("windows").alias("windows"))
 
 
 def index_levels(windows: DataFrame) -> DataFrame:
     """Number the non-null levels from 0 by falling number of windows, ties in text order, however many there are."""
-    levels = _count_levels(windows).withColumns({"rarity": -F.col("windows"), "levels": F.lit(1)})
+    return _rank_levels(_count_levels(windows.withColumn("windows", F.lit(1))))
+
+
+def _rank_levels(counted: DataFrame) -> DataFrame:
+    levels = counted.withColumns({"rarity": -F.col("windows"), "levels": F.lit(1)})
     ranked = running_totals(levels, [], ["rarity", "level"], ["levels"])
     return ranked.select("level", (F.col("levels_so_far") - 1).cast("int").alias("level_idx"), "windows")
 
 
-def _most_common_levels(windows: DataFrame, count: int) -> tuple[str, ...]:
-    return tuple(row.level for row in _count_levels(windows).orderBy(F.desc("windows"), "level").limit(count).collect())
-
+def fit_scaling(alike: DataFrame) -> Scaling:
+    """From a stored ``count_alike``: the order of the levels, and the sample deviations over the scorable windows."""
+    return _fit(alike)[0]
 
-def fit_scaling(windows: DataFrame) -> Scaling:
-    """Learn the order of the levels, and each feature's sample standard deviation over the scorable windows."""
-    levels = _most_common_levels(windows, MAX_MODEL_LEVELS + 1)
-    if len(levels) > MAX_MODEL_LEVELS:
-        raise LogSieveError(f"The logs have over {MAX_MODEL_LEVELS} levels; is free text being logged as the level?")
-    statistics = _feature_statistics(windows.withColumn("level_idx", level_number(levels)).where(is_scorable()))
-    return Scaling(levels, tuple(statistics.sample_deviations))
 
+def _fit(alike: DataFrame) -> tuple[Scaling, Moments]:
+    counted = _count_levels(alike)
+    first = [row.level for row in counted.orderBy(F.desc("windows"), "level").limit(COMMON_LEVELS + 1).collect()]
+    numbering = Scaling(tuple(first[:COMMON_LEVELS]), deviations=())
+    if len(first) > COMMON_LEVELS:
+        rare = materialize(_rank_levels(counted).where(F.col("level_idx") >= COMMON_LEVELS).drop("windows"))
+        numbering = replace(numbering, rare_levels=RareLevels(rare.count(), rare))
+    moments = _moments(_with_level_numbers(alike, numbering).where(is_scorable()))
+    return replace(numbering, deviations=moments.deviations(sample=True)), moments
 
-def _feature_statistics(windows: DataFrame) -> Row:
-    # Merging partial means can leave a constant column with a deviation near 1e-16, a disastrous divisor.
-    def spread(name: str, deviation: Column) -> Column:
-        return F.when(F.min(name) < F.max(name), deviation).otherwise(0.0)
 
-    return windows.agg(
-        F.array(*(F.coalesce(F.avg(name), F.lit(0.0)) for name in FEATURES)).alias("means"),
-        F.array(*(spread(name, F.stddev_samp(name)) for name in FEATURES)).alias("sample_deviations"),
-        F.array(*(spread(name, F.stddev_pop(name)) for name in FEATURES)).alias("population_deviations"),
-    ).first()
+def _moments(alike: DataFrame) -> Moments:
+    weight, features = F.col("windows"), [F.col(name).cast("double") for name in FEATURES]
+    # A constant's mean must be exact. Otherwise its deviation comes out near 1e-16, a disastrous divisor.
+    means = (F.when(F.min(x) < F.max(x), F.sum(weight * x) / F.sum(weight)).otherwise(F.min(x)) for x in features)
+    windows, centre = alike.agg(total(weight), F.array(*(F.coalesce(mean, F.lit(0.0)) for mean in means))).first()
+    centred = alike.withColumn("centre", F.explode(constant([centre], "array<array<double>>")))
+    squares = (total(weight * F.pow(x - F.get("centre", index), 2)) for index, x in enumerate(features))
+    return Moments(windows, tuple(centre), tuple(centred.agg(*squares).first()))
 
 
 def level_number(levels: Sequence[str]) -> Column:
@@ -84,30 +105,33 @@ def scaled_vector(deviations: Sequence[float], means: Sequence[float] | None = N
 
 def with_vectors(windows: DataFrame, scaling: Scaling) -> DataFrame:
     """Add ``level_idx`` and ``vector``, which holds a null for each feature that the window lacks."""
-    number = level_number(scaling.levels)
-    if scaling.keep_unseen:
-        number = F.coalesce(number, F.lit(len(scaling.levels)))
-    return windows.withColumn("level_idx", number).withColumn("vector", scaled_vector(scaling.deviations))
+    return _with_level_numbers(windows, scaling).withColumn("vector", scaled_vector(scaling.deviations))
+
+
+def _with_level_numbers(windows: DataFrame, scaling: Scaling) -> DataFrame:
+    numbered = windows.withColumn("level_idx", level_number(scaling.levels))
+    if scaling.rare_levels:
+        numbered = _with_rare_numbers(numbered, scaling.rare_levels.table)
+    return numbered.fillna({"level_idx": scaling.level_count}) if scaling.keep_unseen else numbered
 
 
-def _with_own_level_numbers(windows: DataFrame) -> DataFrame:
-    """Add the ``level_idx`` of ``index_levels``: looked up for the common levels, and joined on for any others."""
-    common = _most_common_levels(windows, _COMMON_LEVELS)
-    numbered = windows.withColumn("level_idx", level_number(common))
-    if len(common) < _COMMON_LEVELS:
-        return numbered
-    rare = numbered.where(F.isnull("level_idx")).drop("level_idx").join(index_levels(windows).drop("windows"), "level")
-    return numbered.where(F.isnotnull("level_idx")).unionByName(rare)
+def _with_rare_numbers(numbered: DataFrame, rare_levels: DataFrame) -> DataFrame:
+    """A join that reads the windows once, so they may be a stream. Those that need no partner go to any task."""
+    spread = F.xxhash64(*(name for name in ("window_start", "client_ip", *MEASURES) if name in numbered.columns))
+    salt = F.when(F.isnull("level_idx") & F.isnotnull("level"), F.pmod(spread, F.lit(_LEVEL_SALTS))).otherwise(spread)
+    salts = F.explode(F.sequence(F.lit(0), F.lit(_LEVEL_SALTS - 1)))
+    copies = rare_levels.select("level", F.col("level_idx").alias("_rare_idx"), salts.alias("_salt"))
+    joined = numbered.withColumn("_salt", salt).join(copies, ["level", "_salt"], "left")
+    return joined.withColumn("level_idx", F.coalesce("level_idx", "_rare_idx")).select(numbered.columns)
 
 
 def standardize(windows: DataFrame) -> DataFrame:
     """The complete windows with ``raw_vector``, the detector's uncentred ``vector`` and population ``z_scores``."""
-    complete = _with_own_level_numbers(materialize(windows)).where(is_scorable())
-    statistics = _feature_statistics(complete)
-    return complete.withColumns(
-        {
-            "raw_vector": F.array(*(F.col(name).cast("double") for name in FEATURES)),
-            "vector": scaled_vector(statistics.sample_deviations),
-            "z_scores": scaled_vector(statistics.population_deviations, statistics.means),
-        }
+    stored = materialize(windows)
+    scaling, moments = _fit(materialize(count_alike(stored)))
+    return (
+        with_vectors(stored, scaling)
+        .where(is_scorable())
+        .withColumn("raw_vector", F.array(*(F.col(name).cast("double") for name in FEATURES)))
+        .withColumn("z_scores", scaled_vector(moments.deviations(sample=False), moments.means))
     )

@@ -3,10 +3,8 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +12,12 @@ from logsieve.errors import MissingInputError
 from logsieve.functions.basics import total, uniform
 from logsieve.model import MEASURES
 from logsieve.operators.clustering import SEED
-from logsieve.operators.labels import LABEL
+from logsieve.operators.labels import LABEL, is_attack
+from logsieve.operators.skew import with_lookup
 from logsieve.operators.windows import WINDOW_KEY
 from logsieve.scratch import cached, materialize
 
-# A split can tell this many values of an input apart. Rarer, unseen and null categories share the last one.
+# The thresholds that a split can choose from, per input.
 _BINS = 64
 # Stands in for a null number. It lies below every 64-bit integer, so a tree can split it off.
 _MISSING = -1e19
@@ -39,6 +38,20 @@ WINDOW_INPUTS = ForestInputs(categories=("level",), numbers=MEASURES)
 EVENT_INPUTS = ForestInputs(categories=("level", "logger"), numbers=("message_length", "bytes_sent"))
 
 
+@dataclass(frozen=True)
+class Forest:
+    """Trees, and the ``codes`` through which they see categories.
+
+    That is a stored table with a row for every ``category`` and ``value`` of the training rows, however many there are.
+    A value's ``code`` is its share of the rows and its smoothed share of attacks, both on a logarithmic scale on which
+    a value that training never saw is 0.
+    """
+
+    inputs: ForestInputs
+    codes: DataFrame
+    trees: RandomForestClassificationModel
+
+
 def holdout_split(test_fraction: float = 0.2, seed: int = SEED) -> Column:
     """``train`` or ``test``, decided by a window's key alone, so that a window never changes sides."""
     draw = uniform(F.lit(seed), *(F.col(name) for name in WINDOW_KEY))
@@ -47,7 +60,7 @@ def holdout_split(test_fraction: float = 0.2, seed: int = SEED) -> Column:
 
 def fit_forest(
     labelled: DataFrame, inputs: ForestInputs, trees: int = 20, max_depth: int = 10, seed: int = SEED
-) -> PipelineModel:
+) -> Forest:
     """Learn to predict the label from ``inputs``. The same rows give the same forest, however they arrive.
 
     Equal examples are counted first and enter with that weight, so the many passes of training cost as much as there
@@ -55,11 +68,11 @@ def fit_forest(
     """
     columns = (*inputs.categories, *inputs.numbers, LABEL)
     examples = materialize(labelled.where(F.isnotnull(LABEL)).groupBy(*columns).agg(F.count("*").alias("copies")))
-    count, copies = examples.agg(F.count("*"), total("copies")).first()
+    count, copies, attacks = examples.agg(F.count("*"), total("copies"), total("copies", is_attack())).first()
     if copies < 2:
         raise MissingInputError("A forest needs at least two labelled rows to learn from")
-    # MLlib allows a category no more values than there are rows.
-    encoder = _fit_encoder(examples, inputs, values=min(_BINS, count))
+    codes = materialize(_fit_codes(examples, inputs, attack_share=(attacks + 1) / (copies + 2)))
+    encoded = _for_bagging(_with_features(examples, inputs, codes).select("_features", LABEL, "copies"), count)
     classifier = RandomForestClassifier(
         featuresCol="_features",
         labelCol=LABEL,
@@ -75,8 +88,8 @@ def fit_forest(
     )
     # Declaring both classes gives a probability for each even if the examples hold only one.
     label = F.col(LABEL).cast("double").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    with cached(encoder.transform(_for_bagging(examples, count)).select("_features", label, "copies")) as encoded:
-        return PipelineModel([*encoder.stages, classifier.fit(encoded)])
+    with cached(encoded.select(array_to_vector("_features").alias("_features"), label, "copies")) as vectors:
+        return Forest(inputs, codes, classifier.fit(vectors))
 
 
 def _for_bagging(examples: DataFrame, count: int) -> DataFrame:
@@ -95,29 +108,39 @@ def _for_bagging(examples: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _fit_encoder(examples: DataFrame, inputs: ForestInputs, values: int) -> PipelineModel:
-    codes = [f"_{name}" for name in inputs.categories]
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [_common_values(examples, name, values - 1) for name in inputs.categories],
-        inputCols=list(inputs.categories),
-        outputCols=codes,
-        handleInvalid="keep",
-    )
-    numbers = ", ".join(f"coalesce(double({name}), {_MISSING}) AS _{name}" for name in inputs.numbers)
-    filler = SQLTransformer(statement=f"SELECT *, {numbers} FROM __THIS__")
-    assembler = VectorAssembler(inputCols=[*codes, *(f"_{name}" for name in inputs.numbers)], outputCol="_features")
-    return PipelineModel([indexer, filler, assembler])
+def _value(category: str) -> Column:
+    """A category's value as a join key, in which null is a value like any other."""
+    return F.concat_ws("=", F.lit(""), category)
+
+
+def _fit_codes(examples: DataFrame, inputs: ForestInputs, attack_share: float) -> DataFrame:
+    """Codes are whole numbers, and so few that the trees can split between any two, however rare their values are."""
+    named = F.create_map(*(part for name in inputs.categories for part in (F.lit(name), _value(name))))
+    values = examples.select(F.explode(named).alias("category", "value"), LABEL, "copies")
+    rows, attacks = F.sum("copies"), total("copies", is_attack())
+    odds_ratio = (attacks / attack_share + 1) / ((rows - attacks) / (1 - attack_share) + 1)
+    code = F.array(F.round(F.log2(rows + 1)), F.round(F.log(odds_ratio)) + 0.0)
+    return values.groupBy("category", "value").agg(code.alias("code"))
 
 
-def _common_values(examples: DataFrame, name: str, count: int) -> list[str]:
-    counts = examples.where(F.col(name).isNotNull()).groupBy(name).agg(F.sum("copies").alias("copies"))
-    common = [row[name] for row in counts.orderBy(F.desc("copies"), name).limit(count).collect()]
-    # A category needs two values to be valid; the shared one for all others is the second.
-    return common or [""]
+def _with_features(rows: DataFrame, inputs: ForestInputs, codes: DataFrame) -> DataFrame:
+    """Add ``_features``. Most rows share a few values, so the joins are salted, and read ``rows`` several times."""
+    numbers = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)) for name in inputs.numbers))
+    encoded = rows.withColumn("_features", numbers)
+    for name in inputs.categories:
+        own = codes.where(F.col("category") == name).selectExpr("value AS _value", "code AS _code")
+        encoded = with_lookup(encoded.withColumn("_value", _value(name)), own, ["_value"], rows.columns)
+        code = F.coalesce("_code", F.lit([0.0, 0.0]))
+        encoded = encoded.withColumn("_features", F.concat("_features", code)).drop("_value", "_code")
+    return encoded
 
 
-def predict_attacks(rows: DataFrame, forest: PipelineModel) -> DataFrame:
-    """Add ``attack_probability``, and ``predicted``: 1 if that exceeds one half, else 0. No row is dropped."""
+def predict_attacks(rows: DataFrame, forest: Forest) -> DataFrame:
+    """Add ``attack_probability``, and ``predicted``: 1 if that exceeds one half, else 0. No row is dropped.
+
+    ``rows`` should be stored or cached.
+    """
+    vectors = _with_features(rows, forest.inputs, forest.codes).withColumn("_features", array_to_vector("_features"))
     probability = F.least(vector_to_array(F.col("_probabilities"))[1], F.lit(1.0))
-    estimated = forest.transform(rows).select(*rows.columns, probability.alias("attack_probability"))
+    estimated = forest.trees.transform(vectors).select(*rows.columns, probability.alias("attack_probability"))
     return estimated.withColumn("predicted", (F.col("attack_probability") > 0.5).cast("int"))

@@ -1,4 +1,4 @@
-"""Applying a detector to windows. This is plain arithmetic on literals: no join, no shuffle and no Python."""
+"""Applying a detector to windows. This is plain arithmetic on literals; only a model's rare levels need a join."""
 
 from enum import StrEnum
 

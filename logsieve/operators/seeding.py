@@ -1,60 +1,33 @@
-"""Where k-means starts: from centres that already suit a coarse grid over the points.
+"""Where k-means starts: from centres that k-means++ draws among all points."""
 
-This takes one scan however many centres and seeds there are, and leaves the full iterations little to do. It only
-chooses a start; the final centres always come from all points.
-"""
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.errors import MissingInputError
-from logsieve.functions.vectors import positions
+from logsieve.functions.basics import constant, uniform
+from logsieve.functions.vectors import listed_centre, squared_distances
 from logsieve.model import Centres
 
-# Cells are this fraction of a standard deviation wide near zero, and of their distance from zero further out.
-_RESOLUTION = 32
-_MAX_CELLS = 10_000
-_MAX_STEPS = 100
 
-
-class Grid:
-    """The mean and the weight of the points in each of the fullest cells of a grid."""
-
-    def __init__(self, points: DataFrame) -> None:
-        values, weight = positions("vector"), F.col("windows")
-        cell = [F.floor(F.asinh(value) * _RESOLUTION).alias(f"cell_{index}") for index, value in enumerate(values)]
-        mean = F.array(*(F.sum(value * weight) / F.sum(weight) for value in values))
-        cells = points.groupBy(*cell).agg(mean.alias("mean"), F.sum(weight).alias("weight"))
-        fullest = cells.orderBy(F.desc("weight"), *cells.columns[: len(cell)]).limit(_MAX_CELLS).collect()
-        if not fullest:
+def draw_starts(points: DataFrame, size: int, seeds: Sequence[int]) -> dict[int, Centres]:
+    """For each seed, ``size`` centres of which any first few are a start too. Lacking points, the first is repeated.
+
+    A point's chance is its number of windows times its squared distance from the centres so far. Each point draws an
+    exponential waiting time at that rate and the shortest wins, so a centre takes one aggregate for all seeds.
+    """
+    nearest = F.array_min(squared_distances([listed_centre(number) for number in range(size)]))
+    rate = F.col("windows") * F.coalesce(nearest, F.lit(1.0))
+    # The last bits of a vector depend on the order in which its deviations were summed, so they are not hashed.
+    draw = uniform(F.col("seed"), F.size("coordinates"), F.col("vector").cast("array<float>"))
+    winner = F.min_by("vector", F.try_divide(-F.log(draw), rate))
+    starts: dict[int, Centres] = dict.fromkeys(seeds, ())
+    for _ in range(size):
+        so_far = [{"seed": seed, "coordinates": sum(centres, ())} for seed, centres in starts.items()]
+        each_seed = F.inline(constant(so_far, "array<struct<seed bigint, coordinates array<double>>>"))
+        drawn = dict(points.select("*", each_seed).groupBy("seed").agg(winner).collect())
+        if not drawn:
             raise MissingInputError("There are no scorable windows to cluster")
-        self._means = np.array([row.mean for row in fullest])
-        self._weights = np.array([row.weight for row in fullest], dtype=float)
-
-    def start(self, size: int, seed: int) -> Centres:
-        """``size`` centres, drawn by k-means++ and settled on the cells. With too few cells the first is repeated."""
-        centres = self._settle(self._draw(size, np.random.default_rng(seed))).tolist()
-        return tuple(map(tuple, centres + centres[:1] * (size - len(centres))))
-
-    def _draw(self, size: int, random: np.random.Generator) -> np.ndarray:
-        chosen, chances = [], self._weights
-        while len(chosen) < size and chances.any():
-            chosen.append(random.choice(len(chances), p=chances / chances.sum()))
-            chances = self._weights * self._squared_distances(self._means[chosen]).min(axis=1)
-        return self._means[chosen]
-
-    def _settle(self, centres: np.ndarray) -> np.ndarray:
-        previous = None
-        for _ in range(_MAX_STEPS):
-            nearest = self._squared_distances(centres).argmin(axis=1)
-            if np.array_equal(nearest, previous):
-                break
-            for number in np.unique(nearest):
-                members = nearest == number
-                centres[number] = np.average(self._means[members], axis=0, weights=self._weights[members])
-            previous = nearest
-        return centres
-
-    def _squared_distances(self, centres: np.ndarray) -> np.ndarray:
-        return np.square(self._means[:, np.newaxis] - centres).sum(axis=2)
+        starts = {seed: (*centres, tuple(drawn[seed] or centres[0])) for seed, centres in starts.items()}
+    return starts

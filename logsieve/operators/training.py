@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 
 from logsieve.errors import InvalidOptionError
 from logsieve.model import Detector
-from logsieve.operators.clustering import CLUSTERS, MAX_ITERATIONS, SEED, fit_clusters, stored_points
-from logsieve.operators.features import fit_scaling
+from logsieve.operators.clustering import CLUSTERS, MAX_ITERATIONS, SEED, as_points, fit_clusters
+from logsieve.operators.features import count_alike, fit_scaling
 from logsieve.operators.labels import is_benign
 from logsieve.operators.scoring import assign_clusters
 from logsieve.operators.selection import Values
 from logsieve.operators.thresholds import PERCENTILE, RANK_ERROR
+from logsieve.scratch import cached, materialize
 
 
 @dataclass(frozen=True)
@@ -37,13 +38,13 @@ class TrainingOptions:
 
 
 def fit_detector(windows: DataFrame, name: str, options: TrainingOptions = TrainingOptions()) -> Detector:
-    """Learn what normal windows look like. ``windows`` is read three times, so it should be stored or cached.
+    """Learn what normal windows look like. ``windows`` is read once; all else derives from the counts of equal ones.
 
     Raises ``MissingInputError`` if no window is scorable.
     """
-    baseline = windows.where(is_benign()) if options.benign_only else windows
-    scaling = fit_scaling(baseline)
-    with stored_points(baseline, scaling) as points:
+    alike = materialize(count_alike(windows.where(is_benign()) if options.benign_only else windows))
+    scaling = fit_scaling(alike)
+    with cached(as_points(alike, scaling)) as points:
         (clustering,) = fit_clusters(points, [options.clusters], [options.seed], options.max_iterations).values()
         scores = Values(assign_clusters(points, clustering.centres), "score", weight="windows")
         (threshold,) = scores.quantiles(options.percentile, options.rank_error)

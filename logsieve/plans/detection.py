@@ -44,7 +44,7 @@ def score_unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archive = Archive(spark, data_dir)
     model = archive.model()
-    known = (F.col("level_idx") < len(model.scaling.levels)).alias("known_level")
+    known = (F.col("level_idx") < model.scaling.level_count).alias("known_level")
     scored = score_windows(window_features(archive.events()), model.keeping_unseen_levels())
     return scored.select(*WINDOW_KEY, known, "level_idx", "cluster", "score", "flagged")
 

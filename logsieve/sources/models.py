@@ -1,15 +1,21 @@
 """Saved models. Detectors are a Parquet table with one row each, so a model and its threshold cannot part."""
 
 import logging
+import uuid
+from dataclasses import asdict
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.errors import UnusableModelError
-from logsieve.filesystem import FileSystem
-from logsieve.model import FEATURES, Detector, Scaling
+from logsieve.filesystem import FileSystem, Journal
+from logsieve.model import COMMON_LEVELS, FEATURES, Detector, RareLevels, Scaling
+from logsieve.operators.forest import Forest, ForestInputs
 from logsieve.operators.frames import summary_table
+from logsieve.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -17,7 +23,9 @@ MODEL_SCHEMA = (
     "model_name string, levels array<string>, deviations array<double>, centres array<array<double>>, "
     "threshold_text string"
 )
-_MODEL_COLUMNS = ("model_name", "levels", "deviations", "centres", "threshold_text")
+# A saved row may name a table beside it, which continues its levels.
+_SAVED_SCHEMA = f"{MODEL_SCHEMA}, rare_levels string"
+_MODEL_COLUMNS = ("model_name", "levels", "deviations", "centres", "threshold_text", "rare_levels")
 
 # The threshold that stands in for a missing or unreadable one, where the caller allows that.
 FALLBACK_THRESHOLD = 3.5
@@ -67,14 +75,15 @@ class ModelStore:
         """All saved rows, with the verdict of ``check_models``."""
         if not FileSystem(self.spark, self.path).exists(self.path):
             raise UnusableModelError(f"There are no models at {self.path}; train one first")
-        return check_models(self.spark.read.schema(MODEL_SCHEMA).parquet(self.path).select(*_MODEL_COLUMNS))
+        return check_models(self.spark.read.schema(_SAVED_SCHEMA).parquet(self.path).select(*_MODEL_COLUMNS))
 
     def load(self, name: str, allow_fallback: bool = False) -> Detector:
         """The model called ``name``. Raises ``UnusableModelError`` if it is absent or damaged.
 
         A missing or unreadable threshold is damage too, unless ``allow_fallback`` lets ``FALLBACK_THRESHOLD`` stand in.
         """
-        row = self.read().where(F.col("model_name") == name).first()
+        saved = self.read().where(F.col("model_name") == name)
+        row = saved.withColumns({"listed": F.size("levels"), "levels": F.slice("levels", 1, COMMON_LEVELS)}).first()
         if row is None:
             raise UnusableModelError(f"There is no model {name!r} at {self.path}")
         if row.status != "ok":
@@ -83,13 +92,27 @@ class ModelStore:
             if not allow_fallback:
                 raise UnusableModelError(f"Model {name!r} at {self.path} has no readable threshold")
             log.warning("Model %r has no readable threshold; using the fallback of %s", name, FALLBACK_THRESHOLD)
-        scaling = Scaling(tuple(row.levels), tuple(row.deviations))
+        scaling = Scaling(tuple(row.levels), tuple(row.deviations), rare_levels=self._rare_levels(saved, row))
         return Detector(name, scaling, tuple(map(tuple, row.centres)), row.threshold)
 
+    def _rare_levels(self, saved: DataFrame, row: Row) -> RareLevels | None:
+        if row.rare_levels:
+            table = self.spark.read.parquet(f"{self.path}/{row.rare_levels}")
+        elif row.listed > COMMON_LEVELS:
+            listed = saved.select(F.posexplode("levels").alias("level_idx", "level"))
+            table = materialize(listed.where(F.col("level_idx") >= COMMON_LEVELS))
+        else:
+            return None
+        return RareLevels(table.count(), table)
+
     def save(self, model: Detector) -> None:
         """Save a model in place of an earlier one of its name. Raises ``UnusableModelError`` if it is damaged."""
-        values = (model.name, model.scaling.levels, model.scaling.deviations, model.centres, str(model.threshold))
-        if not self.save_usable(summary_table(self.spark, [dict(zip(_MODEL_COLUMNS, values))], MODEL_SCHEMA)):
+        scaling, table = model.scaling, None
+        if scaling.rare_levels:
+            table = f"_levels/{uuid.uuid4().hex}"
+            scaling.rare_levels.table.write.parquet(f"{self.path}/{table}")
+        values = (model.name, scaling.levels, scaling.deviations, model.centres, str(model.threshold), table)
+        if not self.save_usable(summary_table(self.spark, [dict(zip(_MODEL_COLUMNS, values))], _SAVED_SCHEMA)):
             raise UnusableModelError(f"Model {model.name!r} is unusable and was not saved")
 
     def save_usable(self, models: DataFrame) -> int:
@@ -97,6 +120,8 @@ class ModelStore:
 
         Each replaces an earlier save of its name and nothing else. An unreadable threshold is saved as the fallback.
         """
+        if "rare_levels" not in models.columns:
+            models = models.withColumn("rare_levels", F.lit(None).cast("string"))
         usable = check_models(models).where(F.col("status") == "ok")
         saved, patched = usable.agg(F.count("*"), F.count_if("used_fallback")).first()
         if patched:
@@ -112,17 +137,29 @@ class ModelStore:
 
 
 class ForestStore:
-    """A random forest, saved with its input encoding in the folder ``forest`` below ``path``."""
+    """A random forest with its codes. Each save has a folder of its own, and a journal names the last complete one."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = f"{path}/forest"
-        self._files = FileSystem(spark, path)
-
-    def save(self, forest: PipelineModel) -> None:
-        """Save a forest in place of the earlier one."""
-        forest.write().overwrite().save(self._folder)
-
-    def load(self) -> PipelineModel:
-        if not self._files.exists(self._folder):
-            raise UnusableModelError(f"There is no forest at {self._folder}; train one first")
-        return PipelineModel.load(self._folder)
+        self._spark = spark
+        self._path = path
+        self._saves = Journal(FileSystem(spark, path), f"{path}/saves")
+
+    def save(self, forest: Forest) -> None:
+        """Save a forest in place of the earlier one, which stays readable for a job that is still using it."""
+        name = f"forest-{uuid.uuid4().hex}"
+        forest.trees.save(f"{self._path}/{name}/trees")
+        forest.codes.write.parquet(f"{self._path}/{name}/codes")
+        self._saves.append({"folder": name} | asdict(forest.inputs), after=len(self._saves))
+
+    def load(self) -> Forest:
+        """Raises ``UnusableModelError`` if there is no forest, or it is damaged."""
+        saved = self._saves.entry()
+        if saved is None:
+            raise UnusableModelError(f"There is no forest at {self._path}; train one first")
+        folder = f"{self._path}/{saved['folder']}"
+        inputs = ForestInputs(tuple(saved["categories"]), tuple(saved["numbers"]))
+        try:
+            trees = RandomForestClassificationModel.load(f"{folder}/trees")
+            return Forest(inputs, self._spark.read.parquet(f"{folder}/codes"), trees)
+        except (Py4JJavaError, PySparkException) as error:
+            raise UnusableModelError(f"The forest at {folder} is damaged") from error

@@ -1,6 +1,7 @@
 """Fitting and applying a detector, against MLlib's own stages wherever they define the same thing."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -14,10 +15,12 @@ from logsieve.errors import MissingInputError
 from logsieve.model import MEASURES
 from logsieve.operators.clustering import fit_clusters, refine
 from logsieve.operators.evaluation import evaluate
-from logsieve.operators.features import fit_scaling, with_vectors
-from logsieve.operators.forest import WINDOW_INPUTS, fit_forest, predict_attacks
+from logsieve.operators.features import count_alike, fit_scaling, with_vectors
+from logsieve.operators.forest import EVENT_INPUTS, WINDOW_INPUTS, fit_forest, predict_attacks
 from logsieve.operators.scoring import Forward, assign_clusters, judge_windows, score_windows
+from logsieve.operators.seeding import draw_starts
 from logsieve.operators.training import TrainingOptions, fit_detector
+from logsieve.sources.models import ForestStore, ModelStore
 from tests.support import COUNTING_MODEL, table, values_of
 
 WINDOW_SCHEMA = "level string, log_count bigint, avg_bytes double, max_length int, is_anomaly int"
@@ -47,7 +50,8 @@ def test_scaling_and_assignment_agree_with_mllib(spark):
     ]
     fitted = Pipeline(stages=stages).fit(windows)
     centres = tuple(tuple(centre.tolist()) for centre in fitted.stages[-1].clusterCenters())
-    for row in assign_clusters(with_vectors(fitted.transform(windows), fit_scaling(windows)), centres).collect():
+    scaling = fit_scaling(count_alike(windows))
+    for row in assign_clusters(with_vectors(fitted.transform(windows), scaling), centres).collect():
         assert row.vector == pytest.approx(row.features.toArray())
         assert row.cluster == row.prediction
         assert row.score == pytest.approx(np.linalg.norm(row.features.toArray() - centres[row.cluster]))
@@ -65,7 +69,7 @@ def test_quality_measures_agree_with_mllib(spark):
 
 def test_levels_are_ordered_by_windows_then_text_and_constants_scale_to_zero(spark):
     rows = [("b", 1, 0.1, 5, 0), ("a", 2, 0.1, 5, 0), ("c", 3, 0.1, 5, 0), ("c", 3, 0.1, 5, 0), (None, 9, 9.0, 9, 0)]
-    scaling = fit_scaling(table(spark, WINDOW_SCHEMA, rows).repartition(3))
+    scaling = fit_scaling(count_alike(table(spark, WINDOW_SCHEMA, rows)).repartition(3))
     assert scaling.levels == ("c", "a", "b")
     assert scaling.deviations[1:] == (pytest.approx(0.957427), 0.0, 0.0)
 
@@ -104,6 +108,31 @@ def test_fewer_distinct_points_than_clusters_give_fewer_centres(spark):
     ]
 
 
+def test_starts_are_drawn_by_weight_and_squared_distance(spark):
+    starts = draw_starts(points(spark, {0.0: 996, 1.0: 3, 3.0: 1}), 2, range(2_000)).values()
+    drawn = Counter(tuple(centre[0] for centre in start) for start in starts)
+    assert (drawn[0, 1] / 2_000, drawn[0, 3] / 2_000) == pytest.approx((3 / 12, 9 / 12), abs=0.04)
+
+
+def test_the_rarest_of_very_many_points_can_be_a_start(spark):
+    crowd = spark.range(30**3).selectExpr("array(id % 30, id div 30 % 30, id div 900, 0D) AS vector", "9L AS windows")
+    assert (1e6, 0.0, 0.0, 0.0) in draw_starts(crowd.union(points(spark, {1e6: 1})), 2, [42])[42]
+
+
+def test_a_detector_learns_saves_and_applies_any_number_of_levels(spark, tmp_path):
+    level = "if(id < 120000, format_string('text %06d', id), 'INFO') AS level"
+    windows = spark.range(150_000).selectExpr(level, "id % 7 AS log_count", "1D AS avg_bytes", "9 AS max_length", "id")
+    store, fitted = ModelStore(spark, str(tmp_path)), fit_detector(windows, "m", TrainingOptions(max_iterations=1))
+    store.save(fitted)
+    assert store.load("m") == fitted
+    assert (len(fitted.scaling.levels), fitted.scaling.level_count) == (1_000, 120_001)
+    numbers = np.append(np.arange(1, 120_001), np.zeros(30_000))
+    assert fitted.scaling.deviations[0] == pytest.approx(numbers.std(ddof=1))
+    trial = windows.union(spark.sql("SELECT 'NEW', 1, 1D, 9, 150000"))
+    judged = judge_windows(trial, store.load("m").keeping_unseen_levels()).orderBy("id")
+    assert judged.toArrow()["level_idx"].to_pylist() == [*numbers, 120_001]
+
+
 def test_an_empty_centre_stays_unless_it_is_to_be_filled(spark):
     spread, start = points(spark, {0.0: 1, 1.0: 1, 8.0: 2}), ((1.0, 0.0, 0.0, 0.0), (99.0, 0.0, 0.0, 0.0))
     (left,), (filled,) = refine(spread, [start]), refine(spread, [start], fill_empty=True)
@@ -130,6 +159,16 @@ def test_a_forest_ignores_row_order_and_classifies_nulls_and_unseen_levels(spark
     assert sum(row.predicted == row.is_anomaly for row in first) >= 50
 
 
+def test_a_saved_forest_finds_attacks_that_only_rare_loggers_mark(spark, tmp_path):
+    logger = "if(id < 500, concat('rare.', id % 10), concat('app.', id % 800)) AS logger"
+    others = ("'INFO' AS level", "int(id % 13) AS message_length", "id % 101 AS bytes_sent")
+    events = spark.range(80_500).selectExpr(logger, *others, "int(id < 500) AS is_anomaly")
+    store = ForestStore(spark, str(tmp_path))
+    store.save(fit_forest(events, EVENT_INPUTS))
+    outcomes = predict_attacks(events, store.load()).groupBy("is_anomaly", "predicted").count()
+    assert values_of(outcomes, "is_anomaly", "predicted", "count") == [(0, 0, 80_000), (1, 1, 500)]
+
+
 def test_a_forest_can_be_fitted_to_benign_examples_alone(spark):
     windows = table(spark, WINDOW_SCHEMA, [(None, 1, 1.0, 1, 0)] * 3)
     assert values_of(predict_attacks(windows, fit_forest(windows, WINDOW_INPUTS)), "attack_probability") == [0.0] * 3
