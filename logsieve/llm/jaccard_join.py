@@ -101,9 +101,10 @@ class TokenGroupMatrix:
         self._similarity, self._work = similarity, work
         self.classes = work.save(_classes(work.save(_profiles(texts, similarity.words))))
         self._membership = work.save(_partition(_contenders(texts, self.classes, similarity, work)))
-        self._sets = work.save(_token_sets(texts.join(self._membership, "doc_id"), similarity.words))
+        # The members are a share of the corpus, so they are not broadcast even where a small corpus would allow it.
+        self._sets = work.save(_token_sets(texts.join(self._membership.hint("merge"), "doc_id"), similarity.words))
         self._unions = work.save(_unions(self._sets))
-        self._probes = work.save(_rarest_tokens(self._sets, self._unions, similarity))
+        self._probes = work.save(_rarest_tokens(self._sets, work.save(_shared_tokens(self._unions)), similarity))
 
     def own_groups(self) -> DataFrame:
         shared = self._unions.where("members > 1").select("group_id")
@@ -223,15 +224,19 @@ def _unions(sets: DataFrame) -> DataFrame:
     return sets.groupBy("group_id").agg(F.count("*").alias("members"), union.alias("tokens"))
 
 
-def _rarest_tokens(sets: DataFrame, unions: DataFrame, similarity: Similarity) -> DataFrame:
+def _shared_tokens(unions: DataFrame) -> DataFrame:
+    """The matrix's rows with several groups: per ``token`` and ``salt``, how many ``groups`` and the fullest one."""
+    cells = salted(unions, ["group_id"]).select("salt", "members", "group_id", F.explode("tokens").alias("token"))
+    rows = totals_per_salt(cells, ["token"], groups=(F.sum, F.lit(1)), hub=(F.max, F.struct("members", "group_id")))
+    return rows.where("groups > 1").select("token", "salt", "groups", F.col("hub.group_id").alias("hub_id"))
+
+
+def _rarest_tokens(sets: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
     """The tokens that could be the first that a set shares with a similar set of another group.
 
     All sets order their tokens alike, by the number of groups that hold them. Tokens of a single group come first and
     lead nowhere, so they only count: ``left`` is the number of tokens from this one on.
     """
-    cells = salted(unions, ["group_id"]).select("salt", "members", "group_id", F.explode("tokens").alias("token"))
-    fullest = (F.max, F.struct("members", "group_id"))
-    shared = totals_per_salt(cells, ["token"], groups=(F.sum, F.lit(1)), hub=fullest).where("groups > 1")
     size = F.size("tokens").cast("bigint").alias("size")
     held = salted(sets, ["group_id"]).select("salt", "doc_id", "group_id", size, "tokens")
     held = held.withColumn("token", F.explode("tokens")).drop("tokens").join(shared, ["token", "salt"])
@@ -240,7 +245,7 @@ def _rarest_tokens(sets: DataFrame, unions: DataFrame, similarity: Similarity) -
     return (
         ranked.withColumn("left", F.count("*").over(document) - F.col("rarity") + 1)
         .where(similarity.reached(F.col("left"), F.col("size")))
-        .select("doc_id", "group_id", "size", "token", "rarity", "left", F.col("hub.group_id").alias("hub_id"))
+        .select("doc_id", "group_id", "size", "token", "rarity", "left", "hub_id")
     )
 
 
