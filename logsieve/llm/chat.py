@@ -31,8 +31,8 @@ TURNS_PER_PART = 256
 class ChatTemplate:
     """A turn is ``role_start``, the role, ``role_end``, the text and ``turn_end``.
 
-    These markers and the ``reserved`` strings are the control strings. Inside a role or text, each gets a backslash after
-    its first character and backslashes are doubled, so that no text can forge a turn and every text can be recovered.
+    These markers and the ``reserved`` strings are the control strings. Inside a role or text, each gets a backslash
+    after its first character and backslashes are doubled, so no text can forge a turn and every text can be recovered.
     """
 
     role_start: str = "[INST]"
@@ -72,7 +72,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     """The final messages: ``conv_id``, ``part``, ``turn``, ``role`` and ``text``.
 
     Events may come in any order, and one that was delivered twice counts once. Those with the same ``seq`` apply in
-    the order of ``KINDS``, then of role and text. A null role or text is empty, and a turn that never began is left out.
+    the order of ``KINDS``, then of role and text. A null role or text is empty, and a turn that never began is dropped.
     """
     log = events.where(_is_usable()).select(
         "conv_id",
@@ -134,7 +134,7 @@ def format_chats(
 
 
 def read_back(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Add what formatted text says: its ``turns``, each a ``role`` and ``text``, and the ``loss_text`` under its spans."""
+    """Add what formatted text says: its ``turns`` of ``role`` and ``text``, and the ``loss_text`` under its spans."""
 
     def parsed(turn: Column) -> Column:
         sides = F.split(F.substr(turn, F.lit(len(template.role_start) + 1)), re.escape(template.role_end), 2)

@@ -29,7 +29,8 @@ _FILTER_SHIFT = 64 - 18
 _BIT_SHIFTS = (0, 6, 12)
 
 _WINDOW = (
-    "window bigint, verbatim boolean, width int, place bigint, values array<bigint>, kinds array<tinyint>, tokens bigint"
+    "window bigint, verbatim boolean, width int, place bigint, "
+    "values array<bigint>, kinds array<tinyint>, tokens bigint"
 )
 
 
@@ -65,7 +66,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, evidence: Evidence =
         windows = _document_windows(texts_of(documents), widths, _bloom_filter(items))
         hits = work.save(windows.join(items, ["window", "verbatim", "width"]))
         is_long = F.col("verbatim") & (F.col("covered") >= evidence.verbatim_words)
-        is_leak = (is_long | (F.col("share") >= evidence.min_share)) & (F.col("consistency") >= evidence.min_consistency)
+        is_consistent = F.col("consistency") >= evidence.min_consistency
+        is_leak = is_consistent & (is_long | (F.col("share") >= evidence.min_share))
         best = F.max(F.struct("share", "verbatim", "consistency")).alias("best")
         leaks = _occurrences(hits, evidence).where(is_leak).groupBy("doc_id", "item_id").agg(best)
         return work.result(leaks.select("doc_id", "item_id", "best.*"))

@@ -19,7 +19,7 @@ from logsieve.errors import InvalidOptionError
 from logsieve.llm.support.arrays import Ragged, ranges
 from logsieve.llm.support.documents import is_ascii_space, map_texts, texts_of, without_documents
 from logsieve.llm.support.hashing import GOLDEN, eight_bytes
-from logsieve.llm.support.skew import with_totals
+from logsieve.operators.skew import with_totals
 from logsieve.scratch import Workspace, workspace
 
 

@@ -29,7 +29,7 @@ from logsieve.llm.support.components import connected_components, spanning_links
 from logsieve.llm.support.documents import map_texts, sum_of, texts_of, without_documents
 from logsieve.llm.support.shingles import shingle_sets
 from logsieve.llm.support.singletons import Keys, count_singletons
-from logsieve.llm.support.skew import salted, totals_per_salt, with_lookup, with_piece, with_totals
+from logsieve.operators.skew import salted, totals_per_salt, with_lookup, with_piece, with_totals
 from logsieve.scratch import Workspace, workspace
 from logsieve.workers import map_groups
 

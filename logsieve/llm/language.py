@@ -25,8 +25,8 @@ from logsieve.functions.basics import let, total
 from logsieve.llm.support.arrays import Ragged
 from logsieve.llm.support.counting import count_features
 from logsieve.llm.support.documents import map_texts, one_row_per_id, valid_text, without_documents
-from logsieve.llm.support.skew import with_totals
 from logsieve.llm.support.words import LETTER, folded_kinds
+from logsieve.operators.skew import with_totals
 from logsieve.scratch import workspace
 
 UNDETERMINED = "und"
@@ -102,7 +102,7 @@ def fit_text_model(documents: DataFrame, languages: Sequence[str] | None = None)
         codes = labelled.select("lang").where(F.col("lang") != UNDETERMINED).distinct()
         languages = sorted(row.lang for row in codes.collect())
     if len(languages) * _BUCKETS * np.float32().nbytes > _MAX_MODEL_BYTES:
-        raise InvalidOptionError(f"A model of {len(languages)} languages is too large to broadcast; name those to learn")
+        raise InvalidOptionError(f"A model of {len(languages)} languages is too large to broadcast; name fewer")
     number = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1
     examples = labelled.withColumn("class_no", number).where("class_no >= 0")
     counts = count_features(examples, _features, len(languages), _BUCKETS)
@@ -132,13 +132,13 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 
 def identify_languages(evidence: DataFrame, model: TextModel, trust: Trust = Trust()) -> DataFrame:
-    """For rows of ``doc_id``, ``text``, ``declared`` and ``host``: the most probable ``language`` and its ``confidence``.
+    """For rows of ``doc_id``, ``text``, ``declared`` and ``host``: the likeliest ``language`` and its ``confidence``.
 
     ``text_language`` is what the text alone suggests, and ``has_letters`` tells whether it suggests anything.
 
     Evidence that is null, empty or unknown is left out of the product, so a text without letters gets the language of
-    its surroundings. Long texts are read whole. Ties go to ``und``, then to the model's earlier language. Rows without an
-    id are left out, rows that repeat one count once, other columns are ignored, and an empty table gives no rows.
+    its surroundings. Long texts are read whole. Ties go to ``und``, then to the model's earlier language. Rows without
+    an id are left out, rows that repeat one count once, other columns are ignored, and an empty table gives no rows.
     """
     names = [UNDETERMINED, *model.languages]
     with workspace(evidence.sparkSession) as work:
@@ -154,10 +154,10 @@ def identify_languages(evidence: DataFrame, model: TextModel, trust: Trust = Tru
                 for number, name in enumerate(names)
             )
         )
-        fused = scored.join(priors, "doc_id").withColumn("fused", log_posteriors).withColumn("best", F.array_max("fused"))
+        fused = scored.join(priors, "doc_id").withColumn("fused", log_posteriors)
         confidence = 1 / F.aggregate("fused", F.lit(0.0), lambda odds, each: odds + F.exp(each - F.col("best")))
         return work.result(
-            fused.select(
+            fused.withColumn("best", F.array_max("fused")).select(
                 "doc_id",
                 _likeliest(names, "fused").alias("language"),
                 confidence.alias("confidence"),
@@ -168,7 +168,7 @@ def identify_languages(evidence: DataFrame, model: TextModel, trust: Trust = Tru
 
 
 def is_accepted(wanted: Collection[str] | None = None, min_confidence: float = 0.5) -> Column:
-    """After ``identify_languages``: whether a text has letters and is probably in a ``wanted``, or any known, language."""
+    """After ``identify_languages``: whether a text has letters and is likely in a ``wanted`` or known language."""
     is_wanted = F.col("language") != UNDETERMINED if wanted is None else F.col("language").isin(list(wanted))
     return F.col("has_letters") & is_wanted & (F.col("confidence") >= min_confidence)
 
@@ -238,7 +238,8 @@ def _score_texts(evidence: DataFrame, model: TextModel) -> DataFrame:
         return scored
 
     schema = evidence.drop("text").schema.toNullable().toDDL()
-    return map_texts(evidence, score, f"{schema}, has_letters boolean, log_likelihoods array<double>, votes array<double>")
+    schema += ", has_letters boolean, log_likelihoods array<double>, votes array<double>"
+    return map_texts(evidence, score, schema)
 
 
 def _priors(scored: DataFrame, hypotheses: int, smoothing: float) -> DataFrame:

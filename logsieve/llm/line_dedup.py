@@ -21,7 +21,7 @@ from logsieve.llm.support.documents import map_texts, sum_of, texts_of
 from logsieve.llm.support.edit_join import Closeness, earliest_close_lines, probes_of
 from logsieve.llm.support.hashing import RollingHash
 from logsieve.llm.support.singletons import Keys, count_singletons
-from logsieve.llm.support.skew import with_totals
+from logsieve.operators.skew import with_totals
 from logsieve.scratch import Workspace, workspace
 
 
@@ -42,7 +42,7 @@ def find_repeated_lines(documents: DataFrame, closeness: Closeness = Closeness()
 
 
 def remove_repeated_lines(documents: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_lines``, ``n_exact``, ``n_close``, ``removed_lines`` and the rest as ``text``.
+    """Per ``doc_id``: ``n_lines``, ``n_exact``, ``n_close``, the ``removed_lines`` and the other lines as ``text``.
 
     A null or empty text is one blank line and comes back empty. Long texts and lines are compared whole. Rows without
     an id are left out, rows that repeat one count once, other columns are ignored, and an empty table gives no rows.

@@ -46,16 +46,16 @@ def fit_importance_model(raw: DataFrame, target: DataFrame, bits: int = 16) -> I
     """
     if not 1 <= bits <= 22:
         raise InvalidOptionError(f"A model is broadcast, so it may have 1 to 22 bits, not {bits}")
-    raw_texts, target_texts = (texts_of(rows).withColumn("class_no", F.lit(no)) for no, rows in enumerate([raw, target]))
+    both = texts_of(raw).withColumn("class_no", F.lit(0)).union(texts_of(target).withColumn("class_no", F.lit(1)))
     buckets = 2**bits
-    raw_counts, target_counts = count_features(raw_texts.union(target_texts), partial(_features, bits=bits), 2, buckets)
+    raw_counts, target_counts = count_features(both, partial(_features, bits=bits), 2, buckets)
     in_raw = (raw_counts + 1) / (raw_counts.sum() + buckets)
     in_target = (target_counts + buckets * in_raw) / (target_counts.sum() + buckets)
     return ImportanceModel(bits, np.log(in_target / in_raw))
 
 
 def weigh_documents(documents: DataFrame, model: ImportanceModel) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_features``, ``log_weight``, and the ``score``, which is that per feature."""
+    """One row per document: ``doc_id``, ``n_features``, ``log_weight``, and that per feature as ``score``."""
     log_ratios, bits = documents.sparkSession.sparkContext.broadcast(model.log_ratios), model.bits
 
     def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -73,7 +73,7 @@ def weigh_documents(documents: DataFrame, model: ImportanceModel) -> DataFrame:
 
 
 def gumbel_top_k(weighed: DataFrame, size: int, seed: int = 0) -> DataFrame:
-    """Each ``doc_id`` with the ``draw``, from 1, at which sampling by ``log_weight`` takes it, and if it is ``sampled``.
+    """Each ``doc_id`` with the ``draw``, from 1, that takes it by its ``log_weight``, and whether it is ``sampled``.
 
     The noise is a hash of the seed and the id, so the sample survives retries and repartitioning, and a larger sample
     contains a smaller one. Ranks are exact and are counted range by range. Ties go to the smaller id.

@@ -22,7 +22,8 @@ from logsieve.scratch import scratch_folder
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the one that stays of those that have its text, up to white space."""
     found = find_exact_duplicates(read_table(spark, folder, "documents"))
-    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("content_digest")).alias("text_sha256"))
+    digest = F.lower(F.hex("content_digest")).alias("text_sha256")
+    return found.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
 def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:

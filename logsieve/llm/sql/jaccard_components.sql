@@ -1,12 +1,14 @@
 WITH RECURSIVE split AS (
     SELECT doc_id,
         regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x20\x09-\x0D]+'
         ) AS words
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i : i + 2], ' ') FOR i IN generate_series(1, greatest(len(words) - 2, 1))]) AS shingle
+        unnest([array_to_string(words[i : i + 2], ' ') FOR i IN generate_series(1, greatest(len(words) - 2, 1))])
+            AS shingle
     FROM split
     WHERE len(words) > 0
 ), sizes AS (

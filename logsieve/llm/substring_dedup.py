@@ -1,6 +1,6 @@
 """Removing every passage that has occurred before, with suffix arrays over shards of the corpus.
 
-A *window* is a string of ``min_bytes`` bytes inside one document. No machine could hold one suffix array of all windows,
+A *window* is a string of ``min_bytes`` bytes inside one document. No machine could hold a suffix array of them all,
 so they are dealt to shards by an anchor that depends on their content: equal windows always meet in one shard.
 
 1. Windows whose anchor occurs nowhere else are unique. Only the *stretches* of text with other windows go on.
@@ -35,7 +35,7 @@ _STRETCH = "doc_id bigint, start bigint, content binary"
 
 
 def find_repeated_spans(documents: DataFrame, min_bytes: int = 100, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """For each ``doc_id`` that has some, the ``spans`` of bytes, from ``start`` up to ``end``, that repeat earlier text.
+    """Each ``doc_id`` that repeats earlier text, with those ``spans`` of bytes, from ``start`` up to ``end``.
 
     A byte of the UTF-8 text is in a span if a window covers it that also starts in a document with a smaller id, or
     earlier in the same one; the two may overlap. Spans are maximal and sorted. ``shard_bytes`` changes only the cost.
@@ -93,7 +93,8 @@ def _suspect_stretches(texts: DataFrame, width: int, work: Workspace) -> DataFra
         firsts, _ = runs(found.rows, suspect)
         windows = np.add.reduceat(found.windows, firsts)[suspect[firsts]]
         rows, starts = (values[firsts[suspect[firsts]]] for values in (found.rows, found.starts))
-        return _stretches(batch["doc_id"].take(rows), starts - content.starts[rows], content, starts, windows + width - 1)
+        places = starts - content.starts[rows]
+        return _stretches(batch["doc_id"].take(rows), places, content, starts, windows + width - 1)
 
     expected = 2 * sum_of(texts, F.octet_length("text")) // (width - gram + 2)
     unique = work.save(count_singletons(texts, anchors, expected).select("doc_id", "parts"))
@@ -183,5 +184,5 @@ def _cut_out(batch: pa.RecordBatch) -> pa.RecordBatch:
     starts, ends = (values.to_numpy() for values in batch["spans"].flatten().flatten())
     keep = np.ones(len(content.values), bool)
     keep[ranges(np.repeat(content.starts, batch["spans"].value_lengths().to_numpy()) + starts, ends - starts)] = False
-    kept = content.where(keep).to_binary()
-    return pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": content.lengths, "spans": batch["spans"], "kept": kept})
+    columns = [batch["doc_id"], content.lengths, batch["spans"], content.where(keep).to_binary()]
+    return pa.record_batch(columns, names=["doc_id", "n_bytes", "spans", "kept"])

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.llm.support.skew import with_totals
+from logsieve.operators.skew import with_totals
 from logsieve.scratch import Workspace
 
 

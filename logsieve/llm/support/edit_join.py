@@ -23,7 +23,7 @@ from logsieve.llm.support.arrays import Ragged, portions, ranges, runs
 from logsieve.llm.support.documents import map_texts, sum_of
 from logsieve.llm.support.edit_distance import MAX_EDITS, banded_distances
 from logsieve.llm.support.hashing import RollingHash, combine
-from logsieve.llm.support.skew import shuffle_width, with_totals
+from logsieve.operators.skew import shuffle_width, with_totals
 from logsieve.scratch import Workspace
 from logsieve.workers import map_groups
 
@@ -113,7 +113,7 @@ def _shared_keys(lines: DataFrame, closeness: Closeness, work: Workspace) -> Dat
     is_crowded, settled = F.col("divisible") & (F.col("indexed_weight") > crowd), []
     while True:
         probes = work.save(map_texts(rests, partial(_probe_rows, closeness=closeness), schema, "rest"))
-        weights = {"indexed_weight": (F.sum, F.when(F.col("indexed"), F.col("weight"))), "all_weight": (F.sum, "weight")}
+        weights = {"indexed_weight": (F.sum, F.expr("if(indexed, weight, 0)")), "all_weight": (F.sum, "weight")}
         weighed = with_totals(probes, ["key"], ["line_id"], **weights)
         shared = work.save(weighed.where("indexed_weight > 0 AND all_weight > weight"))
         settled.append(shared.where(~is_crowded))

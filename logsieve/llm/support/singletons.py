@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from logsieve.llm.support.arrays import Ragged, runs, stable_order
 from logsieve.llm.support.documents import slices
 from logsieve.llm.support.hashing import mix
-from logsieve.llm.support.skew import shuffle_width
+from logsieve.operators.skew import shuffle_width
 from logsieve.workers import map_groups, map_partitions
 
 _KEYS_PER_BUCKET = 2**20

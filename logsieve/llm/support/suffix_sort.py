@@ -17,7 +17,7 @@ _SUFFIXES_AT_ONCE = 2**13
 def sort_suffixes(content: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions in ``content`` ordered by at least their next ``depth`` bytes, and each position's pointer.
 
-    Positions with the same pointer agree on ``depth`` bytes or more. The first buckets are those of equal 8-grams. A few
+    Positions with the same pointer agree on ``depth`` bytes or more. The first buckets hold equal 8-grams. A few
     buckets at a time are refined to the end, and every new pointer is stored at once, so that a later bucket that
     points into a finished one is finished in a single step.
     """

@@ -70,7 +70,7 @@ _OPENERS = """
 
 
 class Reading(NamedTuple):
-    """Each text's tokens as the ``symbols`` to compare, with their ``kinds`` and the ``values`` that they really have."""
+    """Each text's tokens as the ``symbols`` to compare, with their ``kinds`` and their real ``values``."""
 
     symbols: Ragged
     kinds: np.ndarray

@@ -31,7 +31,6 @@ from logsieve.errors import InvalidOptionError
 from logsieve.filesystem import FileSystem
 from logsieve.llm.support.arrays import portions, runs
 from logsieve.llm.support.documents import one_row_per_id, valid_text
-from logsieve.llm.support.skew import shuffle_width, with_lookup, with_totals
 from logsieve.llm.support.warc_format import (
     DamagedArchiveError,
     Record,
@@ -40,6 +39,7 @@ from logsieve.llm.support.warc_format import (
     open_file,
     parse_records,
 )
+from logsieve.operators.skew import shuffle_width, with_lookup, with_totals
 from logsieve.scratch import materialize, workspace
 from logsieve.workers import map_partitions
 
@@ -73,7 +73,7 @@ def write_archives(
     min_revisit_bytes: int = 100,
     archive_bytes: int = 2**30,
 ) -> DataFrame:
-    """Write ``page_id``, ``url`` and ``html`` as whole-file gzip archives into an empty folder; return each ``archive``.
+    """Write ``page_id``, ``url`` and ``html`` into an empty folder, and name each whole-file gzip ``archive``.
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the smallest id is a response record, and the others
     are revisit records that refer to it. A file is closed once it holds ``archive_bytes`` before compression.
@@ -120,7 +120,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The sidecars of normalised archives: ``archive``, ``offset``, ``length``, ``record_type`` and ``url`` per record."""
+    """The sidecars in a folder: ``archive``, ``offset``, ``length``, ``record_type`` and ``url`` per record."""
     folder = FileSystem(spark, folder).qualified(folder)
     schema = "archive string, offset bigint, length bigint, record_type string, url string"
     entries = spark.read.schema(schema).json(folder, mode="FAILFAST", pathGlobFilter=f"*{_INDEX_SUFFIX}")
@@ -133,8 +133,8 @@ def read_records(index: DataFrame) -> DataFrame:
     A revisit's ``payload`` is empty; ``declared_digest`` and ``declared_bytes`` describe the one that it stands for.
     Fields that a record does not have are null.
     """
-    region = F.floor(F.col("offset") / _FETCH_BYTES)
-    wanted = index.select("archive", "offset", "length").repartition(shuffle_width(index.sparkSession), "archive", region)
+    tasks, region = shuffle_width(index.sparkSession), F.floor(F.col("offset") / _FETCH_BYTES)
+    wanted = index.select("archive", "offset", "length").repartition(tasks, "archive", region)
     return map_partitions(wanted.sortWithinPartitions("archive", "offset"), _fetch, from_arrow_schema(_RECORDS).toDDL())
 
 
@@ -181,11 +181,11 @@ def _page_record(page_id: int, url: str, payload: bytes, refers_to: int | None,
         "Page-ID": page_id,
         "Content-Type": "application/http; msgtype=response",
     }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     if refers_to is None:
-        return Record.of(fields, http + payload)
+        return Record.of(fields, http.encode() + payload)
     revisit = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": record_id(refers_to), "Refers-To-Page-ID": refers_to}
-    return Record.of(fields | revisit, http)
+    return Record.of(fields | revisit, http.encode())
 
 
 def _normalise(source: str, folder: str) -> dict:

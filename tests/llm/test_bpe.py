@@ -3,7 +3,6 @@
 import json
 import os
 import random
-import sys
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,10 +14,12 @@ from logsieve.errors import UnusableModelError
 from logsieve.llm import queries
 from logsieve.llm.bpe import BytePairCodec, Vocabulary, decode_batch, encode_batch
 from tests.llm import brute_force
-from tests.llm.samples import ODD_TEXTS, documents, untidy_documents
+from tests.llm.samples import ODD_TEXTS, untidy_documents
 from tests.support import assert_same_rows, values_of
 
-TRICKY = st.sampled_from([*" \n\t\r\x1c\x85\xa0'a1.é😀中", "<|endoftext|>", "<|", "'s", "'LL", "'re", "aaa", "...", " the"])
+TRICKY = st.sampled_from(
+    [*" \n\t\r\x1c\x85\xa0'a1.é😀中", "<|endoftext|>", "<|", "'s", "'LL", "'re", "aaa", "...", " the"]
+)
 
 
 @pytest.fixture(scope="module")
@@ -57,9 +58,9 @@ def test_any_texts(vocabulary, texts):
     assert_encodes_like_the_library(texts, vocabulary)
 
 
-def test_every_assigned_plane_is_split_into_the_same_words(vocabulary):
-    points = [point for point in range(min(sys.maxunicode, 0x3FFFF) + 1) if not 0xD800 <= point < 0xE000]
-    texts = ["".join(f"{chr(point)}'s " for point in points[first : first + 500]) for first in range(0, len(points), 500)]
+def test_every_plane_with_letters_is_split_into_the_same_words(vocabulary):
+    points = [point for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"{chr(point)}'s " for point in points[at : at + 500]) for at in range(0, len(points), 500)]
     assert_encodes_like_the_library(texts, vocabulary)
 
 

@@ -13,7 +13,7 @@ EVENT_SCHEMA = "conv_id bigint, seq bigint, turn bigint, kind string, role strin
 
 
 def replay(events):
-    tidy = {(conv, seq, turn, KINDS.index(kind), role or "", text or "") for conv, seq, turn, kind, role, text in events}
+    tidy = {(*place, KINDS.index(kind), role or "", text or "") for *place, kind, role, text in events}
     messages = {}
     for conv, _, turn, number, role, text in sorted(tidy):
         kind = KINDS[number]

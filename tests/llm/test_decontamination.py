@@ -30,7 +30,7 @@ def test_the_query_flags_the_documents_that_hold_an_item_and_no_clean_one(corpus
     assert any(row["contaminated"] for row in rows)
     for row in rows:
         own = windows(corpus_texts[row["doc_id"]])
-        whole, touched = ({key for key, item in items.items() if test(item, own)} for test in (set.issubset, set.__and__))
+        whole, touched = {key for key in items if items[key] <= own}, {key for key in items if items[key] & own}
         assert whole <= set(row["item_ids"]) <= touched
 
 
@@ -71,7 +71,8 @@ def test_a_match_never_reaches_across_two_documents(spark):
 def test_odd_texts_and_items_in_untidy_tables(spark):
     ending = " ".join(ODD_TEXTS[5].split()[-20:])
     items = [(7, ending), (7, ending), (7, ITEM), (None, ODD_TEXTS[10]), (8, None)]
-    found = flag_contaminated(untidy_documents(spark, ODD_TEXTS), with_clashing_columns(frame(spark, ITEM_SCHEMA, items)))
+    benchmark = with_clashing_columns(frame(spark, ITEM_SCHEMA, items))
+    found = flag_contaminated(untidy_documents(spark, ODD_TEXTS), benchmark)
     leaks = {-(2**63): [], 5: [7], 6: [7], 7: [7], 10: [], 2**63 - 1: []}
     expected = [(doc_id, doc_id in leaks, leaks.get(doc_id, [])) for doc_id in ODD_TEXTS]
     assert values_of(found, "doc_id", "contaminated", "item_ids") == expected

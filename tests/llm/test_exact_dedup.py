@@ -26,7 +26,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_only_runs_of_ascii_white_space_are_levelled(spark):
-    texts = dict(enumerate(["a b", "a \t\n\v\f\r b", " a b", "a b ", "a\xa0b", "a\x1cb", "A b", "ab", " ", "\n\n", " a b"]))
+    texts = dict(enumerate(["a b", "a \t\n\v\f\r b", " a b", "a b ", "a\xa0b", "a\x1cb", "A b", "ab", " ", "\n\n"]))
     assert values_of(find_exact_duplicates(documents(spark, texts)), *GROUPS) == brute_force.exact_groups(texts)
 
 

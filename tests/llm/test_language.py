@@ -30,7 +30,8 @@ def identified(spark, model, rows):
 
 def test_documents_that_the_model_never_saw_are_identified(corpus):
     table = read_table(corpus.spark, corpus.path, "documents")
-    found = identify_languages(document_evidence(table.where("doc_id % 2 = 1")), fit_text_model(table.where("doc_id % 2 = 0")))
+    learnt = fit_text_model(table.where("doc_id % 2 = 0"))
+    found = identify_languages(document_evidence(table.where("doc_id % 2 = 1")), learnt)
     assert found.join(table, "doc_id").agg(F.avg(F.expr("int(language = lang)"))).first()[0] > 0.98
 
 
@@ -76,11 +77,12 @@ def test_a_prior_is_smoothed_level_by_level_without_counting_a_text_twice(spark,
 def test_evidence_is_read_from_the_markup_and_the_address(spark):
     pages = [
         (1, "https://user:x@Shop.example.de:8080/fr?q=1", "<HTML xml:lang='de-CH'><script>a<b</script><p>Zug&amp;Tal"),
-        (2, "example.fr/x", '<html><meta content="fr" http-equiv="Content-Language"><!-- <p>no --><style>p{}</style>eau'),
+        (2, "example.fr/x", '<meta content="fr" http-equiv="Content-Language"><!-- <p>no --><style>p{}</style>eau'),
         (3, None, None),
         (4, "::", "<script>" * 50_000),
     ]
-    found = values_of(page_evidence(frame(spark, "page_id bigint, url string, html string", pages)), "doc_id", "text", "declared", "host")
+    evidence = page_evidence(frame(spark, "page_id bigint, url string, html string", pages))
+    found = values_of(evidence, "doc_id", "text", "declared", "host")
     assert [(text.split(), declared, host) for _, text, declared, host in found] == [
         (["Zug", "Tal"], "de-CH", "Shop.example.de"),
         (["eau"], "fr", "example.fr"),

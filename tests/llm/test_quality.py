@@ -49,7 +49,8 @@ def test_weights_are_the_likelihood_ratios_of_the_counted_models(spark):
 
 def test_draws_follow_the_weights_however_the_rows_are_partitioned(spark):
     weighed = spark.range(60_000).selectExpr("id AS doc_id", "ln(array(1, 2, 5)[id % 3]) AS log_weight")
-    samples = [values_of(gumbel_top_k(rows, 2_000).where("sampled"), "doc_id") for rows in (weighed, weighed.repartition(7))]
+    layouts = weighed, weighed.repartition(7)
+    samples = [values_of(gumbel_top_k(rows, 2_000).where("sampled"), "doc_id") for rows in layouts]
     assert samples[0] == samples[1]
     assert np.bincount(np.array(samples[0]) % 3) / 2_000 == pytest.approx([1 / 8, 2 / 8, 5 / 8], abs=0.03)
 

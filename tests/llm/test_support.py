@@ -18,8 +18,8 @@ from logsieve.llm.support.edit_distance import banded_distances
 from logsieve.llm.support.hashing import span_hashes
 from logsieve.llm.support.shingles import shingle_sets
 from logsieve.llm.support.singletons import Keys, count_singletons
-from logsieve.llm.support.skew import with_piece, with_totals
 from logsieve.llm.support.suffix_sort import equal_windows, sort_suffixes
+from logsieve.operators.skew import with_piece, with_totals
 from logsieve.scratch import workspace
 from logsieve.session import overridden
 from tests.llm import brute_force
@@ -99,7 +99,8 @@ def test_every_window_has_one_anchor_that_depends_on_its_bytes_alone(gram):
 
 
 def test_singletons_are_the_keys_that_occur_once(spark):
-    texts = {doc_id: " ".join(map(str, random.Random(doc_id + 50).sample(range(3_000), 40))) for doc_id in range(-50, 50)}
+    draw = random.Random(0)
+    texts = {doc_id: " ".join(map(str, draw.sample(range(3_000), 40))) for doc_id in range(-50, 50)}
 
     def words(batch):
         sets = shingle_sets(batch["text"], 1)
@@ -144,4 +145,5 @@ def test_the_greatest_text_stands_for_a_repeated_id(spark):
 
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     # The broken byte is made up for the test.
-    assert texts_of(spark.sql("SELECT 1 AS doc_id, string(x'61FF62') AS text")).first().text == "a\N{REPLACEMENT CHARACTER}b"
+    broken = spark.sql("SELECT 1 AS doc_id, string(x'61FF62') AS text")
+    assert texts_of(broken).first().text == "a\N{REPLACEMENT CHARACTER}b"

@@ -49,7 +49,8 @@ def test_the_query_equals_its_statement_on_other_pages(spark, tmp_path, pages):
 
 
 def test_every_payload_of_an_untidy_table_comes_back(spark, tmp_path):
-    pages = with_clashing_columns(frame(spark, PAGE_SCHEMA, [*PAGES, *PAGES[:3], (None, "lost", "x"), (9, "lesser", "a")]))
+    rows = [*PAGES, *PAGES[:3], (None, "lost", "x"), (9, "lesser", "a")]
+    pages = with_clashing_columns(frame(spark, PAGE_SCHEMA, rows))
     whole, members = str(tmp_path / "whole 100%"), str(tmp_path / "members 100%")
     assert write_archives(pages, whole, archive_bytes=1).count() == len(PAGES)
     normalise_archives(list_archives(spark, whole), members)
