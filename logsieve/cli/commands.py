@@ -11,9 +11,8 @@ from logsieve.cli import options
 from logsieve.cli.options import Option, argument, locations, read_lateness, read_model, read_stream, read_training
 from logsieve.jobs import exports, retraining, scoring, training
 from logsieve.jobs.chain import run_chain
-from logsieve.jobs.compaction import compact_store
 from logsieve.jobs.merges import FlaggedWindowTable, LatestAlertTable, WindowTable
-from logsieve.operators.synthetic import draw_traffic, steady_arrivals
+from logsieve.jobs.recovery import RecoverableWindows
 from logsieve.operators.triage import first_records
 from logsieve.operators.windows import window_features
 from logsieve.plans.catalogue import QUERIES
@@ -63,13 +62,6 @@ def _live(spark: SparkSession, args: Namespace) -> LiveWindows:
     return LiveWindows(open_topic(spark, args.logs).stream(), quarantine, read_stream(args), read_lateness(args))
 
 
-@_command(locations("output"), options.traffic)
-def generate(spark: SparkSession, args: Namespace) -> None:
-    """Write invented logs and their label sidecar, to try the other commands on."""
-    traffic = draw_traffic(steady_arrivals(spark, args.count, args.start, args.per_second), args.attack_rate, args.seed)
-    exports.write_training_files(traffic, LogFiles(spark, args.output), args.name)
-
-
 @_command(locations("files", "logs"))
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Feed log files into the log topic."""
@@ -189,19 +181,34 @@ def merge_windows(spark: SparkSession, args: Namespace) -> None:
     merge_loads(open_topic(spark, args.logs).stream(), WindowTable(spark, args.output).add, read_stream(args)).wait()
 
 
-@_command(locations("files", "forest", "alerts", "output", "quarantine"), options.stream)
+@_command(locations("logs", "output"), options.stream, options.model)
+def store_scores(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of the log topic's scored sliding windows, with a quarantine that can be recovered later."""
+    stored = RecoverableWindows(spark, args.output, read_model(spark, args))
+    merge_loads(open_topic(spark, args.logs).stream(), stored.add, read_stream(args)).wait()
+
+
+@_command(locations("output"), options.model)
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Add the events that store-scores quarantined for their timestamp to its windows, at their arrival time."""
+    RecoverableWindows(spark, args.output, read_model(spark, args)).recover()
+
+
+@_command(options.files_or_topic, locations("forest", "alerts", "output", "quarantine"), options.stream)
 def classify(spark: SparkSession, args: Namespace) -> None:
-    """Watch a folder of log files and publish the lines that a forest trained on events takes for attacks."""
-    lines, forest = LogFiles(spark, args.files).stream(), ForestStore(spark, args.forest).load()
+    """Follow log files or the log topic, and publish the lines that a forest trained on events takes for attacks."""
+    forest, alerts = ForestStore(spark, args.forest).load(), open_topic(spark, args.alerts)
+    source = open_topic(spark, args.logs) if args.logs else LogFiles(spark, args.files)
+    column = "payload" if args.logs else "line_text"
     verdicts, quarantine = AppendTable(spark, args.output), AppendTable(spark, args.quarantine)
-    route_critical_lines(lines, forest, open_topic(spark, args.alerts), verdicts, quarantine, read_stream(args)).wait()
+    route_critical_lines(source.stream(), forest, alerts, verdicts, quarantine, read_stream(args), column).wait()
 
 
 @_command(locations("archive", "output"), options.model)
 def score_history(spark: SparkSession, args: Namespace) -> None:
     """Score the tumbling windows of archived logs into a table."""
     events = Archive(spark, args.archive).events()
-    scoring.score_history(events, read_model(spark, args), AppendTable(spark, args.output))
+    scoring.score_history(events, read_model(spark, args), scoring.ScoreTable(spark, args.output))
 
 
 @_command(locations("archive", "output"), options.model)
@@ -224,11 +231,17 @@ def evidence(spark: SparkSession, args: Namespace) -> None:
     scoring.forward_evidence(open_topic(spark, args.logs).read(), read_model(spark, args), args.output)
 
 
-@_command(argument("job", choices=_CONSUMERS), locations("alerts", "output", "quarantine"), options.stream)
+@_command(
+    argument("job", choices=_CONSUMERS),
+    locations("alerts", "output", "quarantine"),
+    options.stream,
+    argument("--only-new", action="store_true", help="skip what the topic held at this job's first start"),
+)
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Follow the alert topic: explain alerts, issue notices, store them by day, page, or group incidents."""
     start, table = _CONSUMERS[args.job]
-    records, quarantine = open_topic(spark, args.alerts).stream(), AppendTable(spark, args.quarantine)
+    topic, quarantine = open_topic(spark, args.alerts), AppendTable(spark, args.quarantine)
+    records = topic.stream_new(args.checkpoint) if args.only_new else topic.stream()
     start(AlertConsumer(records, quarantine, read_stream(args)), table(spark, args.output)).wait()
 
 
@@ -239,10 +252,29 @@ def merge_alerts(spark: SparkSession, args: Namespace) -> None:
     merge_loads(open_topic(spark, args.alerts).stream(), latest.add, read_stream(args)).wait()
 
 
-@_command(locations("store", "output"))
+@_command(locations("store"))
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Copy an alert store into a few large, sorted files per day."""
-    compact_store(AlertStore(spark, args.store), AlertStore(spark, args.output))
+    """Rewrite the changed days of an alert store into a few sorted files, and print the folders that it outgrew."""
+    store = AlertStore(spark, args.store)
+    log.info("Compacted %d days", len(store.compact()))
+    _print_superseded(store)
+
+
+@_command(
+    argument("day", type=date.fromisoformat, metavar="DAY"),
+    locations("store"),
+    argument("--keep-days", type=int, required=True, help="how many days to keep, counting DAY"),
+)
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Boil the old days of an alert store down to its summary, and print the folders that it outgrew."""
+    store = AlertStore(spark, args.store)
+    store.expire(args.day, args.keep_days)
+    _print_superseded(store)
+
+
+def _print_superseded(store: AlertStore) -> None:
+    for folder in store.superseded_folders():
+        print(folder)
 
 
 @_command(locations("alerts"), argument("--count", type=int, default=10))

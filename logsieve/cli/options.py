@@ -2,7 +2,6 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
-from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -10,7 +9,6 @@ from pyspark.sql import SparkSession
 from logsieve.model import Detector
 from logsieve.operators.lateness import Lateness
 from logsieve.operators.scoring import Forward
-from logsieve.operators.synthetic import ATTACK_RATE
 from logsieve.operators.training import TrainingOptions
 from logsieve.sources.models import ModelStore
 from logsieve.sources.registry import ModelRegistry
@@ -50,13 +48,10 @@ model_name = argument("--model", default="live", help="the model's name in its f
 gate = argument("--forward", type=Forward, choices=list(Forward), default=Forward.ANOMALIES, help="which windows pass")
 
 
-def traffic(parser: ArgumentParser) -> None:
-    parser.add_argument("--name", default="sample", help="the name of the new log file")
-    parser.add_argument("--count", type=int, default=10_000)
-    parser.add_argument("--start", default=datetime.now(UTC).date().isoformat(), help="the first event's UTC time")
-    parser.add_argument("--per-second", type=float, default=100.0)
-    parser.add_argument("--attack-rate", type=float, default=ATTACK_RATE)
-    parser.add_argument("--seed", type=int, default=TrainingOptions.seed)
+def files_or_topic(parser: ArgumentParser) -> None:
+    origin = parser.add_mutually_exclusive_group(required=True)
+    for name in ("files", "logs"):
+        origin.add_argument(f"--{name}", help=_LOCATIONS[name])
 
 
 def training(parser: ArgumentParser) -> None:

@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,8 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._store = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._own_folders: list[str] = []
+        self._own_folders: set[str] = set()
+        self._rotation: list[str] = []
 
     @property
     def is_local(self) -> bool:
@@ -28,6 +30,10 @@ class FileSystem:
         """Whether any path matches a glob pattern."""
         return bool(self._store.globStatus(self._path(pattern)))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        return [status.getPath().toString() for status in self._store.globStatus(self._path(pattern)) or ()]
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, none if it is missing. Names that Spark takes as hidden are left out."""
         if not self.exists(folder):
@@ -35,10 +41,6 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._store.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._store.getContentSummary(self._path(path)).getLength()
-
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme, which means the same on every machine."""
         return self._store.makeQualified(self._path(path)).toString()
@@ -57,6 +59,31 @@ class FileSystem:
         if not self._store.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
+    def new_folder_name(self, parent: str) -> str:
+        """A path under ``parent`` that nobody else knows, so that whatever is written there is this object's own."""
+        path = f"{parent}/{uuid.uuid4().hex}"
+        self._own_folders.add(path)
+        return path
+
+    def publish(self, draft: str, target: str) -> None:
+        """Move a folder into place, or the rest of it where a move was interrupted, as it can be on an object store."""
+        if not self.exists(draft):
+            return
+        if not self.exists(target):
+            self.make_folder(target.rpartition("/")[0])
+            self.move(draft, target)
+            if self._own_folders.intersection(accumulate(draft.split("/"), "{}/{}".format)):
+                self._own_folders.add(target)
+        elif self._store.isDirectory(self._path(draft)):
+            for name in self.names(draft):
+                self.publish(f"{draft}/{name}", f"{target}/{name}")
+
+    def remove_if_own(self, path: str) -> None:
+        """Remove a folder if this object made it. Any other is left alone."""
+        if path in self._own_folders:
+            self._own_folders.remove(path)
+            self._store.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         stream = self._store.open(self._path(path))
         try:
@@ -101,9 +128,10 @@ class FileSystem:
         """
         if not self.exists(path):
             self.make_folder(path)
-            self._own_folders.append(path)
-        while len(self._own_folders) > keep:
-            self._store.delete(self._path(self._own_folders.pop(0)), True)
+            self._own_folders.add(path)
+            self._rotation.append(path)
+        while len(self._rotation) > keep:
+            self.remove_if_own(self._rotation.pop(0))
 
 
 class Journal:

@@ -1,9 +1,7 @@
 """Jobs that hand logs on: labelled data sets for other tools, and replays into a topic."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from logsieve.errors import LogSieveError
 from logsieve.operators.labels import LABEL
 from logsieve.operators.records import log_line
 from logsieve.sources.json_lines import read_logs, write_logs
@@ -27,15 +25,6 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return read_logs(spark, f"{path}/logs", "seq bigint", "line_text").join(labels, "seq")
 
 
-def write_training_files(events: DataFrame, files: LogFiles, name: str) -> None:
-    """Write labelled events, whose ``seq`` counts from 1 without gaps, as a new log file and its sidecar."""
-    if files.has_written(name):
-        raise LogSieveError(f"There already is a log file {name!r} in {files.path}")
-    lines = events.withColumns({"file_id": F.lit(name), "line_no": F.col("seq")})
-    label_text = F.coalesce(F.col(LABEL).cast("string"), F.lit(""))
-    files.write(lines.withColumn("line_text", log_line()), lines.withColumn("line_text", label_text))
-
-
 def replay_files(files: LogFiles, topic: Topic) -> None:
     """Publish every line of the log files, unparsed and unchanged, as one unkeyed message."""
     topic.publish(as_messages(files.lines()), Batch.unique())

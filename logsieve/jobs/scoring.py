@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from logsieve.model import MEASURES, Detector
 from logsieve.operators.alerts import historical_alerts
 from logsieve.operators.findings import anomalous_events
-from logsieve.operators.records import parse_logs
 from logsieve.operators.scoring import judge_windows
-from logsieve.operators.windows import WINDOW_KEY, window_features
+from logsieve.operators.windows import SLIDING, TUMBLING, WINDOW_KEY, Windowing, assign_windows, window_features
+from logsieve.sources.daily import DailyTable
 from logsieve.sources.json_lines import read_logs, write_logs
 from logsieve.sources.stores import AlertStore
-from logsieve.sources.tables import AppendTable, Batch
 
 _EVIDENCE_COLUMNS = {
     "shard_id": "bigint",
@@ -24,23 +23,35 @@ _EVIDENCE_COLUMNS = {
 }
 
 
-def score_history(events: DataFrame, model: Detector, table: AppendTable, run: str = "history") -> None:
-    """Write the tumbling windows of the levels that the model knows, replacing an earlier ``run`` of that name.
+class ScoreTable(DailyTable):
+    """Scored windows by their ``window_date``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, "window_date", order=["client_ip", "window_start"])
+
+
+def score_history(events: DataFrame, model: Detector, table: ScoreTable) -> None:
+    """Write the tumbling windows of the levels that the model knows, in place of earlier scores of the same windows.
 
     A window that lacks a measure is kept, without a score, so that it can be counted.
     """
     known = judge_windows(window_features(events), model).where(F.col("level_idx").isNotNull())
-    table.replace(known.select(*WINDOW_KEY, *MEASURES, "cluster", "score", "flagged"), Batch(run))
+    scores = known.select(*WINDOW_KEY, *MEASURES, "cluster", "score", "flagged")
+    table.update(scores.withColumn("window_date", F.to_date("window_start")), _windows_of(events, TUMBLING), "history")
+
+
+def backfill(events: DataFrame, model: Detector, store: AlertStore) -> None:
+    """Store the alerts that the live job would have raised, in place of earlier backfills' for the same windows."""
+    store.update(historical_alerts(events, model), _windows_of(events, SLIDING), "backfill")
 
 
-def backfill(events: DataFrame, model: Detector, store: AlertStore, run: str = "backfill") -> None:
-    """Store the alerts that the live job would have raised. They replace those of an earlier ``run`` of that name."""
-    store.replace(historical_alerts(events, model), Batch(run))
+def _windows_of(events: DataFrame, windowing: Windowing) -> DataFrame:
+    return assign_windows(events, windowing).select(*WINDOW_KEY).distinct()
 
 
 def forward_evidence(records: DataFrame, model: Detector, path: str) -> None:
     """Write every raw log behind a flagged window, with its score, as JSON lines to ``path/evidence``."""
-    evidence = anomalous_events(parse_logs(records), model)
+    evidence = anomalous_events(records, model)
     write_logs(evidence.select(*_EVIDENCE_COLUMNS, "alert_json"), "alert_json", f"{path}/evidence")
 
 

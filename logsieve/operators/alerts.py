@@ -98,6 +98,14 @@ def _in_bucket(alerts: DataFrame, time: Column) -> DataFrame:
     return alerts.withColumn("alert_date", F.to_date(time)).withColumn("bucket_name", daily_bucket("alert_date"))
 
 
+def summarise_alerts(stored: DataFrame, *keys: str) -> DataFrame:
+    """Per ``alert_date``, client and ``keys``: the number of stored alerts, their peak score and last publication."""
+    published = F.col("broker_time") if "broker_time" in stored.columns else F.lit(None).cast("timestamp")
+    return stored.groupBy("alert_date", "client_ip", *keys).agg(
+        F.count("*").alias("alerts"), F.max("score").alias("peak_score"), F.max(published).alias("last_published")
+    )
+
+
 def fill_defaults(alerts: DataFrame, missing_message: str = UNKNOWN) -> DataFrame:
     """Replace the null fields of parsed alerts by placeholders. Empty text and a missing timestamp stay."""
     defaults = {"level": UNKNOWN, "logger": UNKNOWN, "client_ip": UNKNOWN, "message": missing_message}

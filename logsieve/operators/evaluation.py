@@ -9,7 +9,7 @@ from logsieve.functions.basics import constant, ratio, total
 from logsieve.functions.times import MINUTE, add_seconds, micros_between
 from logsieve.model import Detector
 from logsieve.operators.alerts import classify_threats
-from logsieve.operators.frames import join_with_null_keys, summary_table
+from logsieve.operators.frames import summary_table
 from logsieve.operators.labels import LABEL, attach_labels, is_attack, is_benign
 from logsieve.operators.ranks import running_totals
 from logsieve.operators.scoring import judge_windows, score_windows
@@ -117,10 +117,16 @@ def compare_verdicts(windows: DataFrame, live: Detector, candidate: Detector) ->
 
 
 def alert_coverage(windows: DataFrame, alerts: DataFrame, model: Detector) -> DataFrame:
-    """Count tumbling windows per day and ``verdict`` of the model, with the published alerts that fall into them."""
+    """Count tumbling windows per day and ``verdict`` of the model, with the published alerts that fall into them.
+
+    A window that has alerts but no stored event has the verdict ``no_logs``.
+    """
     alerted = assign_windows(alerts, TUMBLING).groupBy(*WINDOW_KEY).agg(F.count("*").alias("alerts"))
     return (
-        join_with_null_keys(_beside(windows, model, "verdict", _verdict()), alerted, WINDOW_KEY, "left")
+        _beside(windows, model, "verdict", _verdict())
+        .unionByName(alerted, allowMissingColumns=True)
+        .groupBy(*WINDOW_KEY)
+        .agg(F.coalesce(F.max("verdict"), F.lit("no_logs")).alias("verdict"), F.max("alerts").alias("alerts"))
         .groupBy(F.to_date("window_start").alias("window_date"), "verdict")
         .agg(F.count("*").alias("windows"), F.count("alerts").alias("alerted_windows"), total("alerts").alias("alerts"))
     )

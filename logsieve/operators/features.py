@@ -39,7 +39,7 @@ def is_scorable() -> Column:
 
 
 def count_alike(windows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The number of ``windows`` per ``keys``, level and measures. Most look like many others, so this is far smaller."""
+    """The number of ``windows`` per ``keys``, level and measures. Most look like many others, so it is small."""
     return windows.groupBy(*keys, "level", *MEASURES).agg(F.count("*").alias("windows"))
 
 

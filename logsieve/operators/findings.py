@@ -10,10 +10,12 @@ from logsieve.model import Detector
 from logsieve.operators.frames import join_with_null_keys, top_per_group
 from logsieve.operators.hot_keys import once_per_salt, salts_in_use, with_salt
 from logsieve.operators.ranks import quantile, running_totals
-from logsieve.operators.records import accepted
+from logsieve.operators.records import accepted, parse_logs
 from logsieve.operators.scoring import Forward, score_windows
 from logsieve.operators.spans import chain_spans_by_day
+from logsieve.operators.triage import RECORD_KEY
 from logsieve.operators.windows import ACTOR, SLIDING, WINDOW_KEY, window_features
+from logsieve.scratch import materialize
 
 
 def _midpoint(start: str) -> Column:
@@ -44,13 +46,16 @@ def episodes(events: DataFrame, model: Detector) -> DataFrame:
     return chained.withColumnsRenamed({"first_time": "episode_start", "last_time": "episode_end"})
 
 
-def anomalous_events(events: DataFrame, model: Detector) -> DataFrame:
-    """The parsed topic records that lie in a flagged sliding window, each once.
+def anomalous_events(records: DataFrame, model: Detector) -> DataFrame:
+    """The log topic records that lie in a flagged sliding window, each once.
 
-    Adds the number of their ``flagged_windows``, the greatest ``score`` of those, and the payload with that score as
-    ``alert_json``. Windows are reduced to panes first, so the join finds at most one partner for a record.
+    Adds their event time, client and level, the number of their ``flagged_windows``, the greatest ``score`` of those,
+    and the payload with that score as ``alert_json``. The topic is parsed once, into a narrow table in which the
+    records are chosen; only then are their payloads fetched. Windows are reduced to panes first, so the join finds at
+    most one partner for a record.
     """
-    salted = with_salt(accepted(events))
+    events = accepted(parse_logs(records)).select(*RECORD_KEY, "event_time", *ACTOR, "bytes_sent", "message_length")
+    salted = with_salt(materialize(events))
     flagged_panes = (
         once_per_salt(score_windows(window_features(salted, SLIDING, salts=salts_in_use()), model, Forward.ANOMALIES))
         .withColumn("pane", F.explode(F.array("window_start", _midpoint("window_start"))))
@@ -58,8 +63,9 @@ def anomalous_events(events: DataFrame, model: Detector) -> DataFrame:
         .agg(F.count("*").cast("int").alias("flagged_windows"), F.max("score").alias("score"))
     )
     in_panes = salted.withColumn("pane", floor_time("event_time", SLIDING.slide))
-    evidence = join_with_null_keys(in_panes, flagged_panes, ("pane", *ACTOR, "salt")).drop("pane", "salt")
-    return evidence.withColumn("alert_json", with_score(F.col("payload"), F.col("score")))
+    chosen = join_with_null_keys(in_panes, flagged_panes, ("pane", *ACTOR, "salt"))
+    chosen = materialize(chosen.select(*RECORD_KEY, "event_time", *ACTOR, "flagged_windows", "score"))
+    return records.join(chosen, list(RECORD_KEY)).withColumn("alert_json", with_score(F.col("payload"), F.col("score")))
 
 
 def near_misses(scored: DataFrame, count: int = 20) -> DataFrame:

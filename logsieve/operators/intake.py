@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logsieve.functions.basics import total
 from logsieve.functions.json_objects import SCORE_FIELD, json_members, json_type, may_have_key
-from logsieve.functions.times import MICROS_PER_SECOND, MINUTE, floor_time, micros_between
+from logsieve.functions.times import DAY, MICROS_PER_SECOND, MINUTE, floor_time, micros_between
 from logsieve.operators.frames import named, with_computed_once
 from logsieve.operators.hot_keys import offset_block, once_per_salt, salts_in_use, with_salt
 from logsieve.operators.labels import LABEL
@@ -145,22 +145,17 @@ def sweep_allowances(events: DataFrame, allowances: Sequence[int] = ALLOWANCES)
 def _newest_before(arrivals: DataFrame) -> DataFrame:
     """Per ``broker_time``, its ``salts`` and the ``newest`` event time among strictly earlier arrivals.
 
-    The running maximum is taken within each second and then topped up from a list with one row per second.
+    The running maximum is taken among the instants of each second, the seconds of each day, and the days.
     """
-    instants = (
-        arrivals.groupBy("broker_time")
-        .agg(F.max("event_time").alias("peak"), salts_in_use().alias("salts"))
-        .withColumn("second", floor_time("broker_time", 1))
-    )
-    earlier_instants = Window.partitionBy("second").orderBy("broker_time").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_seconds = Window.orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
-    seconds = (
-        arrivals.groupBy(floor_time("broker_time", 1).alias("second"))
-        .agg(F.max("event_time").alias("peak"))
-        .select("second", F.max("peak").over(earlier_seconds).alias("before_second"))
-    )
-    return (
-        instants.withColumn("in_second", F.max("peak").over(earlier_instants))
-        .join(seconds, "second")
-        .select("broker_time", "salts", F.greatest("in_second", "before_second").alias("newest"))
-    )
+
+    def peak_before(order: str, *within: str) -> Column:
+        return F.max("peak").over(Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+    placed = arrivals.withColumns({"second": floor_time("broker_time", 1), "day": floor_time("broker_time", DAY)})
+    peak = F.max("event_time").alias("peak")
+    days = placed.groupBy("day").agg(peak).select("day", peak_before("day").alias("before_day"))
+    seconds = placed.groupBy("day", "second").agg(peak).join(days, "day")
+    seconds = seconds.select("second", F.greatest(peak_before("second", "day"), "before_day").alias("before_second"))
+    instants = placed.groupBy("second", "broker_time").agg(peak, salts_in_use().alias("salts")).join(seconds, "second")
+    newest = F.greatest(peak_before("broker_time", "second"), "before_second")
+    return instants.select("broker_time", "salts", newest.alias("newest"))

@@ -40,17 +40,20 @@ def sidecar_shifts(log_lines: DataFrame, label_lines: DataFrame, reach: int = 3)
     """Per file and ``shift`` up to ``reach`` lines either way, how well the sidecar fits when read that much later.
 
     One lost or added line misaligns a sidecar, whatever its length. The lines that are almost surely attacks show it:
-    they meet the most attack labels at the ``best`` shift, which is 0 for a sound file.
+    they meet the most attack labels at the ``best`` shift, which is 0 for a sound file. Where nothing agrees, as
+    without a sidecar or without such lines, no shift is best.
     """
     telling = classify_threats(parse_logs(log_lines, "line_text")).where(F.col("threat").isin(*_TELLING_THREATS))
-    probes = telling.select(*LINE_KEY, F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("shift"))
+    shift = F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("shift")
+    probes = telling.select(*LINE_KEY, shift)
     fits = (
         pair_by_position(probes.withColumn("line_no", F.col("line_no") + F.col("shift")), label_lines)
+        .unionByName(log_lines.select("file_id").distinct().select("file_id", shift), allowMissingColumns=True)
         .groupBy("file_id", "shift")
         .agg(F.count(LABEL).alias("compared"), F.count_if(is_attack()).alias("agreeing"))
     )
     by_fit = Window.partitionBy("file_id").orderBy(F.desc("agreeing"), F.abs("shift"), "shift")
-    return fits.withColumn("best", F.row_number().over(by_fit) == 1)
+    return fits.withColumn("best", (F.row_number().over(by_fit) == 1) & (F.col("agreeing") > 0))
 
 
 def audit_labels(logs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.functions.times import MINUTE, add_seconds, floor_time
@@ -29,6 +29,10 @@ class Lateness:
             return F.lit(False)
         return F.coalesce(F.col("event_time") > add_seconds("broker_time", self.max_lead), F.lit(False))
 
+    def reject_ahead(self, parsed: DataFrame) -> DataFrame:
+        """Give the parsed records that are to be set aside for their clock the ``reject_reason`` of ``ahead``."""
+        return parsed.withColumn("reject_reason", F.coalesce("reject_reason", F.when(self.is_ahead(), AHEAD)))
+
     def loss(self, cutoff: Column, windowing: Windowing) -> Column:
         """Why an event misses windows: ``ahead``, ``late`` for all of them, ``half_late`` for some, else null."""
         pane = floor_time("event_time", windowing.slide)

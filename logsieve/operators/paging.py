@@ -7,8 +7,8 @@ which of its alerts could ever page. At most one per second and earlier lap rema
 those are walked per client.
 """
 
-from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from logsieve.errors import InvalidOptionError
 from logsieve.functions.times import MICROS_PER_SECOND
+from logsieve.workers import map_partitions
 
 # A *run* is an alert, at a broker ``time`` in microseconds, and the number of ``alerts`` from it up to the next run.
 _RUN = ("client_ip", "time", "shard_id", "offset_no", "alerts", "page_no")
@@ -70,36 +71,38 @@ def _earlier_page_first() -> list[Column]:
 def _follow_pages(runs: DataFrame, group: Sequence[str], stretch: Column, wait_us: int) -> DataFrame:
     """Keep the runs that page if the first of some ``stretch`` does, and add each other run to the kept one before."""
     in_order = Window.partitionBy(*group).orderBy(*_earlier_page_first())
-    opens_group = F.row_number().over(in_order) == 1
-    opens_stretch = opens_group | ~F.lag(stretch).over(in_order).eqNullSafe(stretch)
-    marked = runs.withColumns({"opens_group": opens_group, "opens_stretch": opens_stretch})
+    first_time, before = F.first("time").over(in_order), F.lag("time").over(in_order)
+    # A pause as long as the wait ends every wait, so one such pause also keeps the groups of a partition apart.
+    pause = F.when(before.isNotNull(), F.greatest("time", first_time) - F.greatest(before, first_time))
+    opens_stretch = before.isNull() | ~F.lag(stretch).over(in_order).eqNullSafe(stretch)
+    marked = runs.withColumns({"pause": F.least(pause, F.lit(wait_us)), "opens_stretch": opens_stretch})
     ordered = marked.sortWithinPartitions(*group, *_earlier_page_first())
-    return ordered.mapInArrow(_walker(wait_us), marked.schema).select(*_RUN)
-
-
-def _walker(wait_us: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The walk over one partition, as a closure so that executors do not need this package installed."""
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waits: deque[int] = deque()
-
-        def pages(time: int, opens_group: bool, opens_stretch: bool) -> bool:
-            if not opens_stretch and time < waits[0]:
-                return False
-            while waits and (opens_group or waits[0] <= time):
-                waits.popleft()
-            waits.append(time + wait_us)
-            return True
-
-        unfinished: list[pa.RecordBatch] = []
-        for batch in batches:
-            steps = (np.asarray(batch[name]).tolist() for name in ("time", "opens_group", "opens_stretch"))
-            starts = np.flatnonzero([*[True] * len(unfinished), *map(pages, *steps)])
-            runs = pa.concat_batches([*unfinished, batch])
-            totals = pa.array(np.add.reduceat(np.asarray(runs["alerts"]), starts))
-            kept = runs.take(starts).set_column(runs.schema.get_field_index("alerts"), runs.field("alerts"), totals)
-            yield kept[:-1]
-            unfinished = [kept[-1:]]
-        yield from unfinished
-
-    return walk
+    return map_partitions(ordered, partial(_walk, wait_us=wait_us), marked.schema.toDDL()).select(*_RUN)
+
+
+def _walk(batches: Iterator[pa.RecordBatch], wait_us: int) -> Iterator[pa.RecordBatch]:
+    waits_left, unfinished = np.empty(0, np.int64), []
+    for batch in batches:
+        clock = np.cumsum(batch["pause"].to_numpy())
+        known_pages = np.append(np.flatnonzero(batch["opens_stretch"]), clock.searchsorted(waits_left))
+        pages = _pages(clock, known_pages, wait_us)
+        waits_left = np.append(waits_left, clock[pages] + wait_us) - clock[-1]
+        waits_left = waits_left[waits_left > 0]
+
+        runs, starts = pa.concat_batches([*unfinished, batch]), np.append(0, pages + 1) if unfinished else pages
+        totals = pa.array(np.add.reduceat(runs["alerts"].to_numpy(), starts))
+        kept = runs.take(starts).set_column(runs.schema.get_field_index("alerts"), runs.field("alerts"), totals)
+        yield kept[:-1]
+        unfinished = [kept[-1:]]
+    yield from unfinished
+
+
+def _pages(clock: np.ndarray, known_pages: np.ndarray, wait_us: int) -> np.ndarray:
+    """The positions that follow from some pages, jumping from page to page. Each round jumps twice as many pages."""
+    jumps = np.append(clock.searchsorted(clock + wait_us), len(clock))
+    is_page = np.zeros(len(jumps), bool)
+    is_page[known_pages] = True
+    while jumps[0] < len(clock):
+        is_page[jumps[is_page]] = True
+        jumps = jumps[jumps]
+    return np.flatnonzero(is_page[:-1])

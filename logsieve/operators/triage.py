@@ -96,16 +96,14 @@ def unbacked_alerts(alerts: DataFrame, events: DataFrame) -> DataFrame:
 def alert_context(alerts: DataFrame, events: DataFrame, reach: int = 30) -> DataFrame:
     """Summarise, for each alert, its client's events from ``reach`` seconds before to as many after it.
 
-    Alerts and events are never paired. Time is cut into slots as long as the context, so that a context is the tail
-    of one slot plus the head of the next. An alert places a probe at either end of its context, and running
-    aggregates over each client's slot, backwards and forwards, give the probes those two parts.
+    Alerts and events are never paired. A context is the tail of one second, whole seconds, and the head of another.
+    Those whole seconds are in turn the tail of one slot, as long as the context, and the head of the next. An alert
+    places a probe for each of these four parts, and running aggregates over a client's second or slot fill them in.
     """
     has_client = F.col("client_ip").isNotNull()
-    ends = F.stack(
-        F.lit(2), *(F.lit(-1), add_seconds("event_time", -reach)), *(F.lit(1), add_seconds("event_time", reach))
-    )
-    claims = bundle(accepted(alerts).where(has_client), ["client_ip", "event_time"])
-    probes = claims.select("*", ends.alias("side", "time"))
+    combiners = {"context_events": F.sum, "error_events": F.sum, "context_bytes": F.sum}
+    combiners |= {"first_time": F.min, "last_time": F.max}
+    combined = named({name: combine(name) for name, combine in combiners.items()})
     instants = (
         accepted(events)
         .where(has_client)
@@ -115,26 +113,37 @@ def alert_context(alerts: DataFrame, events: DataFrame, reach: int = 30) -> Data
             F.count_if(F.col("level") == "ERROR").alias("error_events"),
             F.sum(F.col("bytes_sent").cast("decimal(28, 0)")).alias("context_bytes"),
         )
-        .withColumn("side", F.lit(0))
+        .withColumns({"first_time": F.col("time"), "last_time": F.col("time")})
     )
+    seconds = instants.groupBy("client_ip", floor_time("time", 1).alias("time")).agg(*combined)
+    totals = instants.withColumn("coarse", F.lit(False)).unionByName(seconds.withColumn("coarse", F.lit(True)))
 
-    # At equal times an opening probe comes before the events and a closing one after them, so both ends count.
-    slot = Window.partitionBy("client_ip", "slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    forwards, backwards = slot.orderBy("time", "side"), slot.orderBy(F.desc("time"), F.desc("side"))
-    seen_at = F.when(F.col("side") == 0, F.col("time"))
-    combiners = {"context_events": F.sum, "error_events": F.sum, "context_bytes": F.sum}
-    combiners |= {"first_time": F.min, "last_time": F.max}
+    coarse, side = F.col("coarse"), F.col("side")
+    claims = bundle(accepted(alerts).where(has_client), ["client_ip", "event_time"])
+    end = F.when(side < 0, add_seconds("event_time", -reach)).otherwise(add_seconds("event_time", reach))
+    probes = (
+        claims.withColumn("side", F.explode(F.lit([-1, 1])))
+        .withColumn("coarse", F.explode(F.lit([False, True])))
+        .withColumn("time", F.when(coarse, floor_time(end, 1)).otherwise(end))
+    )
+
+    # A fine probe takes in the events at its own instant, so both ends count. A coarse one leaves its own second out.
+    tie = F.when(coarse, -side).otherwise(side)
+    slot = Window.partitionBy("client_ip", "coarse", "slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    forwards, backwards = slot.orderBy("time", "tie"), slot.orderBy(F.desc("time"), F.desc("tie"))
     parts = {
-        name: F.when(F.col("side") > 0, combine(name).over(forwards)).otherwise(combine(name).over(backwards))
+        name: F.when(side > 0, combine(name).over(forwards)).otherwise(combine(name).over(backwards))
         for name, combine in combiners.items()
     }
     contexts = (
-        instants.unionByName(probes, allowMissingColumns=True)
-        .withColumns({"slot": floor_time("time", 2 * reach), "first_time": seen_at, "last_time": seen_at})
+        totals.withColumn("side", F.lit(0))
+        .unionByName(probes, allowMissingColumns=True)
+        .withColumn("slot", F.when(coarse, floor_time("time", 2 * reach)).otherwise(floor_time("time", 1)))
+        .withColumn("tie", tie)
         .withColumns(parts)
-        .where(F.col("side") != 0)
+        .where(side != 0)
         .groupBy(*claims.drop("offsets").columns)
-        .agg(F.first("offsets").alias("offsets"), *named({name: combine(name) for name, combine in combiners.items()}))
+        .agg(F.first("offsets").alias("offsets"), *combined)
     )
     return unbundle(contexts).withColumns(
         {

@@ -1,18 +1,24 @@
 """Consuming the archived alert topic, and reporting on it."""
 
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.functions.json_objects import field_names
 from logsieve.functions.times import DAY
-from logsieve.jobs.compaction import compact_store
 from logsieve.jobs.merges import LatestAlertTable
 from logsieve.operators import triage
-from logsieve.operators.records import parse_alerts
+from logsieve.operators.alerts import for_store, summarise_alerts, summarise_alerts
+from logsieve.operators.records import parse_alerts, well_formed
 from logsieve.operators.triage import RECORD_KEY
 from logsieve.plans.rehearsal import Rehearsal
 from logsieve.sources.archive import Archive
+from logsieve.sources.deliveries import EMPTY_DELIVERY
 from logsieve.sources.stores import AlertStore
+from logsieve.sources.tables import Batch
 from logsieve.streaming.consumers import IncidentTable
 
 
@@ -57,14 +63,50 @@ def index_alerts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_alert_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite a store that several runs have added to, so that it is quick to search by day and client.
 
-    One row per alert as read back from the compacted copy.
+    One row per alert as read back after the compaction.
     """
     run = Rehearsal(spark, data_dir, "alert_topic")
-    grown, compacted = AlertStore(spark, run.path("grown")), AlertStore(spark, run.path("compacted"))
+    store = AlertStore(spark, run.path("store"))
     for records in run.deliveries(DAY).arrivals(instalments=2):
-        run.consumer(records).index(grown).wait()
-    compact_store(grown, compacted)
-    return compacted.read().select(*RECORD_KEY, "alert_date", "client_ip", "event_time", "score")
+        run.consumer(records).index(store).wait()
+    store.compact()
+    return store.read().select(*RECORD_KEY, "alert_date", "client_ip", "event_time", "score")
+
+
+def expire_alert_store(spark: SparkSession, data_dir: str, keep_days: int = 3) -> DataFrame:
+    """Keep the alert store from growing for ever, by boiling its old days down to a summary per client.
+
+    The topic is loaded a day at a time, and after each load all but the last ``keep_days`` expire. One row per day and
+    client, ``held_in`` either the ``store`` or the ``summary``.
+    """
+    run = Rehearsal(spark, data_dir, "alert_topic")
+    store = AlertStore(spark, run.path("store"))
+    for number, (name, records) in enumerate(run.deliveries(DAY).tables()):
+        store.append(for_store(well_formed(parse_alerts(records))).drop("payload"), Batch("load", number))
+        if name != EMPTY_DELIVERY:
+            store.expire(datetime.fromisoformat(name).date(), keep_days)
+    places = {"store": summarise_alerts(store.read()), "summary": store.summary()}
+    held = reduce(DataFrame.union, (rows.withColumn("held_in", F.lit(place)) for place, rows in places.items()))
+    return held.select("alert_date", "client_ip", "held_in", "alerts", "peak_score", "last_published")
+
+
+def follow_new_alerts(
+    spark: SparkSession, data_dir: str, starts: Sequence[str] = ("2024-12-30", "2025-01-01")
+) -> DataFrame:
+    """Attach a new consumer to a topic with a history, so that it explains only the alerts that come from then on.
+
+    It is started at each of the UTC times ``starts``, which it is not told, and once more when all records are there.
+    One row per alert that it handled, with the ``resume_no`` of that run.
+    """
+    run = Rehearsal(spark, data_dir, "alert_topic")
+    topic, handled = run.topic("alerts"), []
+    period = sum((F.col("broker_time") >= F.lit(start).cast("timestamp")).cast("int") for start in starts)
+    for number in range(len(starts) + 1):
+        run.table("alerts").append(run.records().where(period == number), Batch("archive", number))
+        explained = run.table(f"explained-{number}")
+        run.consumer(topic.stream_new(run.options().checkpoint)).explain(explained).wait()
+        handled.append(explained.read().withColumn("resume_no", F.lit(number)))
+    return reduce(DataFrame.union, handled).select(*RECORD_KEY, "resume_no", "client_ip", "message", "score", "threat")
 
 
 def stream_throttle_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from logsieve.functions.json_objects import field_names
 from logsieve.jobs.merges import FlaggedWindowTable
-from logsieve.jobs.scoring import backfill, forward_evidence, read_evidence, score_history
+from logsieve.jobs.recovery import RecoverableWindows
+from logsieve.jobs.scoring import ScoreTable, backfill, forward_evidence, read_evidence, score_history
 from logsieve.model import MEASURES
 from logsieve.operators.findings import episodes, near_misses, risk_profiles
 from logsieve.operators.monitoring import daily_drift
@@ -31,9 +32,9 @@ def score_log_history(spark: SparkSession, data_dir: str) -> DataFrame:
     as ``score``, and whether it is ``flagged``. The last three are null if a measure is missing.
     """
     run = Rehearsal(spark, data_dir, "app_logs")
-    table = run.table("scores")
+    table = ScoreTable(spark, run.path("scores"))
     score_history(run.archive.events(), run.archive.model(), table)
-    return table.read()
+    return table.read().drop("window_date")
 
 
 def score_unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +85,20 @@ def forward_anomalous_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return forwarded.select(*forwarded.drop("alert_json").columns, names, "alert_json")
 
 
+def recover_quarantined_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the events that were quarantined for their timestamp at the time when they arrived.
+
+    One row per sliding window that gained ``recovered_events``, with its score before and after, and as ``change``
+    whether its flag was ``raised`` or ``cleared``.
+    """
+    run = Rehearsal(spark, data_dir, "log_topic")
+    stored = RecoverableWindows(spark, run.path("scored"), run.archive.model())
+    stored.add(run.records(), "topic")
+    before = stored.windows.version
+    stored.recover()
+    return stored.recovered_since(before)
+
+
 def rescore_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a stored table of flagged windows in line with a retrained model.
 

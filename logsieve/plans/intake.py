@@ -7,8 +7,7 @@ from logsieve.jobs.exports import export_labelled, read_export, replay_files
 from logsieve.operators import intake
 from logsieve.operators.label_audits import audit_labels, audit_sidecars, sidecar_shifts
 from logsieve.operators.labels import LABEL, pair_by_position
-from logsieve.operators.records import EVENT_COLUMNS, LOG_FIELDS, accepted, log_line, outcome, parse_logs
-from logsieve.operators.synthetic import draw_traffic
+from logsieve.operators.records import EVENT_COLUMNS, LOG_FIELDS, outcome, parse_logs
 from logsieve.operators.triage import RECORD_KEY
 from logsieve.plans.rehearsal import Rehearsal
 from logsieve.sources.archive import Archive
@@ -37,9 +36,9 @@ def ingest_log_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = Rehearsal(spark, data_dir, "log_file_lines")
     files, store = LogFiles(spark, run.path("files")), LogStore(spark, run.path("logs"))
-    lines, arrives_early, lines_per_part = run.records(), F.xxhash64("file_id") < 0, run.lines_per_part()
+    lines, arrives_early = run.records(), F.xxhash64("file_id") < 0
     for wave in (lines.where(arrives_early), lines.where(~arrives_early)):
-        files.write(wave, lines_per_part=lines_per_part)
+        files.write(wave)
         ingest_lines(files.stream(), store, run.options()).wait()
     return (
         store.read()
@@ -84,15 +83,6 @@ def export_labelled_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("seq", "line_text", *LOG_FIELDS, LABEL)
 
 
-def synthesize_labelled_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invent a labelled log for each stored event's time: the real load curve with none of the real content.
-
-    One row per accepted event, with a JSON ``line_text`` drawn from the traffic profiles and its ``is_anomaly``.
-    """
-    invented = draw_traffic(accepted(Archive(spark, data_dir).events()))
-    return invented.select("seq", log_line().alias("line_text"), LABEL)
-
-
 def audit_label_sidecars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which training files have a sidecar that is missing, of another length or unreadable.
 

@@ -14,8 +14,10 @@ from logsieve.operators.alerts import last_versions
 from logsieve.operators.evaluation import evaluate_splits
 from logsieve.operators.frames import summary_table
 from logsieve.operators.labels import LABEL
+from logsieve.operators.records import MALFORMED, is_malformed
 from logsieve.operators.scoring import Forward
 from logsieve.operators.training import TrainingOptions, fit_detector
+from logsieve.operators.triage import RECORD_KEY
 from logsieve.operators.windows import WINDOW_KEY, labelled_windows, window_features
 from logsieve.plans.rehearsal import Rehearsal
 from logsieve.scratch import materialize
@@ -170,3 +172,22 @@ def classify_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts, quarantine = run.topic("alerts"), run.table("quarantine")
     route_critical_lines(run.stream(), store.load(), alerts, verdicts, quarantine, run.options()).wait()
     return verdicts.read()
+
+
+def route_critical_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest as a gate between the topics: only the logs that it takes for attacks are passed on, unchanged.
+
+    The job restarts after every delivery. One row per record with its ``outcome``. An accepted one has the forest's
+    estimate, and a ``critical`` one the ``record_key`` and ``payload`` that reached the alert topic.
+    """
+    run = Rehearsal(spark, data_dir, "log_topic")
+    store, verdicts = ForestStore(spark, run.path("models")), run.table("verdicts")
+    train_event_forest(run.archive.labelled_events("inner"), store)
+    alerts, quarantine = run.topic("alerts"), run.table("quarantine")
+    for records in run.deliveries().arrivals():
+        route_critical_lines(records, store.load(), alerts, verdicts, quarantine, run.options(), "payload").wait()
+    published = alerts.read().select(*(f"source.{name}" for name in RECORD_KEY), "record_key", "payload")
+    judged = verdicts.read().select(*RECORD_KEY, F.lit("accepted").alias("outcome"), "attack_probability", "critical")
+    outcome = F.when(is_malformed(), MALFORMED).otherwise("timeless").alias("outcome")
+    set_aside = quarantine.read().select(*RECORD_KEY, outcome, F.lit(False).alias("critical"))
+    return judged.join(published, list(RECORD_KEY), "left").unionByName(set_aside, allowMissingColumns=True)

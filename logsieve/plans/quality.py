@@ -59,7 +59,7 @@ def alert_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the alerts that were really published are the ones that the live model calls for.
 
     One row per day and ``verdict`` on the stored logs' tumbling windows. Flagged windows that are not among the
-    ``alerted_windows`` point to an outage or to another model having served.
+    ``alerted_windows`` point to an outage or to another model having served, and alerts with ``no_logs`` to lost logs.
     """
     archive = Archive(spark, data_dir)
     alerts = parse_alerts(archive.table("alert_topic"))

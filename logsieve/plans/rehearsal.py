@@ -1,27 +1,19 @@
 """The setting in which a job is rehearsed on an archive."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
-from logsieve.filesystem import FileSystem
 from logsieve.functions.times import QUARTER_HOUR
 from logsieve.operators.lateness import Lateness
 from logsieve.scratch import scratch_folder
 from logsieve.sources.archive import Archive
 from logsieve.sources.deliveries import Deliveries
-from logsieve.sources.line_files import LINES_PER_PART, LogFiles
+from logsieve.sources.line_files import LogFiles
 from logsieve.sources.tables import AppendTable
 from logsieve.sources.topics import FolderTopic
 from logsieve.streaming.consumers import AlertConsumer
 from logsieve.streaming.live import LiveWindows
 from logsieve.streaming.runtime import StreamOptions
 
-# Compressed input per state partition. Streaming state cannot be re-partitioned, so it is sized up front: the same
-# number of partitions for each core, as few as these bounds allow.
-_LEAST_BYTES = 2**19
-_MOST_BYTES = 2**24
-
 
 class Rehearsal:
     """An archive whose table ``source`` feeds a job, and a new scratch folder for all that the job writes."""
@@ -52,12 +44,8 @@ class Rehearsal:
         return Deliveries(self.records(), self.path("deliveries"), period)
 
     def options(self, once: bool = True) -> StreamOptions:
-        """Options that resume the same job at every start, with its state sized for the source."""
-        size = FileSystem(self.spark, self.archive.path).size(self.archive.location(self._source))
-        cores = self.spark.sparkContext.defaultParallelism
-        per_core = math.ceil(size / (cores * _MOST_BYTES))
-        partitions = max(min(cores * per_core, size // _LEAST_BYTES), 1)
-        return StreamOptions(self.path("checkpoint"), once, state_partitions=partitions, rocksdb=per_core > 1)
+        """Options that resume the same job at every start. The session's settings choose its state store and width."""
+        return StreamOptions(self.path("checkpoint"), once)
 
     def live(self, records: DataFrame, lateness: Lateness = Lateness(), once: bool = True) -> LiveWindows:
         return LiveWindows(records, self.table("quarantine"), self.options(once), lateness)
@@ -73,10 +61,5 @@ class Rehearsal:
         """The archived log files, restored as plain text that carries no line numbers."""
         files, lines = LogFiles(self.spark, self.path("files")), self.archive.table("log_file_lines")
         sidecars = self.archive.table("label_file_lines") if with_sidecars else None
-        files.write(lines, sidecars, self.lines_per_part())
+        files.write(lines, sidecars)
         return files
-
-    def lines_per_part(self) -> int:
-        """A size for the parts of restored files that keeps every core busy, even if one file has most lines."""
-        even_share = self.archive.table("log_file_lines").count() // (2 * self.spark.sparkContext.defaultParallelism)
-        return min(max(even_share, LINES_PER_PART // 20), LINES_PER_PART)

@@ -1,17 +1,18 @@
 -- uses: stored_verdicts, alerts
-WITH windows AS (
-    SELECT window_start, flagged,
-        (
-            SELECT count(*) FROM alerts AS a
-            WHERE time_bucket(INTERVAL 10 SECOND, a.event_time) = w.window_start
-                AND a.client_ip IS NOT DISTINCT FROM w.client_ip
-                AND a.level IS NOT DISTINCT FROM w.level
-        ) AS published
-    FROM stored_verdicts AS w
-    WHERE tumbling AND model_name = 'live'
+WITH published AS (
+    SELECT time_bucket(INTERVAL 10 SECOND, event_time) AS window_start, client_ip, level, count(*) AS alerts
+    FROM alerts
+    WHERE event_time IS NOT NULL
+    GROUP BY ALL
 )
-SELECT window_start::DATE AS window_date,
-    CASE flagged WHEN true THEN 'flagged' WHEN false THEN 'quiet' ELSE 'unscorable' END AS verdict,
-    count(*) AS windows, count(*) FILTER (published > 0) AS alerted_windows, sum(published)::BIGINT AS alerts
-FROM windows
+SELECT coalesce(w.window_start, p.window_start)::DATE AS window_date,
+    CASE
+        WHEN w.window_start IS NULL THEN 'no_logs' WHEN flagged THEN 'flagged' WHEN NOT flagged THEN 'quiet'
+        ELSE 'unscorable'
+    END AS verdict,
+    count(*) AS windows, count(alerts) AS alerted_windows, coalesce(sum(alerts), 0)::BIGINT AS alerts
+FROM (FROM stored_verdicts WHERE tumbling AND model_name = 'live') AS w
+FULL JOIN published AS p
+    ON p.window_start = w.window_start AND p.client_ip IS NOT DISTINCT FROM w.client_ip
+    AND p.level IS NOT DISTINCT FROM w.level
 GROUP BY ALL

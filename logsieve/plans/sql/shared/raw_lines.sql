@@ -3,7 +3,8 @@
 SELECT *,
     regexp_replace(
         regexp_replace(
-            payload, '(\\\\|\\ud[89ab]\w\w\\ud[c-f]\w\w)|\\ud[89a-f][\da-f]{2}', chr(1114110) || '\1' || chr(1114111), 'gi'
+            payload, '(\\\\|\\ud[89ab]\w\w\\ud[c-f]\w\w)|\\ud[89a-f][\da-f]{2}',
+            chr(1114110) || '\1' || chr(1114111), 'gi'
         ).replace(chr(1114110) || chr(1114111), '?'),
         '[\x{10FFFE}\x{10FFFF}]', '', 'g'
     ) AS readable,

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from logsieve.filesystem import FileSystem
 from logsieve.functions.times import QUARTER_HOUR, floor_time
 
+EMPTY_DELIVERY = "empty"
+
 # A task reads whole row groups, so small ones let all cores share the parsing of even a modest delivery.
 _ROW_GROUP_BYTES = 2**21
 
@@ -28,7 +30,7 @@ class Deliveries:
         writer = records.withColumn("delivery", start).write.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.partitionBy("delivery").parquet(self._waiting)
         if not self._files.names(self._waiting):
-            records.write.parquet(f"{self._waiting}/delivery=empty")
+            records.write.parquet(f"{self._waiting}/delivery={EMPTY_DELIVERY}")
         self._files.make_folder(self._arrived)
 
     def tables(self) -> Iterator[tuple[str, DataFrame]]:

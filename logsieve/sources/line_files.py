@@ -7,7 +7,7 @@ follow each other in the order of their paths. A line ends at a line feed; anyth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logsieve.errors import MissingInputError
+from logsieve.errors import LogSieveError, MissingInputError
 from logsieve.filesystem import FileSystem
 from logsieve.scratch import materialize
 from logsieve.session import overridden
@@ -59,18 +59,20 @@ class LogFiles:
     def write(self, logs: DataFrame, labels: DataFrame | None = None, lines_per_part: int = LINES_PER_PART) -> None:
         """Add new files to the folder from rows of ``LINE_SCHEMA``, as parts that many tasks write side by side.
 
-        The ``NAME`` of a file is ``file=`` and its ``file_id``; the readers leave that prefix out again.
+        The ``NAME`` of a file is ``file=`` and its ``file_id``; the readers leave that prefix out again. Raises
+        ``LogSieveError`` if a file's numbers do not run from 1 without gaps, as its lines would be renumbered.
         """
         lines = logs.select(F.concat(F.col("file_id").cast("string"), F.lit(LOG_SUFFIX)), "line_no", "line_text")
         if labels is not None:
             sidecar = F.concat(F.col("file_id").cast("string"), F.lit(SIDECAR_SUFFIX))
             lines = lines.union(labels.select(sidecar, "line_no", "line_text"))
+        lines = lines.toDF("file", "line_no", "line_text")
+        _require_consecutive(lines)
         position, text = F.col("line_no") - 1, F.col("line_text")
         # Readers drop a byte order mark at the start of a file, so a line that really has one there needs a second.
         exposed = (position % lines_per_part == 0) & text.startswith(_BYTE_ORDER_MARK)
         (
-            lines.toDF("file", "line_no", "line_text")
-            .withColumn("part", F.lpad(F.floor(position / lines_per_part).cast("string"), 14, "0"))
+            lines.withColumn("part", F.lpad(F.floor(position / lines_per_part).cast("string"), 14, "0"))
             .repartition("file", "part")
             .sortWithinPartitions("file", "part", "line_no")
             .select("file", "part", F.when(exposed, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text))
@@ -80,10 +82,6 @@ class LogFiles:
             .text(self.path, lineSep="\n")
         )
 
-    def has_written(self, file_id: str) -> bool:
-        """Whether ``write`` has added a log file with this ``file_id``."""
-        return self._files.exists(f"{self.path}/file={file_id}{LOG_SUFFIX}")
-
     def _text(self, suffix: str) -> DataFrame:
         # Spark would look for a file sink's log under the pattern's literal name, and warn with a stack trace.
         with overridden(self.spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}):
@@ -119,3 +117,10 @@ class LogFiles:
             F.raise_error(F.concat(F.lit("Lines moved between two scans of "), "path"))
         )
         return lines.join(splits, ["path", "start"], "left").select("file_id", line_no.alias("line_no"), "line_text")
+
+
+def _require_consecutive(lines: DataFrame) -> None:
+    is_whole = (F.min("line_no") == 1) & (F.max("line_no") == F.count("*"))
+    broken = lines.groupBy("file").agg(is_whole.alias("is_whole")).where("NOT is_whole").first()
+    if broken:
+        raise LogSieveError(f"The line numbers of {broken.file} have gaps or repeats, which plain text cannot keep")

@@ -1,20 +1,52 @@
 """Where logs and alerts are kept for searching, day by day."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.sources.tables import AppendTable, Batch
+from logsieve.errors import InvalidOptionError
+from logsieve.operators.alerts import summarise_alerts
+from logsieve.sources.daily import DailyTable, Part
+from logsieve.sources.tables import AppendTable, Batch, empty_table
 
+_SUMMARY_SCHEMA = "alert_date date, client_ip string, alerts bigint, peak_score double, last_published timestamp"
 
-class AlertStore(AppendTable):
-    """Alerts with one bucket per ``alert_date``."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, partition_by=["alert_date"])
+class AlertStore(DailyTable):
+    """Alerts with one bucket per ``alert_date``, and a summary of those that have expired.
 
-    def read_day(self, day: str) -> DataFrame:
-        """The alerts of one day, given as ``YYYY-MM-DD``. The files of other days are not opened."""
-        return self.read().where(F.col("alert_date") == F.lit(day).cast("date"))
+    Compaction orders a day by client and time, so that a search for one client skips most of it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, "alert_date", order=["client_ip", "event_time"])
+        self._summary_path = f"{self.path}/summary"
+
+    def expire(self, today: date, keep_days: int) -> None:
+        """Replace the alerts of all days that are ``keep_days`` or more before ``today`` by rows of the ``summary``.
+
+        A day's new rows of the summary are the very thing that supersedes its alerts, so no stop can part the two.
+        """
+        if keep_days < 1:
+            raise InvalidOptionError("The store must keep at least the current day")
+        last_day = (today - timedelta(keep_days)).isoformat()
+        # Years beyond 9999 are written with a plus sign, which sorts before the digits.
+        parts = [part for part in self._live_parts() if part.day <= last_day and not part.day.startswith("+")]
+        if parts:
+            self._supersede(parts, summarise_alerts(self._read(parts, with_writer=True), "_writer"), self._summary_path)
+
+    def summary(self) -> DataFrame:
+        """The expired alerts, as ``summarise_alerts`` gives them."""
+        if not self._files.exists(self._summary_path):
+            return empty_table(self.spark, _SUMMARY_SCHEMA)
+        stored = self.spark.read.schema(_SUMMARY_SCHEMA).parquet(self._summary_path)
+        return stored.groupBy("alert_date", "client_ip").agg(
+            F.sum("alerts").alias("alerts"), *(F.max(name).alias(name) for name in ("peak_score", "last_published"))
+        )
+
+    def _closing_parts(self, day: str = "*") -> list[Part]:
+        return self._parts(day, self._summary_path)
 
 
 class LogStore:

@@ -1,7 +1,7 @@
 """Parquet tables that a job can write to again after a crash without doubling anything.
 
-Plain Parquet has no transactions. These classes get by with one folder per write and a marker that it is complete,
-which works on HDFS and object stores alike. Each writer of a table must run only once at a time.
+Plain Parquet has no transactions. These classes get by with one folder per write, which readers are shown only after a
+marker says that it is complete. Each writer of a table must run only once at a time.
 """
 
 import json
@@ -59,12 +59,8 @@ class AppendTable:
                 self._files.create_text(path, text)
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add a batch, unless an earlier attempt has completed it."""
-        if self._files.exists(f"{self._folder(batch)}/_SUCCESS"):
-            # A stateful stream only advances its state if the batch is computed.
-            rows.write.format("noop").mode("overwrite").save()
-        else:
-            self.replace(rows, batch)
+        """Add a batch, unless an earlier attempt has completed it. No reader sees a row of a failed attempt."""
+        self._files.publish(self._complete_draft(rows, batch), self._folder(batch))
 
     def replace(self, rows: DataFrame, batch: Batch) -> None:
         """Write a batch in place of whatever was written under its name before. Other batches are not touched."""
@@ -82,6 +78,25 @@ class AppendTable:
         reader = self.spark.readStream.schema(self._schema()).options(recursiveFileLookup="true", **options)
         return reader.parquet(self.path)
 
+    def batches(self) -> list[Batch]:
+        """The batches that readers see, each writer's in order."""
+        names = (name.removeprefix("batch=").rpartition("-") for name in self._files.names(self.path))
+        return [Batch(writer, int(number)) for writer, _, number in names]
+
+    def _complete_draft(self, rows: DataFrame, batch: Batch) -> str:
+        """The hidden folder of the one attempt at a batch that counts, which is made now if there is none yet."""
+        drafts = f"{self.path}/_drafts"
+        marker = f"{drafts}/{batch}.complete"
+        if self._files.exists(marker):
+            # A stateful stream only advances its state if the batch is computed.
+            rows.write.format("noop").mode("overwrite").save()
+            return f"{drafts}/{self._files.read_text(marker)}"
+        self.declare(rows.schema)
+        draft = self._files.new_folder_name(drafts)
+        rows.write.partitionBy(*self._partition_by).parquet(draft)
+        self._files.create_text(marker, draft.rpartition("/")[2])
+        return draft
+
     def _folder(self, batch: Batch) -> str:
         return f"{self.path}/batch={batch}"
 

@@ -1,5 +1,6 @@
 """Topics: a Kafka topic, or a folder that stands in for one. Both give records with the columns ``RECORD_SCHEMA``."""
 
+import json
 import zlib
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logsieve.filesystem import FileSystem
+from logsieve.functions.basics import constant
 from logsieve.operators.windows import WINDOW_KEY
 from logsieve.session import configure
 from logsieve.sources.tables import AppendTable, Batch
@@ -22,6 +25,9 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """The records as a stream."""
 
+    def stream_new(self, checkpoint: str) -> DataFrame:
+        """The stream of the records that were published after the first start of the job with this checkpoint."""
+
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Send rows that have a ``record_key`` and a ``payload``."""
 
@@ -51,6 +57,11 @@ class KafkaTopic:
     def stream(self) -> DataFrame:
         return self.decode(self.spark.readStream.format("kafka").options(**self.read_options).load())
 
+    def stream_new(self, checkpoint: str) -> DataFrame:
+        """The connector saves the offsets that it starts from in the checkpoint, before any record has come."""
+        options = self.read_options | {"startingOffsets": "latest"}
+        return self.decode(self.spark.readStream.format("kafka").options(**options).load())
+
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         self.encode(messages).write.format("kafka").options(**self.write_options).save()
 
@@ -101,6 +112,15 @@ class FolderTopic:
     def stream(self) -> DataFrame:
         return self._table.stream(**self._options)
 
+    def stream_new(self, checkpoint: str) -> DataFrame:
+        """The topic's end is each writer's last batch. The files up to there are skipped by their names."""
+        files, saved = FileSystem(self._table.spark, checkpoint), f"{checkpoint}/first-start.json"
+        if not files.exists(saved):
+            files.create_text(saved, json.dumps({batch.writer: batch.number for batch in self._table.batches()}))
+        ends = constant(json.loads(files.read_text(saved)), "map<string, bigint>")
+        writer, number = (F.regexp_extract("_metadata.file_path", r"/batch=([^/]*)-(\d+)/[^/]*$", n) for n in (1, 2))
+        return self.stream().where(number.cast("bigint") > F.coalesce(ends[F.url_decode(writer)], F.lit(-1)))
+
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Each task of a writer acts as a shard, in which offsets grow from batch to batch."""
         first_shard = zlib.crc32(batch.writer.encode()) * self._TASKS_PER_WRITER

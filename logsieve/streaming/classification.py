@@ -1,36 +1,43 @@
 """Routing single events by a random forest, for sites that have labels and cannot wait for a window."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.operators.forest import EVENT_INPUTS, predict_attacks
+from logsieve.errors import UnusableModelError
+from logsieve.operators.forest import EVENT_INPUTS, Forest, predict_attacks
 from logsieve.operators.records import parse_logs, rejected
 from logsieve.scratch import cached
 from logsieve.sources.tables import AppendTable, Batch
-from logsieve.sources.topics import Topic, as_messages
+from logsieve.sources.topics import Topic
 from logsieve.streaming.runtime import RunningJob, StreamOptions, start_query
 
 
 def route_critical_lines(
     lines: DataFrame,
-    forest: PipelineModel,
+    forest: Forest,
     alerts: Topic,
     verdicts: AppendTable,
     quarantine: AppendTable,
     options: StreamOptions,
     column: str = "line_text",
 ) -> RunningJob:
-    """Publish, unchanged, the lines that the forest takes for attacks, and record its verdict on every event."""
+    """Publish, unchanged, the lines that the forest takes for attacks, and record its verdict on every event.
+
+    An alert is keyed by the line's timestamp. Its ``source`` holds the line's other columns, for topics that keep it.
+    """
+    if forest.inputs != EVENT_INPUTS:
+        raise UnusableModelError("This forest was not trained on single events")
+    others = lines.drop(column).columns
+    source = [F.struct(*others).alias("source")] if others else []
 
     def route(parsed: DataFrame, batch: Batch) -> None:
-        predicted = predict_attacks(parsed, forest)
-        with cached(predicted.withColumn("critical", F.col("predicted") == 1).drop("predicted")) as judged:
-            quarantine.append(rejected(judged).select(*lines.columns, "reject_reason"), batch)
-            events = judged.where(F.col("reject_reason").isNull())
-            alerts.publish(as_messages(events.where("critical"), column), batch)
-            verdicts.append(events.drop(column, "reject_reason"), batch)
+        predicted = predict_attacks(parsed.where(F.isnull("reject_reason")), forest)
+        with cached(parsed), cached(predicted.withColumn("critical", F.col("predicted") == 1)) as judged:
+            quarantine.append(rejected(parsed), batch)
+            message = (F.col("ts_text").alias("record_key"), F.col(column).alias("payload"), *source)
+            alerts.publish(judged.where("critical").select(*message), batch)
+            verdicts.append(judged.drop(column, "ts_text", "reject_reason", "predicted"), batch)
 
     inputs = (*EVENT_INPUTS.categories, *EVENT_INPUTS.numbers)
-    parsed_lines = parse_logs(lines, column).select(*lines.columns, *inputs, "reject_reason")
+    parsed_lines = parse_logs(lines, column).select(*lines.columns, *inputs, "ts_text", "reject_reason")
     return RunningJob(start_query(parsed_lines, "classify", route, options))

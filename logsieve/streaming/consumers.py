@@ -16,7 +16,7 @@ from logsieve.operators.triage import RECORD_KEY
 from logsieve.scratch import cached
 from logsieve.sources.stores import AlertStore
 from logsieve.sources.tables import AppendTable, Batch, MergeTable
-from logsieve.streaming.runtime import BatchHandler, CarriedTable, RunningJob, StreamOptions, start_query
+from logsieve.streaming.runtime import BatchHandler, KeyedTable, RunningJob, StreamOptions, start_query
 
 QUIET_SECONDS = 300
 
@@ -91,11 +91,13 @@ class AlertConsumer:
 
     def page(self, table: AppendTable, wait: int = QUIET_SECONDS) -> RunningJob:
         """Append the alerts that page: at most one per client in ``wait`` seconds of broker time."""
-        carried = CarriedTable(self.records.sparkSession, self.options, "pagers", DECISION_SCHEMA)
+        pagers = KeyedTable(self.records.sparkSession, self.options, "pagers", DECISION_SCHEMA, key="client_ip")
 
         def append(alerts: DataFrame, batch: Batch) -> None:
-            decisions = decide_pages(alerts.fillna({"client_ip": UNKNOWN}), carried.before(batch), wait)
-            table.append(new_pages(carried.save(decisions, batch)), batch)
+            named = alerts.fillna({"client_ip": UNKNOWN})
+            with cached(decide_pages(named, pagers.before(batch, named), wait)) as decisions:
+                table.append(new_pages(decisions), batch)
+                pagers.save(decisions.where("is_latest"), batch)
 
         return self._start("page", append, ["client_ip"])
 

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.filesystem import FileSystem
-from logsieve.functions.times import add_seconds
+from logsieve.functions.times import HOUR, add_seconds
 from logsieve.operators.frames import select_once, top_per_group
 from logsieve.operators.lateness import Lateness
 from logsieve.operators.records import accepted, parse_logs, rejected
@@ -31,25 +31,41 @@ def merge_loads(records: DataFrame, add: Callable[[DataFrame, str], None], optio
 
 
 class _SeenPayloads:
-    """The ``digest`` of every payload that has passed, by event ``hour``. It only grows, and repeats do no harm."""
+    """The ``digest`` of every payload that has passed. It only grows, and what a retry adds again does no harm.
+
+    A digest's folder is the ``slot`` of its event hour on a cycle of nearly two years, which bounds their number
+    whatever the clocks say. Files are sorted by ``bucket``, so a small batch skips most of their pages.
+    """
+
+    _SLOTS = 2**14
+    _BUCKETS = 2**12
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
         self._files = FileSystem(spark, path)
 
+    def identity(self) -> dict[str, Column]:
+        return {
+            "digest": F.unhex(F.sha2("payload", 256)),
+            "slot": F.pmod(F.floor(F.unix_seconds("event_time") / HOUR), F.lit(self._SLOTS)),
+            "bucket": F.pmod(F.hash("payload"), F.lit(self._BUCKETS)),
+        }
+
     def before(self, batch: Batch, events: DataFrame) -> DataFrame:
-        """The digests that earlier batches added for the hours of ``events``."""
-        wanted = (f"{self._path}/hour={row.hour}" for row in events.select("hour").distinct().collect())
-        folders = [folder for folder in wanted if self._files.exists(folder)]
+        """The digests that earlier batches added for the slots and buckets of ``events``."""
+        present = set(self._files.names(self._path))
+        slots, buckets = events.agg(F.collect_set("slot"), F.collect_set("bucket")).first() if present else ([], [])
+        folders = [f"{self._path}/{name}" for name in present & {f"slot={slot}" for slot in slots}]
         if not folders:
             return empty_table(self._spark, "digest binary")
-        stored = self._spark.read.schema("digest binary, batch bigint").parquet(*folders)
-        return stored.where(F.col("batch") < batch.number).select("digest")
+        stored = self._spark.read.schema("digest binary, bucket int, batch bigint").parquet(*folders)
+        return stored.where(f"batch < {batch.number} AND bucket IN ({', '.join(map(str, buckets))})").select("digest")
 
-    def add(self, digests: DataFrame, batch: Batch) -> None:
-        numbered = digests.withColumn("batch", F.lit(batch.number).cast("bigint"))
-        numbered.write.mode("append").partitionBy("hour").parquet(self._path)
+    def add(self, passed: DataFrame, batch: Batch) -> None:
+        numbered = passed.select(*self.identity(), F.lit(batch.number).cast("bigint").alias("batch"))
+        ordered = numbered.hint("rebalance", "slot").sortWithinPartitions("slot", "bucket")
+        ordered.write.mode("append").partitionBy("slot").parquet(self._path)
 
 
 def drop_resent(
@@ -62,16 +78,17 @@ def drop_resent(
     Copies share their event time, so a batch reads only the hours that it has events for.
     """
     seen = _SeenPayloads(records.sparkSession, f"{options.checkpoint}/seen")
-    identity = {"digest": F.unhex(F.sha2("payload", 256)), "hour": F.date_format("event_time", "yyyy-MM-dd'T'HH")}
+    identity = seen.identity()
 
     def pass_first_copies(parsed: DataFrame, batch: Batch) -> None:
         with cached(parsed):
             quarantine.append(rejected(parsed).drop(*identity), batch)
             events = accepted(parsed)
             known = seen.before(batch, events)
-            passing = top_per_group(events, ["digest"], PUBLICATION_ORDER, 1).join(known, "digest", "left_anti")
-            cleaned.append(select_once(passing, *records.columns, "event_time"), batch)
-            seen.add(events.select(*identity).distinct(), batch)
+            firsts = top_per_group(events, ["digest"], PUBLICATION_ORDER, 1)
+            with cached(firsts.join(known, "digest", "left_anti")) as passing:
+                cleaned.append(select_once(passing, *records.columns, "event_time"), batch)
+                seen.add(passing, batch)
 
     parsed_records = select_once(parse_logs(records), *records.columns, "event_time", "reject_reason")
     return RunningJob(start_query(parsed_records.withColumns(identity), "resent", pass_first_copies, options))

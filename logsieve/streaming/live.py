@@ -14,9 +14,10 @@ from logsieve.errors import InvalidOptionError
 from logsieve.functions.times import QUARTER_HOUR, add_seconds, floor_time
 from logsieve.model import MEASURES, Detector
 from logsieve.operators.alerts import to_alerts
-from logsieve.operators.lateness import AHEAD, Lateness
-from logsieve.operators.records import accepted, parse_logs, rejected
+from logsieve.operators.lateness import Lateness
+from logsieve.operators.records import parse_logs, rejected
 from logsieve.operators.scoring import Forward, judge_windows, score_windows
+from logsieve.operators.triage import RECORD_KEY
 from logsieve.operators.windows import (
     ACTOR,
     SLIDING,
@@ -27,6 +28,7 @@ from logsieve.operators.windows import (
     lexical_representative,
     measure_windows,
 )
+from logsieve.scratch import cached
 from logsieve.sources.tables import AppendTable, Batch
 from logsieve.sources.topics import Topic
 from logsieve.streaming.runtime import BatchHandler, CarriedTable, RunningJob, StreamOptions, start_query
@@ -41,8 +43,8 @@ _FLAG_SCHEMA = (
 class LiveWindows:
     """Behaviour windows over a stream of topic ``records``, and the jobs that can be started on them.
 
-    Records that are malformed, timeless or too far ahead go to ``quarantine`` with a ``reject_reason``. That takes a
-    second query over the topic, so where several jobs follow one topic, give all but one of them None.
+    Records that are malformed, timeless or too far ahead go to ``quarantine`` with a ``reject_reason``. Where several
+    jobs follow one topic, give all but one of them None.
     """
 
     records: DataFrame
@@ -109,22 +111,34 @@ class LiveWindows:
         return F.coalesce(closes_at <= newest, F.lit(False))
 
     def _start(self, rows: DataFrame, handle: BatchHandler, closed_only: bool = False) -> RunningJob:
-        """Start the query for ``rows``, which derive from ``_windows``, and beside it the one for the quarantine."""
-        job = RunningJob(start_query(rows, "windows", handle, self.options, "append" if closed_only else "update"))
+        """Start one query for ``rows``, which derive from ``_windows``, and for the quarantine."""
+        mode = "append" if closed_only else "update"
         if self.quarantine is None:
-            return job
-        reason = F.coalesce("reject_reason", F.when(self.lateness.is_ahead(), AHEAD))
-        set_aside = rejected(self._parsed.withColumn("reject_reason", reason))
-        try:
-            job.queries.append(start_query(set_aside, "quarantine", self.quarantine.append, self.options))
-        except Exception:
-            job.stop()
-            raise
-        return job
+            return RunningJob(start_query(rows, "windows", handle, self.options, mode))
+
+        def route(outputs: DataFrame, batch: Batch) -> None:
+            with cached(outputs):
+                # A batch that only evicts windows has nothing to write. The first one declares the outputs' columns.
+                if batch.number == 0 or outputs.count():
+                    handle(outputs.where(F.isnull("set_aside")).drop("set_aside"), batch)
+                    self.quarantine.append(outputs.where(F.isnotnull("set_aside")).select("set_aside.*"), batch)
+
+        both = rows.unionByName(rejected(self._parsed).select(F.struct("*").alias("set_aside")), True)
+        return RunningJob(start_query(both, "windows", route, self.options, mode))
 
     @cached_property
     def _parsed(self) -> DataFrame:
-        return parse_logs(self.records)
+        """The records, parsed once even if both the windows and the quarantine read them.
+
+        A streaming aggregate has no side output, but two branches of a query share a shuffle that is the same in both.
+        The generator after it keeps their filters and projections from being pushed below it.
+        """
+        parsed = self.lateness.reject_ahead(parse_logs(self.records))
+        if self.quarantine is None:
+            return parsed
+        needed = F.struct(*parsed.drop("thread", "logger", "message").columns).alias("record")
+        shared = parsed.select(needed).repartition(*(f"record.{name}" for name in RECORD_KEY))
+        return shared.select(F.inline(F.array("record")))
 
     def _windows(self, **extra: Column) -> DataFrame:
         """The watermarked windows, with ``extra`` aggregates.
@@ -133,7 +147,7 @@ class LiveWindows:
         out at 1970, and this way older windows, from broken clocks, can be kept from being late in the first batch.
         """
         length = self.windowing.length
-        events = accepted(self._parsed).where(~self.lateness.is_ahead())
+        events = self._parsed.where(F.isnull("reject_reason"))
         closes_at = F.greatest(add_seconds("window_start", length), F.timestamp_seconds(F.lit(1)))
         members = assign_windows(events, self.windowing).withColumn("closes_at", closes_at)
         watermarked = members.withWatermark("closes_at", f"{self.lateness.allowance + length} seconds")

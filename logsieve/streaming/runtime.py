@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logsieve.filesystem import FileSystem
+from logsieve.operators.frames import top_per_group
 from logsieve.session import configure, overridden
 from logsieve.sources.tables import Batch, empty_table
 
@@ -25,13 +27,12 @@ _ROCKSDB = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A local or mounted disk renames atomically, and Hadoop keeps checksums for it. Spark's defaults would add a second
-# checksum to every state file and, without Hadoop's native library, start several processes for each rename.
+# A local or mounted disk renames atomically. Without Hadoop's native library, Spark's default way of renaming a
+# checkpoint file there would start several processes.
 _LOCAL_DISK = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -67,17 +68,13 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     elif options.interval:
         writer = writer.trigger(processingTime=options.interval)
-    with overridden(spark, _settings(spark, options, output_mode)):
+    with overridden(spark, _settings(spark, options)):
         return writer.foreachBatch(handle_named).start()
 
 
-def _settings(spark: SparkSession, options: StreamOptions, output_mode: str) -> dict[str, str]:
-    settings = {
-        # With one stateful step, events can be judged by the current cutoff rather than that of the batch before.
-        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-        # Only windows that wait to be closed need a batch without data. Others are forgotten with the next records.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "true" if output_mode == "append" else "false",
-    }
+def _settings(spark: SparkSession, options: StreamOptions) -> dict[str, str]:
+    # With one stateful step, events can be judged by the current cutoff rather than that of the batch before.
+    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     if options.rocksdb:
@@ -96,10 +93,10 @@ class RunReport:
 
 
 class RunningJob:
-    """The queries of one started job, the main one first. As a context manager it stops them on exit."""
+    """The ``query`` of a started job. As a context manager it stops the job on exit."""
 
-    def __init__(self, *queries: StreamingQuery) -> None:
-        self.queries = list(queries)
+    def __init__(self, query: StreamingQuery) -> None:
+        self.query = query
         self.report = RunReport()
         self._reported_batch = -1
 
@@ -110,24 +107,22 @@ class RunningJob:
         self.stop()
 
     def wait(self) -> RunReport:
-        """Block until the job has drained or is stopped. If one query fails, stop the others and raise its error."""
+        """Block until the job has drained or is stopped. If it fails, raise its error."""
         with self:
-            while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
+            while not self.query.awaitTermination(_POLL_SECONDS):
                 self._tally()
         return self._tally()
 
     def catch_up(self) -> RunReport:
         """Block until a job that runs on has handled all records that are available now."""
-        for query in self.queries:
-            query.processAllAvailable()
+        self.query.processAllAvailable()
         return self._tally()
 
     def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
+        self.query.stop()
 
     def _tally(self) -> RunReport:
-        for progress in self.queries[0].recentProgress:
+        for progress in self.query.recentProgress:
             if progress.batchId > self._reported_batch and progress.numInputRows:
                 self._reported_batch = progress.batchId
                 late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
@@ -141,7 +136,7 @@ class RunningJob:
 class CarriedTable:
     """State that a batch handler passes to its successor as a table, inside the job's checkpoint.
 
-    Batch *n* reads what batch *n - 1* saved, so a retry sees the same state as the first attempt did.
+    A batch reads what the last one before it saved, so a retry sees the same state as the first attempt did.
     """
 
     def __init__(self, spark: SparkSession, options: StreamOptions, name: str, schema: str) -> None:
@@ -151,10 +146,11 @@ class CarriedTable:
         self._files = FileSystem(spark, self._path)
 
     def before(self, batch: Batch) -> DataFrame:
-        """What the batch before this one saved."""
-        if batch.number == 0:
-            return empty_table(self._spark, self._schema)
-        return self._read(Batch(batch.writer, batch.number - 1))
+        """What was last saved before this batch. One that had nothing to do need not have saved."""
+        for earlier in (Batch(batch.writer, number) for number in reversed(range(batch.number))):
+            if self._files.exists(f"{self._path}/{earlier}"):
+                return self._read(earlier)
+        return empty_table(self._spark, self._schema)
 
     def save(self, state: DataFrame, batch: Batch) -> DataFrame:
         """Save and return the state after ``batch``. Copies made in this run go once no retry can need them."""
@@ -165,3 +161,41 @@ class CarriedTable:
 
     def _read(self, batch: Batch) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(f"{self._path}/{batch}")
+
+
+class KeyedTable:
+    """Like ``CarriedTable``, for state with one row per non-null ``key``, of which a batch needs only some.
+
+    A batch writes just the rows that it changes. Now and then one writes them all, so that few folders have to be read.
+    """
+
+    _BATCHES_PER_SNAPSHOT = 32
+
+    def __init__(self, spark: SparkSession, options: StreamOptions, name: str, schema: str, key: str) -> None:
+        self._spark = spark
+        self._path = f"{options.checkpoint}/{name}"
+        self._schema = f"{schema}, saved_by bigint"
+        self._key = key
+        self._files = FileSystem(spark, self._path)
+
+    def before(self, batch: Batch, wanted: DataFrame) -> DataFrame:
+        """The rows that earlier batches last saved for the keys in ``wanted``."""
+        history = self._history(batch).join(wanted.select(self._key).distinct(), self._key, "semi")
+        return self._latest(history).drop("saved_by")
+
+    def save(self, changes: DataFrame, batch: Batch) -> None:
+        rows = changes.withColumn("saved_by", F.lit(batch.number).cast("bigint"))
+        if batch.number and batch.number % self._BATCHES_PER_SNAPSHOT == 0:
+            rows = self._latest(self._history(batch).unionByName(rows))
+        self._files.make_rotating_folder(f"{self._path}/{batch}", keep=self._BATCHES_PER_SNAPSHOT + 1)
+        rows.write.mode("overwrite").parquet(f"{self._path}/{batch}")
+
+    def _history(self, batch: Batch) -> DataFrame:
+        if batch.number == 0:
+            return empty_table(self._spark, self._schema)
+        snapshot = (batch.number - 1) // self._BATCHES_PER_SNAPSHOT * self._BATCHES_PER_SNAPSHOT
+        folders = (f"{self._path}/{Batch(batch.writer, number)}" for number in range(snapshot, batch.number))
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _latest(self, history: DataFrame) -> DataFrame:
+        return top_per_group(history, [self._key], [F.desc("saved_by")], 1).drop("place")

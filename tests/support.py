@@ -1,14 +1,17 @@
 """Building small inputs, and comparing results regardless of row order and rounding."""
 
+import itertools
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Executor, Future
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from logsieve.model import Detector, Scaling
@@ -110,6 +113,21 @@ def _close(found: Any, wanted: Any) -> bool:
     return found == wanted
 
 
+@contextmanager
+def stopping_at_call(owner: type, method: str, number: int) -> Iterator[None]:
+    """Expect the block to end in a made-up crash, just before the ``number``-th call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def crashing(*arguments: Any, **named: Any) -> Any:
+        if next(calls) == number:
+            raise OSError("power cut")
+        return original(*arguments, **named)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(owner, method, crashing)
+        yield
+
+
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 

@@ -8,13 +8,14 @@ from logsieve.cli import main
 from logsieve.cli.commands import COMMANDS
 from logsieve.jobs.exports import read_export
 from logsieve.jobs.merges import FlaggedWindowTable, LatestAlertTable, WindowTable
-from logsieve.jobs.scoring import read_evidence
+from logsieve.jobs.scoring import ScoreTable, read_evidence
 from logsieve.plans.catalogue import QUERIES
 from logsieve.sources.registry import ModelRegistry
 from logsieve.sources.stores import AlertStore, LogStore
 from logsieve.sources.tables import AppendTable
 from logsieve.streaming.consumers import IncidentTable
 from tests.awkward_archive import write_awkward_archive
+from tests.sample_logs import write_sample_logs
 from tests.support import values_of
 
 LINES = 2_000
@@ -48,8 +49,8 @@ def site(spark, tmp_path_factory) -> Site:
     site = Site(spark, tmp_path_factory.mktemp("site"))
     (site.folder / "archive").mkdir()
     write_awkward_archive(site.folder / "archive")
+    write_sample_logs(site.folder / "files", LINES)
     site.run(
-        f"generate --output ~/files --count {LINES} --start 2024-01-01",
         "train --files ~/files --models ~/models --quarantine ~/bad --benign-only",
         "promote --models ~/models --registry ~/registry",
         "replay --files ~/files --logs ~/logs",
@@ -59,12 +60,12 @@ def site(spark, tmp_path_factory) -> Site:
     return site
 
 
-def test_a_missing_model_a_taken_name_or_a_bad_option_ends_a_command_with_a_message(site, caplog):
+def test_a_missing_model_missing_logs_or_a_bad_option_ends_a_command_with_a_message(site, caplog):
     score = "score --logs ~/logs --alerts ~/alerts --registry ~/none --quarantine ~/bad --checkpoint ~/unused --once"
     assert site.status(score) == 1
-    assert site.status("generate --output ~/files") == 1
+    assert site.status("train --files ~/none --models ~/models --quarantine ~/bad") == 1
     assert site.status("train --files ~/files --models ~/models --quarantine ~/bad --percentile 101") == 1
-    for message in ("No model has been promoted", "already is a log file", "at most 100"):
+    for message in ("No model has been promoted", "no log files", "at most 100"):
         assert message in caplog.text
 
 
@@ -83,8 +84,11 @@ def test_each_consumer_accounts_for_every_alert(site):
         sum(values_of(site.drain(f"consume incidents {source}", "incidents", IncidentTable), "alerts")),
         sum(values_of(site.drain(f"merge-alerts {source}", "latest", _latest_alerts), "versions")),
     }
-    site.run(*["compact --store ~/store --output ~/compacted"] * 2)
-    assert counts == {alerts.count()} == {site.read("compacted", AlertStore).count()}
+    site.run(*["compact --store ~/store"] * 2)
+    assert counts == {alerts.count()} == {site.read("store", AlertStore).count()}
+    site.run("expire 2024-02-01 --store ~/store --keep-days 7")
+    assert counts == {sum(values_of(AlertStore(site.spark, str(site.folder / "store")).summary(), "alerts"))}
+    assert site.drain(f"consume notify {source} --only-new", "news").isEmpty()
     paged = values_of(site.drain(f"consume page {source}", "pages"), "client_ip")
     assert paged == sorted(set(values_of(alerts, "client_ip")))
 
@@ -109,6 +113,9 @@ def test_the_live_jobs_agree_with_each_other(site):
     assert values_of(site.drain(f"flag-changes {source} {model}", "flags"), "score") == scores
     closed = site.drain(f"closed-windows {source} {model} --allowance 5", "closed")
     assert set() < set(values_of(closed.where("flagged"), "score")) < set(scores)
+    site.run(f"store-scores {source} {model} --output ~/kept --checkpoint ~/checkpoints/kept --once")
+    site.run(f"recover {model} --output ~/kept")
+    assert values_of(site.read("kept/windows", WindowTable).where("flagged"), "score") == scores
     site.run(f"evidence --logs ~/logs --output ~/case {model}")
     assert max(values_of(read_evidence(site.spark, str(site.folder / "case")), "score")) == max(scores)
 
@@ -120,7 +127,7 @@ def test_history_commands_write_what_the_named_queries_return(site):
         f"export {archive} --output ~/export",
         f"query backfill_alerts {archive} --output ~/answer",
     )
-    flagged = values_of(site.read("score-history").where("flagged"), "score")
+    flagged = values_of(site.read("score-history", ScoreTable).where("flagged"), "score")
     assert values_of(site.read("rescore", FlaggedWindowTable), "score") == flagged
     assert site.read("backfill", AlertStore).count() == site.spark.read.parquet(str(site.folder / "answer")).count()
     assert set(values_of(read_export(site.spark, str(site.folder / "export")), "is_anomaly")) == {0, 1}
@@ -137,9 +144,10 @@ def test_models_can_be_trained_on_the_archive_and_put_to_work(site):
     )
     history = ModelRegistry(site.spark, str(site.folder / "trial")).history()
     assert history[4:6] == ["rolled back v2", "registered trained for 2025-01-01 as v3"]
-    classify = "classify --files ~/files --forest ~/classifier --alerts ~/critical --quarantine ~/bad"
-    verdicts = site.drain(classify, "verdicts")
-    assert (verdicts.count(), verdicts.where("critical").count()) == (LINES, site.read("critical").count())
+    for source in ("files", "logs"):
+        classify = f"classify --{source} ~/{source} --forest ~/classifier --alerts ~/{source}-out --quarantine ~/bad"
+        verdicts, critical = site.drain(classify, f"{source}-verdicts"), site.read(f"{source}-out")
+        assert (verdicts.count(), verdicts.where("critical").count()) == (LINES, critical.count())
 
 
 def test_the_documentation_names_every_command_and_query():

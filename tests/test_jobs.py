@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 from logsieve.functions.times import DAY
 from logsieve.jobs.exports import export_labelled, read_export
 from logsieve.jobs.merges import FlaggedWindowTable, LatestAlertTable, WindowTable
-from logsieve.jobs.scoring import backfill
+from logsieve.jobs.recovery import RecoverableWindows
+from logsieve.jobs.scoring import ScoreTable, backfill, score_history
 from logsieve.jobs.training import train_from_files
 from logsieve.operators.alerts import ThreatRule, classify_threats
-from logsieve.operators.synthetic import ATTACK_PROFILES, BENIGN_PROFILES, draw_traffic, steady_arrivals
 from logsieve.operators.training import TrainingOptions
 from logsieve.operators.windows import window_features
 from logsieve.sources.line_files import LogFiles
 from logsieve.sources.models import ModelStore
 from logsieve.sources.stores import AlertStore
-from logsieve.sources.tables import AppendTable, Batch
-from tests.support import COUNTING_MODEL, at, events, payload, records, rows_of, table, values_of
+from logsieve.sources.tables import AppendTable, Batch, MergeTable
+from tests.support import COUNTING_MODEL, at, events, payload, records, stopping_at_call, table, values_of
 
 
 def test_a_backfill_replaces_its_own_alerts_and_no_others(spark, tmp_path):
@@ -36,6 +36,26 @@ def test_a_backfill_replaces_its_own_alerts_and_no_others(spark, tmp_path):
     assert values_of(store.read(), "score") == [3.0, 3.0, 9.0]
 
 
+@pytest.mark.parametrize(("job", "kind", "per_burst"), [(backfill, AlertStore, 2), (score_history, ScoreTable, 1)])
+def test_runs_over_different_periods_coexist_even_within_a_day(spark, tmp_path, job, kind, per_burst):
+    earlier, later = events(spark, *[{"at": 1}] * 3, *[{"at": DAY}] * 4), events(spark, *[{"at": DAY + 600}] * 5)
+    for period in (earlier, later, later, earlier):
+        job(period, COUNTING_MODEL, kind(spark, str(tmp_path)))
+    assert values_of(kind(spark, str(tmp_path)).read(), "score") == sorted([2.0, 3.0, 4.0] * per_burst)
+
+
+def test_a_recovery_that_is_repeated_after_a_stop_counts_no_event_twice(spark, tmp_path):
+    stored, timeless = RecoverableWindows(spark, str(tmp_path), COUNTING_MODEL), payload(0, None, **{"@timestamp": "?"})
+    stored.add(records(spark, [(1, payload(1, None)), (2, timeless), (3, payload(9e6, None)), (3, "{cut")]), "first")
+    with stopping_at_call(MergeTable, "commit", 2):
+        stored.recover()
+    stored.add(records(spark, [(4, timeless)]), "second")
+    for _ in range(2):
+        stored.recover()
+        assert values_of(stored.windows.read(), "event_count", "recovered_events", "score") == [(4, 3, 3.0)] * 2
+    assert values_of(stored.quarantine.read(), "payload", "reject_reason") == [("{cut", "malformed")]
+
+
 def test_a_load_of_windows_counts_once(spark, tmp_path):
     loads = {"first": [(1, payload(1, None, size=10))], "second": [(5_000, payload(2, None, size=40))] * 2}
     for name in ("first", "second", "second", "first"):
@@ -97,19 +117,3 @@ def test_threat_rules_apply_in_order_and_can_be_replaced(spark):
     assert [row.threat for row in classify_threats(logs).collect()] == [threat for _, threat in cases]
     own = classify_threats(logs, [ThreatRule("silence", lambda: F.col("message").isNull())])
     assert Counter(values_of(own, "threat")) == {"silence": 1, "anomalous_pattern": 4}
-
-
-def test_invented_traffic_follows_its_profiles_however_it_is_partitioned(spark):
-    arrivals = steady_arrivals(spark, 10_000, "2024-01-01", per_second=100)
-    logs = rows_of(draw_traffic(arrivals).orderBy("seq"))
-    assert logs == rows_of(draw_traffic(arrivals.repartition(7)).orderBy("seq"))
-    assert logs[-1]["ts_text"] == "2024-01-01T00:01:39.990000"
-    for label, share, profiles in [(0, 0.9, BENIGN_PROFILES), (1, 0.1, ATTACK_PROFILES)]:
-        for profile in profiles:
-            drawn = [log for log in logs if log["message"] == profile.message]
-            expected = len(logs) * share * profile.weight / sum(each.weight for each in profiles)
-            assert len(drawn) == pytest.approx(expected, abs=4 * expected**0.5)
-            assert {(log["is_anomaly"], log["level"]) for log in drawn} == {(label, profile.level)}
-            assert all(profile.least_bytes <= log["bytes_sent"] <= profile.most_bytes for log in drawn)
-    lengths = [len(profile.message) for profile in BENIGN_PROFILES + ATTACK_PROFILES]
-    assert lengths == [58, 58, 47, 47, 52, 119, 83, 68, 69]

@@ -73,7 +73,7 @@ def test_filters_do_not_parse_a_payload_again(spark, capsys):
 
 
 def test_a_flood_of_copies_is_joined_to_its_window_by_many_tasks(spark):
-    flood = parse_logs(records(spark, [(0, payload(1))] * 2_000).repartition(2))
+    flood = records(spark, [(0, payload(1))] * 2_000).repartition(2)
     with overridden(spark, LIKE_A_LARGE_INPUT):
         evidence = anomalous_events(flood, COUNTING_MODEL).withColumn("task", F.spark_partition_id())
         tasks = Counter(values_of(evidence, "task"))

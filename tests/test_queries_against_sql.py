@@ -1,7 +1,6 @@
 """The named queries against independent statements of their results in DuckDB."""
 
 import json
-from datetime import datetime
 
 import pytest
 
@@ -124,12 +123,3 @@ def test_approximate_threshold_keeps_its_rank_error(archive):
     scores = [each["score"] for each in archive.run(detection.score_log_history) if each["score"] is not None]
     assert_quantile(row["threshold"], scores, 0.9, rank_error=0.01)
     assert (row["windows"], row["flagged_windows"]) == (len(scores), sum(score > row["threshold"] for score in scores))
-
-
-def test_synthetic_logs_keep_the_stored_times(archive):
-    invented = [
-        {"seq": row["seq"], "event_time": datetime.fromisoformat(json.loads(row["line_text"])["@timestamp"])}
-        for row in archive.run(intake.synthesize_labelled_logs)
-    ]
-    stored = archive.select("SELECT seq, event_time FROM stored_events WHERE event_time IS NOT NULL", "stored_events")
-    assert_same_rows(invented, stored)

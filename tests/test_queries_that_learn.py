@@ -235,6 +235,43 @@ def test_forest_finds_attacks_among_streamed_lines(archive):
     assert len(labelled) < 2000 or attack_f1(labelled) >= 0.75
 
 
+def test_forest_routes_the_records_that_clearly_are_attacks(archive):
+    records = archive.select(
+        """
+        SELECT shard_id, offset_no, ts_text, payload, level, logger, length(message) AS length,
+            CASE WHEN NOT is_object THEN 'malformed' WHEN event_time IS NULL THEN 'timeless' ELSE 'accepted' END
+                AS outcome
+        FROM topic_records
+        """,
+        uses="topic_records",
+    )
+    clear = archive.select(
+        """
+        SELECT level, logger, length(message) AS length, round(avg(is_anomaly)) AS label
+        FROM stored_events
+        WHERE event_time IS NOT NULL
+        GROUP BY ALL
+        HAVING count(is_anomaly) >= 20 AND abs(avg(is_anomaly) - label) <= 0.05
+        """,
+        uses="stored_events",
+    )
+    labels = {(row["level"], row["logger"], row["length"]): row["label"] for row in clear}
+    routed = archive.run(learning.route_critical_logs)
+    by_key, agreed = {(row["shard_id"], row["offset_no"]): row for row in routed}, {0: [], 1: [], None: []}
+    assert len(routed) == len(records)
+    for record in records:
+        row = by_key[record["shard_id"], record["offset_no"]]
+        assert row["outcome"] == record["outcome"]
+        assert (row["attack_probability"] is not None) == (row["outcome"] == "accepted")
+        assert row["critical"] == ((row["attack_probability"] or 0) > 0.5)
+        published = (record["ts_text"], record["payload"]) if row["critical"] else (None, None)
+        assert (row["record_key"], row["payload"]) == published
+        if row["outcome"] == "accepted":
+            label = labels.get((record["level"], record["logger"], record["length"]))
+            agreed[label].append(row["critical"] == label)
+    assert all(len(agreed[label]) < 100 or np.mean(agreed[label]) >= 0.9 for label in (0, 1))
+
+
 def test_retraining_never_leaves_a_clearly_worse_model_serving(archive):
     runs = sorted(archive.run(learning.retrain_and_promote), key=lambda row: row["run_date"])
     assert runs

@@ -4,21 +4,21 @@ The damaged files and bytes here are made up for the tests.
 """
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from logsieve.errors import MissingInputError
+from logsieve.errors import LogSieveError, MissingInputError
 from logsieve.filesystem import FileSystem, Journal
 from logsieve.operators.labels import pair_by_position
-from logsieve.scratch import materialize
+from logsieve.scratch import materialize, workspace
 from logsieve.session import overridden
 from logsieve.sources.line_files import LINE_SCHEMA, LogFiles
-from logsieve.sources.stores import AlertStore
 from logsieve.sources.tables import AppendTable, Batch, MergeTable
 from logsieve.sources.topics import RECORD_SCHEMA, FolderTopic, KafkaTopic, open_topic
-from logsieve.streaming.runtime import CarriedTable, StreamOptions
-from tests.support import at, table, values_of
+from logsieve.streaming.runtime import CarriedTable, KeyedTable, StreamOptions, start_query
+from tests.support import at, stopping_at_call, table, values_of
 
 
 def test_labels_stay_aligned_when_logs_and_sidecars_split_differently(spark, tmp_path):
@@ -58,6 +58,13 @@ def test_files_written_in_parts_read_back_character_for_character(spark, tmp_pat
     assert values_of(files.numbered_logs(), "file_id", "line_no", "line_text") == lines
 
 
+def test_lines_are_not_written_if_that_would_renumber_them(spark, tmp_path):
+    logs, labels = (table(spark, LINE_SCHEMA, [("x", n, "0") for n in numbers]) for numbers in ([1, 2, 3], [1, 3]))
+    with pytest.raises(LogSieveError, match="x_labels.txt have gaps"):
+        LogFiles(spark, str(tmp_path)).write(logs, labels)
+    assert not list(tmp_path.iterdir())
+
+
 def test_missing_logs_or_sidecars_are_named(spark, tmp_path):
     files = LogFiles(spark, str(tmp_path))
     with pytest.raises(MissingInputError, match="no log files"):
@@ -73,18 +80,38 @@ def test_a_batch_is_appended_once_and_an_unfinished_one_is_redone(spark, tmp_pat
     numbers.append(spark.range(50), Batch("job", 0))
     numbers.append(spark.range(5, 6), Batch("other job", 0))
     assert values_of(numbers.read(), "id") == [0, 1, 5]
-    (tmp_path / f"batch={Batch('job', 0)}" / "_SUCCESS").unlink()
-    numbers.append(spark.range(3), Batch("job", 0))
+    with stopping_at_call(FileSystem, "create_text", 1):
+        numbers.append(spark.range(10, 20), Batch("job", 1))
+    assert values_of(numbers.read(), "id") == [0, 1, 5]
+    numbers.append(spark.range(2, 3), Batch("job", 1))
     assert values_of(numbers.read(), "id") == [0, 1, 2, 5]
 
 
-def test_one_day_of_the_store_is_read_without_the_others(spark, tmp_path):
-    store = AlertStore(spark, str(tmp_path))
-    store.append(table(spark, "alert_date date, score double", [("2024-12-31", 1.0), ("2025-01-01", 2.0)]), Batch("a"))
-    store.append(table(spark, "alert_date date, seq bigint", [("2024-12-31", 7)]), Batch("b"))
-    for file in tmp_path.glob("*/alert_date=2025-01-01/*.parquet"):
-        file.write_text("made-up damage that would fail any reader")
-    assert values_of(store.read_day("2024-12-31"), "score", "seq") == [(None, 7), (1.0, None)]
+@pytest.mark.parametrize("step", ["create_text", "publish"], ids=["before the marker", "after the marker"])
+def test_a_consumer_gets_each_row_once_although_its_publisher_crashed(spark, tmp_path, step):
+    topic, received = FolderTopic(spark, str(tmp_path / "topic")), AppendTable(spark, str(tmp_path / "received"))
+    messages = spark.range(10).selectExpr("string(NULL) AS record_key", "string(id) AS payload")
+
+    def consume():
+        options = StreamOptions(str(tmp_path / "checkpoint"), once=True)
+        start_query(topic.stream(), "copy", received.append, options).awaitTermination()
+
+    with stopping_at_call(FileSystem, step, 1):
+        topic.publish(messages, Batch("job"))
+    assert list((tmp_path / "topic").rglob("*.parquet"))
+    consume()
+    for _ in range(2):
+        topic.publish(messages, Batch("job"))
+        consume()
+    assert values_of(received.read(), "payload") == list("0123456789")
+
+
+def test_a_move_that_an_object_store_left_half_done_is_finished(spark, tmp_path):
+    for name in ("draft/a", "draft/b", "target/a"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).touch()
+    FileSystem(spark, str(tmp_path)).publish(str(tmp_path / "draft"), str(tmp_path / "target"))
+    assert sorted(path.name for path in (tmp_path / "target").iterdir()) == ["a", "b"]
 
 
 def test_a_merge_rewrites_only_what_it_touches_and_survives_a_failed_attempt(spark, tmp_path):
@@ -121,6 +148,25 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_workspace_leaves_only_its_result_behind(spark):
+    with workspace(spark) as work:
+        step = work.save(spark.range(3))
+        files, result = step.inputFiles(), work.result(step.selectExpr("id * 2 AS id"))
+    assert values_of(result, "id") == [0, 2, 4]
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+
+
+def test_keyed_state_survives_its_snapshots_and_does_not_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "_BATCHES_PER_SNAPSHOT", 3)
+    state, keys = KeyedTable(spark, StreamOptions(str(tmp_path)), "last", "key string, n int", "key"), "abaaacaaaa"
+    for number, key in enumerate(keys):
+        state.save(table(spark, "key string, n int", [(key, number)]), Batch("job", number))
+    wanted = table(spark, "key string", [("a",), ("b",), ("z",)])
+    assert values_of(state.before(Batch("job", 10), wanted), "key", "n") == [("a", 9), ("b", 1)]
+    assert values_of(state.before(Batch("job", 9), wanted), "key", "n") == [("a", 8), ("b", 1)]
+    assert len(list((tmp_path / "last").iterdir())) == 4
+
+
 def test_carried_state_is_pruned_but_never_that_of_an_earlier_run(spark, tmp_path):
     for numbers in ([0], [1, 2, 3, 4]):
         carried = CarriedTable(spark, StreamOptions(str(tmp_path)), "total", "id bigint")

@@ -6,23 +6,27 @@ The damaged records here are made up for the tests.
 import json
 import random
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from logsieve.functions.times import DAY
-from logsieve.model import Detector, Scaling
+from logsieve.model import Detector, RareLevels, Scaling
+from logsieve.operators.forest import EVENT_INPUTS, fit_forest
 from logsieve.operators.scoring import Forward
 from logsieve.sources.line_files import LogFiles
 from logsieve.sources.stores import AlertStore, LogStore
-from logsieve.sources.tables import AppendTable
+from logsieve.sources.tables import AppendTable, Batch
 from logsieve.sources.topics import RECORD_SCHEMA, FolderTopic
+from logsieve.streaming.classification import route_critical_lines
 from logsieve.streaming.consumers import AlertConsumer, IncidentTable
 from logsieve.streaming.ingest import drop_resent, ingest_lines, keep_lost_events
 from logsieve.streaming.live import LiveWindows
 from logsieve.streaming.runtime import StreamOptions
-from tests.support import COUNTING_MODEL, at, payload, records, seconds_of, values_of
+from tests.support import COUNTING_MODEL, at, events, payload, records, seconds_of, table, values_of
 
 
 class Feed:
@@ -93,12 +97,29 @@ def test_windows_are_sent_again_when_they_grow_and_late_events_are_counted(spark
         assert (report.records, report.late_updates) == (len(times), late)
 
 
-def test_windows_behind_the_cutoff_are_forgotten_with_the_next_records(feed):
-    for times in ([1, 7, 200], [201]):
-        feed.send_events(*times)
-        job = feed.live().log_updates(feed.output)
-        job.wait()
-    assert job.queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
+def test_a_drained_job_holds_open_windows_only(feed):
+    feed.send_events(1, 7, 200)
+    job = feed.live().log_updates(feed.output)
+    job.wait()
+    assert job.query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
+def test_a_record_is_read_and_parsed_once_for_both_windows_and_quarantine(feed):
+    reads = feed.spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text)
+    feed.send((9, payload(1)), (9, "{cut"), (9, payload(9e6)))
+    watched = feed.stream().withColumn("payload", counted("payload"))
+    LiveWindows(watched, feed.quarantine, feed.options).log_updates(feed.output).wait()
+    assert (reads.value, feed.output.read().count(), feed.quarantine.read().count()) == (3, 2, 2)
+
+
+def test_a_live_model_finds_its_rare_levels_in_their_table(feed):
+    rare = RareLevels(1, table(feed.spark, "level string, level_idx int", [("ODD", 2)]))
+    model = replace(COUNTING_MODEL, scaling=replace(COUNTING_MODEL.scaling, rare_levels=rare))
+    alerts = FolderTopic(feed.spark, str(feed.folder / "alerts"))
+    feed.send(*((1, payload(1, level=level)) for level in ("INFO", "ODD", "NEW")))
+    feed.live().publish_alerts(model, alerts, Forward.ALL).wait()
+    assert values_of(alerts.read(), "level") == ["INFO", "INFO", "ODD", "ODD"]
 
 
 def test_a_model_that_knows_more_levels_inherits_their_open_windows(feed):
@@ -122,7 +143,7 @@ def test_closed_windows_are_appended_once_and_then_forgotten(feed):
     feed.send_events(400)
     job = start()
     job.wait()
-    assert job.queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
+    assert job.query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
 def test_the_gate_publishes_each_version_once_and_sets_bad_records_aside(feed):
@@ -165,7 +186,7 @@ def test_a_failing_query_stops_the_whole_job(spark, tmp_path):
     job = feed.live().publish_alerts(COUNTING_MODEL, BrokenTopic(), Forward.ALL)
     with pytest.raises(StreamingQueryException, match="the broker is gone"):
         job.wait()
-    assert not any(query.isActive for query in job.queries)
+    assert not job.query.isActive
 
 
 def test_lost_events_are_judged_by_the_cutoff_of_earlier_runs(feed):
@@ -185,9 +206,11 @@ def test_a_replay_of_the_whole_topic_adds_nothing(feed):
     arrivals = [(5, payload(1)), (4, payload(1)), (5, payload(1) + " "), (6, payload(-9e7)), (6, "junk")]
     feed.send(*arrivals)
     feed.run_with_crash(lambda: drop_resent(feed.stream(), feed.output, feed.quarantine, feed.options))
+    digests = feed.spark.read.parquet(f"{feed.options.checkpoint}/seen").count()
     feed.send(*((time + 400 * DAY, text) for time, text in arrivals))
     drop_resent(feed.stream(), feed.output, feed.quarantine, feed.options).wait()
     assert values_of(feed.output.read(), "offset_no") == [1, 2, 3]
+    assert feed.spark.read.parquet(f"{feed.options.checkpoint}/seen").count() == digests
 
 
 def test_each_line_of_a_watched_folder_is_stored_once(feed):
@@ -230,6 +253,53 @@ def test_pages_do_not_depend_on_where_batches_end(feed):
     assert values_of(feed.output.read(), "offset_no", "client_ip", "page_no", "muted_before") == expected
 
 
+def test_a_batch_of_one_alert_writes_the_state_of_that_client_alone(feed):
+    for arrivals in ([(0, payload(0, f"client {n}")) for n in range(50)], [(9, payload(0, "client 1"))]):
+        feed.send(*arrivals)
+        feed.consumer().page(feed.output).wait()
+    newest = max((feed.folder / "checkpoint" / "pagers").iterdir())
+    assert values_of(feed.spark.read.parquet(str(newest)), "client_ip") == ["client 1"]
+    feed.send((299, payload(0, "client 2")), (300, payload(0, "client 1")))
+    feed.consumer().page(feed.output).wait()
+    assert values_of(feed.output.read().where("offset_no >= 50"), "client_ip", "muted_before") == [("client 1", 1)]
+
+
+@pytest.mark.parametrize(("job", "history"), [(AlertConsumer.explain, 2), (AlertConsumer.notify, 0)])
+def test_a_new_consumer_skips_the_history_but_nothing_that_came_while_it_was_stopped(feed, job, history):
+    topic = FolderTopic(feed.spark, str(feed.folder / "alerts"))
+
+    def publish(message, batch):
+        topic.publish(records(feed.spark, [(0, payload(0, message=message))]).select("record_key", "payload"), batch)
+
+    def start():
+        return job(AlertConsumer(topic.stream_new(feed.options.checkpoint), feed.quarantine, feed.options), feed.output)
+
+    for number in range(history):
+        publish("old", Batch("scorer", number))
+    start().wait()
+    publish("new", Batch("scorer", history))
+    publish("also new", Batch("second scorer"))
+    feed.run_with_crash(start)
+    assert values_of(feed.output.read(), "message") == ["also new", "new"]
+
+
+def test_critical_lines_are_published_once_and_unchanged_across_restarts(feed):
+    examples = [{"level": level, "is_anomaly": int(level == "ERROR")} for level in ["INFO", "ERROR"] * 20]
+    forest = fit_forest(events(feed.spark, *examples), EVENT_INPUTS)
+    alerts = FolderTopic(feed.spark, str(feed.folder / "alerts"))
+
+    def start():
+        outputs = alerts, feed.output, feed.quarantine
+        return route_critical_lines(feed.stream(), forest, *outputs, feed.options, "payload")
+
+    attacks = [f" {payload(seconds, level='ERROR', unknown=1.50)}\t" for seconds in (1, 2)]
+    for attack in attacks:
+        feed.send((0, payload(0)), (0, attack), (0, "{cut"))
+        feed.run_with_crash(start)
+    assert values_of(alerts.read(), "record_key", "payload") == [(at(n).isoformat(), attacks[n - 1]) for n in (1, 2)]
+    assert (feed.output.read().count(), feed.quarantine.read().count()) == (4, 2)
+
+
 def test_a_late_alert_bridges_two_incidents_across_midnight(feed):
     incidents = IncidentTable(feed.spark, str(feed.folder / "incidents"))
     feed.send_events(-5 * DAY, -290, 310, 610.000001)
