@@ -12,7 +12,8 @@ SCORE_FIELD = "anomaly_score"
 
 _WHITE_SPACE = " \t\r\n"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_UP_TO_COMMA = rf'(?:{_STRING}|[^",]++)++'
+_INNERMOST = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++)*+[\]}}]'
+_UP_TO_COMMA = rf'(?:{_STRING}|[^",\[{{]++|{_INNERMOST}|[\[{{])++'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 # The JSON kind behind each type that Spark gives a parsed scalar, and behind each opening bracket.
@@ -95,7 +96,7 @@ def without_fields(json_object: Column, names: Sequence[str]) -> Column:
     """A valid JSON object without the top-level fields ``names``. All other text stays exactly as written."""
     unwanted = constant(names, "array<string>")
     has_any = may_have_key(json_object, names) & F.arrays_overlap(F.json_object_keys(json_object), unwanted)
-    return F.when(has_any, _cut_fields(json_object, unwanted)).otherwise(json_object)
+    return F.when(has_any, _cut_fields(json_object, names)).otherwise(json_object)
 
 
 def with_score(json_object: Column, score: Column) -> Column:
@@ -113,12 +114,12 @@ def _members_text(json_object: Column) -> Column:
     return F.regexp_extract(opened, r"(?s)\A(.*\S)?\s*\}\s*\z", 1)
 
 
-def _cut_fields(json_object: Column, unwanted: Column) -> Column:
+def _cut_fields(json_object: Column, names: Sequence[str]) -> Column:
     """Cut members out of the text, since decoding and encoding again would alter numbers and escapes.
 
-    The text is split at every comma outside a string. A piece outside all brackets starts a top-level member, and
-    the pieces up to the next such piece share its fate. A fold copies the list that it has gathered at every step, so
-    it runs over short blocks of pieces, whose texts are joined once at the end.
+    The text is split at the commas outside strings and innermost brackets. A piece outside all brackets starts a
+    top-level member, and the pieces up to the next such piece share its fate. A fold copies the list that it has
+    gathered at every step, so it runs over short blocks of pieces, whose texts are joined once at the end.
     """
 
     def state(depth: Column, keep: Column, kept: Column) -> Column:
@@ -129,7 +130,8 @@ def _cut_fields(json_object: Column, unwanted: Column) -> Column:
         bare = F.regexp_replace(piece, _STRING, "")
         nesting = F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
         depth = before["depth"] + F.when(contains_any(piece, "[]{}"), nesting).otherwise(0)
-        wanted = F.when(before["depth"] == 0, ~F.arrays_overlap(key, unwanted)).otherwise(before["keep"])
+        is_named = may_have_key(piece, names) & F.get(key, 0).isin(*names)
+        wanted = F.when(before["depth"] == 0, ~is_named).otherwise(before["keep"])
         return let(wanted, lambda keep: state(depth, keep, F.concat(before["kept"], F.array(F.when(keep, piece)))))
 
     def kept_text(pieces: Column) -> Column:

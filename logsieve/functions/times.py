@@ -9,6 +9,8 @@ QUARTER_HOUR = 900
 HOUR = 3_600
 DAY = 86_400
 
+SLOTS = 2**14
+
 _FULL_DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d)?\z"
 
 
@@ -39,6 +41,14 @@ def day_number(time: Column | str) -> Column:
     return F.unix_date(F.to_date(time))
 
 
+def time_slot(time: Column | str, seconds: int) -> Column:
+    """The number of a time's period of ``seconds`` on a cycle of ``SLOTS``: nearly two years of hours, or 44 of days.
+
+    Broken clocks can name any number of periods, but a table that is partitioned by slot has a bounded number of parts.
+    """
+    return F.pmod(F.floor(F.unix_seconds(time) / seconds), F.lit(SLOTS))
+
+
 def daily_bucket(day: Column | str, prefix: str = "alerts-") -> Column:
     """The name of a day's bucket in the alert store, such as ``alerts-2024.12.31``."""
     return F.concat(F.lit(prefix), F.date_format(day, "yyyy.MM.dd"))

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsieve.functions.times import DAY, HOUR, time_slot
 from logsieve.model import Detector
 from logsieve.operators.frames import join_with_null_keys, select_once
 from logsieve.operators.records import accepted, parse_alerts, parse_logs, rejected
@@ -19,7 +20,7 @@ class WindowTable(MergeTable):
     """Tumbling behaviour windows by hour, with the broker times of their ``first_arrival`` and ``last_arrival``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, F.date_format("window_start", "yyyy-MM-dd'T'HH"))
+        super().__init__(spark, path, time_slot("window_start", HOUR))
 
     def add(self, records: DataFrame, load: str) -> None:
         """Merge log topic records into their windows, however late they are. Earlier records are not needed."""
@@ -37,7 +38,7 @@ class LatestAlertTable(MergeTable):
     _VERSION = (*PUBLICATION_ORDER, "message", "score")
 
     def __init__(self, spark: SparkSession, path: str, quarantine: AppendTable) -> None:
-        super().__init__(spark, path, F.date_format("event_time", "yyyy-MM-dd"))
+        super().__init__(spark, path, time_slot("event_time", DAY))
         self._quarantine = quarantine
 
     def add(self, records: DataFrame, load: str) -> None:
@@ -70,7 +71,7 @@ class FlaggedWindowTable(MergeTable):
     """The windows that the current model flags, with their scores, by day."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, F.date_format("window_start", "yyyy-MM-dd"))
+        super().__init__(spark, path, time_slot("window_start", DAY))
 
     def rescore(self, windows: DataFrame, model: Detector) -> None:
         """Merge a model's verdicts on ``windows``: insert or update the flagged ones, and delete the others.

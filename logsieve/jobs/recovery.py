@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsieve.functions.times import HOUR, time_slot
 from logsieve.model import Detector
 from logsieve.operators.frames import join_with_null_keys
 from logsieve.operators.lateness import Lateness
@@ -22,7 +23,7 @@ class RecoverableWindows:
 
     def __init__(self, spark: SparkSession, path: str, model: Detector) -> None:
         self._model = model
-        self.windows = MergeTable(spark, f"{path}/windows", F.date_format("window_start", "yyyy-MM-dd'T'HH"))
+        self.windows = MergeTable(spark, f"{path}/windows", time_slot("window_start", HOUR))
         section = F.when(is_malformed(), MALFORMED).otherwise("recoverable")
         self.quarantine = MergeTable(spark, f"{path}/quarantine", F.concat_ws("_", section, "load"))
 

@@ -130,11 +130,9 @@ def retrain_on_schedule(
 ) -> list[Decision]:
     """Make every run that falls due over a history of labelled windows, in order."""
     dated = by_day(windows)
-    attacks = dict(dated.groupBy(day_number("window_date")).agg(F.count_if(is_attack())).collect())
+    attacks = dated.where(is_attack()).groupBy(day_number("window_date").alias("day")).count()
     decisions: list[Decision] = []
-    for number in sorted(number for number, count in attacks.items() if count >= policy.min_attacks):
-        if not any(number - back in attacks for back in range(1, policy.history_days + 1)):
-            continue
+    for number in sorted(row.day for row in attacks.where(F.col("count") >= policy.min_attacks).collect()):
         day = _EPOCH + timedelta(number)
         if not decisions or day - decisions[-1].run_date >= timedelta(policy.every_days):
             try:

@@ -27,6 +27,7 @@ CLUSTERS = 4
 SEED = 42
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
+LEAST_GAIN = 1e-4
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,11 @@ class Cluster:
     squared_error: float = 0.0
     pull: Vector = (0.0,) * len(FEATURES)
 
+    @property
+    def gain(self) -> float:
+        """By how much the squared error would fall if the centre moved to its members' mean."""
+        return math.hypot(*self.pull) ** 2 / self.windows if self.windows else 0.0
+
     def moved(self, inertia: float = 0.0) -> Vector:
         """The members' mean, in which the centre itself weighs ``inertia``. Without members the centre stays."""
         if not self.windows:
@@ -139,10 +145,12 @@ def refine(
     starts: Sequence[Centres],
     max_iterations: int = MAX_ITERATIONS,
     tolerance: float = TOLERANCE,
+    least_gain: float = 0.0,
     fill_empty: bool = False,
 ) -> list[Clustering]:
     """From each start, move the centres to their members' means until none moves further than ``tolerance``.
 
+    A fit also ends once a move would cut its squared error by less than the share ``least_gain``.
     A centre without members stays where it is. With ``fill_empty`` it is put on the worst served point instead.
     """
     assigner = Assigner(max(map(len, starts)))
@@ -155,7 +163,7 @@ def refine(
             if fill_empty and (filled := _fill_one_empty(points, clusters)):
                 moving[fit] = filled
                 settled.discard(fit)
-            elif fit in settled or iterations[fit] == max_iterations:
+            elif fit in settled or iterations[fit] == max_iterations or _gains_little(clusters, least_gain):
                 done[fit] = Clustering(tuple(clusters), iterations[fit])
                 del moving[fit]
             else:
@@ -167,6 +175,10 @@ def refine(
     return [done[fit] for fit in range(len(starts))]
 
 
+def _gains_little(clusters: Sequence[Cluster], share: float) -> bool:
+    return sum(cluster.gain for cluster in clusters) < share * sum(cluster.squared_error for cluster in clusters)
+
+
 def _fill_one_empty(points: DataFrame, clusters: Sequence[Cluster]) -> Centres | None:
     """The centres with the first empty one put on the most distant point, or None if there is nothing to mend."""
     empty = next((index for index, cluster in enumerate(clusters) if not cluster.windows), None)
@@ -189,7 +201,7 @@ def fit_clusters(
     """
     drawn = draw_starts(points, max(sizes), seeds)
     starts = {(size, seed): drawn[seed][:size] for size in sizes for seed in seeds}
-    fits = refine(points, list(starts.values()), max_iterations, fill_empty=True)
+    fits = refine(points, list(starts.values()), max_iterations, least_gain=LEAST_GAIN, fill_empty=True)
     return {choice: _tidy(fit) for choice, fit in zip(starts, fits, strict=True)}
 
 

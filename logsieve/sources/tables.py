@@ -115,7 +115,7 @@ class AppendTable:
 class MergeTable:
     """A table whose rows are updated in place, by writing the affected partitions anew.
 
-    ``partition`` is an expression over the rows that gives text of letters, digits, ``-`` and ``_``. A commit file
+    ``partition`` is an expression whose values are numbers, or text of letters, digits, ``-`` and ``_``. A commit file
     lists the folder that currently holds each partition, so readers see a merge whole or not at all, and a merge
     costs as much as the partitions it touches rather than the whole table.
     """
@@ -123,7 +123,7 @@ class MergeTable:
     def __init__(self, spark: SparkSession, path: str, partition: Column) -> None:
         self.spark = configure(spark)
         self.path = path.rstrip("/")
-        self._partition = partition.alias("part")
+        self._partition = partition.cast("string").alias("part")
         self._files = FileSystem(spark, path)
         self._commits = Journal(self._files, f"{self.path}/commits")
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.functions.times import add_seconds, day_number, floor_time
+from logsieve.functions.times import DAY, SLOTS, add_seconds, day_number, floor_time, time_slot
 from logsieve.operators.alerts import THREAT_RULES, UNKNOWN, ThreatRule, explain_alerts, for_store, issue_notices
 from logsieve.operators.frames import select_once
 from logsieve.operators.paging import DECISION_SCHEMA, decide_pages, new_pages
@@ -29,7 +29,7 @@ class IncidentTable(MergeTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: int = QUIET_SECONDS) -> None:
-        super().__init__(spark, path, F.concat_ws("_", day_number("first_time"), day_number("last_time")))
+        super().__init__(spark, path, F.concat_ws("_", time_slot("first_time", DAY), time_slot("last_time", DAY)))
         self._gap = gap
 
     def add(self, alerts: DataFrame, load: str) -> None:
@@ -50,9 +50,13 @@ class IncidentTable(MergeTable):
 
     def _within_reach(self, spans: DataFrame) -> list[str]:
         reach = day_number(add_seconds("first_time", -self._gap)), day_number(add_seconds("last_time", self._gap))
-        days = [row[0] for row in spans.select(F.explode(F.sequence(*reach))).distinct().collect()]
-        bounds = {name: tuple(map(int, name.split("_"))) for name in self.partitions()}
-        return [name for name, (first, last) in bounds.items() if any(first <= day <= last for day in days)]
+        days = spans.select(F.explode(F.sequence(*reach)).alias("day"))
+        (slots,) = days.agg(F.collect_set(F.pmod("day", F.lit(SLOTS)))).first()
+
+        def is_reached(first: int, last: int) -> bool:
+            return any((slot - first) % SLOTS <= (last - first) % SLOTS for slot in slots)
+
+        return [name for name in self.partitions() if is_reached(*map(int, name.split("_")))]
 
 
 @dataclass(frozen=True)

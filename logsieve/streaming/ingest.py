@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.filesystem import FileSystem
-from logsieve.functions.times import HOUR, add_seconds
+from logsieve.functions.times import HOUR, add_seconds, time_slot
 from logsieve.operators.frames import select_once, top_per_group
 from logsieve.operators.lateness import Lateness
 from logsieve.operators.records import accepted, parse_logs, rejected
@@ -33,11 +33,10 @@ def merge_loads(records: DataFrame, add: Callable[[DataFrame, str], None], optio
 class _SeenPayloads:
     """The ``digest`` of every payload that has passed. It only grows, and what a retry adds again does no harm.
 
-    A digest's folder is the ``slot`` of its event hour on a cycle of nearly two years, which bounds their number
-    whatever the clocks say. Files are sorted by ``bucket``, so a small batch skips most of their pages.
+    A digest's folder is the ``slot`` of its event hour. Files are sorted by ``bucket``, so that a small batch skips
+    most of their pages.
     """
 
-    _SLOTS = 2**14
     _BUCKETS = 2**12
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -48,7 +47,7 @@ class _SeenPayloads:
     def identity(self) -> dict[str, Column]:
         return {
             "digest": F.unhex(F.sha2("payload", 256)),
-            "slot": F.pmod(F.floor(F.unix_seconds("event_time") / HOUR), F.lit(self._SLOTS)),
+            "slot": time_slot("event_time", HOUR),
             "bucket": F.pmod(F.hash("payload"), F.lit(self._BUCKETS)),
         }
 
