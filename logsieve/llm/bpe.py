@@ -120,6 +120,21 @@ class BytePairCodec:
 
         return bpe_decode(ids)
 
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A struct of the ``ids`` that ``encode`` gives and the text ``decoded`` from them, by a single Python worker.
+
+        With ``packed`` the ids are binary, as little-endian unsigned 32-bit integers, as training shards hold them.
+        """
+        vocabulary = self._vocabulary
+
+        @F.arrow_udf(f"struct<ids {'binary' if packed else 'array<int>'}, decoded string>")
+        def bpe_round_trip(texts: pa.Array) -> pa.Array:
+            ids = encode_batch(texts, vocabulary.value)
+            fields = [_packed(ids) if packed else ids, decode_batch(ids, vocabulary.value)]
+            return pa.StructArray.from_arrays(fields, ["ids", "decoded"])
+
+        return bpe_round_trip.asNondeterministic()(F.make_valid_utf8(text))
+
 
 def encode_batch(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     texts = texts.fill_null("")
@@ -138,15 +153,9 @@ def decode_batch(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return pa.array(decoded, pa.string())
 
 
-def packed_ids(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form in which training shards store them."""
-
-    @F.arrow_udf("binary")
-    def pack_ids(lists: pa.Array) -> pa.Array:
-        numbers = Ragged.of_lists(lists)
-        return Ragged(numbers.values.astype("<u4"), numbers.offsets).to_binary()
-
-    return pack_ids(ids)
+def _packed(lists: pa.Array) -> pa.Array:
+    ids = Ragged.of_lists(lists)
+    return Ragged(ids.values.astype("<u4"), ids.offsets).to_binary()
 
 
 def _encode(texts: list[str], vocabulary: Vocabulary) -> Ragged:

@@ -6,7 +6,7 @@ Where an operator yields texts, ids or files, the query reduces them to sizes an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm.bpe import BytePairCodec, Vocabulary, packed_ids
+from logsieve.llm.bpe import BytePairCodec, Vocabulary
 from logsieve.llm.corpus import read_table
 from logsieve.llm.decontamination import flag_contaminated
 from logsieve.llm.exact_dedup import find_exact_duplicates
@@ -35,12 +35,12 @@ def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     codec = BytePairCodec(spark, Vocabulary.load())
-    encoded = read_table(spark, folder, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    coded = read_table(spark, folder, "documents").select("doc_id", codec.round_trip("text", packed=True).alias("trip"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.expr("octet_length(trip.ids) div 4").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -49,7 +49,7 @@ def test_the_query_equals_the_library(corpus, corpus_texts):
 def test_the_query_encodes_once_and_shuffles_nothing(corpus, capsys):
     queries.bpe_round_trip(corpus.spark, str(corpus.path)).explain()
     plan = capsys.readouterr().out
-    assert (plan.count("bpe_encode"), plan.count("Exchange")) == (1, 0)
+    assert (plan.count("bpe_"), plan.count("Exchange")) == (1, 0)
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
