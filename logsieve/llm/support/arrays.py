@@ -126,9 +126,12 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable ``argsort`` for keys from 0 to 2**32 - 1, several times as fast as NumPy's own."""
-    packed = keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64)
+    packed = keys.astype(np.uint64)
+    packed <<= 32
+    packed |= np.arange(len(keys), dtype=np.uint32)
     packed.sort()
-    return packed.astype(np.uint32).astype(np.int64)
+    packed &= 2**32 - 1
+    return packed.view(np.int64)
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:

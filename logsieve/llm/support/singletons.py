@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from logsieve.llm.support.arrays import Ragged, runs, stable_order
+from logsieve.llm.support.arrays import Ragged, changes, runs, stable_order
 from logsieve.llm.support.documents import slices
 from logsieve.llm.support.hashing import mix
 from logsieve.operators.skew import shuffle_width
@@ -42,7 +42,7 @@ def count_singletons(texts: DataFrame, extract: Callable[[pa.RecordBatch], Keys]
     buckets = max(shuffle_width(texts.sparkSession), expected_keys // _KEYS_PER_BUCKET + 1)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_by_key(keys, buckets) for keys in _gathered(map(extract, slices(batches))))
+        return map(partial(_by_key, buckets=buckets), _gathered(map(extract, slices(batches))))
 
     sent = map_partitions(texts, send, "bucket bigint, checks binary, doc_ids binary, parts binary")
     schema = "bucket bigint, doc_ids binary, parts binary, counts binary"
@@ -51,41 +51,47 @@ def count_singletons(texts: DataFrame, extract: Callable[[pa.RecordBatch], Keys]
 
 
 def _gathered(extracted: Iterable[Keys]) -> Iterator[Keys]:
+    def emptied() -> Keys:
+        together = Keys(*map(np.concatenate, zip(*held, strict=True)))
+        held.clear()
+        return together
+
     held, count = [], 0
     for keys in extracted:
-        held.append(keys)
+        held.append(keys._replace(parts=keys.parts.astype(np.int32)))
         count += len(keys.hashes)
         if count >= _KEYS_PER_BUCKET:
-            yield Keys(*map(np.concatenate, zip(*held, strict=True)))
-            held, count = [], 0
+            count = 0
+            yield emptied()
     if count:
-        yield Keys(*map(np.concatenate, zip(*held, strict=True)))
+        yield emptied()
 
 
 def _by_key(keys: Keys, buckets: int) -> pa.RecordBatch:
-    order = np.argsort(keys.hashes)
-    starts, lengths = runs(keys.hashes[order])
-    parts = keys.parts.astype(np.int32)
-    parts[order[starts[lengths > 1]]] = _REPEATED
+    earlier, later = _equal_neighbours(keys.hashes, np.argsort(keys.hashes))
+    keys.parts[earlier] = _REPEATED
     # In their first order, the keys of a document stay together, and its id compresses to almost nothing.
-    distinct = np.sort(order[starts])
-    hashes = keys.hashes[distinct]
-    bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    return _packed(bucket, checks=hashes.astype(np.uint32), doc_ids=keys.doc_ids[distinct], parts=parts[distinct])
+    hashes, doc_ids, parts = (np.delete(values, later) for values in keys)
+    return _packed((hashes >> 32) * buckets >> 32, checks=hashes.astype(np.uint32), doc_ids=doc_ids, parts=parts)
 
 
 def _by_document(bucket: pa.Table, buckets: int) -> pa.Table:
     checks, doc_ids, parts = _unpacked(bucket, checks=np.uint32, doc_ids=np.int64, parts=np.int32)
-    order = stable_order(checks)
-    starts, lengths = runs(checks[order])
-    single = np.sort(order[starts[lengths == 1]])
-    single = single[parts[single] != _REPEATED]
-    firsts, counts = runs(doc_ids[single], parts[single])
-    doc_ids, parts = doc_ids[single[firsts]], parts[single[firsts]]
+    is_single = parts != _REPEATED
+    is_single[np.concatenate(_equal_neighbours(checks, stable_order(checks)))] = False
+    doc_ids, parts = doc_ids[is_single], parts[is_single]
+    firsts, counts = runs(doc_ids, parts)
+    doc_ids, parts = doc_ids[firsts], parts[firsts]
     packed = _packed(_home(doc_ids, buckets), doc_ids=doc_ids, parts=parts, counts=counts.astype(np.int32))
     return pa.Table.from_batches([packed])
 
 
+def _equal_neighbours(keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the earlier and of the later key of each equal pair that is adjacent in ``order``."""
+    repeats = np.flatnonzero(~changes(keys[order]))
+    return order[repeats - 1], order[repeats]
+
+
 def _home(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
     return mix(doc_ids.view(np.uint64)) % np.uint64(buckets)
 
