@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.errors import InvalidOptionError
@@ -35,7 +35,7 @@ from logsieve.workers import map_groups
 
 # What a group, and a batch of queries that opens it, are expected to hold at most.
 _GROUP_TOKENS = 2**16
-_GROUP_MEMBERS = 128
+_GROUP_MEMBERS = 32
 
 _UNION, _MEMBER, _QUERY = range(3)
 
@@ -59,7 +59,7 @@ def near_duplicate_components(documents: DataFrame, similarity: Similarity = Sim
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``class_id``.
 
     ``component_id`` is the smallest id that the document reaches by links, and ``class_id`` the smallest with the very
-    same set. Documents are first compared within their group and with one popular group. The full search then skips
+    same set. Documents are first compared within their group and with a few central ones. The full search then skips
     all pairs that this has already connected, so a crowd of near copies costs in proportion to its size.
 
     A null, empty or blank text has no shingles and links with nothing. Long texts are compared whole. Rows without an
@@ -111,32 +111,40 @@ class TokenGroupMatrix:
         return self._membership.join(shared, "group_id").select("doc_id", "group_id")
 
     def likely_groups(self) -> DataFrame:
-        """Each document's own group, and the fullest group that holds the rarest of its shared tokens."""
-        hubs = self._probes.where("rarity = 1 AND hub_id != group_id").select("doc_id", "hub_id")
-        return self.own_groups().union(hubs)
+        """Each document's own group, and for each of its rarest tokens the group of the set that has it earliest.
+
+        In a crowd of near copies that is the one with the least of its own, to which most others link.
+        """
+        earliest = (F.max, F.struct(F.col("left") / F.col("size"), "group_id"))
+        hubs = with_totals(self._probes, ["token"], ["doc_id"], hub=earliest).where("hub.group_id != group_id")
+        return self.own_groups().union(hubs.select("doc_id", "hub.group_id").distinct())
 
     def possible_groups(self, apart_from: DataFrame) -> DataFrame:
         """All other groups in which a query may link with a set no larger than its own, outside its component so far.
 
-        At the first token that two sets share, the tokens that either has ``left`` bound their overlap. The join on
-        tokens runs between components first, so the members of one component never meet in it.
+        At the first token that two sets share, the tokens that either has ``left`` bound their overlap. That bound is
+        tried between whole components, then against groups, then for single queries. So the members of one component
+        never meet, and a large component counts as one unless a query has a chance with it.
         """
-        reached, size, left = self._similarity.reached, F.col("size"), F.col("left")
+        reached, save, size, left = self._similarity.reached, self._work.save, F.col("size"), F.col("left")
+        overlap, smallest = F.least(left, F.col("target_left")), F.col("target_size")
+        may_link = (smallest <= F.col("largest")) & reached(overlap, F.greatest(size + smallest - overlap, size))
+
         labelled = self._probes.join(apart_from, "doc_id", "left")
-        probes = self._work.save(labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")))
-        cells = (
-            probes.where(reached(left, size * 2 - left))
-            .groupBy("token", F.col("group_id").alias("target_id"), F.col("component_id").alias("target_component"))
-            .agg(F.min(size).alias("smallest"), F.max(left).alias("most_left"))
+        probes = save(labelled.withColumns({"component_id": F.coalesce("component_id", "doc_id"), "largest": size}))
+        indexed = probes.where(reached(left, size * 2 - left)).withColumnRenamed("component_id", "target")
+        best = F.min(size).alias("target_size"), F.max(left).alias("target_left")
+        cells = save(indexed.groupBy("token", "target", F.col("group_id").alias("target_group")).agg(*best))
+        askers = probes.groupBy("token", "component_id").agg(
+            F.min(size).alias("size"), F.max(size).alias("largest"), F.max(left).alias("left")
         )
-        askers = probes.select("token", "component_id").distinct()
-        offers = self._work.save(askers.join(cells, "token").where("component_id != target_component"))
-        overlap, smallest = F.least(left, F.col("most_left")), F.col("smallest")
+        chances = askers.join(indexed.groupBy("token", "target").agg(*best), "token")
+        chances = chances.where(may_link & (F.col("component_id") != F.col("target"))).select(*askers.columns, "target")
+        offers = save(chances.join(cells, ["token", "target"]).where(may_link).select("component_id", *cells.columns))
         return (
             probes.join(offers, ["token", "component_id"])
-            .where((F.col("target_id") != F.col("group_id")) & (smallest <= size))
-            .where(reached(overlap, F.greatest(size + smallest - overlap, size)))
-            .select("doc_id", F.col("target_id").alias("group_id"))
+            .where(may_link & (F.col("target_group") != F.col("group_id")))
+            .select("doc_id", F.col("target_group").alias("group_id"))
             .distinct()
         )
 
@@ -225,10 +233,9 @@ def _unions(sets: DataFrame) -> DataFrame:
 
 
 def _shared_tokens(unions: DataFrame) -> DataFrame:
-    """The matrix's rows with several groups: per ``token`` and ``salt``, how many ``groups`` and the fullest one."""
-    cells = salted(unions, ["group_id"]).select("salt", "members", "group_id", F.explode("tokens").alias("token"))
-    rows = totals_per_salt(cells, ["token"], groups=(F.sum, F.lit(1)), hub=(F.max, F.struct("members", "group_id")))
-    return rows.where("groups > 1").select("token", "salt", "groups", F.col("hub.group_id").alias("hub_id"))
+    """The matrix's rows with several groups: per ``token`` and ``salt``, how many ``groups`` hold the token."""
+    cells = salted(unions, ["group_id"]).select("salt", F.explode("tokens").alias("token"))
+    return totals_per_salt(cells, ["token"], groups=(F.sum, F.lit(1))).where("groups > 1")
 
 
 def _rarest_tokens(sets: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
@@ -240,12 +247,14 @@ def _rarest_tokens(sets: DataFrame, shared: DataFrame, similarity: Similarity) -
     size = F.size("tokens").cast("bigint").alias("size")
     held = salted(sets, ["group_id"]).select("salt", "doc_id", "group_id", size, "tokens")
     held = held.withColumn("token", F.explode("tokens")).drop("tokens").join(shared, ["token", "salt"])
-    document = Window.partitionBy("doc_id")
-    ranked = held.withColumn("rarity", F.row_number().over(document.orderBy("groups", "token")))
+    in_order = F.sort_array(F.collect_list(F.struct("groups", "token"))).alias("shared")
     return (
-        ranked.withColumn("left", F.count("*").over(document) - F.col("rarity") + 1)
+        held.groupBy("doc_id", "group_id", "size")
+        .agg(in_order, F.count("*").alias("count"))
+        .select("doc_id", "group_id", "size", "count", F.posexplode("shared").alias("rarity", "cell"))
+        .withColumn("left", F.col("count") - F.col("rarity"))
         .where(similarity.reached(F.col("left"), F.col("size")))
-        .select("doc_id", "group_id", "size", "token", "rarity", "left", "hub_id")
+        .select("doc_id", "group_id", "size", "left", "cell.token")
     )
 
 
