@@ -34,6 +34,7 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "t
     repeated = materialize(repeated)
     chosen = F.max_by(F.struct("*"), F.struct(content, F.to_json(F.struct("*"))))
     merged = rows.join(repeated, id_column, "semi").groupBy(id_column).agg(chosen.alias("row")).select("row.*")
+    # The empty table only restores the order of the columns.
     return rows.limit(0).unionByName(rows.join(repeated, id_column, "anti")).unionByName(merged)
 
 
@@ -43,8 +44,11 @@ def texts_of(documents: DataFrame) -> DataFrame:
 
 
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """One row for each document whose ``doc_id`` is not in ``unwanted``, with all its columns as they were."""
-    rows, ids = one_row_per_id(documents).alias("rows"), unwanted.select("doc_id").alias("unwanted")
+    """One row for each document whose ``doc_id`` is not in ``unwanted``, with all its columns as they were.
+
+    The ids are stored first, so that Spark knows their size, and leaves the documents in place if they are few.
+    """
+    rows, ids = one_row_per_id(documents).alias("rows"), materialize(unwanted.select("doc_id")).alias("unwanted")
     return rows.join(ids, F.col("rows.doc_id") == F.col("unwanted.doc_id"), "anti")
 
 
