@@ -44,12 +44,11 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each ``doc_id`` with its ``token_ids``, ``n_tokens`` and whether they decode to the text. Null has no tokens."""
     codec = BytePairCodec(spark, Vocabulary.load())
-    encoded = texts_of(docs).withColumn("token_ids", codec.encode("text"))
-    return encoded.select(
+    return texts_of(docs).withColumn("trip", codec.round_trip("text")).select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (codec.decode("token_ids") == F.col("text")).alias("round_trips"),
+        F.col("trip.ids").alias("token_ids"),
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        (F.col("trip.decoded") == F.col("text")).alias("round_trips"),
     )
 
 
