@@ -1,4 +1,4 @@
-"""Text expressions for explaining alerts and for grouping messages."""
+"""Text expressions for explaining alerts, grouping messages and naming files."""
 
 from collections.abc import Iterable
 
@@ -25,6 +25,12 @@ def message_template(message: Column) -> Column:
     return F.regexp_replace(message, r"(?<!\S)[^\s0-9/=]*+[0-9/=]\S*+", "<*>")
 
 
+def path_component(uri: Column, depth: int) -> Column:
+    """The decoded name at a ``depth``, from 1, of the path in a file's URI."""
+    components = F.split(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""), "/")
+    return F.url_decode(F.replace(components[depth], F.lit("+"), F.lit("%2B")))
+
+
 def pad_right(text: Column, width: int) -> Column:
     """Fill ``text`` up to ``width`` with trailing spaces. Unlike ``rpad``, this never cuts it."""
     return F.concat(text, F.repeat(F.lit(" "), width - F.length(text)))

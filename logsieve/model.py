@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 MEASURES = ("log_count", "avg_bytes", "max_length")
 FEATURES = ("level_idx", *MEASURES)
 
-# So many of a model's levels travel with it. Each further one has under a thousandth of the training windows.
-COMMON_LEVELS = 1_000
+# So many of a model's levels, the most common ones, travel with it. Any further ones stay in a table.
+COMMON_LEVELS = 64
 
 Vector = tuple[float, ...]
 Centres = tuple[Vector, ...]

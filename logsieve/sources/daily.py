@@ -40,6 +40,8 @@ class DailyTable(AppendTable):
     A rewrite never changes a folder. It adds one whose name supersedes the older ones, so readers switch over at once
     and a stream can keep appending meanwhile. Superseded folders that this object wrote are removed. Those of earlier
     runs are only ignored, and ``superseded_folders`` lists them for the store's own clean-up.
+
+    Appending works on any store. Rewriting needs one that renames a folder in a single step, as HDFS does.
     """
 
     def __init__(self, spark: SparkSession, path: str, day_column: str, order: Sequence[str] = ()) -> None:
@@ -107,8 +109,7 @@ class DailyTable(AppendTable):
         draft = self._files.new_folder_name(f"{self.path}/_drafts")
         rows.write.partitionBy(self._day_column, "_writer").parquet(draft)
         for last in {part.owner: part for part in sorted(parts)}.values():
-            source = f"{draft}/{self._day_column}={last.day}/_writer={last.writer}"
-            self._files.make_folder(source)
+            source = f"{draft}/{self._day_column}={last.day}/_writer={last.writer.encode().hex().upper()}"
             self._files.publish(source, self._part_folder(root, replace(last, rewrites=last.rewrites + 1)))
         self._remove_superseded()
 
@@ -140,5 +141,6 @@ class DailyTable(AppendTable):
         if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(f"{schema.toDDL()}, batch string").option("basePath", self.path)
-        writer = [F.regexp_extract("batch", _PART_NAME, 1).alias("_writer")] if with_writer else []
+        # In hexadecimal, a writer's name is the same as a column's value and as the name of a folder.
+        writer = [F.hex(F.regexp_extract("batch", _PART_NAME, 1)).alias("_writer")] if with_writer else []
         return reader.parquet(*folders).select(*schema.names, *writer)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logsieve.errors import LogSieveError, MissingInputError
 from logsieve.filesystem import FileSystem
+from logsieve.functions.text import path_component
 from logsieve.scratch import materialize
 from logsieve.session import overridden
 from logsieve.sources.tables import empty_table
@@ -103,8 +104,7 @@ class LogFiles:
             F.monotonically_increasing_id().alias("id"),
             F.col("value").alias("line_text"),
         )
-        components = F.split(F.regexp_replace("path", "^[^/]*(//[^/]*)?", ""), "/")
-        name = F.url_decode(F.replace(components[self._files.depth(self._stem)], F.lit("+"), F.lit("%2B")))
+        name = path_component(F.col("path"), self._files.depth(self._stem))
         earlier = Window.partitionBy("file_id").orderBy("path", "start").rowsBetween(Window.unboundedPreceding, -1)
         splits = materialize(
             lines.groupBy("path", "start")

@@ -78,11 +78,6 @@ class AppendTable:
         reader = self.spark.readStream.schema(self._schema()).options(recursiveFileLookup="true", **options)
         return reader.parquet(self.path)
 
-    def batches(self) -> list[Batch]:
-        """The batches that readers see, each writer's in order."""
-        names = (name.removeprefix("batch=").rpartition("-") for name in self._files.names(self.path))
-        return [Batch(writer, int(number)) for writer, _, number in names]
-
     def _complete_draft(self, rows: DataFrame, batch: Batch) -> str:
         """The hidden folder of the one attempt at a batch that counts, which is made now if there is none yet."""
         drafts = f"{self.path}/_drafts"

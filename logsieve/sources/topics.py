@@ -1,6 +1,7 @@
 """Topics: a Kafka topic, or a folder that stands in for one. Both give records with the columns ``RECORD_SCHEMA``."""
 
 import json
+import re
 import zlib
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from logsieve.filesystem import FileSystem
 from logsieve.functions.basics import constant
+from logsieve.functions.text import path_component
 from logsieve.operators.windows import WINDOW_KEY
 from logsieve.session import configure
 from logsieve.sources.tables import AppendTable, Batch
@@ -100,10 +102,13 @@ class FolderTopic:
     # Spark numbers the rows of a task in the lower 33 bits of its increasing ids.
     _ROWS_PER_TASK = 2**33
     _TASKS_PER_WRITER = 2**24
+    # A batch's name is that of its series and a number. Any other file or folder is a series of its own.
+    _SERIES = r"(?s)\A(.*?)(?:-(\d{12}))?$"
 
     def __init__(self, spark: SparkSession, path: str, **options: str) -> None:
         self._table = AppendTable(spark, path)
         self._table.declare(StructType.fromDDL(RECORD_SCHEMA))
+        self._files = FileSystem(spark, path)
         self._options = options
 
     def read(self) -> DataFrame:
@@ -116,10 +121,12 @@ class FolderTopic:
         """The topic's end is each writer's last batch. The files up to there are skipped by their names."""
         files, saved = FileSystem(self._table.spark, checkpoint), f"{checkpoint}/first-start.json"
         if not files.exists(saved):
-            files.create_text(saved, json.dumps({batch.writer: batch.number for batch in self._table.batches()}))
+            entries = (re.match(self._SERIES, name).groups("0") for name in self._files.names(self._table.path))
+            files.create_text(saved, json.dumps({series: int(number) for series, number in entries}))
         ends = constant(json.loads(files.read_text(saved)), "map<string, bigint>")
-        writer, number = (F.regexp_extract("_metadata.file_path", r"/batch=([^/]*)-(\d+)/[^/]*$", n) for n in (1, 2))
-        return self.stream().where(number.cast("bigint") > F.coalesce(ends[F.url_decode(writer)], F.lit(-1)))
+        name = path_component(F.col("_metadata.file_path"), self._files.depth(self._table.path) + 1)
+        series, digits = (F.regexp_extract(name, self._SERIES, group) for group in (1, 2))
+        return self.stream().where(F.concat(F.lit("0"), digits).cast("bigint") > F.coalesce(ends[series], F.lit(-1)))
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Each task of a writer acts as a shard, in which offsets grow from batch to batch."""

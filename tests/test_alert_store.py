@@ -50,7 +50,7 @@ def test_a_batch_that_stopped_between_two_days_is_completed_and_not_doubled(spar
 def test_compaction_sorts_changed_days_into_fewer_files_and_leaves_the_others(spark, tmp_path):
     store = AlertStore(spark, str(tmp_path))
     for number in range(3):
-        store.append(alerts(spark, *[(1, "b"), (1, "a"), (2, "c")] * 4), Batch("live", number))
+        store.append(alerts(spark, *[(1, "b"), (1, "a"), (2, "c")] * 4), Batch("live #1", number))
     before = values_of(store.read(), *store.read().columns)
     assert len(files_of(tmp_path, 1)) == 3
     assert store.compact() == ["2024-01-01", "2024-01-02"]
@@ -59,7 +59,7 @@ def test_compaction_sorts_changed_days_into_fewer_files_and_leaves_the_others(sp
     order = [tuple(row.values()) for row in pq.read_table(file, columns=["client_ip", "event_time"]).to_pylist()]
     assert order == sorted(order)
 
-    store.append(alerts(spark, (2, "d")), Batch("live", 3))
+    store.append(alerts(spark, (2, "d")), Batch("live #1", 3))
     assert (store.compact(), store.compact()) == (["2024-01-02"], [])
     assert (files_of(tmp_path, 1), store.read().count()) == ([file], len(before) + 1)
 

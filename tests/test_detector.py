@@ -12,7 +12,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 
 from logsieve.errors import MissingInputError
-from logsieve.model import MEASURES
+from logsieve.model import COMMON_LEVELS, MEASURES
 from logsieve.operators.clustering import fit_clusters, refine
 from logsieve.operators.evaluation import evaluate
 from logsieve.operators.features import count_alike, fit_scaling, with_vectors
@@ -125,7 +125,7 @@ def test_a_detector_learns_saves_and_applies_any_number_of_levels(spark, tmp_pat
     store, fitted = ModelStore(spark, str(tmp_path)), fit_detector(windows, "m", TrainingOptions(max_iterations=1))
     store.save(fitted)
     assert store.load("m") == fitted
-    assert (len(fitted.scaling.levels), fitted.scaling.level_count) == (1_000, 120_001)
+    assert (len(fitted.scaling.levels), fitted.scaling.level_count) == (COMMON_LEVELS, 120_001)
     numbers = np.append(np.arange(1, 120_001), np.zeros(30_000))
     assert fitted.scaling.deviations[0] == pytest.approx(numbers.std(ddof=1))
     trial = windows.union(spark.sql("SELECT 'NEW', 1, 1D, 9, 150000"))

@@ -8,10 +8,11 @@ import pytest
 from logsieve.errors import UnusableModelError
 from logsieve.functions.times import DAY
 from logsieve.jobs.retraining import RetrainingPolicy, by_day, retrain
+from logsieve.operators.forest import EVENT_INPUTS, fit_forest
 from logsieve.operators.training import TrainingOptions
-from logsieve.sources.models import MODEL_SCHEMA, ModelStore
+from logsieve.sources.models import MODEL_SCHEMA, ForestStore, ModelStore
 from logsieve.sources.registry import ModelRegistry
-from tests.support import COUNTING_MODEL, START, at, table
+from tests.support import COUNTING_MODEL, START, at, events, table, values_of
 
 BLIND_MODEL = replace(COUNTING_MODEL, threshold=1e9)
 
@@ -25,6 +26,25 @@ def test_a_save_replaces_only_the_model_of_its_name_and_loses_no_digit(spark, tm
     assert (store.load("counting"), store.load("../007"), store.read().count()) == (retrained, other, 2)
 
 
+def test_a_long_list_of_levels_is_loaded_as_a_table(spark, tmp_path):
+    levels, store = [f"level {number}" for number in range(500)], ModelStore(spark, str(tmp_path))
+    store.save_usable(table(spark, MODEL_SCHEMA, [("wide", levels, [1.0] * 4, [[0.0] * 4], "1")]))
+    scaling = store.load("wide").scaling
+    rare = values_of(scaling.rare_levels.table, "level_idx", "level")
+    assert [*enumerate(scaling.levels), *rare] == [*enumerate(levels)]
+
+
+def test_an_absent_or_damaged_forest_is_refused(spark, tmp_path):
+    store = ForestStore(spark, str(tmp_path))
+    with pytest.raises(UnusableModelError, match="train one first"):
+        store.load()
+    store.save(fit_forest(events(spark, {"is_anomaly": 0}, {"is_anomaly": 1}), EVENT_INPUTS, trees=1))
+    for file in tmp_path.glob("*/trees/data/*.parquet"):
+        file.write_text("made-up damage")
+    with pytest.raises(UnusableModelError, match="damaged"):
+        store.load()
+
+
 def test_absent_and_damaged_models_are_refused(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path / "models"))
     with pytest.raises(UnusableModelError, match="train one first"):

@@ -283,6 +283,15 @@ def test_a_new_consumer_skips_the_history_but_nothing_that_came_while_it_was_sto
     assert values_of(feed.output.read(), "message") == ["also new", "new"]
 
 
+def test_a_new_consumer_also_finds_the_end_of_a_folder_of_plain_files(feed):
+    topic = FolderTopic(feed.spark, str(feed.folder / "topic"))
+    for message in ("old", "new"):
+        feed.send_events(0, message=message)
+        fresh = topic.stream_new(feed.options.checkpoint)
+        AlertConsumer(fresh, feed.quarantine, feed.options).notify(feed.output).wait()
+    assert values_of(feed.output.read(), "message") == ["new"]
+
+
 def test_critical_lines_are_published_once_and_unchanged_across_restarts(feed):
     examples = [{"level": level, "is_anomaly": int(level == "ERROR")} for level in ["INFO", "ERROR"] * 20]
     forest = fit_forest(events(feed.spark, *examples), EVENT_INPUTS)
