@@ -15,7 +15,7 @@ from logsieve.filesystem import FileSystem
 from logsieve.scratch import scratch_folder
 
 # NumPy's temporary arrays are many times the size of a batch, and Spark's default of 64 MB is meant for narrow rows.
-_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
 
 _SUPPLIED: WeakSet = WeakSet()
 _SUPPLYING = threading.Lock()
