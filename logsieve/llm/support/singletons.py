@@ -22,7 +22,7 @@ from logsieve.llm.support.hashing import mix
 from logsieve.operators.skew import shuffle_width
 from logsieve.workers import map_groups, map_partitions
 
-_KEYS_PER_BUCKET = 2**20
+_KEYS_PER_BUCKET = 2**19
 _REPEATED = -1
 
 
