@@ -20,7 +20,7 @@ from logsieve.operators.features import count_alike, is_scorable, with_vectors
 from logsieve.operators.scoring import assign_clusters, pick_nearest
 from logsieve.operators.seeding import draw_starts
 from logsieve.operators.selection import QuantileSearch, Values
-from logsieve.scratch import cached, materialize
+from logsieve.scratch import cached, workspace
 
 # The detector's clustering: its size, its seed, and when to stop moving the centres.
 CLUSTERS = 4
@@ -83,8 +83,8 @@ def count_points(windows: DataFrame, scaling: Scaling, keys: Sequence[str] = ())
 
 @contextmanager
 def stored_points(windows: DataFrame, scaling: Scaling) -> Iterator[DataFrame]:
-    """``count_points``, ready for many scans: written once, and cached during the ``with`` block."""
-    with cached(materialize(count_points(windows, scaling))) as points:
+    """``count_points``, ready for many scans: written once, and kept and cached during the ``with`` block."""
+    with workspace(windows.sparkSession) as work, cached(work.save(count_points(windows, scaling))) as points:
         yield points
 
 

@@ -12,7 +12,7 @@ from logsieve.operators.labels import is_benign
 from logsieve.operators.scoring import assign_clusters
 from logsieve.operators.selection import Values
 from logsieve.operators.thresholds import PERCENTILE, RANK_ERROR
-from logsieve.scratch import cached, materialize
+from logsieve.scratch import cached, workspace
 
 
 @dataclass(frozen=True)
@@ -42,10 +42,11 @@ def fit_detector(windows: DataFrame, name: str, options: TrainingOptions = Train
 
     Raises ``MissingInputError`` if no window is scorable.
     """
-    alike = materialize(count_alike(windows.where(is_benign()) if options.benign_only else windows))
-    scaling = fit_scaling(alike)
-    with cached(as_points(alike, scaling)) as points:
-        (clustering,) = fit_clusters(points, [options.clusters], [options.seed], options.max_iterations).values()
-        scores = Values(assign_clusters(points, clustering.centres), "score", weight="windows")
-        (threshold,) = scores.quantiles(options.percentile, options.rank_error)
+    with workspace(windows.sparkSession) as work:
+        alike = work.save(count_alike(windows.where(is_benign()) if options.benign_only else windows))
+        scaling = fit_scaling(alike)
+        with cached(as_points(alike, scaling)) as points:
+            (clustering,) = fit_clusters(points, [options.clusters], [options.seed], options.max_iterations).values()
+            scores = Values(assign_clusters(points, clustering.centres), "score", weight="windows")
+            (threshold,) = scores.quantiles(options.percentile, options.rank_error)
     return Detector(name, scaling, clustering.centres, threshold)
