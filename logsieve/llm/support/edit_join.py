@@ -4,10 +4,12 @@ After Li, Deng, Wang and Feng, "Pass-Join" (2011). A line is cut into one segmen
 segment survives any such edits. The segments are indexed by the line's length and their number. A line that is as long
 or longer probes that index with the few substrings at which a surviving segment can lie.
 
-Lines made from one template all share a segment. What is left of two close lines without a shared segment is just as
-close, so a crowded key is divided by partitioning those rests in turn.
+Lines made from one template all share a segment. What is left of two close lines without a shared segment, beginning or
+end is just as close, so a crowded key is divided by partitioning those rests in turn. A key that this does not divide
+well is cut into tiles of bounded size, in which a parity test dismisses most pairs in a few instructions.
 """
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -15,23 +17,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.errors import InvalidOptionError
 from logsieve.llm.support.arrays import Ragged, portions, ranges, runs
 from logsieve.llm.support.documents import map_texts, sum_of
 from logsieve.llm.support.edit_distance import MAX_EDITS, banded_distances
-from logsieve.llm.support.hashing import RollingHash, combine
-from logsieve.operators.skew import shuffle_width, with_totals
+from logsieve.llm.support.hashing import RollingHash, combine, mix, window_hashes
+from logsieve.operators.skew import shuffle_width, with_lookup, with_totals
 from logsieve.scratch import Workspace
 from logsieve.workers import map_groups
 
 _LEAST_WEIGHT = 256
 _SHARD_CHARS = 2**21
-_BLOCKS_IN_CROWD = 16
+_BLOCKS_IN_CROWD = 4
+# A crowded key is divided this often in any case, and from then on while each division shrinks it by this factor.
+_FIRST_DIVISIONS = 2
+_WORTHWHILE_SHRINKING = 8
 _PAIRS_AT_ONCE = 2**18
 
+_CARRIED = ("line_id", "rest_id", "weight", "divided_weight")
+
 
 @dataclass(frozen=True)
 class Closeness:
@@ -107,22 +114,42 @@ def _shared_keys(lines: DataFrame, closeness: Closeness, work: Workspace) -> Dat
     """The probes of the keys that join a segment with another probe, with the total weights of both sides."""
     weight = F.greatest(F.length("line"), F.lit(_LEAST_WEIGHT)).cast("bigint").alias("weight")
     rests = lines.select("line_id", F.col("line_id").alias("rest_id"), weight, F.col("line").alias("rest"))
-    schema = "line_id bigint, rest_id bigint, weight bigint, key bigint, shorter_by bigint, indexed boolean, "
-    schema += "start bigint, length bigint, divisible boolean"
-    crowd = _BLOCKS_IN_CROWD * closeness.block_lines * _LEAST_WEIGHT
-    is_crowded, settled = F.col("divisible") & (F.col("indexed_weight") > crowd), []
-    while True:
+    rests = rests.withColumn("divided_weight", F.lit(0).cast("bigint"))
+    schema = ", ".join(f"{name} bigint" for name in (*_CARRIED, "key", "shorter_by", "start", "length"))
+    schema += ", indexed boolean, divisible boolean"
+    weights = {"indexed_weight": (F.sum, F.expr("if(indexed, weight, 0)")), "all_weight": (F.sum, "weight")}
+    crowd, settled = _BLOCKS_IN_CROWD * closeness.block_lines * _LEAST_WEIGHT, []
+    for divisions in itertools.count():
         probes = work.save(map_texts(rests, partial(_probe_rows, closeness=closeness), schema, "rest"))
-        weights = {"indexed_weight": (F.sum, F.expr("if(indexed, weight, 0)")), "all_weight": (F.sum, "weight")}
         weighed = with_totals(probes, ["key"], ["line_id"], **weights)
         shared = work.save(weighed.where("indexed_weight > 0 AND all_weight > weight"))
-        settled.append(shared.where(~is_crowded))
-        if shared.where(is_crowded).isEmpty():
-            return reduce(DataFrame.union, settled)
-        rest = F.overlay("rest", F.lit(""), (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
-        crowded = shared.where(is_crowded).join(rests.select("rest_id", "rest"), "rest_id")
-        crowded = crowded.select("line_id", "weight", "key", "shorter_by", "indexed", rest.alias("rest")).distinct()
-        rests = work.save(crowded.withColumn("rest_id", F.monotonically_increasing_id()))
+        to_divide = F.col("divisible") & (F.col("indexed_weight") > crowd)
+        if divisions >= _FIRST_DIVISIONS:
+            to_divide &= F.col("indexed_weight") * _WORTHWHILE_SHRINKING <= F.col("divided_weight")
+        settled.append(shared.where(~to_divide))
+        if shared.where(to_divide).isEmpty():
+            break
+        rests = _rests_of(shared.where(to_divide).join(rests.select("rest_id", "rest"), "rest_id"), closeness, work)
+    return reduce(DataFrame.union, settled)
+
+
+def _rests_of(crowded: DataFrame, closeness: Closeness, work: Workspace) -> DataFrame:
+    """What is left of each probe's text without the probe, and without the beginning and end that its key agrees on."""
+    rest = F.overlay("rest", F.lit(""), (F.col("start") + 1).cast("int"), F.col("length").cast("int")).alias("rest")
+    divided_weight = F.col("indexed_weight").alias("divided_weight")
+    rests = work.save(crowded.select("line_id", "weight", divided_weight, "key", "shorter_by", "indexed", rest))
+
+    def agreed(text: Column) -> Column:
+        same = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda one, other: one.eqNullSafe(other))
+        return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
+
+    spare = F.min(F.length("rest")) - closeness.max_edits - 1
+    head = F.least(agreed(F.col("rest")), spare)
+    tail = F.least(agreed(F.reverse("rest")), spare - head)
+    margins = rests.groupBy("key").agg(head.alias("head"), tail.alias("tail"))
+    inner = F.substr("rest", F.col("head") + 1, F.length("rest") - F.col("head") - F.col("tail"))
+    trimmed = with_lookup(rests, margins, ["key"], ["line_id"]).withColumn("rest", inner)
+    return work.save(trimmed.withColumn("rest_id", F.monotonically_increasing_id()))
 
 
 def _probe_rows(batch: pa.RecordBatch, closeness: Closeness) -> pa.RecordBatch:
@@ -139,13 +166,13 @@ def _probe_rows(batch: pa.RecordBatch, closeness: Closeness) -> pa.RecordBatch:
         )
     sought_rest = rests.lengths[probes.lines] - probes.shorter_by - probes.lengths
     return pa.record_batch(
-        {name: batch[name].take(probes.lines) for name in ("line_id", "rest_id", "weight")}
+        {name: batch[name].take(probes.lines) for name in _CARRIED}
         | {
             "key": probes.keys.view(np.int64),
             "shorter_by": probes.shorter_by,
-            "indexed": probes.indexed,
             "start": probes.starts,
             "length": probes.lengths,
+            "indexed": probes.indexed,
             "divisible": sought_rest > closeness.max_edits,
         }
     )
@@ -174,12 +201,14 @@ def _verify(shard: pa.Table, max_edits: int) -> pa.Table:
     firsts, counts = runs(shard["line_id"].to_numpy())
     distinct = shard.take(firsts)
     lines = Ragged.of_code_points(distinct["line"])
-    # Each character flips one bit of its line's parity, so an edit flips two at most.
-    parities = np.bitwise_xor.reduceat(np.uint64(1) << (lines.values % 61), lines.starts)
+    parities = {gram: _parities(lines, gram) for gram in (2, 1)}
     sources, edits = np.arange(len(lines)), np.zeros(len(lines), np.int32)
-    for later, earlier in _pairs(shard, np.repeat(np.arange(len(lines)), counts)):
-        possible = (earlier < sources[later]) & (np.bitwise_count(parities[later] ^ parities[earlier]) <= 2 * max_edits)
-        later, earlier = np.divmod(np.unique(later[possible] * len(lines) + earlier[possible]), len(lines))
+    for one, other in _pairs(shard, np.repeat(np.arange(len(lines)), counts)):
+        for gram, parity in parities.items():
+            possible = np.bitwise_count(parity[one] ^ parity[other]) <= 2 * gram * max_edits
+            one, other = one[possible], other[possible]
+        later, earlier = np.maximum(one, other), np.minimum(one, other)
+        later, earlier = np.divmod(np.unique((later * len(lines) + earlier)[earlier < sources[later]]), len(lines))
         rounds = np.log2(ranges(1, runs(later)[1])).astype(int)
         for number in np.unique(rounds):
             tried = np.flatnonzero((rounds == number) & (earlier < sources[later]))
@@ -193,14 +222,21 @@ def _verify(shard: pa.Table, max_edits: int) -> pa.Table:
     return pa.table(columns, names=["doc_id", "line_no", "source_doc_id", "source_line_no", "edits"])
 
 
+def _parities(lines: Ragged, gram: int) -> np.ndarray:
+    """Each gram flips one of its line's 64 bits. An edit removes and adds ``gram`` grams at most, so it flips few."""
+    bits = np.zeros(len(lines.values), np.uint64)
+    bits[gram - 1 :] = np.uint64(1) << (window_hashes(mix(lines.values.astype(np.uint64)), gram) >> 58)
+    bits[ranges(lines.starts, np.minimum(lines.lengths, gram - 1))] = 0
+    return np.bitwise_xor.reduceat(bits, lines.starts)
+
+
 def _pairs(shard: pa.Table, line_of_row: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The later and the earlier line of each probe and segment that share a tile, a bounded number at a time."""
+    """The lines of each probe and segment that share a tile, a bounded number at a time."""
     tiles = shard["tile"].to_numpy()
     probes, segments = (np.flatnonzero(shard[side].to_numpy()) for side in ("is_probe", "is_segment"))
     segments = segments[np.argsort(tiles[segments])]
     starts = np.searchsorted(tiles[segments], tiles[probes])
     counts = np.searchsorted(tiles[segments], tiles[probes], "right") - starts
     for some in portions(counts, _PAIRS_AT_ONCE):
-        one = np.repeat(line_of_row[probes[some]], counts[some])
-        other = line_of_row[segments[ranges(starts[some], counts[some])]]
-        yield np.maximum(one, other), np.minimum(one, other)
+        partners = segments[ranges(starts[some], counts[some])]
+        yield np.repeat(line_of_row[probes[some]], counts[some]), line_of_row[partners]

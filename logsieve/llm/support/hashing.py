@@ -48,11 +48,11 @@ def span_hashes(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return combine(hashes, lengths)
 
 
-def window_hashes(hashes: np.ndarray, width: int, step: int = 1) -> np.ndarray:
-    """For each position at which they fit, one hash for ``width`` well-mixed hashes that lie ``step`` apart."""
-    count = max(len(hashes) - (width - 1) * step, 0)
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each position at which they fit, one hash for ``width`` consecutive, well-mixed hashes."""
+    count = max(len(hashes) - width + 1, 0)
     windows = hashes[:count].copy()
-    for shift in range(step, width * step, step):
+    for shift in range(1, width):
         windows *= GOLDEN
         windows += hashes[shift : shift + count]
     return mix(windows)

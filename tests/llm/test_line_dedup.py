@@ -39,6 +39,14 @@ def test_misprinted_lines_are_found_however_crowded_keys_are_divided(spark, clos
         assert row["edits"] == brute_force.edit_distance(*(texts[key].split("\n")[no] for key, no in (place, source)))
 
 
+def test_lines_of_one_template_are_divided_until_only_their_fillings_are_compared(spark):
+    draw = random.Random(0)
+    fillings = ["".join(draw.choices("0123456789", k=draw.randint(4, 7))) for _ in range(400)]
+    texts = {number: f"posted by user {filling} in the forum" for number, filling in enumerate(fillings)}
+    found = find_repeated_lines(documents(spark, texts), Closeness(block_lines=2))
+    assert values_of(found, "doc_id", "line_no") == sorted(brute_force.repeated_lines(dict(enumerate(fillings)), 2, 0))
+
+
 def test_a_line_also_repeats_one_that_was_itself_removed(spark):
     line = "subscribe to our weekly newsletter no. "
     texts = {1: f"{line}0000\n\nfirst", 2: f"second\n{line}0011\n\n", 3: f"{line}1111\nfirst\n{line}2222"}
