@@ -36,11 +36,18 @@ def with_totals(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], *
     return rows.join(totals_per_salt(rows, keys, **totals), [*keys, "salt"]).drop("salt")
 
 
-def with_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
-    """A left join to a table with one row per key. That row is copied once for each salt that asks for it."""
+def salted_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], identity: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join in which many ``rows`` may share their keys. A partner is copied once for each salt that asks for it."""
     rows = salted(rows, identity)
-    asked_for = rows.select(*keys, "salt").distinct().join(lookup, list(keys))
-    return rows.join(asked_for, [*keys, "salt"], "left").drop("salt")
+    asked_for = rows.select(*keys, "salt").distinct().join(partners, list(keys))
+    return rows.join(asked_for, [*keys, "salt"], how).drop("salt")
+
+
+def with_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """A left ``salted_join`` to a table with one row per key."""
+    return salted_join(rows, lookup, keys, identity, "left")
 
 
 def with_piece(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], weight: Column, limit: int) -> DataFrame:

@@ -11,6 +11,12 @@ from logsieve.errors import LogSieveError
 from logsieve.filesystem import FileSystem
 from logsieve.session import overridden
 
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Otherwise Spark leaves a hot key in one task whenever splitting it would cost the next operator a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -66,7 +72,7 @@ class Workspace:
 
     @staticmethod
     def _write(rows: DataFrame, path: str) -> DataFrame:
-        with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        with overridden(rows.sparkSession, _STEP_SETTINGS):
             rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
