@@ -7,6 +7,7 @@ from logsieve.functions.basics import total
 from logsieve.functions.json_objects import with_score
 from logsieve.functions.times import add_seconds, day_number, floor_time
 from logsieve.model import Detector
+from logsieve.operators.bloom import possible_partners
 from logsieve.operators.frames import join_with_null_keys, top_per_group
 from logsieve.operators.hot_keys import once_per_salt, salts_in_use, with_salt
 from logsieve.operators.ranks import quantile, running_totals
@@ -51,8 +52,8 @@ def anomalous_events(records: DataFrame, model: Detector) -> DataFrame:
 
     Adds their event time, client and level, the number of their ``flagged_windows``, the greatest ``score`` of those,
     and the payload with that score as ``alert_json``. The topic is parsed once, into a narrow table in which the
-    records are chosen; only then are their payloads fetched. Windows are reduced to panes first, so the join finds at
-    most one partner for a record.
+    records are chosen; only then are their payloads fetched, through a Bloom filter that leaves most others unmoved.
+    Windows are reduced to panes first, so the join finds at most one partner for a record.
     """
     events = accepted(parse_logs(records)).select(*RECORD_KEY, "event_time", *ACTOR, "bytes_sent", "message_length")
     salted = with_salt(materialize(events))
@@ -65,7 +66,8 @@ def anomalous_events(records: DataFrame, model: Detector) -> DataFrame:
     in_panes = salted.withColumn("pane", floor_time("event_time", SLIDING.slide))
     chosen = join_with_null_keys(in_panes, flagged_panes, ("pane", *ACTOR, "salt"))
     chosen = materialize(chosen.select(*RECORD_KEY, "event_time", *ACTOR, "flagged_windows", "score"))
-    return records.join(chosen, list(RECORD_KEY)).withColumn("alert_json", with_score(F.col("payload"), F.col("score")))
+    fetched = possible_partners(records, chosen, *RECORD_KEY).join(chosen, list(RECORD_KEY))
+    return fetched.withColumn("alert_json", with_score(F.col("payload"), F.col("score")))
 
 
 def near_misses(scored: DataFrame, count: int = 20) -> DataFrame:
