@@ -4,8 +4,9 @@ Items and documents are reduced to templates with typed slots, and the windows o
 windows that line up with one item form an *occurrence*. It counts if it covers enough of the item and fills the slots
 consistently: where the item repeats a value, the document must repeat its own, and two people must stay two.
 
-The same join runs on the unchanged words, which finds copies in any letter case. A Bloom filter of fixed size keeps
-nearly all windows of the corpus out of the join; a huge benchmark only makes it let more of them through.
+The same join runs on the unchanged words, which finds copies in any letter case. A Bloom filter keeps nearly all
+windows of the corpus out of it. Stock phrases that many items share, but that could not make an occurrence on their
+own, are looked up only for the documents and items that a rarer window has brought together.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,13 +22,13 @@ from logsieve.llm.support.arrays import Ragged
 from logsieve.llm.support.documents import slices, texts_of, valid_text, without_documents
 from logsieve.llm.support.hashing import window_hashes
 from logsieve.llm.support.templates import NAME, WORD, Reading, readings
-from logsieve.scratch import workspace
+from logsieve.operators.bloom import BloomFilter
+from logsieve.operators.skew import salted_join, with_totals
+from logsieve.scratch import Workspace, workspace
 from logsieve.workers import map_partitions
 
-# The filter has 2**18 words of 64 bits, 2 MB in all. A window sets three bits of one word.
-_FILTER_SHIFT = 64 - 18
-_BIT_SHIFTS = (0, 6, 12)
-
+_WINDOW_KEY = ("window", "verbatim", "width")
+_READING_KEY = ("item", "verbatim")
 _WINDOW = (
     "window bigint, verbatim boolean, width int, place bigint, "
     "values array<bigint>, kinds array<tinyint>, tokens bigint"
@@ -61,10 +62,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, evidence: Evidence =
     sought, also if its id is null or repeated; one with a null or empty text marks nothing.
     """
     with workspace(documents.sparkSession) as work:
-        items = work.save(_item_windows(benchmark, evidence))
+        items = work.save(_mark_leading(work.save(_item_windows(benchmark, evidence)), evidence))
         widths = [row.width for row in items.select("width").distinct().collect()]
-        windows = _document_windows(texts_of(documents), widths, _bloom_filter(items))
-        hits = work.save(windows.join(items, ["window", "verbatim", "width"]))
+        windows = work.save(_document_windows(texts_of(documents), widths, BloomFilter.of(items, F.col("window"))))
+        hits = _hits(windows, items, work)
         is_long = F.col("verbatim") & (F.col("covered") >= evidence.verbatim_words)
         is_consistent = F.col("consistency") >= evidence.min_consistency
         is_leak = is_consistent & (is_long | (F.col("share") >= evidence.min_share))
@@ -141,15 +142,34 @@ def _item_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
     return telling.withColumnsRenamed({"place": "item_place", "values": "item_values", "tokens": "item_tokens"})
 
 
-def _bloom_filter(items: DataFrame) -> np.ndarray:
-    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(window, {shift}) & 63))" for shift in _BIT_SHIFTS)
-    words = items.groupBy(F.shiftrightunsigned("window", _FILTER_SHIFT)).agg(F.bit_or(F.expr(bits))).toArrow()
-    bloom = np.zeros(2 ** (64 - _FILTER_SHIFT), np.int64)
-    bloom[words[0].to_numpy()] = words[1].to_numpy()
-    return bloom.view(np.uint64)
+def _mark_leading(items: DataFrame, evidence: Evidence) -> DataFrame:
+    """Mark each item's rarer windows as ``leading``: so many that the others cover too few tokens for an occurrence."""
+    needed = F.floor(F.col("item_tokens") * evidence.min_share)
+    needed = F.when(F.col("verbatim"), F.least(needed, F.lit(evidence.verbatim_words))).otherwise(needed)
+    counted = with_totals(items, _WINDOW_KEY, ["item"], uses=(F.sum, F.lit(1)))
+    token = F.explode(F.sequence("item_place", F.col("item_place") + F.col("width") - 1))
+    commonest_first = Window.partitionBy(*_READING_KEY).orderBy(F.desc("uses"))
+    limits = (
+        counted.withColumn("token", token)
+        .groupBy(*_READING_KEY, "item_tokens", "token")
+        .agg(F.max("uses").alias("uses"))
+        .withColumn("covered", F.row_number().over(commonest_first))
+        .where(F.col("covered") >= needed)
+        .groupBy(*_READING_KEY)
+        .agg(F.max("uses").alias("most_uses"))
+    )
+    return counted.join(limits, list(_READING_KEY)).select(*items.columns, F.expr("uses <= most_uses AS leading"))
+
+
+def _hits(windows: DataFrame, items: DataFrame, work: Workspace) -> DataFrame:
+    """All equal windows of those documents and items that share a ``leading`` one."""
+    led = work.save(salted_join(windows, items.where("leading"), _WINDOW_KEY, ["doc_id"]))
+    suspects = led.select("doc_id", *_READING_KEY).distinct()
+    sought = salted_join(suspects, items.where("NOT leading"), _READING_KEY, ["doc_id"])
+    return led.unionByName(windows.join(sought, ["doc_id", *_WINDOW_KEY]))
 
 
-def _document_windows(texts: DataFrame, widths: Sequence[int], bloom_filter: np.ndarray) -> DataFrame:
+def _document_windows(texts: DataFrame, widths: Sequence[int], bloom_filter: BloomFilter) -> DataFrame:
     bloom = texts.sparkSession.sparkContext.broadcast(bloom_filter)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,11 +177,7 @@ def _document_windows(texts: DataFrame, widths: Sequence[int], bloom_filter: np.
             for reading, verbatim in zip(readings(batch["text"]), (True, False), strict=True):
                 for width in widths:
                     hashes = window_hashes(reading.symbols.values, width)
-                    words = bloom.value[(hashes >> _FILTER_SHIFT).view(np.int64)]
-                    starts = np.flatnonzero(words)
-                    for shift in _BIT_SHIFTS:
-                        starts = starts[words[starts] >> (hashes[starts] >> shift & 63) & 1 == 1]
-                    yield _windows(batch, reading, verbatim, width, hashes, starts)
+                    yield _windows(batch, reading, verbatim, width, hashes, bloom.value.possible(hashes))
 
     return map_partitions(texts, cut, f"doc_id bigint, {_WINDOW}").drop("kinds", "tokens")
 

@@ -1,8 +1,11 @@
 """Finding planted benchmark items. The questions here are made up for the tests."""
 
+import random
 import re
 
-from logsieve.llm import queries
+from pyspark.sql import functions as F
+
+from logsieve.llm import decontamination, queries
 from logsieve.llm.decontamination import find_leaks, flag_contaminated
 from tests.llm.samples import ODD_TEXTS, documents, frame, prose, untidy_documents, with_clashing_columns
 from tests.support import values_of
@@ -63,6 +66,36 @@ def test_short_items_match_whole_and_trivial_ones_mark_nothing(spark):
     assert [contaminated for contaminated, _ in flagged(spark, passages, items)] == [True, False, False, False]
 
 
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    phrase, join, joined = "which of the following is the best answer to this", decontamination._hits, []
+
+    def counting(*arguments):
+        hits = join(*arguments)
+        joined.append(hits.count())
+        return hits
+
+    monkeypatch.setattr(decontamination, "_hits", counting)
+    items = frame(spark, ITEM_SCHEMA, [(key, f"{phrase} {prose(14, key)}") for key in range(300)])
+    texts = {key: f"{prose(5, 1_000 + key)} {phrase} {prose(5, 2_000 + key)}" for key in range(300)}
+    texts[5] = f"{phrase} {prose(2, 7)}"
+    assert values_of(find_leaks(documents(spark, texts), items), "doc_id", "item_id", "share") == [(5, 7, 0.5)]
+    assert joined[0] < 1_000
+
+
+def test_passing_over_common_windows_loses_no_leak(spark, monkeypatch):
+    draw = random.Random(0)
+    phrases = [prose(draw.randint(3, 14), seed) for seed in range(12)] + [ITEM]
+
+    def patchworks(count):
+        return [(key, " ".join(draw.choices(phrases, k=draw.randint(1, 4)))) for key in range(count)]
+
+    tables = documents(spark, patchworks(100)), frame(spark, ITEM_SCHEMA, patchworks(60))
+    found = values_of(find_leaks(*tables), "doc_id", "item_id", "share", "verbatim", "consistency")
+    monkeypatch.setattr(decontamination, "_mark_leading", lambda items, _: items.withColumn("leading", F.lit(True)))
+    assert len(found) > 100
+    assert found == values_of(find_leaks(*tables), "doc_id", "item_id", "share", "verbatim", "consistency")
+
+
 def test_a_match_never_reaches_across_two_documents(spark):
     halves = documents(spark, {1: "is the moon", 2: "made of cheese"}).coalesce(1)
     assert find_leaks(halves, frame(spark, ITEM_SCHEMA, [(1, "is the moon made of cheese")])).collect() == []
