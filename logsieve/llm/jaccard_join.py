@@ -29,7 +29,7 @@ from logsieve.llm.support.components import connected_components, spanning_links
 from logsieve.llm.support.documents import map_texts, sum_of, texts_of, without_documents
 from logsieve.llm.support.shingles import shingle_sets
 from logsieve.llm.support.singletons import Keys, count_singletons
-from logsieve.operators.skew import salted, totals_per_salt, with_lookup, with_piece, with_totals
+from logsieve.operators.skew import salted, salted_join, totals_per_salt, with_lookup, with_piece, with_totals
 from logsieve.scratch import Workspace, workspace
 from logsieve.workers import map_groups
 
@@ -38,6 +38,7 @@ _GROUP_TOKENS = 2**16
 _GROUP_MEMBERS = 32
 
 _UNION, _MEMBER, _QUERY = range(3)
+_MEETING_KEY = ("group_id", "lane", "piece")
 
 
 @dataclass(frozen=True)
@@ -140,9 +141,10 @@ class TokenGroupMatrix:
         )
         chances = askers.join(indexed.groupBy("token", "target").agg(*best), "token")
         chances = chances.where(may_link & (F.col("component_id") != F.col("target"))).select(*askers.columns, "target")
-        offers = save(chances.join(cells, ["token", "target"]).where(may_link).select("component_id", *cells.columns))
+        offers = salted_join(cells, chances, ["token", "target"], ["target_group"])
+        offers = save(offers.where(may_link).select("component_id", *cells.columns))
         return (
-            probes.join(offers, ["token", "component_id"])
+            salted_join(probes, offers, ["token", "component_id"], ["group_id"])
             .where(may_link & (F.col("target_group") != F.col("group_id")))
             .select("doc_id", F.col("target_group").alias("group_id"))
             .distinct()
@@ -151,28 +153,34 @@ class TokenGroupMatrix:
     def spanning_links(self, candidates: DataFrame) -> DataFrame:
         """Just enough of the candidates' links to connect the same documents."""
         function = partial(_spanning_links, similarity=self._similarity)
-        return map_groups(self._meetings(candidates), ["group_id", "piece"], function, "doc_id bigint, other_id bigint")
+        return map_groups(self.meetings(candidates), _MEETING_KEY, function, "doc_id bigint, other_id bigint")
 
     def all_links(self, candidates: DataFrame) -> DataFrame:
         function = partial(_all_links, similarity=self._similarity)
         schema = "doc_id bigint, other_id bigint, jaccard double"
-        return map_groups(self._meetings(candidates), ["group_id", "piece"], function, schema)
+        return map_groups(self.meetings(candidates), _MEETING_KEY, function, schema)
 
-    def _meetings(self, candidates: DataFrame) -> DataFrame:
-        """A group's queries in bounded pieces, each of which gets its own copy of the union and the members."""
+    def meetings(self, candidates: DataFrame) -> DataFrame:
+        """A group's queries in bounded pieces, each of which gets its own copy of the union and the members.
+
+        A whole crowd may ask for one group, and no single task could make all those copies. So n pieces form about
+        the root of n *lanes*. The group is sent once to each lane, and is copied for the lane's pieces there.
+        """
         sized = self._work.save(candidates.join(self._membership.select("doc_id", "n_shingles"), "doc_id"))
         queries = self._work.save(with_piece(sized, ["group_id"], ["doc_id"], _weight(), _GROUP_TOKENS))
-        pieces = queries.select("group_id", "piece").distinct()
+        queries = queries.withColumn("lane", F.floor(F.sqrt("piece")))
+        lanes = queries.groupBy("group_id", "lane").agg(F.collect_set("piece").alias("pieces"))
         sides = {
-            _UNION: pieces.join(self._unions, "group_id").withColumn("doc_id", F.lit(None).cast("bigint")),
-            _MEMBER: pieces.join(self._sets, "group_id"),
-            _QUERY: queries.join(self._sets.drop("group_id"), "doc_id"),
+            _UNION: lanes.join(self._unions, "group_id").withColumn("doc_id", F.lit(None).cast("bigint")),
+            _MEMBER: lanes.join(self._sets, "group_id"),
+            _QUERY: queries.join(self._sets.drop("group_id"), "doc_id").withColumn("pieces", F.array("piece")),
         }
         union, members, asking = (
-            rows.select("group_id", "piece", F.lit(side).alias("side"), "doc_id", "tokens")
+            rows.select("group_id", "lane", "pieces", F.lit(side).alias("side"), "doc_id", "tokens")
             for side, rows in sides.items()
         )
-        return union.union(members).union(asking)
+        in_lanes = union.union(members).union(asking).repartition("group_id", "lane")
+        return in_lanes.withColumn("piece", F.explode("pieces")).drop("pieces")
 
 
 def _profiles(texts: DataFrame, words: int) -> DataFrame:

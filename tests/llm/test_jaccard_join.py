@@ -1,8 +1,12 @@
 """The token-group matrix against comparing all pairs."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from logsieve.llm import jaccard_join, queries, sql
 from logsieve.llm.jaccard_join import Similarity, near_duplicate_components, similar_pairs
@@ -79,3 +83,16 @@ def test_a_crowd_of_near_copies_needs_few_candidates_per_document(spark):
         early = connected_components(matrix.spanning_links(matrix.likely_groups()), work)
         assert matrix.likely_groups().count() + matrix.possible_groups(apart_from=early).count() < 3 * len(texts)
         assert max(values_of(matrix.own_groups().groupBy("group_id").count(), "count")) < 200
+
+
+def test_a_group_that_a_crowd_asks_for_is_copied_after_the_last_shuffle(spark, capsys):
+    original = prose(100, 0)
+    texts = documents(spark, {doc_id: f"{original} {doc_id}" for doc_id in range(2_000)})
+    with workspace(spark) as work:
+        matrix = jaccard_join.TokenGroupMatrix(texts, Similarity(), work)
+        candidates = texts.select("doc_id", F.lit(matrix.own_groups().first().group_id).alias("group_id"))
+        lanes = Counter(values_of(matrix.meetings(candidates).where("doc_id IS NULL"), "lane"))
+        matrix.spanning_links(candidates).explain()
+    assert lanes.total() > 50
+    assert max(len(lanes), *lanes.values()) < 2 * math.sqrt(lanes.total())
+    assert re.findall("Generate|Exchange", capsys.readouterr().out)[:2] == ["Generate", "Exchange"]
