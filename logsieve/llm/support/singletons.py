@@ -6,8 +6,13 @@ lets the joins that follow move text only where something repeats.
 A corpus has about as many keys as words, too many to shuffle as a row each. A task therefore sends one row per bucket,
 with the keys packed into it, and sends a key that it has seen several times only once. Within a bucket a key is known
 by 32 of its bits. A clash there can hide a singleton, which costs some work later, but can never invent one.
+
+With millions of buckets, such rows would hold one key each, and a common key would reach its bucket from every task.
+So a task cuts its keys into a bounded number of *regions*. Where a region has several buckets, it also has as many
+*lanes*, each of which takes the rows of some tasks, merges their repeats and passes the rest on to the buckets.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -15,6 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logsieve.llm.support.arrays import Ragged, changes, runs, stable_order
 from logsieve.llm.support.documents import slices
@@ -23,8 +29,12 @@ from logsieve.operators.skew import shuffle_width
 from logsieve.workers import map_groups, map_partitions
 
 _KEYS_PER_BUCKET = 2**19
+_MAX_REGIONS = 2**15
 _REPEATED = -1
 
+_SENT = "bucket bigint, checks binary, doc_ids binary, parts binary"
+_RETURNED = "bucket bigint, doc_ids binary, parts binary, counts binary"
+
 
 class Keys(NamedTuple):
     """Occurrences of keys: a well-mixed hash, its document, and the number of its part, such as a line, from 0."""
@@ -39,14 +49,24 @@ def count_singletons(texts: DataFrame, extract: Callable[[pa.RecordBatch], Keys]
 
     ``expected_keys`` sets the number of buckets, so that a bucket has the same size in a corpus of any size.
     """
-    buckets = max(shuffle_width(texts.sparkSession), expected_keys // _KEYS_PER_BUCKET + 1)
+    needed = max(shuffle_width(texts.sparkSession), expected_keys // _KEYS_PER_BUCKET + 1)
+    lanes = math.ceil(needed / _MAX_REGIONS)
+    regions = math.ceil(needed / lanes)
+    pack = partial(_by_key, buckets=regions, check_type=np.uint32 if lanes == 1 else np.uint64)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(partial(_by_key, buckets=buckets), _gathered(map(extract, slices(batches))))
-
-    sent = map_partitions(texts, send, "bucket bigint, checks binary, doc_ids binary, parts binary")
-    schema = "bucket bigint, doc_ids binary, parts binary, counts binary"
-    returned = map_groups(sent, ["bucket"], partial(_by_document, buckets=buckets), schema)
+        return map(pack, _gathered(map(extract, slices(batches))))
+
+    def in_buckets(in_regions: DataFrame, pass_on: Callable[..., pa.Table], schema: str) -> DataFrame:
+        if lanes == 1:
+            return in_regions
+        # A retried task may pack its keys into other rows, so the lane depends on the task and not on the row.
+        in_lanes = in_regions.withColumn("lane", F.spark_partition_id() % lanes)
+        return map_groups(in_lanes, ["bucket", "lane"], partial(pass_on, buckets=regions * lanes), schema)
+
+    sent = in_buckets(map_partitions(texts, send, _SENT), _pass_on_keys, _SENT)
+    returned = map_groups(sent, ["bucket"], partial(_by_document, buckets=regions), _RETURNED)
+    returned = in_buckets(returned, _pass_on_counts, _RETURNED)
     return map_groups(returned, ["bucket"], _tally, "doc_id bigint, parts array<int>, singletons array<int>")
 
 
@@ -67,12 +87,17 @@ def _gathered(extracted: Iterable[Keys]) -> Iterator[Keys]:
         yield emptied()
 
 
-def _by_key(keys: Keys, buckets: int) -> pa.RecordBatch:
+def _by_key(keys: Keys, buckets: int, check_type: type) -> pa.RecordBatch:
     earlier, later = _equal_neighbours(keys.hashes, np.argsort(keys.hashes))
     keys.parts[earlier] = _REPEATED
     # In their first order, the keys of a document stay together, and its id compresses to almost nothing.
     hashes, doc_ids, parts = (np.delete(values, later) for values in keys)
-    return _packed((hashes >> 32) * buckets >> 32, checks=hashes.astype(np.uint32), doc_ids=doc_ids, parts=parts)
+    return _packed((hashes >> 32) * buckets >> 32, checks=hashes.astype(check_type), doc_ids=doc_ids, parts=parts)
+
+
+def _pass_on_keys(lane: pa.Table, buckets: int) -> pa.Table:
+    hashes, doc_ids, parts = _unpacked(lane, checks=np.uint64, doc_ids=np.int64, parts=np.int32)
+    return pa.Table.from_batches([_by_key(Keys(hashes, doc_ids, parts.copy()), buckets, np.uint32)])
 
 
 def _by_document(bucket: pa.Table, buckets: int) -> pa.Table:
@@ -81,9 +106,11 @@ def _by_document(bucket: pa.Table, buckets: int) -> pa.Table:
     is_single[np.concatenate(_equal_neighbours(checks, stable_order(checks)))] = False
     doc_ids, parts = doc_ids[is_single], parts[is_single]
     firsts, counts = runs(doc_ids, parts)
-    doc_ids, parts = doc_ids[firsts], parts[firsts]
-    packed = _packed(_home(doc_ids, buckets), doc_ids=doc_ids, parts=parts, counts=counts.astype(np.int32))
-    return pa.Table.from_batches([packed])
+    return _sent_home(doc_ids[firsts], parts[firsts], counts.astype(np.int32), buckets)
+
+
+def _pass_on_counts(lane: pa.Table, buckets: int) -> pa.Table:
+    return _sent_home(*_unpacked(lane, doc_ids=np.int64, parts=np.int32, counts=np.int32), buckets)
 
 
 def _equal_neighbours(keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,8 +119,9 @@ def _equal_neighbours(keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray,
     return order[repeats - 1], order[repeats]
 
 
-def _home(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
-    return mix(doc_ids.view(np.uint64)) % np.uint64(buckets)
+def _sent_home(doc_ids: np.ndarray, parts: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Table:
+    homes = mix(doc_ids.view(np.uint64)) % np.uint64(buckets)
+    return pa.Table.from_batches([_packed(homes, doc_ids=doc_ids, parts=parts, counts=counts)])
 
 
 def _tally(bucket: pa.Table) -> pa.Table:

@@ -98,7 +98,9 @@ def test_every_window_has_one_anchor_that_depends_on_its_bytes_alone(gram):
     assert windows == {row: len(text) - 39 for row, text in enumerate(texts) if len(text) >= 40}
 
 
-def test_singletons_are_the_keys_that_occur_once(spark):
+@pytest.mark.parametrize("max_regions", [2**15, 7, 1], ids=["direct", "through_lanes", "one_region"])
+def test_singletons_are_the_keys_that_occur_once(spark, monkeypatch, max_regions):
+    monkeypatch.setattr("logsieve.llm.support.singletons._MAX_REGIONS", max_regions)
     draw = random.Random(0)
     texts = {doc_id: " ".join(map(str, draw.sample(range(3_000), 40))) for doc_id in range(-50, 50)}
 
@@ -109,7 +111,8 @@ def test_singletons_are_the_keys_that_occur_once(spark):
 
     counts = Counter(word for text in texts.values() for word in text.split())
     expected = [(doc_id, [sum(counts[word] == 1 for word in text.split())]) for doc_id, text in texts.items()]
-    assert values_of(count_singletons(documents(spark, texts), words, 10**7), "doc_id", "singletons") == expected
+    found = count_singletons(documents(spark, texts).repartition(8, "doc_id"), words, 10**7)
+    assert values_of(found, "doc_id", "singletons") == expected
 
 
 def test_components_of_chains_stars_and_random_links(spark):
