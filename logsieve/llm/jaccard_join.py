@@ -163,12 +163,12 @@ class TokenGroupMatrix:
     def meetings(self, candidates: DataFrame) -> DataFrame:
         """A group's queries in bounded pieces, each of which gets its own copy of the union and the members.
 
-        A whole crowd may ask for one group, and no single task could make all those copies. So n pieces form about
-        the root of n *lanes*. The group is sent once to each lane, and is copied for the lane's pieces there.
+        A whole crowd may ask for one group, and no single task could make all those copies. So the pieces form
+        *lanes*. The group is sent once to each lane, and is copied for the lane's pieces there.
         """
         sized = self._work.save(candidates.join(self._membership.select("doc_id", "n_shingles"), "doc_id"))
         queries = self._work.save(with_piece(sized, ["group_id"], ["doc_id"], _weight(), _GROUP_TOKENS))
-        queries = queries.withColumn("lane", F.floor(F.sqrt("piece")))
+        queries = queries.withColumn("lane", _lane())
         lanes = queries.groupBy("group_id", "lane").agg(F.collect_set("piece").alias("pieces"))
         sides = {
             _UNION: lanes.join(self._unions, "group_id").withColumn("doc_id", F.lit(None).cast("bigint")),
@@ -221,6 +221,11 @@ def _weight() -> Column:
     return F.greatest("n_shingles", F.lit(_GROUP_TOKENS // _GROUP_MEMBERS))
 
 
+def _lane() -> Column:
+    """Of n pieces, this makes 8 * sqrt(n) lanes of up to sqrt(n) / 4. Opening a group costs more than sending it."""
+    return F.floor(8 * F.sqrt("piece"))
+
+
 def _partition(contenders: DataFrame) -> DataFrame:
     alike = contenders.withColumn("magnitude", F.floor(F.log2("n_shingles")))
     cut = with_piece(alike, ["first_token", "magnitude"], ["doc_id"], _weight(), _GROUP_TOKENS)

@@ -94,5 +94,11 @@ def test_a_group_that_a_crowd_asks_for_is_copied_after_the_last_shuffle(spark, c
         lanes = Counter(values_of(matrix.meetings(candidates).where("doc_id IS NULL"), "lane"))
         matrix.spanning_links(candidates).explain()
     assert lanes.total() > 50
-    assert max(len(lanes), *lanes.values()) < 2 * math.sqrt(lanes.total())
+    assert 1 < max(lanes.values()) <= math.sqrt(lanes.total()) / 4 + 1
     assert re.findall("Generate|Exchange", capsys.readouterr().out)[:2] == ["Generate", "Exchange"]
+
+
+def test_the_number_and_the_size_of_lanes_grow_with_the_root_of_the_pieces(spark):
+    sizes = values_of(spark.range(10**6).toDF("piece").groupBy(jaccard_join._lane()).count(), "count")
+    assert len(sizes) <= 8_000
+    assert max(sizes) <= 250
