@@ -4,12 +4,17 @@ There are as many labels as logs, but they compress to a byte or so each. Spark
 strength of their file size, so the joins here ask for a sort-merge join.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LABEL = "is_anomaly"
 LINE_KEY = ("file_id", "line_no")
 
+# Events and labels together. A task sorts both, and then holds up to one partial window per event and slide.
+_ROWS_PER_TASK = 2**19
+
 
 def is_attack() -> Column:
     return F.col(LABEL) == 1
@@ -19,13 +24,18 @@ def is_benign() -> Column:
     return F.col(LABEL) == 0
 
 
-def attach_labels(events: DataFrame, labels: DataFrame, how: str = "left") -> DataFrame:
+def attach_labels(events: DataFrame, labels: DataFrame, how: str = "left", event_count: int | None = None) -> DataFrame:
     """Give each event the greatest 0 or 1 recorded for its ``seq``. Repeated labels never multiply events.
 
-    With ``how="inner"`` unlabelled events are left out.
+    With ``how="inner"`` unlabelled events are left out. The join's tasks are sized by rows, since Spark goes by
+    compressed bytes and would give each millions. That takes a count of both sides; ``event_count`` saves one.
     """
-    resolved = labels.where(F.col(LABEL).isin(0, 1)).groupBy("seq").agg(F.max(LABEL).cast("int").alias(LABEL))
-    return events.join(resolved.hint("merge"), "seq", how)
+    rows = (events.count() if event_count is None else event_count) + labels.count()
+    tasks = max(ceil(rows / _ROWS_PER_TASK), events.sparkSession.sparkContext.defaultParallelism)
+    # Few labels repeat, so resolving them before the shuffle would only hold a whole file of them in memory.
+    dealt = labels.where(F.col(LABEL).isin(0, 1)).repartition(tasks, "seq")
+    resolved = dealt.groupBy("seq").agg(F.max(LABEL).cast("int").alias(LABEL))
+    return events.repartition(tasks, "seq").join(resolved.hint("merge"), "seq", how)
 
 
 def sidecar_labels(label_lines: DataFrame) -> DataFrame:

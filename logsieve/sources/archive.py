@@ -50,7 +50,7 @@ class Archive:
 
     def labelled_events(self, how: str = "left") -> DataFrame:
         """``events`` with their label; ``how="inner"`` leaves out those without one."""
-        return attach_labels(self.events(), self.table("app_log_labels"), how)
+        return attach_labels(self.events(), self.table("app_log_labels"), how, self.table("app_logs").count())
 
     def model(self, name: str = "live") -> Detector:
         """An archived model. One without a readable threshold gets the fallback, with a warning."""

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from logsieve.operators.features import standardize
 from logsieve.operators.findings import anomalous_events
 from logsieve.operators.hot_keys import bundle, unbundle
+from logsieve.operators.labels import attach_labels
 from logsieve.operators.records import accepted, parse_logs
 from logsieve.plans import alerting, behaviour, detection, intake, quality
 from logsieve.session import overridden
+from logsieve.sources.archive import Archive
 from tests.support import COUNTING_MODEL, LIKE_A_LARGE_INPUT, payload, records, table, values_of
 
 
@@ -81,6 +83,21 @@ def test_a_flood_of_copies_is_joined_to_its_window_by_many_tasks(spark):
     assert max(tasks.values()) < 2_000 / 3
 
 
+def test_more_events_are_labelled_by_more_tasks_however_few_have_a_label(spark):
+    logs = spark.range(3_000_000).toDF("seq")
+    labels = spark.range(0, 3_000_000, 1_000).selectExpr("id AS seq", "1 AS is_anomaly")
+    by_task = attach_labels(logs, labels).groupBy(F.spark_partition_id())
+    tasks = by_task.agg(F.count("*").alias("events"), F.count("is_anomaly").alias("labelled")).collect()
+    assert (sum(task.events for task in tasks), sum(task.labelled for task in tasks)) == (3_000_000, 3_000)
+    assert max(task.events for task in tasks) < 600_000
+
+
+def test_labels_are_shuffled_once_and_not_held_by_the_task_that_reads_them(plan_of):
+    plan = plan_of(lambda spark, path: Archive(spark, path).labelled_events())
+    assert plan.count("Exchange") == 2
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+
+
 def test_bundles_of_copies_are_bounded_and_lose_no_record(spark):
     copies = spark.range(-5, 100_000).selectExpr("0L AS shard_id", "id AS offset_no", "string(NULL) AS text")
     bundles = bundle(copies, ["text"])
