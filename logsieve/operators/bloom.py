@@ -41,9 +41,12 @@ class BloomFilter:
         return positions
 
 
-def possible_partners(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
-    """All ``rows`` whose ``keys`` occur in a stored table, with the same types, and few others. No row is shuffled."""
-    address_bits = min(stored.count().bit_length() + 1, _LARGEST_TABLE)
+def possible_partners(rows: DataFrame, stored: DataFrame, *keys: str, largest: int = _LARGEST_TABLE) -> DataFrame:
+    """All ``rows`` whose ``keys`` occur in a stored table, with the same types, and few others. No row is shuffled.
+
+    The filter has at most ``2**largest`` words.
+    """
+    address_bits = min(stored.count().bit_length() + 1, largest)
     words = F.broadcast(_filled_words(stored, F.xxhash64(*keys), address_bits))
     hashed = F.xxhash64(*(rows[key] for key in keys))
     has_bits = _bits(hashed).bitwiseOR(words["bits"]) == words["bits"]

@@ -12,14 +12,15 @@ from logsieve.operators.hot_keys import once_per_salt, salts_in_use, with_salt
 from logsieve.operators.labels import is_attack, is_benign
 from logsieve.operators.records import parse_logs
 from logsieve.operators.scoring import Forward, judge_windows, score_windows
-from logsieve.operators.windows import ACTOR, SLIDING, WINDOW_KEY, merge_windows, window_features
+from logsieve.operators.windows import ACTOR, SLIDING, WINDOW_KEY, merge_windows, pane_features, window_features
 from logsieve.scratch import materialize
 
 
 def volume_reduction(records: DataFrame, model: Detector) -> DataFrame:
     """Records and bytes received from a log topic against those forwarded, for each mode of the noise gate."""
     received = records.agg(F.count("*").alias("records_in"), total(F.octet_length("payload")).alias("bytes_in"))
-    windows = window_features(parse_logs(records), SLIDING, payload_bytes=F.octet_length(F.max("payload")))
+    panes = pane_features(parse_logs(records), SLIDING, payload=F.max("payload"))
+    windows = merge_windows(panes, payload_bytes=F.octet_length(F.max("payload")))
     modes = [
         F.struct(
             F.lit(mode.value).alias("forward_mode"),

@@ -70,6 +70,15 @@ def window_features(
     return windows.withColumn("window_end", add_seconds("window_start", windowing.length))
 
 
+def pane_features(events: DataFrame, windowing: Windowing, **extra: Column) -> DataFrame:
+    """Each measured *pane*, one slide from its ``event_time`` on, once for every window, ready for ``merge_windows``.
+
+    Spark aggregates text by sorting. This way a task sorts the events that it reads once, not once per window.
+    """
+    panes = measure_windows(assign_windows(events, Windowing(windowing.slide, windowing.slide)), **extra)
+    return assign_windows(panes.withColumnRenamed("window_start", "event_time"), windowing)
+
+
 def merge_windows(windows: DataFrame, keys: Sequence[str] = WINDOW_KEY, **extra: Column) -> DataFrame:
     """Combine the windows that agree in ``keys``, giving the features of all their events together."""
     sums = [F.sum(name).alias(name) for name in ("event_count", "log_count", "bytes_total", "bytes_count")]
@@ -125,5 +134,8 @@ def compare_representatives(events: DataFrame, windowing: Windowing = SLIDING) -
         "latest_key": latest["record_key"],
         "latest_payload": latest["source_payload"],
     }
+    greatest = {name: F.max(name) for name in ("lexical_key", "lexical_payload")}
+    of_last_pane = {name: F.max_by(name, "event_time") for name in ("latest_key", "latest_payload")}
+    windows = merge_windows(pane_features(events, windowing, **picks), **greatest, **of_last_pane)
     same = F.col("lexical_payload") == F.col("latest_payload")
-    return window_features(events, windowing, **picks).select(*WINDOW_KEY, *picks, same.alias("same_payload"))
+    return windows.select(*WINDOW_KEY, *picks, same.alias("same_payload"))

@@ -36,6 +36,17 @@ def test_a_backfill_replaces_its_own_alerts_and_no_others(spark, tmp_path):
     assert values_of(store.read(), "score") == [3.0, 3.0, 9.0]
 
 
+def test_a_backfill_picks_one_event_per_window_among_ties_repeats_and_null_keys(spark, tmp_path):
+    tied = [{"at": 2, "client_ip": None, "message": f"number {number}"} for number in range(100)]
+    earlier = [{"at": 1, "client_ip": None}, {"ts_text": "soon", "client_ip": None}]
+    repeated = [{"at": 2, "seq": 7, "message": text} for text in ("x", "z", "z", None)]
+    unnumbered = [{"at": 2, "seq": None, "level": "WARN", "message": text} for text in "pqr"]
+    store = AlertStore(spark, str(tmp_path))
+    backfill(events(spark, *tied, *earlier, *repeated, *unnumbered), COUNTING_MODEL, store)
+    picks = [(None, "INFO", 99, "number 99"), ("a", "INFO", 7, "z"), ("a", "WARN", None, "r")]
+    assert Counter(values_of(store.read(), "client_ip", "level", "seq", "message")) == dict.fromkeys(picks, 2)
+
+
 @pytest.mark.parametrize(("job", "kind", "per_burst"), [(backfill, AlertStore, 2), (score_history, ScoreTable, 1)])
 def test_runs_over_different_periods_coexist_even_within_a_day(spark, tmp_path, job, kind, per_burst):
     earlier, later = events(spark, *[{"at": 1}] * 3, *[{"at": DAY}] * 4), events(spark, *[{"at": DAY + 600}] * 5)

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from logsieve.operators.alerts import historical_alerts
 from logsieve.operators.features import standardize
 from logsieve.operators.findings import anomalous_events
 from logsieve.operators.hot_keys import bundle, unbundle
@@ -98,6 +99,18 @@ def test_labels_are_shuffled_once_and_not_held_by_the_task_that_reads_them(plan_
     assert "Aggregate" not in plan.rpartition("Exchange")[2]
 
 
+def test_a_backfill_does_not_sort_logs_in_the_task_that_reads_them(plan_of):
+    plan = plan_of(lambda spark, path: historical_alerts(Archive(spark, path).events(), COUNTING_MODEL))
+    reading = plan[: plan.index("app_logs.parquet")].rpartition("Exchange")[2]
+    assert not re.search("Sort|Aggregate", reading)
+
+
+@pytest.mark.parametrize("query", [behaviour.window_representatives, quality.volume_reduction_report])
+def test_payloads_are_reduced_before_they_are_copied_into_overlapping_windows(plan_of, query):
+    later, _, reading = plan_of(query).rpartition("Exchange")
+    assert [len(re.findall(r"Generate.*\[window_start#\d+\]", part)) for part in (reading, later)] == [0, 1]
+
+
 def test_bundles_of_copies_are_bounded_and_lose_no_record(spark):
     copies = spark.range(-5, 100_000).selectExpr("0L AS shard_id", "id AS offset_no", "string(NULL) AS text")
     bundles = bundle(copies, ["text"])
