stream_model_swap: read each model once

Symptom: The model table was read and validated again before every delivery, although the model changes only at the swap.
Evidence: On 700,000 records in four deliveries, 4 of the 37 stages scan the model table, for two models.
Fix: Load a model when it goes into service and keep it until the swap.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1106 -> 1053 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 4.49 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3341 -> 3397 s, shuffle 14.78 -> 14.78 GB, spill 0.00 -> 0.00 GB, read 42.70 -> 26.35 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1208 -> 1498 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 4.49 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -72,7 +72,8 @@ def stream_model_swap(spark: SparkSession, data_dir: str, swap_after: int = 2) -
     run = Rehearsal(spark, data_dir, "log_topic")
     alerts = run.topic("alerts")
     for done, records in enumerate(run.deliveries().arrivals()):
-        model = run.archive.model("live" if done < swap_after else "candidate")
+        if done in (0, swap_after):
+            model = run.archive.model("live" if done < swap_after else "candidate")
         run.live(records).publish_alerts(model, alerts, Forward.ALL).wait()
     return last_versions(alerts.read()).select(*WINDOW_KEY, "model_name", "log_count", "score", "flagged")
 

@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,9 @@ from logsieve.functions.times import DAY
 from logsieve.model import Detector, RareLevels, Scaling
 from logsieve.operators.forest import EVENT_INPUTS, fit_forest
 from logsieve.operators.scoring import Forward
+from logsieve.plans.live import stream_model_swap
 from logsieve.sources.line_files import LogFiles
+from logsieve.sources.models import MODEL_SCHEMA, ModelStore
 from logsieve.sources.stores import AlertStore, LogStore
 from logsieve.sources.tables import AppendTable, Batch
 from logsieve.sources.topics import RECORD_SCHEMA, FolderTopic
@@ -130,6 +133,35 @@ def test_a_model_that_knows_more_levels_inherits_their_open_windows(feed):
     assert counts(alerts.read()) == [(-5, 2), (0, 2)]
 
 
+def archive_of(spark, folder: Path, arrivals) -> str:
+    models = [(name, ["INFO"], [0.0, 1.0, 0.0, 0.0], [[0.0] * 4], "1") for name in ("live", "candidate")]
+    table(spark, MODEL_SCHEMA, models).write.parquet(str(folder / "detector_models.parquet"))
+    records(spark, arrivals).write.parquet(str(folder / "log_topic.parquet"))
+    return str(folder)
+
+
+def test_a_model_swap_reads_each_model_once_and_keeps_the_open_windows(spark, tmp_path):
+    deliveries = [
+        [payload(1), payload(1), payload(1, None), None],
+        [payload(1, None), "{cut"],
+        [payload(1), payload(200)],
+        [payload(1), payload(1, None), payload(200)],
+    ]
+    arrivals = [(900 * number + 200, text) for number, texts in enumerate(deliveries) for text in texts]
+    with patch.object(ModelStore, "load", autospec=True, side_effect=ModelStore.load) as load:
+        windows = stream_model_swap(spark, archive_of(spark, tmp_path, arrivals))
+    assert values_of(windows, "client_ip", "window_start", "model_name", "log_count") == [
+        *((None, at(seconds), "live", 2) for seconds in (-5, 0)),
+        *(("a", at(seconds), "candidate", 3) for seconds in (-5, 0)),
+        *(("a", at(seconds), "candidate", 2) for seconds in (195, 200)),
+    ]
+    assert [call.args[1] for call in load.call_args_list] == ["live", "candidate"]
+
+
+def test_a_model_swap_over_an_empty_topic_publishes_nothing(spark, tmp_path):
+    assert stream_model_swap(spark, archive_of(spark, tmp_path, [])).isEmpty()
+
+
 def test_closed_windows_are_appended_once_and_then_forgotten(feed):
     def start():
         return feed.live().append_closed(COUNTING_MODEL, feed.output)
