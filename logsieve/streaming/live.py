resume_log_stream: write batches without counting them first

Symptom: Every batch after the first was cached and counted before it was written, only to find the batches that merely evict closed windows.
Evidence: On 700,000 records in four runs, the counts make 7 of the 15 scans of cached batches, each with an exchange and a final stage of its own.
Fix: Ask the running query whether the batch took in records. An evicting batch now runs once, uncached, and a job without a gate writes at once. Gated and closed-only jobs still count, because new records often leave them nothing to write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1417 -> 1490 s, shuffle 2.73 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 4.52 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3993 -> 3853 s, shuffle 15.44 -> 15.44 GB, spill 0.00 -> 0.00 GB, read 42.74 -> 26.55 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 986 -> 1326 s, shuffle 2.73 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 4.52 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -31,7 +31,14 @@ from logsieve.operators.windows import (
 from logsieve.scratch import cached
 from logsieve.sources.tables import AppendTable, Batch
 from logsieve.sources.topics import Topic
-from logsieve.streaming.runtime import BatchHandler, CarriedTable, RunningJob, StreamOptions, start_query
+from logsieve.streaming.runtime import (
+    BatchHandler,
+    CarriedTable,
+    RunningJob,
+    StreamOptions,
+    has_new_records,
+    start_query,
+)
 
 _FLAG_SCHEMA = (
     "window_start timestamp, client_ip string, level string, delivery_start timestamp, score double, "
@@ -71,7 +78,8 @@ class LiveWindows:
         is judged once, when it can no longer change, at the price of waiting for the cutoff.
         """
         representative = latest_representative() if latest_event else lexical_representative()
-        return self._start(to_alerts(self._windows(**representative), model, forward), alerts.publish, closed_only)
+        messages = to_alerts(self._windows(**representative), model, forward)
+        return self._start(messages, alerts.publish, closed_only, gated=forward != Forward.ALL)
 
     def append_closed(self, model: Detector, table: AppendTable) -> RunningJob:
         """Append each scorable window with its score, exactly once, when the cutoff has passed its end."""
@@ -110,16 +118,26 @@ class LiveWindows:
         closes_at = add_seconds("window_start", self.windowing.length + self.lateness.allowance)
         return F.coalesce(closes_at <= newest, F.lit(False))
 
-    def _start(self, rows: DataFrame, handle: BatchHandler, closed_only: bool = False) -> RunningJob:
-        """Start one query for ``rows``, which derive from ``_windows``, and for the quarantine."""
+    def _start(
+        self, rows: DataFrame, handle: BatchHandler, closed_only: bool = False, gated: bool = False
+    ) -> RunningJob:
+        """Start one query for ``rows``, which derive from ``_windows``, and for the quarantine.
+
+        If ``rows`` are ``gated`` or ``closed_only``, new records often leave nothing to write. Only then does it pay
+        to count a batch before writing it.
+        """
         mode = "append" if closed_only else "update"
         if self.quarantine is None:
             return RunningJob(start_query(rows, "windows", handle, self.options, mode))
 
         def route(outputs: DataFrame, batch: Batch) -> None:
+            if batch.number > 0 and not closed_only and not has_new_records(self.records.sparkSession):
+                # No window has changed, but the closed ones are evicted only if the batch is computed.
+                outputs.write.format("noop").mode("overwrite").save()
+                return
             with cached(outputs):
-                # A batch that only evicts windows has nothing to write. The first one declares the outputs' columns.
-                if batch.number == 0 or outputs.count():
+                # The first batch declares the outputs' columns, so it is written even if it is empty.
+                if batch.number == 0 or not (gated or closed_only) or outputs.count():
                     handle(outputs.where(F.isnull("set_aside")).drop("set_aside"), batch)
                     self.quarantine.append(outputs.where(F.isnotnull("set_aside")).select("set_aside.*"), batch)
 

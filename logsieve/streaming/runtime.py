@@ -72,6 +72,15 @@ def start_query(
         return writer.foreachBatch(handle_named).start()
 
 
+def has_new_records(spark: SparkSession) -> bool:
+    """Whether the batch being handled took in records, rather than running only because the cutoff has moved.
+
+    Call it from a ``BatchHandler``, with the session that started the query.
+    """
+    query = spark.streams.get(spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
+    return query.status["isDataAvailable"]
+
+
 def _settings(spark: SparkSession, options: StreamOptions) -> dict[str, str]:
     # With one stateful step, events can be judged by the current cutoff rather than that of the batch before.
     settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}

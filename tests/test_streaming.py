@@ -18,7 +18,7 @@ from logsieve.functions.times import DAY
 from logsieve.model import Detector, RareLevels, Scaling
 from logsieve.operators.forest import EVENT_INPUTS, fit_forest
 from logsieve.operators.scoring import Forward
-from logsieve.plans.live import stream_model_swap
+from logsieve.plans.live import resume_log_stream, stream_model_swap
 from logsieve.sources.line_files import LogFiles
 from logsieve.sources.models import MODEL_SCHEMA, ModelStore
 from logsieve.sources.stores import AlertStore, LogStore
@@ -29,7 +29,7 @@ from logsieve.streaming.consumers import AlertConsumer, IncidentTable
 from logsieve.streaming.ingest import drop_resent, ingest_lines, keep_lost_events
 from logsieve.streaming.live import LiveWindows
 from logsieve.streaming.runtime import StreamOptions
-from tests.support import COUNTING_MODEL, at, events, payload, records, seconds_of, table, values_of
+from tests.support import COUNTING_MODEL, at, events, payload, records, seconds_of, stopping_at_call, table, values_of
 
 
 class Feed:
@@ -162,6 +162,46 @@ def test_a_model_swap_over_an_empty_topic_publishes_nothing(spark, tmp_path):
     assert stream_model_swap(spark, archive_of(spark, tmp_path, [])).isEmpty()
 
 
+def test_a_resumed_run_makes_one_pass_per_output_and_one_to_evict(feed):
+    alerts = FolderTopic(feed.spark, str(feed.folder / "alerts"))
+    for time in (1, 200):
+        feed.send_events(time)
+        job = feed.live().publish_alerts(COUNTING_MODEL, alerts, Forward.ALL)
+        job.wait()
+    assert counts(alerts.read()) == [(-5, 1), (0, 1), (195, 1), (200, 1)]
+    assert job.query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert 0 < len(feed.spark.sparkContext.statusTracker().getJobIdsForGroup(job.query.runId)) <= 3
+
+
+def test_a_batch_that_crashed_before_writing_is_not_taken_for_an_eviction(feed):
+    feed.send_events(1)
+    feed.live().log_updates(feed.output).wait()
+    feed.send((9, payload(2)), (9, "{cut"))
+    with stopping_at_call(AppendTable, "append", 1):
+        feed.live().log_updates(feed.output).wait()
+    feed.live().log_updates(feed.output).wait()
+    assert counts(feed.output.read()) == [(-5, 1), (-5, 2), (0, 1), (0, 2)]
+    assert values_of(feed.quarantine.read(), "payload") == ["{cut"]
+
+
+def test_a_gated_batch_without_output_adds_no_folder(feed):
+    alerts = FolderTopic(feed.spark, str(feed.folder / "alerts"))
+    for time in (1, 200):
+        feed.send_events(time)
+        feed.live().publish_alerts(COUNTING_MODEL, alerts).wait()
+    assert [len(list(feed.folder.glob(f"{name}/batch=*"))) for name in ("alerts", "quarantine")] == [1, 1]
+
+
+def test_a_delivery_of_late_events_alone_adds_no_version(spark, tmp_path):
+    first = [payload(1), payload(200, None), payload(200, None), None]
+    arrivals = [*((200, text) for text in first), (900, payload(1)), (1800, payload(200, None))]
+    windows = resume_log_stream(spark, archive_of(spark, tmp_path, arrivals))
+    assert values_of(windows, "client_ip", "window_start", "log_count", "versions") == [
+        *((None, at(seconds), 3, 2) for seconds in (195, 200)),
+        *(("a", at(seconds), 1, 1) for seconds in (-5, 0)),
+    ]
+
+
 def test_closed_windows_are_appended_once_and_then_forgotten(feed):
     def start():
         return feed.live().append_closed(COUNTING_MODEL, feed.output)
