@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logsieve.operators.labels import LABEL
-from logsieve.operators.records import log_line
+from logsieve.operators.records import LOG_FIELDS, log_line
+from logsieve.scratch import workspace
 from logsieve.sources.json_lines import read_logs, write_logs
 from logsieve.sources.line_files import LogFiles
 from logsieve.sources.tables import Batch
@@ -15,8 +16,11 @@ def export_labelled(events: DataFrame, path: str) -> None:
 
     The two are tied by ``seq``. No label enters a log, so the logs can be fed to a detector as they are.
     """
-    write_logs(events.select("seq", log_line().alias("line_text")), "line_text", f"{path}/logs")
-    events.select("seq", LABEL).write.mode("overwrite").json(f"{path}/labels")
+    with workspace(events.sparkSession) as work:
+        # Otherwise each of the two writes would read the logs and join them with their labels.
+        saved = work.save(events.select("seq", *LOG_FIELDS, LABEL))
+        write_logs(saved.select("seq", log_line().alias("line_text")), "line_text", f"{path}/logs")
+        saved.select("seq", LABEL).write.mode("overwrite").json(f"{path}/labels")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

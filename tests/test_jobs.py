@@ -17,6 +17,7 @@ from logsieve.jobs.recovery import RecoverableWindows
 from logsieve.jobs.scoring import ScoreTable, backfill, score_history
 from logsieve.jobs.training import train_from_files
 from logsieve.operators.alerts import ThreatRule, classify_threats
+from logsieve.operators.records import LOG_FIELDS, parse_logs
 from logsieve.operators.training import TrainingOptions
 from logsieve.operators.windows import window_features
 from logsieve.sources.line_files import LogFiles
@@ -104,6 +105,24 @@ def test_a_new_export_replaces_the_old_one_and_is_plain_json_lines(spark, tmp_pa
     assert "is_anomaly" not in text
 
 
+def test_an_export_computes_its_events_once_for_both_folders(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda seq: reads.add(1) or seq, "bigint")
+    export_labelled(events(spark, *[{"is_anomaly": 0}] * 3).withColumn("seq", counted("seq")), str(tmp_path))
+    assert (reads.value, read_export(spark, str(tmp_path)).count()) == (3, 3)
+
+
+def test_an_export_keeps_null_fields_and_repeated_rows_and_may_be_empty(spark, tmp_path):
+    odd = {"seq": 1, "message": 'a "b"\n\u00e9', "thread": "", "is_anomaly": 1}
+    logs = events(spark, dict.fromkeys(LOG_FIELDS), odd, odd, {"seq": None, "is_anomaly": 0})
+    export_labelled(logs, str(tmp_path))
+    assert [spark.read.text(str(tmp_path / name)).count() for name in ("logs", "labels")] == [4, 4]
+    columns, decoded = ("seq", *LOG_FIELDS, "is_anomaly"), parse_logs(read_export(spark, str(tmp_path)), "line_text")
+    assert set(values_of(decoded, *columns)) == set(values_of(logs.where("seq IS NOT NULL"), *columns))
+    export_labelled(logs.limit(0), str(tmp_path))
+    assert [spark.read.text(str(tmp_path / name)).count() for name in ("logs", "labels")] == [0, 0]
+
+
 def test_training_sets_rejected_lines_aside_and_reports_on_the_saved_model(spark, tmp_path):
     (tmp_path / "day.json").write_text("\n".join([payload(0), "junk", payload(10, size=5), "{}", payload(20, size=9)]))
     (tmp_path / "day_labels.txt").write_text("0\n0\n1\n0\n")
